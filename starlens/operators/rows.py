@@ -9,8 +9,9 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 
-def union_all(frames: Iterable[DataFrame]) -> DataFrame:
-    return reduce(DataFrame.unionByName, frames)
+def union_all(frames: Iterable[DataFrame], allow_missing: bool = False) -> DataFrame:
+    """Stack frames by column name; with `allow_missing`, a column that a frame lacks is null."""
+    return reduce(lambda top, bottom: top.unionByName(bottom, allow_missing), frames)
 
 
 def ascending(*columns: str) -> list[Column]:

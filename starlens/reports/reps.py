@@ -63,6 +63,12 @@ def with_standing(
     return join_matching(totals, standings, [*by, "total_revenue"])
 
 
+def rep_standings(star: Star) -> DataFrame:
+    """Just the sales, revenue, revenue rank and band of `rep_performance`."""
+    totals = rep_totals(star).select("rep_key", "total_transactions", "total_revenue")
+    return as_doubles(with_standing(materialize(totals)), "total_revenue")
+
+
 def score_reps(totals: DataFrame, low: float = 0.25, high: float = 0.75) -> DataFrame:
     """Add both ranks and the band to `rep_totals`. The plan is lazy and reads them three times."""
     roi_ranks = value_ladder(totals, "marketing_roi").select(

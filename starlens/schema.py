@@ -6,9 +6,14 @@ check them before a row becomes visible.
 
 from __future__ import annotations
 
+from collections.abc import Iterable
 from dataclasses import dataclass
 
 
+class RefusedFile(ValueError):
+    """A file whose header does not fit its table, so that none of its lines can be read."""
+
+
 @dataclass(frozen=True)
 class Field:
     """One column: its Spark SQL type and the constraints that its values must meet."""
@@ -49,6 +54,11 @@ class TableSpec:
     def ddl(self) -> str:
         return ", ".join(f"{field.name} {field.type}" for field in self.fields)
 
+    def refuse_unknown(self, names: Iterable[str]) -> None:
+        unknown = [name for name in names if name not in self.columns]
+        if unknown:
+            raise RefusedFile(f"{self.name} has no column for the fields {unknown}")
+
 
 DATES = TableSpec(
     "dim_date",

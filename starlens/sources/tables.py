@@ -20,9 +20,11 @@ from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructField, StructType
 
+from starlens.operators.rows import last_per_key
 from starlens.sources.storage import Draft, Storage
 
 BATCH = "batch"
+COMPACT_AFTER_BATCHES = 32
 
 
 class Versions:
@@ -105,6 +107,9 @@ class Table:
         draft = Draft(self.spark, self.location)
         return StagedBatch(draft, self._write(rows, draft.path))
 
+    def read_staged(self, staged: StagedBatch) -> DataFrame:
+        return self.spark.read.schema(self.schema).parquet(staged.draft.path)
+
     def commit(self, staged: StagedBatch, batch: int | None = None) -> int:
         """Make staged rows visible and return their number. An empty batch leaves no trace."""
         if staged.row_count == 0:
@@ -146,6 +151,37 @@ class Table:
         """Called after each visible change, for tables that others must be told about."""
 
 
+class KeyedTable:
+    """A result that is kept current by writing only its changed rows; a key's newest row counts."""
+
+    def __init__(
+        self,
+        spark: SparkSession,
+        location: str,
+        schema: str,
+        keys: Sequence[str],
+        partition_by: Sequence[str] = (),
+    ):
+        self._changes = Table(spark, location, schema, partition_by).create()
+        self._keys = keys
+
+    def read(self) -> DataFrame:
+        latest = last_per_key(self._changes.read(BATCH), self._keys, [BATCH])
+        return latest.select(*self._changes.schema.names)
+
+    def changed_in(self, batch: int) -> DataFrame:
+        return self._changes.read(BATCH).where(f"{BATCH} = {batch:d}").drop(BATCH)
+
+    def last_batch(self) -> int:
+        return self._changes.last_batch()
+
+    def upsert(self, rows: DataFrame, batch: int) -> None:
+        """Store the new state of some keys. Batches are numbered upwards, and a repeat is ignored."""
+        self._changes.append(rows, batch)
+        if len(self._changes.batches()) > COMPACT_AFTER_BATCHES:
+            self._changes.replace(self.read(), self.last_batch())
+
+
 def publish_table(rows: DataFrame, location: str, partition_by: Sequence[str] = ()) -> Table:
     """Store `rows` at `location`, replacing any earlier version."""
     table = Table(rows.sparkSession, location, rows.schema, partition_by)

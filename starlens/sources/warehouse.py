@@ -150,6 +150,26 @@ class Warehouse:
         counts = concurrently(self.spark, lambda spec: self.table(spec).replace(star[spec]), specs)
         return {spec.name: count for spec, count in zip(specs, counts, strict=True)}
 
+    def control_totals(self) -> DataFrame:
+        """One row per table to reconcile a load with: rows, keys and, for the sales, money."""
+
+        def total(spec: TableSpec, column: str) -> str:
+            return f"double({f'sum({column})' if column in spec.columns else 'NULL'})"
+
+        return union_all(
+            self.table(spec)
+            .read()
+            .selectExpr(
+                f"'{spec.name}' AS table_name",
+                "count(*) AS row_count",
+                f"count(DISTINCT {spec.key}) AS distinct_keys",
+                f"coalesce(max({spec.key}), 0) AS max_key",
+                f"{total(spec, 'revenue')} AS total_revenue",
+                f"{total(spec, 'marketing_spend')} AS total_marketing",
+            )
+            for spec in TABLES
+        )
+
     def describe(self) -> DataFrame:
         """One row per column, as the catalog knows it, with its table's row count."""
         if not self.database:
