@@ -28,7 +28,7 @@ def ratio(numerator: Value, denominator: Value) -> Column:
 
     Whole cents are exact in a double, so equal ratios such as 0.30/0.10 and 3/1 come out equal.
     """
-    return F.try_divide(*((as_column(v) * 100).cast("double") for v in (numerator, denominator)))
+    return F.try_divide(_hundredths(numerator), _hundredths(denominator))
 
 
 def mean(value: Value) -> Column:
@@ -36,6 +36,11 @@ def mean(value: Value) -> Column:
     return ratio(F.sum(value), F.count(value))
 
 
+def money_total(value: Value, name: str = "total_revenue") -> Column:
+    """The aggregate sum, exact until it is presented as a double under `name`."""
+    return F.sum(value).cast("double").alias(name)
+
+
 def growth_percent(current: Value, previous: Value) -> Column:
     return ratio(as_column(current) - as_column(previous), previous) * 100
 
@@ -56,3 +61,7 @@ def excess_over_mean(value: Value, total: Value, count: Value, share: float = 1)
 def as_doubles(rows: DataFrame, *columns: str) -> DataFrame:
     """Turn exact totals into doubles for presentation, keeping the column order."""
     return rows.withColumns({name: F.expr(f"CAST({name} AS double)") for name in columns})
+
+
+def _hundredths(value: Value) -> Column:
+    return F.rint(as_column(value).cast("double") * 100)

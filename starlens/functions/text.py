@@ -13,6 +13,12 @@ def quarter_label(year: Value, quarter: Value) -> Column:
     return F.concat(as_column(year).cast("string"), F.lit("-Q"), as_column(quarter).cast("string"))
 
 
+def month_name(day: str) -> Column:
+    """The full English name of a date's month."""
+    # Formatting passes through the session's time zone, and some zones have skipped a whole day.
+    return F.expr(f"date_format(make_date(2000, month({day}), 15), 'MMMM')")
+
+
 def money_text(amount: Value) -> Column:
     """Like '-12,345.60'."""
     return F.format_number(amount, 2)

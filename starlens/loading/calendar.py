@@ -5,7 +5,9 @@ from __future__ import annotations
 import datetime
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from starlens.functions.text import month_name
 from starlens.sources.warehouse import Source, open_star
 
 PLANNING_HORIZON = datetime.date(2030, 12, 31)
@@ -22,16 +24,16 @@ def build_calendar(
     days = spark.range(day_count).selectExpr(
         "id + 1 AS date_key", f"date_add(DATE '{start or end}', int(id)) AS date"
     )
-    return days.selectExpr(
-        "*",
-        "day(date) AS day",
-        "month(date) AS month",
-        "quarter(date) AS quarter",
-        "year(date) AS year",
-        "weekday(date) AS day_of_week",
-        # Formatting goes through the session's time zone, in which only mid-month is safe.
-        "date_format(make_date(2000, month(date), 15), 'MMMM') AS month_name",
-        "weekday(date) >= 5 AS is_weekend",
+    return days.withColumns(
+        {
+            "day": F.day("date"),
+            "month": F.month("date"),
+            "quarter": F.quarter("date"),
+            "year": F.year("date"),
+            "day_of_week": F.weekday("date"),
+            "month_name": month_name("date"),
+            "is_weekend": F.weekday("date") >= 5,
+        }
     )
 
 

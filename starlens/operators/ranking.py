@@ -37,7 +37,7 @@ def value_ladder(rows: DataFrame, column: str, by: Sequence[str] = ()) -> DataFr
         for count in ((COARSE_BLOCKS, FINE_BLOCKS) if is_double else (COARSE_BLOCKS,))
     }
     counts = rows.groupBy(*by, column).agg(
-        F.count("*").alias("ties"), F.count(column).alias("filled")
+        F.expr("count(*) AS ties"), F.expr(f"if({column} IS NULL, 0, count(*)) AS filled")
     )
     levels = [[name] for name in (*blocks, column)]
     return _accumulate(counts.withColumns(blocks), by, levels).drop(*blocks)

@@ -24,7 +24,7 @@ from starlens.quality.conforming import infer_types, read_typed
 from starlens.quality.constraints import screen_members, screen_sales
 from starlens.reports.reps import rep_standings
 from starlens.schema import DOCTORS, SALES, TABLES, TERRITORIES, Field, TableSpec
-from starlens.session import concurrently, small_frame
+from starlens.session import concurrently, small_frame, together
 from starlens.sources.csv_files import read_csv, write_csv
 from starlens.sources.feeds import delivered_columns, each_delivery, read_feed, restore_deliveries
 from starlens.sources.storage import materialize, scratch_folder
@@ -46,6 +46,17 @@ def scratch_copy(spark: SparkSession, star: Star, spec: TableSpec) -> WarehouseT
     return table
 
 
+def copy_with_inbox(spark: SparkSession, snapshot: str) -> tuple[Warehouse, dict[str, int], str]:
+    """A private copy of the whole warehouse, its row counts, and an inbox of its deliveries."""
+    warehouse = scratch_warehouse(spark)
+    row_counts, inbox = together(
+        spark,
+        lambda: warehouse.copy_from(open_star(spark, snapshot)),
+        lambda: restore_deliveries(spark, snapshot),
+    )
+    return warehouse, row_counts, inbox
+
+
 def create_star_tables(
     spark: SparkSession, snapshot: str, carried_over: tuple[TableSpec, ...] = (TERRITORIES,)
 ) -> DataFrame:
@@ -79,16 +90,13 @@ def warehouse_initial_load(spark: SparkSession, snapshot: str) -> DataFrame:
 
 def warehouse_incremental_load(spark: SparkSession, snapshot: str) -> DataFrame:
     """Run the regular load for each waiting delivery: one row per delivery and table."""
-    warehouse = scratch_warehouse(spark)
-    row_counts = warehouse.copy_from(open_star(spark, snapshot))
+    warehouse, stored, inbox = copy_with_inbox(spark, snapshot)
     log = []
-    for number, results in load_inbox(spark, restore_deliveries(spark, snapshot), warehouse).items():
+    for number, results in load_inbox(spark, inbox, warehouse).items():
         for result in results:
-            name = result.table_name
-            row_counts[name] += result.rows_inserted
-            log.append(
-                (number, name, result.status, result.rows_read, result.rows_inserted, row_counts[name])
-            )
+            name, inserted = result.table_name, result.rows_inserted
+            stored[name] += inserted
+            log.append((number, name, result.status, result.rows_read, inserted, stored[name]))
     return small_frame(
         spark, log, f"delivery_no int, table_name string, {_LOAD_COUNTS}, rows_after bigint"
     )
@@ -96,13 +104,11 @@ def warehouse_incremental_load(spark: SparkSession, snapshot: str) -> DataFrame:
 
 def load_then_report(spark: SparkSession, snapshot: str) -> DataFrame:
     """Run the scheduled job end to end and show how it moves each rep's standing."""
-    stored = open_star(spark, snapshot)
-    warehouse = scratch_warehouse(spark)
-    warehouse.copy_from(stored)
-    inbox = restore_deliveries(spark, snapshot)
+    warehouse, _, inbox = copy_with_inbox(spark, snapshot)
     load_and_report(spark, inbox, warehouse, scratch_folder(spark, "reports"))
 
-    before, after = concurrently(spark, rep_standings, [stored, warehouse.star()])
+    stars = [open_star(spark, snapshot), warehouse.star()]
+    before, after = concurrently(spark, rep_standings, stars)
     prior = before.toDF("rep_key", "prior_sales", "prior_revenue", "prior_rank", "prior_category")
     return after.join(prior, "rep_key", "left").select(
         *after.columns,

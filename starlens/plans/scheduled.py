@@ -11,7 +11,7 @@ from starlens.loading.strict import LoadResult
 from starlens.reports.dashboards import dashboard_tables
 from starlens.reports.insights import insights_report, render_report
 from starlens.reports.views import publish_views
-from starlens.session import concurrently
+from starlens.session import concurrently, together
 from starlens.sources.storage import materialize
 from starlens.sources.tables import Versions
 from starlens.sources.warehouse import Source, Warehouse, open_star
@@ -29,8 +29,12 @@ def publish_reports(spark: SparkSession, source: Source, location: str) -> str:
     They replace the earlier reports together, so a reader never sees a mix of two runs.
     """
     star = open_star(spark, source)
-    findings = materialize(insights_report(spark, star))
-    tables = {**dashboard_tables(spark, star), "findings": findings}
+    findings, tables = together(
+        spark,
+        lambda: materialize(insights_report(spark, star)),
+        lambda: dashboard_tables(spark, star),
+    )
+    tables["findings"] = findings
     reports = Versions(spark, location)
     with reports.new() as folder:
         concurrently(spark, lambda name: tables[name].write.parquet(f"{folder}/{name}"), tables)

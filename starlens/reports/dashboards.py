@@ -100,6 +100,11 @@ def wide_heatmap(cells: DataFrame) -> DataFrame:
     return grid.sum("revenue").toDF(*headings)
 
 
+def territory_region_matrix(spark: SparkSession, source: Source) -> DataFrame:
+    """The heatmap as a wide table, for a spreadsheet."""
+    return wide_heatmap(territory_heatmap(spark, source))
+
+
 def regional_trend_series(spark: SparkSession, source: Source) -> DataFrame:
     """One labelled quarterly series of revenue, spend and return per region, in plotting order."""
     quarters = by_region_and_quarter(open_star(spark, source)).agg(

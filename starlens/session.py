@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Callable, Iterable, Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
+from typing import Any
 
 import pyarrow as pa
 from pyspark import inheritable_thread_target
@@ -19,6 +20,9 @@ DEFAULT_SETTINGS = {
     # Split a hot join key even where that costs the next step another shuffle.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+    # A load repeats the same few dozen plans for every delivery; keep their compiled code.
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    "spark.sql.artifact.isolation.enabled": "false",
     # Recording the Python call site of every column expression dominates planning time.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
@@ -44,6 +48,11 @@ def concurrently[T, R](spark: SparkSession, job: Callable[[T], R], items: Iterab
         return [future.result() for future in started]
 
 
+def together(spark: SparkSession, *jobs: Callable[[], Any]) -> list:
+    """`concurrently` for a few different jobs that take no argument."""
+    return concurrently(spark, lambda job: job(), jobs)
+
+
 def small_frame(spark: SparkSession, rows: Iterable[Sequence], ddl: str) -> DataFrame:
     """Turn a few local records, such as a load log, into a DataFrame without running a job."""
     schema = StructType.fromDDL(ddl)

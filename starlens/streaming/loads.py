@@ -13,7 +13,7 @@ from pyspark.sql.streaming import StreamingQuery
 from starlens.loading.lenient import Quarantine, append_new
 from starlens.quality.constraints import screen_members, screen_sales
 from starlens.schema import SALES
-from starlens.session import concurrently
+from starlens.session import together
 from starlens.sources.storage import materialize
 from starlens.sources.tables import Table
 from starlens.sources.warehouse import Source, WarehouseTable, open_star
@@ -47,11 +47,11 @@ class ContinuousLoad:
             if spec is SALES
             else screen_members(lines, spec)
         )
-        writes = [
+        together(
+            spark,
             lambda: self.quarantine.append(Quarantine.entries(screened), batch_id),
             lambda: append_new(self.table, screened),
-        ]
-        concurrently(spark, lambda write: write(), writes)
+        )
 
 
 class DeliveryMonitor:
