@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import json
+import math
 from dataclasses import asdict, dataclass
 
 from pyspark.ml.functions import array_to_vector
@@ -15,10 +16,11 @@ from starlens.session import small_frame
 from starlens.sources.storage import materialize
 from starlens.sources.tables import Versions
 
-# Every task sends a histogram per open tree node, however few rows it has, so small tasks cost
-# more than they give.
-ROWS_PER_TASK = 20_000
-MIN_TASKS = 4
+# Every task sends a histogram per open tree node, however few rows it has. That cost and the cost
+# of reading the rows balance when the tasks grow with the square root of the rows over this number.
+TASK_BALANCE_ROWS = 400
+
+IMPORTANCE_COLUMNS = "feature string, importance double, position int"
 
 
 @dataclass(frozen=True)
@@ -84,9 +86,6 @@ class Forest:
         )
 
 
-IMPORTANCE_COLUMNS = "feature string, importance double, position int"
-
-
 def fit_forest(
     rows: DataFrame, features: FeatureSpace, label: str, settings: ForestSettings = DEFAULT_FOREST
 ) -> Forest | None:
@@ -100,7 +99,7 @@ def fit_forest(
         return None
     points = materialize(
         rows.select(label, features.values().alias("_x"))
-        .repartition(max(MIN_TASKS, train_rows // ROWS_PER_TASK), label, "_x")
+        .repartition(max(2, math.isqrt(train_rows // TASK_BALANCE_ROWS)), label, "_x")
         .sortWithinPartitions(label, "_x")
         .withColumn("_x", array_to_vector("_x"))
     )

@@ -40,8 +40,16 @@ def segment_doctors(spark: SparkSession, source: Source, count: int = SEGMENTS)
     Each habit enters as its standardised logarithm, so one huge account does not claim a segment
     for itself. Segments are numbered from 1 by their lowest doctor key.
     """
-    doctors, headcount = _with_points(_habits(open_star(spark, source)))
-    if headcount == 0:
+    habits = _habits(open_star(spark, source))
+    logs = [F.log1p(name) for name in HABITS]
+    spreads = (F.struct(F.avg(x), F.stddev_pop(x), F.min(x) < F.max(x)) for x in logs)
+    headcount, *moments = habits.agg(F.count("*"), *spreads).first()
+    point = (
+        (x - centre) / deviation if varies else F.lit(0.0)
+        for x, (centre, deviation, varies) in zip(logs, moments, strict=True)
+    )
+    doctors = habits.withColumn("point", F.array(*point))
+    if not any(varies for *_, varies in moments):
         return Segmentation(doctors.withColumn("segment", F.lit(1)))
 
     # A layout that depends only on the doctors makes the seeded start repeatable.
@@ -75,14 +83,3 @@ def _habits(star: Star) -> DataFrame:
     )
     latest = totals.agg(F.max("last_date")).scalar()
     return totals.withColumn("days_inactive", F.datediff(latest, "last_date")).drop("last_date")
-
-
-def _with_points(habits: DataFrame) -> tuple[DataFrame, int]:
-    logs = [F.log1p(name) for name in HABITS]
-    spreads = (F.struct(F.avg(x), F.stddev_pop(x), F.min(x) < F.max(x)) for x in logs)
-    headcount, *moments = habits.agg(F.count("*"), *spreads).first()
-    point = (
-        (x - centre) / deviation if varies else F.lit(0.0)
-        for x, (centre, deviation, varies) in zip(logs, moments, strict=True)
-    )
-    return habits.withColumn("point", F.array(*point)), headcount

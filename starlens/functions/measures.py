@@ -24,7 +24,7 @@ def exactly(number: float) -> Column:
 
 
 def ratio(numerator: Value, denominator: Value) -> Column:
-    """One amount over another as a double; null if the divisor is 0 or either is null.
+    """One count or sum of money over another; null if the divisor is 0 or either is null.
 
     Whole cents are exact in a double, so equal ratios such as 0.30/0.10 and 3/1 come out equal.
     """

@@ -47,6 +47,5 @@ def load_and_report(
 ) -> ScheduledRun:
     """Load every delivery in `inbox`, publish the views over the result, and write the reports."""
     loads = load_inbox(spark, inbox, warehouse.create_tables())
-    loaded = warehouse.star()
-    publish_views(spark, loaded)
-    return ScheduledRun(loads, publish_reports(spark, loaded, reports_location))
+    publish_views(spark, warehouse.location)
+    return ScheduledRun(loads, publish_reports(spark, warehouse.location, reports_location))

@@ -12,7 +12,7 @@ from starlens.reports.reps import rep_totals, score_reps
 from starlens.reports.territories import territory_analysis
 from starlens.reports.trends import quarterly_trends
 from starlens.schema import TABLES
-from starlens.sources.warehouse import Source, open_star
+from starlens.sources.warehouse import Source, open_star, watch
 
 # Each view, and the column that holds its revenue.
 REVENUE_COLUMNS = {
@@ -41,13 +41,22 @@ def publish_views(spark: SparkSession, source: Source, as_of: datetime.date | No
     for name, plan in views.items():
         plan.createOrReplaceTempView(name)
 
+    def follow(replaced: bool) -> None:
+        if replaced:
+            publish_views(spark, source, as_of)
+        else:
+            for name in views:
+                spark.catalog.refreshTable(name)
+
+    watch(spark, source, follow)
+
 
 def run_sql(
     spark: SparkSession, source: Source, text: str, as_of: datetime.date | None = None
 ) -> DataFrame:
     """Answer a caller's SQL over the five views and the six tables, as they stand now."""
+    publish_views(spark, source, as_of)
     star = open_star(spark, source)
-    publish_views(spark, star, as_of)
     for spec in TABLES:
         star[spec].createOrReplaceTempView(spec.name)
     return spark.sql(text)

@@ -97,7 +97,7 @@ def _paths_by_header(spark: SparkSession, path: str) -> dict[tuple[str, ...], li
 
 
 def _field_names(header: str) -> tuple[str, ...]:
-    fields = next(csv.reader([header.removeprefix("﻿")]))
+    fields = next(csv.reader([header.removeprefix("\N{BYTE ORDER MARK}")]))
     names = tuple(field.strip().lower() for field in fields)
     if not names or len(set(names)) < len(names):
         raise RefusedFile(f"a header must name each field once: {header!r}")

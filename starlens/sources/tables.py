@@ -92,9 +92,12 @@ class Table:
 
     def read(self, *extra: str) -> DataFrame:
         """The rows committed so far; `extra` may name audit columns and `batch`."""
+        # Folder names become columns only on demand. Otherwise a view opened on an empty table
+        # would gain a column when it is refreshed after the first append.
+        by_folder = BATCH in extra or bool(self._partition_by)
         stored = StructType([*self.schema, *self._audit, StructField(BATCH, LongType())])
-        rows = self.spark.read.schema(stored).parquet(self.versions.current())
-        return rows.selectExpr(*self.schema.names, *extra)
+        reader = self.spark.read.schema(stored).option("recursiveFileLookup", not by_folder)
+        return reader.parquet(self.versions.current()).selectExpr(*self.schema.names, *extra)
 
     def batches(self) -> list[int]:
         return self.versions.storage.numbered(self.versions.current(), f"{BATCH}=")
@@ -117,7 +120,7 @@ class Table:
             return 0
         number = self.last_batch() + 1 if batch is None else batch
         staged.draft.publish(f"{self.versions.current()}/{BATCH}={number}")
-        self._changed()
+        self._changed(replaced=False)
         return staged.row_count
 
     def append(self, rows: DataFrame, batch: int | None = None) -> int:
@@ -133,7 +136,7 @@ class Table:
         """Swap the table's content for `rows`, which may be computed from the table itself."""
         with self.versions.new() as folder:
             row_count = self._write(rows, f"{folder}/{BATCH}={batch}")
-        self._changed()
+        self._changed(replaced=True)
         return row_count
 
     def _write(self, rows: DataFrame, path: str) -> int:
@@ -147,7 +150,7 @@ class Table:
         counted.write.partitionBy(*self._partition_by).parquet(path)
         return written.get["row_count"]
 
-    def _changed(self) -> None:
+    def _changed(self, replaced: bool) -> None:
         """Called after each visible change, for tables that others must be told about."""
 
 

@@ -15,8 +15,6 @@ from starlens.session import concurrently, small_frame
 from starlens.sources.storage import Storage
 from starlens.sources.tables import Table
 
-VIEW_PREFIX = "vw_"
-
 # How a row got there: its delivery, that delivery's high-water mark, and what the last merge did.
 AUDIT_COLUMNS = (
     StructField("loaded_in", IntegerType()),
@@ -59,6 +57,17 @@ class Star:
 # What a report reads: a star, a warehouse location, or a snapshot folder of `<table>.parquet`.
 type Source = Star | str
 
+_watchers: dict[SparkSession, tuple[Source, Callable[[bool], None]]] = {}
+
+
+def watch(spark: SparkSession, source: Source, on_change: Callable[[bool], None]) -> None:
+    """Call `on_change(replaced)` whenever this session writes to the warehouse at `source`.
+
+    A DataFrame remembers which files its tables had, so whoever keeps one has to be told. A session
+    has one watcher at a time.
+    """
+    _watchers[spark] = (source, on_change)
+
 
 def snapshot_path(folder: str, table_name: str) -> str:
     return f"{folder}/{table_name}.parquet"
@@ -85,6 +94,7 @@ class WarehouseTable(Table):
         location = f"{warehouse.location}/{spec.name}"
         super().__init__(warehouse.spark, location, spec.ddl, audit=AUDIT_COLUMNS)
         self.spec = spec
+        self._warehouse = warehouse
         self.sql_name = warehouse.database and f"{warehouse.database}.{spec.name}"
 
     def create(self) -> WarehouseTable:
@@ -109,14 +119,14 @@ class WarehouseTable(Table):
             schema.add(field.name, column.dataType, metadata=declared)
         return schema
 
-    def _changed(self) -> None:
+    def _changed(self, replaced: bool) -> None:
         if self._registered():
             folder = _sql_text(self.versions.current())
             self.spark.sql(f"ALTER TABLE {self.sql_name} SET LOCATION {folder}")
             self.spark.catalog.refreshTable(self.sql_name)
-        # A view remembers which files its tables had until it is told to look again.
-        for view in self.spark.sql(f"SHOW VIEWS LIKE '{VIEW_PREFIX}*'").collect():
-            self.spark.catalog.refreshTable(view.viewName)
+        watched, on_change = _watchers.get(self.spark, (None, None))
+        if watched == self._warehouse.location:
+            on_change(replaced)
 
 
 class Warehouse:

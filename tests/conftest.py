@@ -1,10 +1,14 @@
 """One Spark session, and the snapshots that the tests run on."""
 
 import os
+import shutil
 
 import pytest
 
+from starlens.loading.deliveries import load_delivery
 from starlens.session import build_session
+from starlens.sources.warehouse import Warehouse
+from tests.deliveries import MEMBERS, sales_file, write_delivery
 from tests.snapshots import awkward_tables, write_snapshot
 
 # On inputs this small, the optimising compiler costs more time than it saves.
@@ -59,3 +63,32 @@ def snapshot(request):
 def make_snapshot(tmp_path_factory):
     """Build a snapshot from lists of partial rows, keyed by table name."""
     return lambda **tables: write_snapshot(tmp_path_factory.mktemp("snapshot"), **tables)
+
+
+@pytest.fixture(scope="session")
+def first_load(spark, tmp_path_factory):
+    folder = tmp_path_factory.mktemp("first_load")
+    files = write_delivery(folder / "files", **MEMBERS, fact_sales=sales_file((1, 10), (5, 50)))
+    load_delivery(spark, files, str(folder / "warehouse"), delivery_no=1)
+    return folder / "warehouse"
+
+
+@pytest.fixture
+def warehouse(spark, first_load, tmp_path):
+    """A warehouse with `MEMBERS` and two sales: id 1 for 10.00 and id 5 for 50.00."""
+    return Warehouse(spark, str(shutil.copytree(first_load, tmp_path / "warehouse")))
+
+
+@pytest.fixture
+def settings(spark):
+    """Change session settings for one test."""
+    before = {}
+
+    def change(values):
+        for name, value in values.items():
+            before.setdefault(name, spark.conf.get(name))
+            spark.conf.set(name, value)
+
+    yield change
+    for name, value in before.items():
+        spark.conf.set(name, value)
