@@ -135,7 +135,8 @@ def _train(options: argparse.Namespace) -> None:
 def _score(options: argparse.Namespace) -> None:
     """Score Parquet rows shaped like `lag_features` with a saved revenue model."""
     model = Forest.load(_spark(), options.model)
-    _deliver(model.predict(_spark().read.parquet(options.rows), "predicted_revenue"), options.output)
+    rows = _spark().read.parquet(options.rows)
+    _deliver(model.predict(rows, "predicted_revenue"), options.output)
 
 
 def _print_results(results: Iterable[LoadResult], prefix: str = "") -> int:

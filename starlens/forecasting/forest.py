@@ -48,7 +48,8 @@ class Forest:
 
     def predict(self, rows: DataFrame, column: str = "prediction") -> DataFrame:
         """Add a prediction to any rows that have the model's input columns."""
-        scored = self.trees.transform(rows.withColumn("_x", array_to_vector(self.features.values())))
+        inputs = array_to_vector(self.features.values())
+        scored = self.trees.transform(rows.withColumn("_x", inputs))
         return scored.drop("_x").withColumnRenamed("_predicted", column)
 
     def importances(self, spark: SparkSession) -> DataFrame:

@@ -16,6 +16,7 @@ from starlens.forecasting.features import FeatureSpace
 from starlens.forecasting.forest import DEFAULT_FOREST, Forest, ForestSettings, fit_forest
 from starlens.forecasting.metrics import mae, rmse
 from starlens.forecasting.segments import LAGS
+from starlens.functions.measures import sum_cents
 from starlens.operators.rows import union_all
 from starlens.session import concurrently, small_frame
 from starlens.sources.storage import materialize, scratch_folder
@@ -64,7 +65,7 @@ def monthly_series_features(spark: SparkSession, source: Source) -> DataFrame:
         .join(star.products, "product_key")
         .dropna(subset=SERIES)
         .groupBy(*SERIES, F.trunc("date", "month").alias("month_start"))
-        .agg(F.sum("revenue").alias("revenue"))
+        .agg(sum_cents("revenue").alias("revenue"))
     )
     span = totals.selectExpr("struct(min(month_start) AS first, max(month_start) AS last)")
     months = (
@@ -145,7 +146,7 @@ def rolling_backtest(spark: SparkSession, source: Source) -> DataFrame:
 def tune_forest(
     spark: SparkSession, source: Source, grid: Sequence[ForestSettings] = TUNING_GRID
 ) -> list[Trial]:
-    """Try each setting on the last six months. The best trial, or the smaller on a tie, is first."""
+    """Try each setting on the last six months. The best comes first; on a tie, the smaller."""
     rows, features = _series_rows(spark, source)
     earlier = rows.where(f"age >= {VALIDATION_MONTHS}")
     if earlier.isEmpty():

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from starlens.forecasting.features import FeatureSpace
-from starlens.functions.measures import exactly, mean
+from starlens.functions.measures import exactly, mean, sum_cents
 from starlens.operators.ranking import with_position
 from starlens.operators.rows import ascending
 from starlens.sources.storage import materialize
@@ -45,10 +45,10 @@ def modeling_extract(spark: SparkSession, source: Source) -> DataFrame:
         .groupBy(*KEYS)
         .agg(
             F.count("*").alias("transaction_count"),
-            F.sum("revenue").cast("double").alias("total_revenue"),
+            sum_cents("revenue").cast("double").alias("total_revenue"),
             F.sum("quantity_sold").alias("total_quantity"),
             mean("discount_percent").alias("avg_discount"),
-            F.sum("marketing_spend").cast("double").alias("total_marketing"),
+            sum_cents("marketing_spend").cast("double").alias("total_marketing"),
             F.count_distinct("doctor_key").alias("unique_doctors"),
         )
     )

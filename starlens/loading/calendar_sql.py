@@ -2,7 +2,8 @@
 
 CALENDAR_DIMENSION_SQL = """
 WITH days AS (
-    SELECT unnest(generate_series(min(launch_date), DATE '2030-12-31', INTERVAL 1 DAY))::DATE AS date
+    SELECT unnest(generate_series(min(launch_date), DATE '2030-12-31', INTERVAL 1 DAY))::DATE
+               AS date
     FROM dim_product
 )
 SELECT row_number() OVER (ORDER BY date) AS date_key, date, day(date)::INT AS day,

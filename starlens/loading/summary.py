@@ -7,6 +7,7 @@ import datetime
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from starlens.functions.measures import sum_cents
 from starlens.sources.tables import BATCH, KeyedTable, Table
 from starlens.sources.warehouse import Star
 
@@ -16,8 +17,8 @@ CELL = ["quarter_start", "region"]
 class QuarterlySummary:
     """Sales, revenue and active reps per calendar quarter and territory region.
 
-    A count of distinct reps cannot be topped up, so subtotals per rep are kept underneath, in
-    folders by quarter. A refresh reads only the sales batches that it has not seen, and recomputes
+    A count of distinct reps cannot be topped up, so subtotals per rep are kept underneath,
+    sorted by quarter. A refresh reads only the sales batches that it has not seen, and recomputes
     only the quarters that they touch. Both tables record the last sales batch that they include,
     so a refresh that is repeated or interrupted counts nothing twice.
 
@@ -33,7 +34,6 @@ class QuarterlySummary:
             sales.spark,
             f"{folder}/by_rep",
             f"{cell}, rep_key bigint, revenue decimal(22,2), last_delivery int",
-            partition_by=["quarter_start"],
         ).create()
         self._cells = KeyedTable(
             sales.spark,
@@ -79,7 +79,8 @@ def _subtotals(sales: DataFrame, dimensions: Star) -> DataFrame:
         .groupBy(F.expr("trunc(date, 'quarter') AS quarter_start"), "region", "rep_key")
         .agg(
             F.expr("count(*) AS sale_count"),
-            F.expr("sum(revenue) AS revenue"),
+            sum_cents("revenue").alias("revenue"),
             F.expr("max(loaded_in) AS last_delivery"),
         )
+        .sortWithinPartitions("quarter_start")
     )

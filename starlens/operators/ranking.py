@@ -9,19 +9,22 @@ lazy, and a recomputed partition gives the same answer.
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import reduce
+from operator import or_
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType
 
-from starlens.functions.measures import exactly
+from starlens.functions.measures import exactly, sum_cents
 from starlens.operators.rows import ascending, join_matching
+from starlens.sources.storage import lookup_table, materialize
 
-# Blocks per unit of ln(1 + |x|). A coarse block spans 0.02% of its values' size, and amounts up
-# to a trillion need about 113,000 of them. Doubles can crowd together far more closely than cents
-# can, so their coarse blocks are cut again, into at most 2**20 fine ones.
-COARSE_BLOCKS = 2**12
-FINE_BLOCKS = 2**32
+# Blocks per unit of ln(1 + |x|). A coarse block spans 0.4% of its values' size, and amounts up to
+# a trillion need about 7,000 of them. Doubles can crowd together far more closely than cents can,
+# so their coarse blocks are cut again, into at most 2**20 fine ones.
+COARSE_BLOCKS = 2**8
+FINE_BLOCKS = 2**28
 
 
 def value_ladder(rows: DataFrame, column: str, by: Sequence[str] = ()) -> DataFrame:
@@ -31,11 +34,8 @@ def value_ladder(rows: DataFrame, column: str, by: Sequence[str] = ()) -> DataFr
     the group's rows and `filled` its non-null ones. Equal values collapse before the shuffle.
     """
     is_double = isinstance(rows.schema[column].dataType, DoubleType)
-    magnitude = f"signum({column}) * log1p(abs({column}))"
-    blocks = {
-        f"_block_{count}": F.expr(f"floor({magnitude} * {count})")
-        for count in ((COARSE_BLOCKS, FINE_BLOCKS) if is_double else (COARSE_BLOCKS,))
-    }
+    resolutions = (COARSE_BLOCKS, FINE_BLOCKS) if is_double else (COARSE_BLOCKS,)
+    blocks = {f"_block_{count}": _block_of(column, count) for count in resolutions}
     counts = rows.groupBy(*by, column).agg(
         F.expr("count(*) AS ties"), F.expr(f"if({column} IS NULL, 0, count(*)) AS filled")
     )
@@ -43,6 +43,31 @@ def value_ladder(rows: DataFrame, column: str, by: Sequence[str] = ()) -> DataFr
     return _accumulate(counts.withColumns(blocks), by, levels).drop(*blocks)
 
 
+def ladder_near(
+    rows: DataFrame, column: str, by: Sequence[str], fractions: Sequence[float]
+) -> DataFrame:
+    """A ladder of a non-null money column that is only detailed around the given percentiles.
+
+    Elsewhere a whole block is one step, under its largest value; `amount` sums each step's rows.
+    Those percentiles still come out exact. The rows are read twice but hardly shuffled: first for
+    the size of every block, then for the values of the few blocks that matter.
+    """
+    block = [*by, "_block"]
+    blocked = rows.select(*by, column, _block_of(column, COARSE_BLOCKS).alias("_block"))
+    measures = [F.count("*").alias("ties"), sum_cents(column).alias("amount")]
+    sizes = blocked.groupBy(*block).agg(
+        F.max(column).alias(column), F.count("*").alias("filled"), *measures
+    )
+    reach = F.col("below") - 1, F.col("below") + F.col("ties")
+    near = reduce(or_, (_position_of(fraction).between(*reach) for fraction in fractions))
+    blocks = materialize(_accumulate(sizes, by, [["_block"]]))
+
+    wanted = lookup_table(blocks.where(near).select(*block, "below", "filled", "total"))
+    values = join_matching(blocked, wanted, block).groupBy(*wanted.columns, column).agg(*measures)
+    in_block = F.sum("ties").over(Window.partitionBy(*block).orderBy(column)) - F.col("ties")
+    return values.withColumn("below", F.col("below") + in_block).unionByName(blocks.where(~near))
+
+
 def rank_from_top() -> Column:
     """On a ladder: the descending rank, nulls first, ties sharing a rank and leaving gaps."""
     return F.expr("total - below - ties + 1")
@@ -84,6 +109,10 @@ def with_position(rows: DataFrame, blocks: Sequence[str], within: Sequence[str])
     )
 
 
+def _block_of(column: str, resolution: int) -> Column:
+    return F.expr(f"floor(signum({column}) * log1p(abs(double({column}))) * {resolution})")
+
+
 def _position_of(fraction: float) -> Column:
     return exactly(fraction) * F.expr("filled - 1")
 

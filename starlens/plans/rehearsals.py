@@ -17,15 +17,15 @@ from starlens.loading.lenient import Quarantine, append_new, load_sound_sales
 from starlens.loading.merging import merge_latest, read_with_actions
 from starlens.loading.strict import prepare_members, prepare_sales
 from starlens.loading.summary import QuarterlySummary
-from starlens.operators.rows import union_all
 from starlens.plans.publishing import export_star
 from starlens.plans.scheduled import load_and_report
-from starlens.quality.conforming import infer_types, read_typed
+from starlens.quality.checks import infer_delivered_types
+from starlens.quality.conforming import read_typed
 from starlens.quality.constraints import screen_members, screen_sales
 from starlens.reports.reps import rep_standings
-from starlens.schema import DOCTORS, SALES, TABLES, TERRITORIES, Field, TableSpec
+from starlens.schema import DOCTORS, SALES, TERRITORIES, Field, TableSpec
 from starlens.session import concurrently, small_frame, together
-from starlens.sources.csv_files import read_csv, write_csv
+from starlens.sources.csv_files import write_csv
 from starlens.sources.feeds import delivered_columns, each_delivery, read_feed, restore_deliveries
 from starlens.sources.storage import materialize, scratch_folder
 from starlens.sources.warehouse import Star, Warehouse, WarehouseTable, open_star
@@ -152,7 +152,7 @@ def fact_corrections_merge(spark: SparkSession, snapshot: str) -> DataFrame:
 
 
 def doctor_dimension_upsert(spark: SparkSession, snapshot: str) -> DataFrame:
-    """The doctor dimension after new and changed doctors are merged in, with each row's `action`."""
+    """The doctors after new and changed ones are merged in, with each row's `action`."""
     table = scratch_copy(spark, open_star(spark, snapshot), DOCTORS)
     merge_latest(table, screen_members(read_feed(spark, snapshot, DOCTORS), DOCTORS))
     return read_with_actions(table)
@@ -181,12 +181,4 @@ def csv_scan(spark: SparkSession, snapshot: str) -> DataFrame:
 
 def csv_type_inference(spark: SparkSession, snapshot: str) -> DataFrame:
     """Each delivered field's type as read from CSV without a schema, to expose drift."""
-    folder = scratch_folder(spark, "feeds")
-
-    def inferred(spec: TableSpec) -> DataFrame:
-        path = f"{folder}/{spec.feed}"
-        write_csv(read_feed(spark, snapshot, spec).drop("line_id"), path)
-        lines = read_csv(spark, path).withColumn("delivery_no", F.expr("int(delivery_no)"))
-        return infer_types(lines, ["delivery_no"]).selectExpr(f"'{spec.feed}' AS feed_name", "*")
-
-    return union_all(concurrently(spark, inferred, TABLES))
+    return infer_delivered_types(spark, restore_deliveries(spark, snapshot))

@@ -170,7 +170,8 @@ FROM judged
 """
 
 APPENDED_SALES_SQL = f"""
-WITH RECURSIVE sales_lines AS (SELECT *, misfit OR unknown_key AS faulty FROM ({SCREENED_SALES_SQL})),
+WITH RECURSIVE
+sales_lines AS (SELECT *, misfit OR unknown_key AS faulty FROM ({SCREENED_SALES_SQL})),
 {_APPENDED_SALES}
 SELECT * FROM new_fact_sales
 """

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starlens.operators.rows import join_matching, union_all
-from starlens.quality.conforming import misfit_fields
+from starlens.quality.conforming import infer_types, misfit_fields
 from starlens.quality.constraints import (
     MEMBER,
     foreign_keys,
@@ -17,7 +17,9 @@ from starlens.quality.constraints import (
     unknown_keys,
 )
 from starlens.schema import DIMENSIONS, SALES, TABLES, TableSpec
-from starlens.sources.feeds import read_feed
+from starlens.session import concurrently, small_frame
+from starlens.sources.csv_files import read_csv
+from starlens.sources.feeds import delivered_file, delivery_folder, list_deliveries, read_feed
 from starlens.sources.warehouse import open_star
 
 
@@ -67,6 +69,19 @@ def check_foreign_keys(spark: SparkSession, snapshot: str) -> DataFrame:
     )
 
 
+def infer_delivered_types(spark: SparkSession, inbox: str) -> DataFrame:
+    """Read an inbox's files with no schema and infer each field's type, delivery by delivery."""
+    if not list_deliveries(spark, inbox):
+        no_lines = small_frame(spark, [], "delivery_no int, field string")
+        return infer_types(no_lines, ["delivery_no"]).selectExpr("'' AS feed_name", "*")
+
+    def inferred(spec: TableSpec) -> DataFrame:
+        lines = read_csv(spark, delivered_file(delivery_folder(inbox, "*"), spec), basePath=inbox)
+        return infer_types(lines, ["delivery_no"]).selectExpr(f"'{spec.feed}' AS feed_name", "*")
+
+    return union_all(concurrently(spark, inferred, TABLES))
+
+
 def _over_all_feeds(
     spark: SparkSession, snapshot: str, check: Callable[[DataFrame, TableSpec], DataFrame]
 ) -> DataFrame:

@@ -27,15 +27,17 @@ def conform(lines: DataFrame, spec: TableSpec) -> DataFrame:
     kept = [name for name in present if name in BOOKKEEPING and name not in spec.columns]
     spec.refuse_unknown([name for name in present if name not in kept])
 
+    # A column that already has its type, such as a feed's key, is taken as it is.
     unconverted = [field for field in spec.fields if _needs_converting(field, present)]
-    as_text = lines.selectExpr(
+    as_text = {
+        field.name: F.expr(f"string({field.name if field.name in present else 'NULL'})")
+        for field in unconverted
+        if present.get(field.name) != "string"
+    }
+    values = {field.name: fields.converted(field) for field in unconverted}
+    typed = lines.withColumns(as_text).selectExpr(
         *kept,
-        *(name for name in spec.columns if name not in {field.name for field in unconverted}),
-        *(f"string({f.name if f.name in present else 'NULL'}) AS {f.name}" for f in unconverted),
-    )
-    typed = as_text.selectExpr(
-        *kept,
-        *(f"{fields.converted(f)} AS {f.name}" if f in unconverted else f.name for f in spec.fields),
+        *(f"{values.get(name, name)} AS {name}" for name in spec.columns),
         f"struct({', '.join(f'string({name}) AS {name}' for name in spec.columns)}) AS raw",
     )
     names = "".join(f", if({_failed(field)}, '{field.name}', NULL)" for field in unconverted)

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starlens.functions.measures import as_doubles, or_zero
+from starlens.functions.measures import as_doubles, or_zero, sum_cents
 from starlens.functions.text import money_text, name_or_unknown
 from starlens.operators.rows import ascending, descending, leading
 from starlens.sources.warehouse import Source, Star, open_star
@@ -79,6 +79,6 @@ def hospital_reach(spark: SparkSession, source: Source) -> DataFrame:
 
 def _accounts(star: Star) -> DataFrame:
     totals = star.sales.groupBy("doctor_key").agg(
-        F.count("*").alias("sale_count"), F.sum("revenue").alias("total_revenue")
+        F.count("*").alias("sale_count"), sum_cents("revenue").alias("total_revenue")
     )
     return star.doctors.select("doctor_key", "doctor_name", "city").join(totals, "doctor_key")

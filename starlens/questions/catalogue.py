@@ -7,7 +7,7 @@ import datetime
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from starlens.functions.measures import as_doubles, money_total, or_zero, ratio
+from starlens.functions.measures import as_doubles, money_total, or_zero, ratio, sum_cents
 from starlens.functions.text import listed_in_order, name_or_unknown, quarter_label
 from starlens.operators.rows import descending, leading
 from starlens.reports.doctors import YEAR_END_CLOSE, days_since
@@ -98,6 +98,6 @@ def category_best_sellers(
 
 def _product_totals(star: Star) -> DataFrame:
     totals = star.sales.groupBy("product_key").agg(
-        F.sum("revenue").alias("revenue"), F.sum("marketing_spend").alias("marketing_spend")
+        sum_cents("revenue").alias("revenue"), sum_cents("marketing_spend").alias("marketing_spend")
     )
     return star.products.join(totals, "product_key")

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from starlens.functions.measures import as_doubles, money_total, ratio
+from starlens.functions.measures import as_doubles, money_total, ratio, sum_cents
 from starlens.operators.rows import descending
 from starlens.reports.territories import territory_totals
 from starlens.sources.warehouse import Source, open_star
@@ -25,7 +25,7 @@ def market_mix(spark: SparkSession, source: Source) -> DataFrame:
         .join(star.territories, "territory_key")
         .join(star.products, "product_key")
         .groupBy("year", "region", "category", "doctor_key")
-        .agg(F.sum("revenue").alias("revenue"))
+        .agg(sum_cents("revenue").alias("revenue"))
         .join(star.doctors, "doctor_key")
         .groupBy("year", "region", "category", "specialty")
         .agg(money_total("revenue"))
@@ -45,7 +45,7 @@ def territory_budgets(spark: SparkSession, source: Source) -> DataFrame:
     """Each territory's marketing spend beside the mean over all territories."""
     everywhere = Window.partitionBy()
     average = ratio(
-        F.sum("marketing_spend").over(everywhere), F.count("marketing_spend").over(everywhere)
+        sum_cents("marketing_spend").over(everywhere), F.count("marketing_spend").over(everywhere)
     )
     budgets = territory_totals(open_star(spark, source)).select(
         "territory_key", "market_potential", "marketing_spend", average.alias("average_spend")

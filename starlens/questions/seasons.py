@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from starlens.functions.measures import as_doubles, growth_percent, money_total
+from starlens.functions.measures import as_doubles, growth_percent, money_total, sum_cents
 from starlens.functions.text import month_name, quarter_label
 from starlens.sources.warehouse import Source, Star, open_star
 
@@ -135,7 +135,7 @@ def category_growth(spark: SparkSession, source: Source) -> DataFrame:
         star.dated_sales()
         .join(star.products, "product_key")
         .groupBy("category", F.trunc("date", "quarter").alias("quarter_start"))
-        .agg(F.sum("revenue").alias("revenue"))
+        .agg(sum_cents("revenue").alias("revenue"))
         .withColumn("growth_rate", growth_percent("revenue", F.lag("revenue").over(history)))
     )
     return as_doubles(growth, "revenue")
@@ -143,4 +143,4 @@ def category_growth(spark: SparkSession, source: Source) -> DataFrame:
 
 def _days(star: Star) -> DataFrame:
     by_day = star.dated_sales().groupBy("date")
-    return by_day.agg(F.count("*").alias("sale_count"), F.sum("revenue").alias("revenue"))
+    return by_day.agg(F.count("*").alias("sale_count"), sum_cents("revenue").alias("revenue"))

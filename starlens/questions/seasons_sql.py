@@ -43,7 +43,8 @@ GROUP BY ALL
 
 STRONG_MONTHS_SQL = f"""
 WITH months AS (
-    SELECT date_trunc('month', date)::DATE AS month_start, year(date) AS year, sum(revenue) AS earned
+    SELECT date_trunc('month', date)::DATE AS month_start, year(date) AS year,
+           sum(revenue) AS earned
     FROM {DATED_SALES}
     GROUP BY ALL
 )

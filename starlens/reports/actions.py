@@ -5,15 +5,15 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starlens.functions.measures import or_zero
+from starlens.functions.measures import or_zero, sum_cents
 from starlens.functions.text import name_or_unknown
 from starlens.operators.rows import descending, join_matching, leading, union_all
 from starlens.reports import insights
 from starlens.reports.insights import PRODUCT, TERRITORY
 from starlens.reports.reps import TOP_PERFORMER, rep_revenue, with_standing
 from starlens.reports.territories import territory_totals
-from starlens.session import concurrently
-from starlens.sources.storage import materialize
+from starlens.session import concurrently, together
+from starlens.sources.storage import lookup_table, materialize
 from starlens.sources.warehouse import Source, Star, open_star
 
 CANDIDATES_PER_TERRITORY = 3
@@ -36,16 +36,14 @@ def rep_reallocation_candidates(
     )
     top_performers = with_standing(reps).where(F.col("performance_category") == TOP_PERFORMER)
     best = leading(top_performers, descending("total_revenue", "rep_key"), count, ["region"])
-    proposals = materialize(weak.select(*TERRITORY).join(best, "region"))
+    proposals = lookup_table(weak.select(*TERRITORY).join(best, "region"))
 
     high_potential = star.territories.where(F.col("market_potential") == insights.HIGH_POTENTIAL)
     visits = (
-        star.sales.groupBy("rep_key", "territory_key")
-        .agg(F.count("*").alias("sales"))
-        .join(proposals, "rep_key", "left_semi")
+        star.sales.join(proposals, "rep_key", "left_semi")
         .join(high_potential, "territory_key")
         .groupBy(*TERRITORY, "rep_key")
-        .agg(F.sum("sales").alias("sales"))
+        .agg(F.count("*").alias("sales"))
     )
     return join_matching(proposals, visits, [*TERRITORY, "rep_key"], "left").select(
         *TERRITORY,
@@ -70,7 +68,7 @@ def prescriber_expansion_targets(spark: SparkSession, source: Source) -> DataFra
         .select("product_no", *PRODUCT, "prescriber_count", "specialty")
         .distinct()
     )
-    spending = star.sales.groupBy("doctor_key").agg(F.sum("revenue").alias("spent"))
+    spending = star.sales.groupBy("doctor_key").agg(sum_cents("revenue").alias("spent"))
     valued = doctors.join(spending, "doctor_key", "left").withColumn("spent", or_zero("spent"))
 
     # A product has under 50 buyers to pass over and wants under 50 targets, so none of its targets
@@ -106,10 +104,10 @@ def insight_impact_estimates(
     * each new prescriber buys like the product's median one, at best like its upper quartile.
     """
     star = open_star(spark, source)
-    totals, buyers = concurrently(
+    totals, buyers = together(
         spark,
-        materialize,
-        [territory_totals(star), _buyers(star, insights.low_penetration_products(spark, star))],
+        lambda: materialize(territory_totals(star)),
+        lambda: _buyers(star, insights.low_penetration_products(spark, star)),
     )
     estimates = union_all(
         [
@@ -127,15 +125,10 @@ def _buyers(star: Star, products: DataFrame) -> DataFrame:
     """Revenue per doctor for each row of `low_penetration_products`, numbered `product_no`."""
     chosen = products.withColumnRenamed("position", "product_no")
     keys = join_matching(star.products.select("product_key", *PRODUCT), chosen, PRODUCT)
-    # A semi-join is never larger than its left side, so Spark can size this one from the catalogue.
-    catalogue = star.products.join(keys, "product_key", "left_semi")
     return (
-        star.sales.join(catalogue, "product_key", "left_semi")
-        .groupBy("product_key", "doctor_key")
-        .agg(F.sum("revenue").alias("revenue"))
-        .join(keys, "product_key")
+        star.sales.join(lookup_table(keys), "product_key")
         .groupBy(*chosen.columns, "doctor_key")
-        .agg(F.sum("revenue").alias("revenue"))
+        .agg(sum_cents("revenue").alias("revenue"))
     )
 
 
@@ -159,7 +152,7 @@ def _spend_shift_gain(totals: DataFrame, elasticity: float) -> DataFrame:
     return _estimate(
         shift,
         insights.MARKETING_FINDING,
-        F.concat_ws(" to ", name_or_unknown("worst_roi_region"), name_or_unknown("best_roi_region")),
+        F.concat_ws(" to ", *map(name_or_unknown, ["worst_roi_region", "best_roi_region"])),
         at_average_return * elasticity,
         at_average_return,
         f"the moved spend earns {elasticity:.0%} of each region's average return",

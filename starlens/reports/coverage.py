@@ -5,8 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from starlens.functions.measures import sum_cents
 from starlens.operators.components import connected_components
-from starlens.sources.storage import materialize
+from starlens.sources.storage import lookup_table, materialize
 from starlens.sources.warehouse import Source, open_star
 
 ADJUSTMENT_PASSES = 10
@@ -21,7 +22,8 @@ def rep_coverage_groups(spark: SparkSession, source: Source) -> DataFrame:
     sales = open_star(spark, source).sales
     visits = materialize(sales.select("rep_key", "doctor_key").dropna().distinct())
     anchors = materialize(visits.groupBy("doctor_key").agg(F.min("rep_key").alias("anchor")))
-    components = connected_components(visits.join(anchors, "doctor_key").select("rep_key", "anchor"))
+    links = visits.join(anchors, "doctor_key").select("rep_key", "anchor")
+    components = connected_components(links)
 
     # A doctor belongs to exactly one group, so it is enough to count them at their anchor.
     reps = (
@@ -40,7 +42,7 @@ def rep_coverage_groups(spark: SparkSession, source: Source) -> DataFrame:
         F.count("*").alias("group_reps"),
         F.sum("doctors").alias("group_doctors"),
     )
-    return members.join(materialize(groups), "component").drop("component", "doctors")
+    return members.join(lookup_table(groups), "component").drop("component", "doctors")
 
 
 def territory_adjusted_rep_value(
@@ -49,27 +51,36 @@ def territory_adjusted_rep_value(
     """Each rep's average sale value with the advantage of their territories taken out.
 
     Fits `revenue = rep value + territory effect` by alternating means, starting with every rep at
-    the overall mean. The sales are read once; the passes work on totals per rep and territory.
+    the overall mean. The sales are read once. The passes work on totals per rep and territory that
+    stay where they are, partitioned by rep; only the territories' effects travel.
     """
+    if passes < 1:
+        raise ValueError("at least one pass is needed")
     sales = open_star(spark, source).sales.dropna(subset=["rep_key", "territory_key", "revenue"])
-    pairs = materialize(
-        sales.groupBy("rep_key", "territory_key").agg(
-            F.count("*").alias("sales"), F.sum("revenue").cast("double").alias("revenue")
-        )
-    )
-    overall_mean = pairs.agg(F.expr("sum(revenue) / sum(sales)")).scalar()
-    explained = pairs.withColumn("effect", overall_mean)
-    for _ in range(passes):
-        territories = materialize(_mean_residual(explained, "territory_key"))
-        reps = materialize(_mean_residual(pairs.join(territories, "territory_key"), "rep_key"))
-        explained = pairs.join(reps, "rep_key")
-    return explained.groupBy("rep_key").agg(
-        F.sum("sales").alias("sale_count"),
-        F.expr("sum(revenue) / sum(sales) AS avg_sale_value"),
-        F.max("effect").alias("adjusted_sale_value"),
+    pairs = (
+        sales.groupBy("rep_key", "territory_key")
+        .agg(F.count("*").alias("sales"), sum_cents("revenue").cast("double").alias("revenue"))
+        .repartition("rep_key")
+        .persist()
     )
-
-
-def _mean_residual(pairs: DataFrame, key: str) -> DataFrame:
-    """Per `key`, the mean revenue that the other side's `effect` leaves unexplained."""
-    return pairs.groupBy(key).agg(F.expr("sum(revenue - sales * effect) / sum(sales) AS effect"))
+    try:
+        overall_mean = pairs.selectExpr("sum(revenue) / sum(sales)").scalar()
+        valued = pairs.withColumn("value", overall_mean)
+        for _ in range(passes):
+            effects = valued.groupBy("territory_key").agg(
+                F.expr("sum(revenue - sales * value) / sum(sales) AS effect")
+            )
+            valued = pairs.join(lookup_table(effects), "territory_key").selectExpr(
+                "*",
+                "sum(revenue - sales * effect) OVER (PARTITION BY rep_key)"
+                " / sum(sales) OVER (PARTITION BY rep_key) AS value",
+            )
+        return materialize(
+            valued.groupBy("rep_key").agg(
+                F.sum("sales").alias("sale_count"),
+                F.expr("sum(revenue) / sum(sales) AS avg_sale_value"),
+                F.max("value").alias("adjusted_sale_value"),
+            )
+        )
+    finally:
+        pairs.unpersist()

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from starlens.functions.measures import as_doubles, or_zero, ratio
+from starlens.functions.measures import as_doubles, or_zero, ratio, sum_cents
 from starlens.functions.text import quarter_label
 from starlens.operators.rows import ascending, descending, leading
 from starlens.reports.reps import rep_revenue, rep_totals, with_standing
@@ -87,7 +87,7 @@ def wide_heatmap(cells: DataFrame) -> DataFrame:
     Spark and most file formats ignore case in column names, so a region whose name is already
     taken in that sense gets its column number appended: 'Lakeside', 'lakeside_9'.
     """
-    regions = cells.select("column_no", "region").distinct().limit(MAX_HEATMAP_COLUMNS + 1).collect()
+    regions = cells.select("column_no", "region").distinct().take(MAX_HEATMAP_COLUMNS + 1)
     if len(regions) > MAX_HEATMAP_COLUMNS:
         raise ValueError(f"more than {MAX_HEATMAP_COLUMNS} regions: use the heatmap's long form")
     regions.sort()
@@ -108,8 +108,8 @@ def territory_region_matrix(spark: SparkSession, source: Source) -> DataFrame:
 def regional_trend_series(spark: SparkSession, source: Source) -> DataFrame:
     """One labelled quarterly series of revenue, spend and return per region, in plotting order."""
     quarters = by_region_and_quarter(open_star(spark, source)).agg(
-        F.sum("revenue").alias("quarterly_revenue"),
-        F.sum("marketing_spend").alias("quarterly_marketing"),
+        sum_cents("revenue").alias("quarterly_revenue"),
+        sum_cents("marketing_spend").alias("quarterly_marketing"),
     )
     plotting_order = Window.orderBy(*ascending("year", "quarter", "region"))
     series = quarters.select(

@@ -11,7 +11,7 @@ import datetime
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from starlens.functions.measures import as_doubles, growth_percent, mean, ratio
+from starlens.functions.measures import as_doubles, growth_percent, mean, ratio, sum_cents
 from starlens.functions.text import listed_in_order, money_text
 from starlens.operators.ranking import quartile_band, rank_from_top, value_ladder
 from starlens.operators.rows import descending, join_matching, leading
@@ -47,7 +47,7 @@ def doctor_profiles(
         .agg(
             F.count("*").alias("prescription_count"),
             F.count_distinct("product_key").alias("unique_products_prescribed"),
-            F.sum("revenue").cast("double").alias("total_prescription_value"),
+            sum_cents("revenue").cast("double").alias("total_prescription_value"),
             mean("quantity_sold").alias("avg_quantity_per_prescription"),
             F.count_distinct("rep_key").alias("reps_interacted_with"),
             F.max("date").alias("last_prescription_date"),
@@ -72,7 +72,7 @@ def doctor_value_bands(spark: SparkSession, source: Source) -> DataFrame:
     revenue = (
         star.sales.where("revenue IS NOT NULL")
         .groupBy("doctor_key")
-        .agg(F.sum("revenue").alias("total_revenue"))
+        .agg(sum_cents("revenue").alias("total_revenue"))
     )
     totals = materialize(star.doctors.select("doctor_key", "specialty").join(revenue, "doctor_key"))
     overall = value_ladder(totals, "total_revenue").select(
@@ -105,7 +105,7 @@ def lapsed_prescribers(
         .agg(
             F.max(F.struct("date", "sale_id", "rep_key", "product_key")).alias("last"),
             F.count("*").alias("sale_count"),
-            F.sum("revenue").cast("double").alias("total_revenue"),
+            sum_cents("revenue").cast("double").alias("total_revenue"),
         )
         .withColumn("days_inactive", days_since("last.date", as_of))
         .where(F.col("days_inactive") > after_days)
@@ -150,7 +150,7 @@ def doctor_call_sheet(
         star.sales.join(star.products, "product_key")
         .dropna(subset=["revenue", "product_name", "doctor_key"])
         .groupBy("doctor_key", "product_name")
-        .agg(F.sum("revenue").alias("revenue"))
+        .agg(sum_cents("revenue").alias("revenue"))
     )
     # At most one row per catalogue name is left for each doctor, however many sales they had.
     doctor = Window.partitionBy("doctor_key")
@@ -175,7 +175,7 @@ def specialty_category_mix(spark: SparkSession, source: Source) -> DataFrame:
     mix = (
         star.sales.join(star.products, "product_key")
         .groupBy("doctor_key", "category")
-        .agg(F.sum("revenue").alias("revenue"))
+        .agg(sum_cents("revenue").alias("revenue"))
         .join(star.doctors, "doctor_key")
         .groupBy("specialty", "category")
         .agg(F.sum("revenue").alias("total_revenue"), F.count("*").alias("prescribers"))

@@ -8,7 +8,14 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from starlens.functions.measures import as_doubles, exactly, excess_over_mean, or_zero, ratio
+from starlens.functions.measures import (
+    as_doubles,
+    exactly,
+    excess_over_mean,
+    or_zero,
+    ratio,
+    sum_cents,
+)
 from starlens.functions.text import listed_in_order, name_or_unknown
 from starlens.operators.rows import ascending, descending, leading, union_all
 from starlens.reports.products import totals_by_product
@@ -126,7 +133,7 @@ def low_penetration_products(
         open_star(spark, source),
         PRODUCT,
         F.count_distinct("doctor_key").alias("prescriber_count"),
-        F.sum("revenue").alias("total_revenue"),
+        sum_cents("revenue").alias("total_revenue"),
     ).where(F.col("prescriber_count") < fewer_than)
     return leading(narrow, descending("total_revenue", *PRODUCT), count).select(
         "position", *PRODUCT, "prescriber_count", F.col("total_revenue").cast("double")

@@ -5,9 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from starlens.functions.measures import as_doubles, exactly, mean, or_zero, ratio
+from starlens.functions.measures import as_doubles, exactly, mean, or_zero, ratio, sum_cents
 from starlens.operators.rows import descending, join_matching, leading
-from starlens.sources.storage import materialize
+from starlens.sources.storage import lookup_table
 from starlens.sources.warehouse import Source, Star, open_star
 
 TOP_PRESCRIBERS = 10
@@ -25,7 +25,7 @@ def product_performance(spark: SparkSession, source: Source) -> DataFrame:
     totals = totals_by_product(
         star,
         identity,
-        F.sum("revenue").alias("total_revenue"),
+        sum_cents("revenue").alias("total_revenue"),
         F.sum("quantity_sold").alias("total_units_sold"),
         mean("discount_percent").alias("avg_discount"),
         F.count_distinct("doctor_key").alias("unique_prescribers"),
@@ -64,9 +64,9 @@ def top_prescribers_per_product(
     """Each product's largest prescribers by revenue, and their share of all its revenue."""
     sales = open_star(spark, source).sales.dropna(subset=["product_key", "doctor_key", "revenue"])
     pairs = sales.groupBy("product_key", "doctor_key").agg(
-        F.count("*").alias("sale_count"), F.sum("revenue").alias("total_revenue")
+        F.count("*").alias("sale_count"), sum_cents("revenue").alias("total_revenue")
     )
-    totals = sales.groupBy("product_key").agg(F.sum("revenue").alias("product_revenue"))
+    totals = sales.groupBy("product_key").agg(sum_cents("revenue").alias("product_revenue"))
     leaders = leading(pairs, descending("total_revenue", "doctor_key"), count, ["product_key"])
     return leaders.join(totals, "product_key").select(
         "product_key",
@@ -102,7 +102,7 @@ def product_launch_uptake(
     """
     star = open_star(spark, source)
     first_day, last_day = (star.dates.agg(end("date")).scalar() for end in (F.min, F.max))
-    launches = materialize(
+    launches = lookup_table(
         star.products.select("product_key", "launch_date", last_day.alias("last_day")).where(
             F.col("launch_date").between(first_day, F.col("last_day"))
         )
@@ -122,7 +122,7 @@ def product_launch_uptake(
         .withColumn("period_no", F.expr(period_of("date")))
     )
     activity = sales.groupBy(*period).agg(
-        F.count("*").alias("sale_count"), F.sum("revenue").alias("revenue")
+        F.count("*").alias("sale_count"), sum_cents("revenue").alias("revenue")
     )
     won = (
         sales.where("doctor_key IS NOT NULL")

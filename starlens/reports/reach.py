@@ -6,7 +6,7 @@ group, however many sales the group has.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starlens.reports.products import totals_by_product
@@ -14,8 +14,6 @@ from starlens.sources.storage import scratch_folder
 from starlens.sources.tables import Table, publish_table
 from starlens.sources.warehouse import Source, Star, open_star
 
-REACH_RELATIVE_ERROR = 0.02
-
 # 2**14 registers: at most 16 KiB per summary, and a standard error below 1%.
 SKETCH_BITS = 14
 
@@ -28,8 +26,8 @@ def approx_product_reach(spark: SparkSession, source: Source) -> DataFrame:
         open_star(spark, source),
         ["product_name", "category"],
         F.count("*").alias("sale_count"),
-        F.approx_count_distinct("doctor_key", REACH_RELATIVE_ERROR).alias("approx_prescribers"),
-        F.approx_count_distinct("rep_key", REACH_RELATIVE_ERROR).alias("approx_reps"),
+        _steady_estimate("doctor_key").alias("approx_prescribers"),
+        _steady_estimate("rep_key").alias("approx_reps"),
     )
 
 
@@ -66,3 +64,10 @@ def approx_reach_rollup(
     """Store the monthly sketches, by default in scratch space, and roll them up."""
     location = location or scratch_folder(spark, "monthly_reach")
     return roll_up_reach(store_monthly_reach(open_star(spark, source), location).read())
+
+
+def _steady_estimate(column: str) -> Column:
+    # A sketch that was never merged estimates from the order of its updates. Once merged, even with
+    # itself, it depends only on the set of values, however the rows were partitioned.
+    sketch = F.hll_sketch_agg(column, SKETCH_BITS)
+    return F.hll_sketch_estimate(F.hll_union(sketch, sketch))

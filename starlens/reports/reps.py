@@ -11,7 +11,14 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from starlens.functions.measures import as_doubles, excess_over_mean, growth_percent, mean, ratio
+from starlens.functions.measures import (
+    as_doubles,
+    excess_over_mean,
+    growth_percent,
+    mean,
+    ratio,
+    sum_cents,
+)
 from starlens.operators.ranking import quartile_band, rank_from_top, value_ladder
 from starlens.operators.rows import join_matching
 from starlens.sources.storage import materialize
@@ -29,11 +36,11 @@ def rep_totals(star: Star) -> DataFrame:
     totals = star.sales.groupBy("rep_key").agg(
         F.count("*").alias("total_transactions"),
         F.count_distinct("doctor_key").alias("unique_doctors_covered"),
-        F.sum("revenue").alias("total_revenue"),
+        sum_cents("revenue").alias("total_revenue"),
         mean("revenue").alias("avg_transaction_value"),
         F.sum("quantity_sold").alias("total_units_sold"),
-        F.sum("marketing_spend").alias("total_marketing_spend"),
-        ratio(F.sum("revenue"), F.sum("marketing_spend")).alias("marketing_roi"),
+        sum_cents("marketing_spend").alias("total_marketing_spend"),
+        ratio(sum_cents("revenue"), sum_cents("marketing_spend")).alias("marketing_roi"),
     )
     reps = star.reps.select(
         "rep_key", "rep_name", "region", "team", "performance_tier", "experience_years"
@@ -43,7 +50,7 @@ def rep_totals(star: Star) -> DataFrame:
 
 def rep_revenue(star: Star) -> DataFrame:
     """Region, team and exact revenue of each rep with a sale; cheaper than `rep_totals`."""
-    totals = star.sales.groupBy("rep_key").agg(F.sum("revenue").alias("total_revenue"))
+    totals = star.sales.groupBy("rep_key").agg(sum_cents("revenue").alias("total_revenue"))
     return star.reps.select("rep_key", "region", "team").join(totals, "rep_key")
 
 
@@ -100,7 +107,7 @@ def rep_quarterly_bands(spark: SparkSession, source: Source) -> DataFrame:
         star.dated_sales()
         .where("revenue IS NOT NULL")
         .groupBy("rep_key", F.trunc("date", "quarter").alias("quarter_start"))
-        .agg(F.sum("revenue").alias("total_revenue"))
+        .agg(sum_cents("revenue").alias("total_revenue"))
         .join(star.reps, "rep_key", "left_semi")
     )
     history = Window.partitionBy("rep_key").orderBy("quarter_start")
@@ -136,7 +143,7 @@ def rep_sales_totals(spark: SparkSession, source: Source) -> DataFrame:
     """Every rep, with or without sales, and their exact revenue: the extract for other systems."""
     star = open_star(spark, source)
     totals = star.sales.groupBy("rep_key").agg(
-        F.count("*").alias("sale_count"), F.sum("revenue").alias("total_revenue")
+        F.count("*").alias("sale_count"), sum_cents("revenue").alias("total_revenue")
     )
     reps = star.reps.select("rep_key", "rep_name", "hire_date")
     return reps.join(totals, "rep_key", "left").fillna({"sale_count": 0})

@@ -5,7 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starlens.operators.ranking import percentile, reaches_percentile, value_ladder
+from starlens.functions.measures import money_total
+from starlens.operators.ranking import ladder_near, percentile, reaches_percentile
 from starlens.sources.warehouse import Source, open_star
 
 QUARTILES = {"p25": 0.25, "p50": 0.5, "p75": 0.75}
@@ -39,15 +40,15 @@ def sale_value_quartiles(spark: SparkSession, source: Source) -> DataFrame:
     """Exact quartiles of single-sale revenue per category, and the weight of the top quarter."""
     star = open_star(spark, source)
     sales = star.sales.where("revenue IS NOT NULL").join(star.products, "product_key")
-    top_ties = F.when(reaches_percentile(QUARTILES["p75"]), F.col("ties"))
+    top = reaches_percentile(QUARTILES["p75"])
     return (
-        value_ladder(sales, "revenue", ["category"])
+        ladder_near(sales, "revenue", ["category"], list(QUARTILES.values()))
         .groupBy("category")
         .agg(
             F.sum("ties").alias("sale_count"),
             *(percentile("revenue", p).alias(name) for name, p in QUARTILES.items()),
-            F.sum(top_ties).alias("top_sale_count"),
-            F.sum(top_ties * F.col("revenue")).cast("double").alias("top_revenue"),
+            F.sum(F.when(top, F.col("ties"))).alias("top_sale_count"),
+            money_total(F.when(top, F.col("amount")), "top_revenue"),
         )
     )
 

@@ -18,6 +18,7 @@ from starlens.functions.measures import (
     mean,
     or_zero,
     per_thousand,
+    sum_cents,
 )
 from starlens.schema import TERRITORIES
 from starlens.sources.warehouse import Source, Star, open_star
@@ -29,7 +30,7 @@ REGIONS = ("Coastal", "Frontier", "Highlands", "Lakeside", "Outer Isles", "Prair
 def territory_totals(star: Star) -> DataFrame:
     """Each territory with a sale, with its exact `revenue` and `marketing_spend`."""
     totals = star.sales.groupBy("territory_key").agg(
-        F.sum("revenue").alias("revenue"), F.sum("marketing_spend").alias("marketing_spend")
+        sum_cents("revenue").alias("revenue"), sum_cents("marketing_spend").alias("marketing_spend")
     )
     return star.territories.join(totals, "territory_key")
 
@@ -46,7 +47,7 @@ def territory_analysis(spark: SparkSession, source: Source) -> DataFrame:
         .groupBy("territory_key")
         .agg(
             F.count_distinct("doctor_key").alias("doctors_covered"),
-            F.sum("revenue").alias("total_revenue"),
+            sum_cents("revenue").alias("total_revenue"),
             F.sum("quantity_sold").alias("total_units"),
             mean("revenue").alias("avg_sale_value"),
             F.count_distinct("year", "quarter").alias("quarters_active"),
@@ -99,9 +100,9 @@ def cross_region_matrix(
     slot = or_zero(F.array_position(F.lit(list(regions)), F.col("region")))
     slots = {**{name: n for n, name in enumerate(names, start=1)}, "other_regions": 0}
     per_rep = (
-        star.sales.join(star.territories.select("territory_key", slot.alias("slot")), "territory_key")
+        star.sales.join(star.territories.withColumn("slot", slot), "territory_key")
         .groupBy("rep_key", "slot")
-        .agg(F.sum("revenue").alias("revenue"))
+        .agg(sum_cents("revenue").alias("revenue"))
     )
     cells = (
         or_zero(F.expr(f"sum(revenue) FILTER (WHERE slot = {n})")).cast("double").alias(name)

@@ -11,7 +11,8 @@ WITH totals AS (
     FROM fact_sales JOIN dim_territory USING (territory_key) JOIN dim_date USING (date_key)
     GROUP BY ALL
 ), compared AS (
-    SELECT *, sign(total_revenue * count(total_revenue) OVER () - sum(total_revenue) OVER ()) AS side
+    SELECT *,
+           sign(total_revenue * count(total_revenue) OVER () - sum(total_revenue) OVER ()) AS side
     FROM totals
 )
 SELECT * EXCLUDE (side) REPLACE (total_revenue::DOUBLE AS total_revenue),

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, GroupedData, SparkSession, Window
 from pyspark.sql import functions as F
 
-from starlens.functions.measures import as_doubles, growth_percent, ratio
+from starlens.functions.measures import as_doubles, growth_percent, ratio, sum_cents
 from starlens.operators.rows import ascending
 from starlens.sources.warehouse import Source, Star, open_star
 
@@ -25,10 +25,10 @@ def quarterly_trends(spark: SparkSession, source: Source) -> DataFrame:
     Growth is against the region's previous quarter with sales; empty quarters are not filled in.
     """
     quarters = by_region_and_quarter(open_star(spark, source)).agg(
-        F.sum("revenue").alias("quarterly_revenue"),
+        sum_cents("revenue").alias("quarterly_revenue"),
         F.sum("quantity_sold").alias("quarterly_units"),
         F.count_distinct("rep_key").alias("active_reps"),
-        F.sum("marketing_spend").alias("quarterly_marketing"),
+        sum_cents("marketing_spend").alias("quarterly_marketing"),
     )
     history = Window.partitionBy("region").orderBy(*ascending("year", "quarter"))
     trends = quarters.withColumn(

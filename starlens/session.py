@@ -1,4 +1,4 @@
-"""Session set-up, and two helpers for jobs that run many small steps in one session."""
+"""Session set-up, and helpers for jobs that run many small steps in one session."""
 
 from __future__ import annotations
 

@@ -49,7 +49,7 @@ def list_deliveries(spark: SparkSession, inbox: str) -> dict[int, str]:
 def read_feed(spark: SparkSession, snapshot: str, spec: TableSpec) -> DataFrame:
     """The archived lines for one table. Ids and keys are numbers; all other fields are raw text."""
     keys = {field.name for field in spec.fields if field.type == "bigint"}
-    fields = (f"{name} {'bigint' if name in keys else 'string'}" for name in delivered_columns(spec))
+    fields = (f"{c} {'bigint' if c in keys else 'string'}" for c in delivered_columns(spec))
     schema = f"line_id bigint, delivery_no int, {', '.join(fields)}"
     return spark.read.schema(schema).parquet(snapshot_path(snapshot, spec.feed))
 

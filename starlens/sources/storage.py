@@ -6,10 +6,13 @@ import re
 import tempfile
 import uuid
 from contextlib import closing
+from urllib.parse import urlparse
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import functions as F
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
+MAX_BROADCAST_ROWS = 200_000
 
 
 class Storage:
@@ -85,12 +88,17 @@ def shared_folder(spark: SparkSession) -> str:
     A temporary folder stands in only for a local session; on a cluster the setting is required.
     """
     context = spark.sparkContext
-    configured = spark.conf.get(CHECKPOINT_SETTING, None)
-    if context.getCheckpointDir() is None:
-        if not configured and not re.fullmatch(r"local(\[.*\])?", context.master):
+    configured = (spark.conf.get(CHECKPOINT_SETTING, None) or "").rstrip("/")
+    in_use = context.getCheckpointDir()
+    if configured:
+        if f"{urlparse(configured).path}/" not in (in_use or ""):
+            context.setCheckpointDir(configured)
+        return configured
+    if in_use is None:
+        if not re.fullmatch(r"local(\[.*\])?", context.master):
             raise RuntimeError(f"set {CHECKPOINT_SETTING} to a folder that all executors share")
-        context.setCheckpointDir(configured or tempfile.mkdtemp(prefix="starlens-"))
-    return (configured or context.getCheckpointDir()).rstrip("/")
+        context.setCheckpointDir(tempfile.mkdtemp(prefix="starlens-"))
+    return context.getCheckpointDir()
 
 
 def scratch_folder(spark: SparkSession, purpose: str) -> str:
@@ -105,3 +113,14 @@ def materialize(rows: DataFrame) -> DataFrame:
     """
     shared_folder(rows.sparkSession)
     return rows.checkpoint()
+
+
+def lookup_table(rows: DataFrame) -> DataFrame:
+    """`materialize` rows that will be joined to a large table, broadcasting them if they are few.
+
+    Spark cannot tell the size of a computed result in advance. It would start shuffling the large
+    side before finding out that there was no need, so the rows are counted as they are stored.
+    """
+    size = Observation()
+    stored = materialize(rows.observe(size, F.expr("count(*) AS row_count")))
+    return F.broadcast(stored) if size.get["row_count"] <= MAX_BROADCAST_ROWS else stored

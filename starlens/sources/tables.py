@@ -157,15 +157,8 @@ class Table:
 class KeyedTable:
     """A result that is kept current by writing only its changed rows; a key's newest row counts."""
 
-    def __init__(
-        self,
-        spark: SparkSession,
-        location: str,
-        schema: str,
-        keys: Sequence[str],
-        partition_by: Sequence[str] = (),
-    ):
-        self._changes = Table(spark, location, schema, partition_by).create()
+    def __init__(self, spark: SparkSession, location: str, schema: str, keys: Sequence[str]):
+        self._changes = Table(spark, location, schema).create()
         self._keys = keys
 
     def read(self) -> DataFrame:
@@ -179,7 +172,7 @@ class KeyedTable:
         return self._changes.last_batch()
 
     def upsert(self, rows: DataFrame, batch: int) -> None:
-        """Store the new state of some keys. Batches are numbered upwards, and a repeat is ignored."""
+        """Store the new state of some keys. Batches are numbered upwards; a repeat is ignored."""
         self._changes.append(rows, batch)
         if len(self._changes.batches()) > COMPACT_AFTER_BATCHES:
             self._changes.replace(self.read(), self.last_batch())

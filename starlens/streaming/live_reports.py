@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from starlens.functions.measures import as_doubles, ratio
+from starlens.functions.measures import as_doubles, ratio, sum_cents
 from starlens.operators.rows import descending, leading
 from starlens.reports.dashboards import LEADERBOARD_REPS
 from starlens.sources.tables import KeyedTable
@@ -78,8 +78,8 @@ class RegionalTrends(LiveReport):
             .groupBy(*self.KEYS)
             .agg(
                 F.count("*").alias("sale_count"),
-                F.sum("revenue").alias("total_revenue"),
-                F.sum("marketing_spend").alias("total_marketing"),
+                sum_cents("revenue").alias("total_revenue"),
+                sum_cents("marketing_spend").alias("total_marketing"),
             )
         )
 
@@ -118,7 +118,7 @@ class DoctorProfiles(LiveReport):
             .agg(
                 F.count("*").alias("sales"),
                 F.size(F.collect_set("product_key")).alias("products"),
-                F.sum("revenue").alias("revenue"),
+                sum_cents("revenue").alias("revenue"),
                 F.max("date").alias("last_date"),
             )
         )
@@ -153,16 +153,17 @@ class RepLeaderboards(LiveReport):
             .join(self._star.reps, "rep_key")
         )
         order = descending("total_revenue", "rep_key")
-        self._boards.upsert(leading(contenders, order, LEADERBOARD_REPS, ["quarter_start"]), batch_id)
+        boards = leading(contenders, order, LEADERBOARD_REPS, ["quarter_start"])
+        self._boards.upsert(boards, batch_id)
 
     def read(self) -> DataFrame:
         return self._boards.read()
 
     def _aggregate(self, sales: DataFrame) -> DataFrame:
-        quarters = self._star.dates.selectExpr("date_key", "trunc(date, 'quarter') AS quarter_start")
+        quarters = self._star.dates.withColumn("quarter_start", F.trunc("date", "quarter"))
         return (
             sales.dropna(subset=["revenue", "rep_key"])
             .join(quarters, "date_key")
             .groupBy(*self.KEYS)
-            .agg(F.sum("revenue").alias("total_revenue"))
+            .agg(sum_cents("revenue").alias("total_revenue"))
         )

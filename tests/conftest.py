@@ -21,7 +21,8 @@ def spark(tmp_path_factory):
     session = build_session(
         "starlens-tests",
         {
-            "spark.master": "local[*]",
+            # A second attempt per task, so that tests can lose one as a cluster would.
+            "spark.master": "local[*,2]",
             "spark.driver.memory": "6g",
             "spark.driver.extraJavaOptions": QUICK_JVM,
             "spark.sql.shuffle.partitions": "8",

@@ -23,7 +23,8 @@ ARROW_TYPES = {
 NAMES = ["Ab", "ab", "Ab ", "", "Zé", "～", "😀", 'q"u,o\\', "two\r\nlines", "null", "50%", None]
 REGIONS = ["Coastal", "Coastal", "Lakeside", "lakeside", "Prairie ", "a.b`c", None]
 AMOUNTS = ["0", "0.10", "0.30", "1", "3", "-3", "100", "100", "99.99", "2500.50", "-100", None]
-JUNK = [" ", "1e3", "12.", ".5", "1,200", "١٢", "12\n", "\t7", "yes", "2024-02-30", "9" * 45, "x" * 101]
+JUNK = [" ", "1e3", "12.", ".5", "1,200", "١٢", "12\n", "\t7", "yes", "2024-02-30"]
+JUNK += ["9" * 45, "x" * 101]
 
 FIRST_DAY = datetime.date(2024, 6, 29)
 MEMBER_COUNTS = {DATES: 70, REPS: 30, DOCTORS: 80, PRODUCTS: 14, TERRITORIES: 16}

@@ -19,7 +19,8 @@ def test_load_query_and_export(spark, tmp_path, capsys):
     main(["findings", warehouse])
     assert "Widen the prescriber base of Salve." in capsys.readouterr().out
 
-    main(["run", "idle_listings", warehouse, "--as-of", "2024-01-15", "--output", f"{tmp_path}/idle"])
+    options = ["--as-of", "2024-01-15", "--output", f"{tmp_path}/idle"]
+    main(["run", "idle_listings", warehouse, *options])
     assert_rows(spark.read.parquet(f"{tmp_path}/idle/v1"), [(1, 1, 10)])
 
     main(["export", warehouse, f"{tmp_path}/export"])

@@ -6,7 +6,13 @@ from decimal import Decimal
 
 import pytest
 
-from starlens.quality.conforming import conform, fitting_rows, infer_types, misfit_fields, read_typed
+from starlens.quality.conforming import (
+    conform,
+    fitting_rows,
+    infer_types,
+    misfit_fields,
+    read_typed,
+)
 from starlens.schema import DATES, DOCTORS, REPS, SALES, TERRITORIES, RefusedFile
 from starlens.session import small_frame
 from starlens.sources.csv_files import read_csv, read_delivered_file, write_csv
@@ -19,7 +25,8 @@ CONVERSIONS = {
     (SALES, "quantity_sold"): {
         **{"12": 12, "12.0": 12, " +7 ": 7, "2.5": 3, "-2.5": -3, "0" * 60 + "4": 4, "": None},
         **{"2147483647.49": 2**31 - 1, "2147483647.5": "out_of_range", "9" * 50: "out_of_range"},
-        **dict.fromkeys([" ", "1e3", "12.", ".5", "1,200", "١٢", "12\n", "\t7", "- 1"], "malformed"),
+        **dict.fromkeys([" ", "1e3", "12.", ".5", "1,200", "- 1"], "malformed"),
+        **dict.fromkeys(["١٢", "12\n", "\t7"], "malformed"),
     },
     (SALES, "discount_percent"): {
         **{"76.395": Decimal("76.40"), "-0.005": Decimal("-0.01"), "999.994": Decimal("999.99")},
@@ -41,7 +48,7 @@ def test_conversion_rules(spark, case):
     lines = small_frame(spark, [(text,) for text in outcomes], f"{column} string")
     assert_rows(
         conform(lines, spec).select(f"raw.{column}", column, "misfit_columns"),
-        [(text, None, column) if to in REASONS else (text, to, "") for text, to in outcomes.items()],
+        [(raw, None, column) if to in REASONS else (raw, to, "") for raw, to in outcomes.items()],
     )
     assert_rows(
         misfit_fields(lines, spec),
@@ -50,7 +57,8 @@ def test_conversion_rules(spark, case):
 
 
 def test_fitting_lines_come_typed_in_table_order_with_absent_columns_null(spark):
-    lines = small_frame(spark, [("3.0", "1"), ("many", "2")], "population string, territory_key string")
+    columns = "population string, territory_key string"
+    lines = small_frame(spark, [("3.0", "1"), ("many", "2")], columns)
     rows = fitting_rows(lines, TERRITORIES)
     assert rows.dtypes == [(field.name, field.type) for field in TERRITORIES.fields]
     assert_rows(rows, [(1, None, None, None, 3, None)])
@@ -62,7 +70,8 @@ def test_a_field_without_a_column_is_refused(spark):
 
 
 def test_any_text_survives_a_csv_file(spark, tmp_path):
-    texts = ["a\r\nb", "\r", "\n", " x ", "  ", '"', '""', 'a\\"', "#1", "\x00", "\ufeffx", "😀,", "null"]
+    texts = ["a\r\nb", "\r", "\n", " x ", "  ", '"', '""', 'a\\"']
+    texts += ["#1", "\x00", "\ufeffx", "😀,", "null"]
     rows = [(text, text) for text in texts] + [(None, None)]
     write_csv(small_frame(spark, rows + [("", "")], "a string, b string"), f"{tmp_path}/out")
     assert_rows(read_csv(spark, f"{tmp_path}/out"), rows + [(None, None)])
@@ -70,7 +79,8 @@ def test_any_text_survives_a_csv_file(spark, tmp_path):
 
 def test_each_file_binds_by_its_own_header(spark, tmp_path):
     (tmp_path / "a [1] 5%.csv").write_text("sale_id,revenue,marketing_spend\n1,10,2\n")
-    (tmp_path / "b.csv").write_bytes('\ufeffMarketing_Spend,"revenue",sale_id\r\n4,30,2\r\n'.encode())
+    from_a_spreadsheet = '\ufeffMarketing_Spend,"revenue",sale_id\r\n4,30,2\r\n'
+    (tmp_path / "b.csv").write_bytes(from_a_spreadsheet.encode())
     (tmp_path / "c.csv.gz").write_bytes(gzip.compress(b"revenue,sale_id\n50,3\n"))
     sales = read_typed(spark, str(tmp_path), SALES).select("sale_id", "revenue", "marketing_spend")
     assert_rows(sales, [(1, 10, 2), (2, 30, 4), (3, 50, None)])
@@ -96,7 +106,8 @@ def test_a_line_with_too_many_fields_fails_even_if_they_are_not_needed(spark, tm
 
 def test_one_odd_value_changes_the_inferred_type(spark):
     rows = [(" 1", "1", "TRUE", "1", "", "2024-01-01"), ("-2", "2.5", "false", "true", None, None)]
-    lines = small_frame(spark, rows, "a string, b string, c string, d string, e string, `f.g` string")
+    columns = "a string, b string, c string, d string, e string, `f.g` string"
+    lines = small_frame(spark, rows, columns)
     assert_rows(
         infer_types(lines).select("column_name", "missing_count", "inferred_type"),
         [("a", 0, "integer"), ("b", 0, "number"), ("c", 0, "boolean")]

@@ -106,7 +106,8 @@ def test_the_revenue_model_beats_the_mean_on_the_latest_months(spark, sample):
     regions = revenue_model.chronological_holdout(spark, sample).collect()
     for region in regions:
         labels = [row[8] for row in latest if row[3] == region.region]
-        assert (region.test_rows, region.actual_revenue) == pytest.approx((len(labels), sum(labels)))
+        assert region.test_rows == len(labels)
+        assert region.actual_revenue == pytest.approx(sum(labels))
     assert sum(region.test_rows for region in regions) == len(latest)
     assert sum(r.test_rows * (r.rmse**2 - r.baseline_rmse**2) for r in regions) < 0
 
@@ -121,7 +122,8 @@ def test_the_next_quarter_is_forecast_near_the_last_one(spark, sample):
     for row in forecast:
         ahead = last_months[-1] + datetime.timedelta(days=31 * row.horizon)
         assert row.month_start == ahead.replace(day=1)
-    assert sum(row.forecast_revenue for row in forecast) == pytest.approx(sum(last_quarter), rel=0.3)
+    total = sum(row.forecast_revenue for row in forecast)
+    assert total == pytest.approx(sum(last_quarter), rel=0.3)
 
 
 def test_the_backtest_trains_only_on_the_past_and_beats_the_mean(spark, sample):
@@ -133,7 +135,8 @@ def test_the_backtest_trains_only_on_the_past_and_beats_the_mean(spark, sample):
         past = [row[3] for row in history if row[2] < span.test_start]
         own = [row for row in history if row[2] in months[months.index(span.test_start) :][:3]]
         assert (span.train_rows, span.test_rows) == (len(past), len(own))
-        assert span.mean_rmse == pytest.approx(root_mean_square([r[3] - np.mean(past) for r in own]))
+        average = np.mean(past)
+        assert span.mean_rmse == pytest.approx(root_mean_square([r[3] - average for r in own]))
         assert span.naive_rmse == pytest.approx(root_mean_square([r[3] - r[4] for r in own]))
     assert sum(span.rmse < span.mean_rmse for span in spans) >= 3
 

@@ -189,7 +189,8 @@ def test_the_scheduled_job_replaces_its_reports(spark, tmp_path):
     run = load_and_report(spark, str(inbox), warehouse, f"{tmp_path}/reports")
 
     assert_rows(spark.read.parquet(f"{run.reports_folder}/rep_revenue_bars"), [(1, "Ann", 15.0)])
-    assert_rows(spark.read.parquet(f"{run.reports_folder}/territory_heatmap_wide"), [("Cove", 15.0)])
+    heatmap = spark.read.parquet(f"{run.reports_folder}/territory_heatmap_wide")
+    assert_rows(heatmap, [("Cove", 15.0)])
     assert_rows(spark.sql("SELECT quarterly_revenue FROM vw_quarterly_trends"), [(15.0,)])
     assert "Salve" in Path(run.reports_folder, "findings.txt").read_text()
 

@@ -17,7 +17,9 @@ from tests.comparing import assert_rows
 CHANCE = random.Random(7)
 
 VALUES = {
-    "decimal(22,2)": [Decimal(CHANCE.randint(-900, 10**CHANCE.randint(1, 12))) / 100 for _ in range(90)],
+    "decimal(22,2)": [
+        Decimal(CHANCE.randint(-900, 10 ** CHANCE.randint(1, 12))) / 100 for _ in range(90)
+    ],
     "bigint": [-(2**52), -1, 0, 1, 2**52, 2**52 + 1, *range(10**6, 10**6 + 40)],
     "double": [-1e300, -0.0, 0.0, 5e-324, *(10 + n * 1e-12 for n in range(60))],
 }
@@ -102,7 +104,7 @@ def test_null_keys_match_and_lead(spark):
 
 
 @pytest.mark.parametrize("broadcast_limit", [1, 100])
-def test_key_lookups_agree_on_both_sides_of_the_broadcast_limit(spark, monkeypatch, broadcast_limit):
+def test_key_lookups_on_both_sides_of_the_broadcast_limit(spark, monkeypatch, broadcast_limit):
     monkeypatch.setattr(keys, "MAX_BROADCAST_KEYS", broadcast_limit)
     stored, wanted = spark.range(-3, 10), small_frame(spark, [(-2,), (4,), (None,)], "id bigint")
     narrowed = {row.id for row in keys.narrowed_to(stored, wanted, "id").collect()}

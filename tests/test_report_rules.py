@@ -47,7 +47,8 @@ def test_a_territory_exactly_at_the_mean_is_as_expected(spark, make_snapshot):
     snapshot = make_snapshot(
         dim_date=ONE_DAY,
         dim_territory=records(
-            "territory_key market_potential population", (1, "High", 0), (2, "High", 4), (3, "Low", 3)
+            "territory_key market_potential population",
+            *[(1, "High", 0), (2, "High", 4), (3, "Low", 3)],
         ),
         fact_sales=sales(
             "territory_key date_key revenue", (1, 1, 0.1), (2, 1, 0.2), (3, 1, 0.3), (1, None, 50)
@@ -185,7 +186,8 @@ def test_the_rep_panels_cut_one_leaderboard(spark, sample):
 
 
 def coverage_groups_by_merging_sets(snapshot):
-    visits = "SELECT DISTINCT rep_key, doctor_key FROM fact_sales WHERE rep_key + doctor_key NOTNULL"
+    visits = """SELECT DISTINCT rep_key, doctor_key FROM fact_sales
+                WHERE rep_key IS NOT NULL AND doctor_key IS NOT NULL"""
     groups = []
     for rep, doctor in sql_rows(snapshot, visits):
         ends = {("rep", rep), ("doctor", doctor)}

@@ -40,7 +40,8 @@ def test_live_reports_resume_without_losing_or_recounting(spark, awkward, tmp_pa
     landing.mkdir()
     for part in range(3):
         pq.write_table(sales.take(list(range(part, len(sales), 3))), landing / f"{part}.parquet")
-        report, stream = kind(spark, awkward, f"{tmp_path}/report"), stream_sales(spark, str(landing))
+        report = kind(spark, awkward, f"{tmp_path}/report")
+        stream = stream_sales(spark, str(landing))
         if part == 1:
             die_after_storing(report, "store_batch", stream)
         else:

@@ -104,7 +104,7 @@ def test_a_caller_can_mix_views_and_tables_in_sql(spark, awkward):
     assert_rows(run_sql(spark, awkward, text), sql_rows(awkward, idle))
 
 
-def test_an_export_replaces_the_last_one_and_reads_back_without_loss(spark, sample, awkward, tmp_path):
+def test_an_export_replaces_the_last_and_reads_back_whole(spark, sample, awkward, tmp_path):
     export_star(spark, sample, str(tmp_path))
     folder = export_star(spark, awkward, str(tmp_path))
     for spec in TABLES:
