@@ -17,7 +17,8 @@ HABITS = ("sale_count", "product_count", "days_inactive")
 SEGMENTS = 5
 SEED = 42
 MAX_ITERATIONS = 50
-DOCTORS_PER_TASK = 250_000
+DOCTORS_PER_TASK = 2_000_000
+MIN_TASKS = 8
 
 
 @dataclass(frozen=True)
@@ -52,13 +53,18 @@ def segment_doctors(spark: SparkSession, source: Source, count: int = SEGMENTS)
     if not any(varies for *_, varies in moments):
         return Segmentation(doctors.withColumn("segment", F.lit(1)))
 
-    # A layout that depends only on the doctors makes the seeded start repeatable.
+    # Doctors with equal habits enter as one weighted point. A layout that depends only on the
+    # points makes the seeded start repeatable.
+    features = {"features": array_to_vector("point")}
     points = materialize(
-        doctors.repartition(headcount // DOCTORS_PER_TASK + 1, "doctor_key")
-        .sortWithinPartitions("doctor_key")
-        .withColumn("features", array_to_vector("point"))
+        doctors.groupBy("point")
+        .count()
+        .repartition(max(MIN_TASKS, headcount // DOCTORS_PER_TASK), "point")
+        .sortWithinPartitions("point")
+        .withColumns(features)
     )
-    clustered = KMeans(k=count, seed=SEED, maxIter=MAX_ITERATIONS).fit(points).transform(points)
+    model = KMeans(k=count, seed=SEED, maxIter=MAX_ITERATIONS, weightCol="count").fit(points)
+    clustered = model.transform(doctors.withColumns(features))
     lowest_keys = dict(clustered.groupBy("prediction").agg(F.min("doctor_key")).collect())
     in_order = F.lit(sorted(lowest_keys, key=lowest_keys.get))
     segment = F.array_position(in_order, F.col("prediction")).cast("int")

@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from starlens.sources.storage import materialize
+from starlens.sources.storage import spill
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
@@ -20,13 +20,13 @@ def connected_components(edges: DataFrame) -> DataFrame:
     Returns `node` and `component`, the id of an arbitrary node of the same component. A node that
     is linked only to itself gets no row.
     """
-    links = materialize(_distinct_links(edges.toDF("a", "b")))
+    links = spill(_distinct_links(edges.toDF("a", "b")))
     nothing = links.selectExpr("a AS node", "b AS component").where("false")
     merges = []
     while not links.isEmpty():
-        merged = materialize(_merge_targets(links, seed=len(merges)))
+        merged = spill(_merge_targets(links, seed=len(merges)))
         merges.append(merged)
-        links = materialize(_distinct_links(_follow(_follow(links, "a", merged), "b", merged)))
+        links = spill(_distinct_links(_follow(_follow(links, "a", merged), "b", merged)))
 
     # Resolved from the last pass backwards, so each join is only as large as its own pass.
     labels = merges.pop() if merges else nothing

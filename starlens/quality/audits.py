@@ -10,6 +10,7 @@ from starlens.operators.rows import join_matching, union_all
 from starlens.quality.conforming import conform
 from starlens.schema import DOCTORS, PRODUCTS, REPS, SALES, TERRITORIES
 from starlens.sources.feeds import read_feed
+from starlens.sources.storage import lookup_table, materialize
 from starlens.sources.warehouse import Source, open_star
 
 MEMBER_NAMES = {
@@ -74,29 +75,31 @@ def ignored_dimension_changes(spark: SparkSession, snapshot: str) -> DataFrame:
 
 
 def double_entered_sales(spark: SparkSession, source: Source) -> DataFrame:
-    """The sales that repeat an earlier one in every column but the id."""
-    sales = open_star(spark, source).sales
-    repeated = (
-        sales.groupBy(*SALES.attributes)
-        .agg(F.min("sale_id").alias("original_sale_id"), F.count("*").alias("copies"))
-        .where("copies > 1")
+    """The sales that repeat an earlier one in every column but the id.
+
+    Only a fingerprint of each sale is counted. The few sales that share one are then compared in
+    full, so a collision costs time but never a wrong answer.
+    """
+    sales = open_star(spark, source).sales.withColumn("fingerprint", F.xxhash64(*SALES.attributes))
+    shared = lookup_table(sales.groupBy("fingerprint").count().where("count > 1"))
+    suspects = materialize(join_matching(sales, shared, ["fingerprint"], "left_semi"))
+    sets = suspects.groupBy(*SALES.attributes).agg(
+        F.min("sale_id").alias("original_sale_id"), F.count("*").alias("copies")
     )
     return (
-        join_matching(sales, repeated, SALES.attributes)
+        join_matching(suspects, sets, SALES.attributes)
         .where("sale_id <> original_sale_id")
         .select("sale_id", "original_sale_id", "copies", "revenue")
     )
 
 
 def members_without_sales(spark: SparkSession, source: Source) -> DataFrame:
-    """The reps, doctors, products and territories that no sale refers to, in one pass."""
+    """The reps, doctors, products and territories that no sale refers to."""
     star = open_star(spark, source)
-    members = union_all(
-        star[spec].selectExpr(
-            f"'{spec.name}' AS table_name", f"{spec.key} AS member_key", f"{name} AS member_name"
-        )
+    return union_all(
+        star[spec]
+        .join(star.sales.select(spec.key).distinct(), spec.key, "left_anti")
+        .select(F.lit(spec.name), spec.key, name)
+        .toDF("table_name", "member_key", "member_name")
         for spec, name in MEMBER_NAMES.items()
     )
-    keys = star.sales.selectExpr(*(f"{spec.key} AS {spec.name}" for spec in MEMBER_NAMES))
-    used = keys.unpivot([], keys.columns, "table_name", "member_key").distinct()
-    return members.join(used, ["table_name", "member_key"], "left_anti")

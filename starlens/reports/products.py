@@ -2,11 +2,11 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from starlens.functions.measures import as_doubles, exactly, mean, or_zero, ratio, sum_cents
-from starlens.operators.rows import descending, join_matching, leading
+from starlens.operators.rows import descending, leading
 from starlens.sources.storage import lookup_table
 from starlens.sources.warehouse import Source, Star, open_star
 
@@ -41,7 +41,7 @@ def product_performance(spark: SparkSession, source: Source) -> DataFrame:
     return as_doubles(ranked, "total_revenue")
 
 
-def totals_by_product(star: Star, identity: list[str], *measures) -> DataFrame:
+def totals_by_product(star: Star, identity: list[str], *measures: Column) -> DataFrame:
     """Aggregate sales per product, merging the products that agree in the `identity` columns.
 
     The sales travel under one number per merged product; the text is attached afterwards.
@@ -85,9 +85,9 @@ def heavy_prescribers(spark: SparkSession, source: Source, share: float = HEAVY_
     """
     sales = open_star(spark, source).sales.dropna(subset=["product_key", "doctor_key"])
     pairs = sales.groupBy("product_key", "doctor_key").agg(F.count("*").alias("approx_sales"))
-    totals = pairs.groupBy("product_key").agg(F.sum("approx_sales").alias("product_sales"))
+    totals = sales.groupBy("product_key").agg(F.count("*").alias("product_sales"))
     return (
-        join_matching(pairs, totals, ["product_key"])
+        pairs.join(lookup_table(totals), "product_key")
         .where(F.col("approx_sales") >= F.col("product_sales") * exactly(share))
         .select("product_key", "doctor_key", "product_sales", "approx_sales")
     )

@@ -115,6 +115,17 @@ def materialize(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
+def spill(rows: DataFrame) -> DataFrame:
+    """Like `materialize`, but as Parquet, whose real size Spark can see. Use this in loops.
+
+    A checkpoint inherits the size estimate of its plan. Joins multiply those estimates, so after a
+    dozen passes they have millions of digits and planning takes longer than the work.
+    """
+    folder = scratch_folder(rows.sparkSession, "spill")
+    rows.write.parquet(folder)
+    return rows.sparkSession.read.schema(rows.schema).parquet(folder)
+
+
 def lookup_table(rows: DataFrame) -> DataFrame:
     """`materialize` rows that will be joined to a large table, broadcasting them if they are few.
 

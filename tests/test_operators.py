@@ -2,6 +2,7 @@
 
 import datetime
 import random
+from collections import defaultdict
 from decimal import Decimal
 
 import numpy as np
@@ -80,14 +81,14 @@ def test_sequences_do_not_depend_on_how_keys_are_cut(spark, monkeypatch, busy_ab
 
 
 def test_components_follow_long_chains_and_hubs(spark):
-    chain = [(n, n + 1) for n in range(300)]
-    hub = [(1000, n) for n in range(1001, 1100)]
-    edges = chain + hub + [(-5, -6), (-6, -5), (2000, 2000)]
-    labels = connected_components(small_frame(spark, edges, "a bigint, b bigint")).collect()
-
-    found = {frozenset(n for n, c in labels if c == component) for _, component in labels}
-    assert found == {frozenset(range(301)), frozenset(range(1000, 1100)), frozenset({-5, -6})}
-    assert len(labels) == 403
+    chain = [(n, n + 1) for n in range(100_000)]
+    hub = [(-10, n) for n in range(-99, -10)]
+    edges = chain + hub + [(-5, -6), (-6, -5), (-2, -2)]
+    members = defaultdict(list)
+    for node, label in connected_components(small_frame(spark, edges, "a long, b long")).collect():
+        members[label].append(node)
+    found = sorted(map(sorted, members.values()))
+    assert found == [list(range(-99, -9)), [-6, -5], list(range(100_001))]
 
 
 def test_first_and_last_rows_stay_whole(spark):
