@@ -25,7 +25,7 @@ GROUP BY ALL
 """
 
 PRODUCT_ACTIVE_QUARTERS_SQL = """
-SELECT product_key, count(DISTINCT year * 10 + quarter) AS quarters_active
+SELECT product_key, count(DISTINCT printf('%d %d', year, quarter)) AS quarters_active
 FROM fact_sales JOIN dim_date USING (date_key)
 WHERE product_key IS NOT NULL
 GROUP BY ALL

@@ -71,7 +71,7 @@ def list_price_gaps(spark: SparkSession, source: Source) -> DataFrame:
         .groupBy("product_key")
         .agg(
             F.sum(gap).cast("double").alias("total_gap"),
-            F.sqrt(F.sum(gap * gap).cast("double") / F.count("*")).alias("typical_gap"),
+            F.sqrt(F.avg(F.pow(gap, 2))).alias("typical_gap"),
         )
     )
 

@@ -7,7 +7,7 @@ WITH totals AS (
            sum(revenue) AS total_revenue,
            sum(quantity_sold)::BIGINT AS total_units,
            sum(revenue)::DOUBLE / count(revenue) AS avg_sale_value,
-           count(DISTINCT year * 10 + quarter) AS quarters_active
+           count(DISTINCT printf('%d %d', year, quarter)) AS quarters_active
     FROM fact_sales JOIN dim_territory USING (territory_key) JOIN dim_date USING (date_key)
     GROUP BY ALL
 ), compared AS (
