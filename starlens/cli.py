@@ -2,13 +2,13 @@
 
 from __future__ import annotations
 
-import argparse
 import datetime
 import importlib
 import inspect
 import logging
 import pkgutil
-from collections.abc import Callable, Iterable, Sequence
+from argparse import ArgumentParser, Namespace
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -37,7 +37,10 @@ def main(argv: Sequence[str] | None = None) -> int:
     """Run one command. The exit status is 1 if a delivered file was rejected."""
     options = _parser().parse_args(argv)
     logging.basicConfig(format="%(levelname)s %(name)s: %(message)s")
-    return options.run(options) or 0
+    if options.run is _list:
+        return _list()
+    spark = build_session(settings=dict(setting.split("=", 1) for setting in options.conf))
+    return options.run(spark, options) or 0
 
 
 def named_jobs() -> dict[str, Callable[..., DataFrame]]:
@@ -56,91 +59,87 @@ def named_jobs() -> dict[str, Callable[..., DataFrame]]:
     return jobs
 
 
-def _spark() -> SparkSession:
-    return SparkSession.getActiveSession() or build_session()
+def _warehouse(spark: SparkSession, options: Namespace) -> Warehouse:
+    return Warehouse(spark, options.warehouse, options.database).create_tables()
 
 
-def _warehouse(options: argparse.Namespace) -> Warehouse:
-    return Warehouse(_spark(), options.warehouse, options.database).create_tables()
-
-
-def _create(options: argparse.Namespace) -> None:
+def _create(spark: SparkSession, options: Namespace) -> None:
     """Create the warehouse's tables where absent."""
-    print(f"tables ready in {_warehouse(options).location}")
+    print(f"tables ready in {_warehouse(spark, options).location}")
 
 
-def _load(options: argparse.Namespace) -> int:
+def _load(spark: SparkSession, options: Namespace) -> int:
     """Load one delivery's folder of six CSV files."""
     return _print_results(
-        load_delivery(_spark(), options.folder, _warehouse(options), options.delivery_no)
+        load_delivery(spark, options.folder, _warehouse(spark, options), options.delivery_no)
     )
 
 
-def _refresh(options: argparse.Namespace) -> int:
-    """Load every delivery in an inbox, then rewrite the dashboards' data and the findings."""
-    run = load_and_report(_spark(), options.inbox, _warehouse(options), options.reports)
+def _refresh(spark: SparkSession, options: Namespace) -> int:
+    """Load an inbox's waiting deliveries, then rewrite the dashboards' data and the findings."""
+    run = load_and_report(spark, options.inbox, _warehouse(spark, options), options.reports)
     statuses = [_print_results(results, f"delivery {n}, ") for n, results in run.loads.items()]
     print(f"reports written to {run.reports_folder}")
     return max(statuses, default=0)
 
 
-def _follow(options: argparse.Namespace) -> None:
+def _follow(spark: SparkSession, options: Namespace) -> None:
     """Load one table's sound lines as deliveries land, and quarantine the others."""
-    table = _warehouse(options).table(_SPECS[options.table])
+    table = _warehouse(spark, options).table(_SPECS[options.table])
     load = ContinuousLoad(table, options.state, options.warehouse)
     load.start(options.inbox, options.every).awaitTermination()
 
 
-def _export(options: argparse.Namespace) -> None:
+def _export(spark: SparkSession, options: Namespace) -> None:
     """Export the six tables as CSV that `load` reads back."""
-    print(f"exported to {export_star(_spark(), options.source, options.location)}")
+    print(f"exported to {export_star(spark, options.source, options.location)}")
 
 
-def _list(options: argparse.Namespace) -> None:
+def _list() -> int:
     """List the reports, checks and dry runs that `run` knows."""
     for name, job in sorted(named_jobs().items()):
         print(f"{name:30} {inspect.getdoc(job).splitlines()[0]}")
+    return 0
 
 
-def _run(options: argparse.Namespace) -> None:
+def _run(spark: SparkSession, options: Namespace) -> None:
     """Run one report, check or dry run by name."""
     job = named_jobs().get(options.name)
     if job is None:
         raise SystemExit(f"nothing is called {options.name!r}; see `starlens list`")
     dated = {"as_of": options.as_of} if "as_of" in inspect.signature(job).parameters else {}
-    _deliver(job(_spark(), options.source, **dated), options.output)
+    _deliver(job(spark, options.source, **dated), options.output)
 
 
-def _sql(options: argparse.Namespace) -> None:
+def _sql(spark: SparkSession, options: Namespace) -> None:
     """Answer SQL over the five views and the six tables."""
-    _deliver(run_sql(_spark(), options.source, options.text, options.as_of), options.output)
+    _deliver(run_sql(spark, options.source, options.text, options.as_of), options.output)
 
 
-def _findings(options: argparse.Namespace) -> None:
+def _findings(spark: SparkSession, options: Namespace) -> None:
     """Print the business findings."""
-    print(render_report(insights_report(_spark(), options.source)), end="")
+    print(render_report(insights_report(spark, options.source)), end="")
 
 
-def _train(options: argparse.Namespace) -> None:
+def _train(spark: SparkSession, options: Namespace) -> None:
     """Train and save the revenue model, and print its errors and leading features."""
     settings = ForestSettings(options.trees, options.max_depth)
-    training = revenue_model.train(_spark(), options.source, settings=settings)
+    training = revenue_model.train(spark, options.source, settings=settings)
     if training is None:
         raise SystemExit("too few complete monthly segments to train on")
-    training.model.save(_spark(), options.model)
+    training.model.save(spark, options.model)
     training.metrics().show()
     training.importances().show(SHOWN_FEATURES, truncate=False)
 
 
-def _score(options: argparse.Namespace) -> None:
+def _score(spark: SparkSession, options: Namespace) -> None:
     """Score Parquet rows shaped like `lag_features` with a saved revenue model."""
-    model = Forest.load(_spark(), options.model)
-    rows = _spark().read.parquet(options.rows)
+    model = Forest.load(spark, options.model)
+    rows = spark.read.parquet(options.rows)
     _deliver(model.predict(rows, "predicted_revenue"), options.output)
 
 
-def _print_results(results: Iterable[LoadResult], prefix: str = "") -> int:
-    results = list(results)
+def _print_results(results: Sequence[LoadResult], prefix: str = "") -> int:
     for result in results:
         print(f"{prefix}{result}")
     return int(any(result.status == REJECTED for result in results))
@@ -193,8 +192,11 @@ _COMMANDS = {
 }
 
 
-def _parser() -> argparse.ArgumentParser:
-    parser = argparse.ArgumentParser(prog="starlens", description=starlens.__doc__)
+def _parser() -> ArgumentParser:
+    parser = ArgumentParser(prog="starlens", description=starlens.__doc__)
+    parser.add_argument(
+        "--conf", action="append", default=[], metavar="KEY=VALUE", help="a Spark setting"
+    )
     commands = parser.add_subparsers(required=True, metavar="command")
     for name, (run, arguments) in _COMMANDS.items():
         command = commands.add_parser(name, help=run.__doc__, description=run.__doc__)

@@ -45,7 +45,7 @@ def publish_reports(spark: SparkSession, source: Source, location: str) -> str:
 def load_and_report(
     spark: SparkSession, inbox: str, warehouse: Warehouse, reports_location: str
 ) -> ScheduledRun:
-    """Load every delivery in `inbox`, publish the views over the result, and write the reports."""
-    loads = load_inbox(spark, inbox, warehouse.create_tables())
+    """Load what waits in `inbox`, publish the views over the result, and write the reports."""
+    loads = load_inbox(spark, inbox, warehouse)
     publish_views(spark, warehouse.location)
     return ScheduledRun(loads, publish_reports(spark, warehouse.location, reports_location))

@@ -20,6 +20,8 @@ DEFAULT_SETTINGS = {
     # Split a hot join key even where that costs the next step another shuffle.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+    # MLlib shuffles its tree histograms as objects.
+    "spark.serializer": "org.apache.spark.serializer.KryoSerializer",
     # A load repeats the same few dozen plans for every delivery; keep their compiled code.
     "spark.sql.codegen.cache.maxEntries": "2000",
     "spark.sql.artifact.isolation.enabled": "false",

@@ -24,6 +24,10 @@ class Storage:
         self._path = getattr(self._jvm, "org.apache.hadoop.fs.Path")
         self._fs = self._path(location).getFileSystem(self._conf)
 
+    def full_name(self, path: str) -> str:
+        """The one absolute spelling of a path, with its scheme."""
+        return self._fs.makeQualified(self._path(path)).toString()
+
     def exists(self, path: str) -> bool:
         return self._fs.exists(self._path(path))
 

@@ -57,7 +57,7 @@ class Star:
 # What a report reads: a star, a warehouse location, or a snapshot folder of `<table>.parquet`.
 type Source = Star | str
 
-_watchers: dict[SparkSession, tuple[Source, Callable[[bool], None]]] = {}
+_watchers: dict[SparkSession, tuple[str, Callable[[bool], None]]] = {}
 
 
 def watch(spark: SparkSession, source: Source, on_change: Callable[[bool], None]) -> None:
@@ -66,7 +66,7 @@ def watch(spark: SparkSession, source: Source, on_change: Callable[[bool], None]
     A DataFrame remembers which files its tables had, so whoever keeps one has to be told. A session
     has one watcher at a time.
     """
-    _watchers[spark] = (source, on_change)
+    _watchers[spark] = (str(source).rstrip("/"), on_change)
 
 
 def snapshot_path(folder: str, table_name: str) -> str:
@@ -74,6 +74,7 @@ def snapshot_path(folder: str, table_name: str) -> str:
 
 
 def open_star(spark: SparkSession, source: Source) -> Star:
+    """The tables of any source. Only those that a job uses have to exist."""
     if isinstance(source, Star):
         return source
     storage = Storage(spark, str(source))
@@ -82,6 +83,8 @@ def open_star(spark: SparkSession, source: Source) -> Star:
         path = snapshot_path(source, spec.name)
         if storage.exists(path):
             return spark.read.schema(spec.ddl).parquet(path)
+        if not storage.exists(f"{source}/{spec.name}"):
+            raise FileNotFoundError(f"{source} has no table {spec.name}")
         return Warehouse(spark, source).table(spec).read()
 
     return Star(open_table)
@@ -102,15 +105,26 @@ class WarehouseTable(Table):
         if self.sql_name and not self._registered():
             self.spark.catalog.createTable(
                 self.sql_name,
-                self.versions.current(),
+                self._full_name(self.versions.current()),
                 "parquet",
                 self._schema_with_constraints(),
+                self._description(),
                 recursiveFileLookup="true",
             )
         return self
 
+    def _full_name(self, path: str) -> str:
+        return self.versions.storage.full_name(path)
+
+    def _description(self) -> str:
+        return f"Kept by Starlens at {self._full_name(self.location)}"
+
     def _registered(self) -> bool:
-        return bool(self.sql_name) and self.spark.catalog.tableExists(self.sql_name)
+        if not self.sql_name or not self.spark.catalog.tableExists(self.sql_name):
+            return False
+        if self.spark.catalog.getTable(self.sql_name).description != self._description():
+            raise ValueError(f"{self.sql_name} is in the catalog but is not this warehouse's table")
+        return True
 
     def _schema_with_constraints(self) -> StructType:
         schema = StructType()
@@ -121,7 +135,7 @@ class WarehouseTable(Table):
 
     def _changed(self, replaced: bool) -> None:
         if self._registered():
-            folder = _sql_text(self.versions.current())
+            folder = _sql_text(self._full_name(self.versions.current()))
             self.spark.sql(f"ALTER TABLE {self.sql_name} SET LOCATION {folder}")
             self.spark.catalog.refreshTable(self.sql_name)
         watched, on_change = _watchers.get(self.spark, (None, None))
@@ -136,7 +150,7 @@ class Warehouse:
         if database is not None and not database.isidentifier():
             raise ValueError(f"not a valid database name: {database!r}")
         self.spark = spark
-        self.location = location
+        self.location = str(location).rstrip("/")
         self.database = database
 
     def table(self, spec: TableSpec) -> WarehouseTable:
@@ -149,7 +163,8 @@ class Warehouse:
         """Create the database and whichever tables are absent; existing ones keep their rows."""
         if self.database:
             # Dropping a database empties its folder, so that folder must not hold the tables.
-            folder = _sql_text(f"{self.location}/_database")
+            home = Storage(self.spark, self.location).full_name(self.location)
+            folder = _sql_text(f"{home}/_database")
             self.spark.sql(f"CREATE DATABASE IF NOT EXISTS {self.database} LOCATION {folder}")
         for spec in TABLES:
             self.table(spec).create()

@@ -2,12 +2,14 @@
 
 import os
 import shutil
+from concurrent.futures import ThreadPoolExecutor
 
 import pytest
 
 from starlens.loading.deliveries import load_delivery
 from starlens.session import build_session
 from starlens.sources.warehouse import Warehouse
+from tests.comparing import assert_matches_sql
 from tests.deliveries import MEMBERS, sales_file, write_delivery
 from tests.snapshots import awkward_tables, write_snapshot
 
@@ -60,6 +62,26 @@ def snapshot(request):
     return request.getfixturevalue(request.param)
 
 
+@pytest.fixture(scope="module")
+def comparisons(request, spark):
+    """For each selected `job` and snapshot, the comparison with the module's `STATEMENTS`.
+
+    Jobs this small mostly wait, so they run side by side and each test picks up its own verdict.
+    """
+
+    def compare(job, folder):
+        assert_matches_sql(job(spark.newSession(), folder), folder, request.module.STATEMENTS[job])
+
+    cases = [
+        (item.callspec.params["job"], request.getfixturevalue(item.callspec.params["snapshot"]))
+        for item in request.session.items
+        if item.module is request.module and "comparisons" in item.fixturenames
+    ]
+    with ThreadPoolExecutor(4) as pool:
+        yield {case: pool.submit(compare, *case) for case in cases}
+        pool.shutdown(cancel_futures=True)
+
+
 @pytest.fixture
 def make_snapshot(tmp_path_factory):
     """Build a snapshot from lists of partial rows, keyed by table name."""

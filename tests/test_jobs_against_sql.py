@@ -49,6 +49,9 @@ STATEMENTS = {
     revenue_model.regression_metrics: segments_sql.NAIVE_FORECAST_ERRORS_SQL,
     outlook.monthly_series_features: outlook_sql.MONTHLY_SERIES_SQL,
     demand.smoothed_product_demand: demand_sql.SMOOTHED_DEMAND_SQL,
+}
+
+STREAMS = {
     replays.stream_fact_load: rehearsals_sql.SOUND_NEW_SALES_SQL,
     replays.stream_dimension_load: replays_sql.LOADED_REPS_SQL,
     replays.stream_delivery_checks: replays_sql.DELIVERY_COUNTS_SQL,
@@ -59,5 +62,10 @@ STATEMENTS = {
 
 
 @pytest.mark.parametrize("job", STATEMENTS)
-def test_job_matches_its_statement(spark, snapshot, job):
-    assert_matches_sql(job(spark, snapshot), snapshot, STATEMENTS[job])
+def test_job_matches_its_statement(comparisons, snapshot, job):
+    comparisons[job, snapshot].result()
+
+
+@pytest.mark.parametrize("replay", STREAMS)
+def test_stream_ends_with_the_batch_answer(spark, snapshot, replay):
+    assert_matches_sql(replay(spark, snapshot), snapshot, STREAMS[replay])

@@ -188,6 +188,7 @@ def test_the_scheduled_job_replaces_its_reports(spark, tmp_path):
     write_delivery(inbox / "delivery_no=10", fact_sales=sales_file((2, 5)))
     run = load_and_report(spark, str(inbox), warehouse, f"{tmp_path}/reports")
 
+    assert list(run.loads) == [10]
     assert_rows(spark.read.parquet(f"{run.reports_folder}/rep_revenue_bars"), [(1, "Ann", 15.0)])
     heatmap = spark.read.parquet(f"{run.reports_folder}/territory_heatmap_wide")
     assert_rows(heatmap, [("Cove", 15.0)])

@@ -18,7 +18,7 @@ from starlens.questions import (
     seasons,
     seasons_sql,
 )
-from tests.comparing import assert_matches_sql, sql_rows
+from tests.comparing import sql_rows
 
 STATEMENTS = {
     accounts.account_directory: accounts_sql.ACCOUNT_DIRECTORY_SQL,
@@ -72,9 +72,9 @@ STATEMENTS = {
 }
 
 
-@pytest.mark.parametrize("question", STATEMENTS)
-def test_answer_matches_its_statement(spark, snapshot, question):
-    assert_matches_sql(question(spark, snapshot), snapshot, STATEMENTS[question])
+@pytest.mark.parametrize("job", STATEMENTS)
+def test_answer_matches_its_statement(comparisons, snapshot, job):
+    comparisons[job, snapshot].result()
 
 
 @pytest.mark.parametrize("question", [accounts.account_directory, field_force.tier_headcounts])

@@ -61,9 +61,9 @@ STATEMENTS = {
 }
 
 
-@pytest.mark.parametrize("report", STATEMENTS)
-def test_report_matches_its_statement(spark, snapshot, report):
-    assert_matches_sql(report(spark, snapshot), snapshot, STATEMENTS[report])
+@pytest.mark.parametrize("job", STATEMENTS)
+def test_report_matches_its_statement(comparisons, snapshot, job):
+    comparisons[job, snapshot].result()
 
 
 def test_findings_name_the_subjects_that_the_rules_select(spark, snapshot):

@@ -13,7 +13,7 @@ from starlens.sources import tables
 from starlens.sources.feeds import delivered_file
 from starlens.sources.storage import scratch_folder, shared_folder
 from starlens.sources.tables import KeyedTable, Table
-from starlens.sources.warehouse import open_star
+from starlens.sources.warehouse import Warehouse, open_star
 from tests.comparing import assert_rows, sql_rows
 
 
@@ -77,6 +77,12 @@ def test_creating_tables_keeps_existing_ones_and_declares_the_constraints(spark,
     assert described["fact_sales", "revenue"] == (8, "decimal(12,2)", None, False, None, 0)
 
 
+def test_another_warehouse_cannot_take_over_registered_tables(spark, tmp_path):
+    first = scratch_warehouse(spark, in_catalog=True).create_tables()
+    with pytest.raises(ValueError, match="not this warehouse's table"):
+        Warehouse(spark, str(tmp_path), first.database).create_tables()
+
+
 def test_sql_sees_every_change_through_tables_and_views(spark, awkward):
     star = open_star(spark, awkward)
     warehouse = scratch_warehouse(spark, in_catalog=True).create_tables()
