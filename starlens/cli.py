@@ -40,7 +40,10 @@ def main(argv: Sequence[str] | None = None) -> int:
     if options.run is _list:
         return _list()
     spark = build_session(settings=dict(setting.split("=", 1) for setting in options.conf))
-    return options.run(spark, options) or 0
+    try:
+        return options.run(spark, options) or 0
+    except FileNotFoundError as missing:
+        raise SystemExit(str(missing)) from missing
 
 
 def named_jobs() -> dict[str, Callable[..., DataFrame]]:

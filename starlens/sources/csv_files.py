@@ -1,7 +1,6 @@
 """Headed, comma-separated UTF-8 files that carry any text without loss.
 
-A "file" here may also be a folder of part files, each with its own header, which is how anything
-large should be delivered: a part that may hold quoted line breaks is read by a single task.
+A "file" here may also be a folder of part files, each with its own header.
 """
 
 from __future__ import annotations
@@ -10,10 +9,11 @@ import csv
 import re
 from collections import defaultdict
 from collections.abc import Sequence
+from dataclasses import dataclass
 from urllib.parse import unquote
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameReader, SparkSession
 from pyspark.sql.types import StringType, StructField, StructType
 
 from starlens.operators.rows import union_all
@@ -42,6 +42,8 @@ RAGGED_LINE = "ragged_line"
 FILE_PART = "struct(_metadata.file_name, _metadata.file_block_start)"
 LINE_ID = "struct({part} AS part, monotonically_increasing_id() AS position) AS line_id"
 
+_OPEN_QUOTE = """(octet_length(value) - octet_length(replace(value, '"'))) % 2 = 1"""
+
 
 def write_csv(rows: DataFrame, path: str, partition_by: Sequence[str] = ()) -> None:
     """Write a new folder of headed part files. Empty text reads back as null."""
@@ -52,22 +54,20 @@ def read_csv(spark: SparkSession, path: str, **options) -> DataFrame:
     """Read every field as text, binding each file's fields by its own header.
 
     A missing file raises FileNotFoundError; a line with the wrong field count fails the job.
-    `options` go to Spark's reader: `multiLine=False` lets tasks share one huge file.
+    `options` go to Spark's reader.
     """
-    reader = spark.read.options(**{**READ_OPTIONS, "mode": "FAILFAST", **options})
-    parts = (
-        reader.csv(paths, text_schema(header))
-        for header, paths in _paths_by_header(spark, path).items()
-    )
+    layout = _inspect(spark, path)
+    reader = layout.reader(spark).options(mode="FAILFAST", **options)
+    parts = (reader.csv(paths, text_schema(header)) for header, paths in layout.by_header.items())
     return union_all(parts, allow_missing=True)
 
 
-def read_delivered_file(spark: SparkSession, path: str, spec: TableSpec, **options) -> DataFrame:
+def read_delivered_file(spark: SparkSession, path: str, spec: TableSpec) -> DataFrame:
     """Read one table's file for loading: its fields as text, `line_id` and `ragged_line`."""
-    flag_ragged = {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": RAGGED_LINE}
-    reader = spark.read.options(**{**READ_OPTIONS, **options, **flag_ragged})
+    layout = _inspect(spark, path)
+    reader = layout.reader(spark).options(mode="PERMISSIVE", columnNameOfCorruptRecord=RAGGED_LINE)
     parts = []
-    for header, paths in _paths_by_header(spark, path).items():
+    for header, paths in layout.by_header.items():
         spec.refuse_unknown(header)
         lines = reader.csv(paths, text_schema([*header, RAGGED_LINE]))
         parts.append(lines.selectExpr(LINE_ID.format(part=FILE_PART), "*"))
@@ -78,22 +78,45 @@ def text_schema(names: Sequence[str]) -> StructType:
     return StructType([StructField(name, StringType()) for name in names])
 
 
-def _paths_by_header(spark: SparkSession, path: str) -> dict[tuple[str, ...], list[str]]:
-    """Group the files at `path` by header, since Spark would apply one header to them all."""
+@dataclass(frozen=True)
+class _Layout:
+    """The paths to read under each header, and whether several tasks may share one file."""
+
+    by_header: dict[tuple[str, ...], list[str]]
+    split_files: bool
+
+    def reader(self, spark: SparkSession) -> DataFrameReader:
+        return spark.read.options(**READ_OPTIONS).option("multiLine", not self.split_files)
+
+
+def _inspect(spark: SparkSession, path: str) -> _Layout:
     try:
-        files = sorted(spark.read.text(path).inputFiles())
+        text = spark.read.text(path)
     except AnalysisException as error:
         if error.getCondition() == "PATH_NOT_FOUND":
             raise FileNotFoundError(f"no file at {path}") from error
         raise
+
+    # Spark would apply one file's header to all of them, by position.
+    files = sorted(text.inputFiles())
     first_lines = concurrently(spark, Storage(spark, path).first_line, files)
     groups = defaultdict(list)
     for uri, line in zip(files, first_lines, strict=True):
         if line is not None:
-            groups[_field_names(line)].append(re.sub(r"[][{}*?\\]", r"\\\g<0>", unquote(uri)))
+            groups[_field_names(line)].append(_literal_path(uri))
     if not groups:
         raise RefusedFile(f"no header in {path}")
-    return groups if len(groups) > 1 else dict.fromkeys(groups, [path])
+
+    # A file can only be cut at line ends if no quoted field spans one. Looking for a line with an
+    # open quote costs far less than parsing, and is done only if the files are worth cutting.
+    worth_cutting = text.rdd.getNumPartitions() > len(files)
+    split_files = worth_cutting and text.where(_OPEN_QUOTE).count() == 0
+    return _Layout(groups if len(groups) > 1 else dict.fromkeys(groups, [path]), split_files)
+
+
+def _literal_path(uri: str) -> str:
+    """A file's URI as a path in which Spark sees no wildcard."""
+    return re.sub(r"[][{}*?\\]", r"\\\g<0>", unquote(uri))
 
 
 def _field_names(header: str) -> tuple[str, ...]:

@@ -77,6 +77,19 @@ def test_any_text_survives_a_csv_file(spark, tmp_path):
     assert_rows(read_csv(spark, f"{tmp_path}/out"), rows + [(None, None)])
 
 
+@pytest.mark.parametrize(("name", "tasks"), [('a "b", c', 4), ("two\nlines", 1), ("car\riage", 1)])
+def test_a_large_file_is_shared_unless_a_field_spans_lines(spark, tmp_path, settings, name, tasks):
+    rows = [(str(n), name if n == 150 else " plain ") for n in range(300)]
+    path = f"{tmp_path}/doctors"
+    write_csv(small_frame(spark, rows, "doctor_key string, doctor_name string").coalesce(1), path)
+    settings({"spark.sql.files.maxPartitionBytes": "1000"})
+    lines = read_delivered_file(spark, path, DOCTORS)
+    assert lines.rdd.getNumPartitions() == tasks
+    assert [tuple(row[1:]) for row in lines.orderBy("line_id").collect()] == [
+        (*row, None) for row in rows
+    ]
+
+
 def test_each_file_binds_by_its_own_header(spark, tmp_path):
     (tmp_path / "a [1] 5%.csv").write_text("sale_id,revenue,marketing_spend\n1,10,2\n")
     from_a_spreadsheet = '\ufeffMarketing_Spend,"revenue",sale_id\r\n4,30,2\r\n'
