@@ -20,6 +20,9 @@ from starlens.sources.tables import Versions
 # of reading the rows balance when the tasks grow with the square root of the rows over this number.
 TASK_BALANCE_ROWS = 400
 
+# The histograms that one task holds at a time. More nodes than fit simply take another pass.
+HISTOGRAM_MEGABYTES = 64
+
 IMPORTANCE_COLUMNS = "feature string, importance double, position int"
 
 
@@ -113,5 +116,6 @@ def fit_forest(
         maxBins=settings.max_bins,
         seed=settings.seed,
         featureSubsetStrategy="all",
+        maxMemoryInMB=HISTOGRAM_MEGABYTES,
     )
     return Forest(regressor.fit(points), features, settings, train_rows, mean_label)

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from starlens.forecasting.features import FeatureSpace
 from starlens.functions.measures import exactly, mean, sum_cents
 from starlens.operators.ranking import with_position
+from starlens.operators.rollups import roll_up
 from starlens.operators.rows import ascending
 from starlens.sources.storage import materialize
 from starlens.sources.warehouse import Source, open_star
@@ -37,20 +38,20 @@ BY_TIME = (*MONTH, "region")
 def modeling_extract(spark: SparkSession, source: Source) -> DataFrame:
     """Roll sales up by month, territory region and potential, product category and rep tier."""
     star = open_star(spark, source)
-    return (
-        star.sales.join(star.reps.select("rep_key", "performance_tier"), "rep_key")
-        .join(star.dates, "date_key")
-        .join(star.territories, "territory_key")
-        .join(star.products, "product_key")
-        .groupBy(*KEYS)
-        .agg(
-            F.count("*").alias("transaction_count"),
-            sum_cents("revenue").cast("double").alias("total_revenue"),
-            F.sum("quantity_sold").alias("total_quantity"),
-            mean("discount_percent").alias("avg_discount"),
-            sum_cents("marketing_spend").cast("double").alias("total_marketing"),
-            F.count_distinct("doctor_key").alias("unique_doctors"),
-        )
+    return roll_up(
+        star.sales.join(star.reps.select("rep_key", "performance_tier"), "rep_key"),
+        [
+            star.dates.select("date_key", *MONTH),
+            star.territories.select("territory_key", "region", "market_potential"),
+            star.products.select("product_key", "category"),
+        ],
+        F.count("*").alias("transaction_count"),
+        sum_cents("revenue").cast("double").alias("total_revenue"),
+        F.sum("quantity_sold").alias("total_quantity"),
+        mean("discount_percent").alias("avg_discount"),
+        sum_cents("marketing_spend").cast("double").alias("total_marketing"),
+        F.count_distinct("doctor_key").alias("unique_doctors"),
+        by=["performance_tier"],
     )
 
 

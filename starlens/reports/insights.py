@@ -17,8 +17,8 @@ from starlens.functions.measures import (
     sum_cents,
 )
 from starlens.functions.text import listed_in_order, name_or_unknown
+from starlens.operators.rollups import roll_up
 from starlens.operators.rows import ascending, descending, leading, union_all
-from starlens.reports.products import totals_by_product
 from starlens.reports.territories import territory_totals
 from starlens.sources.storage import materialize
 from starlens.sources.warehouse import Source, open_star
@@ -129,9 +129,10 @@ def low_penetration_products(
     count: int = NAMED_PRODUCTS,
 ) -> DataFrame:
     """The highest-earning products among those with fewer than 50 prescribers."""
-    narrow = totals_by_product(
-        open_star(spark, source),
-        PRODUCT,
+    star = open_star(spark, source)
+    narrow = roll_up(
+        star.sales,
+        [star.products.select("product_key", *PRODUCT)],
         F.count_distinct("doctor_key").alias("prescriber_count"),
         sum_cents("revenue").alias("total_revenue"),
     ).where(F.col("prescriber_count") < fewer_than)

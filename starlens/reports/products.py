@@ -2,13 +2,23 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from starlens.functions.measures import as_doubles, exactly, mean, or_zero, ratio, sum_cents
+from starlens.functions.measures import (
+    as_doubles,
+    exactly,
+    mean,
+    money_total,
+    or_zero,
+    ratio,
+    sum_cents,
+)
+from starlens.operators.ranking import reaches_percentile, value_ladder
+from starlens.operators.rollups import roll_up
 from starlens.operators.rows import descending, leading
-from starlens.sources.storage import lookup_table
-from starlens.sources.warehouse import Source, Star, open_star
+from starlens.sources.storage import lookup_table, materialize
+from starlens.sources.warehouse import Source, open_star
 
 TOP_PRESCRIBERS = 10
 HEAVY_SHARE = 0.02
@@ -22,9 +32,9 @@ def product_performance(spark: SparkSession, source: Source) -> DataFrame:
     """
     star = open_star(spark, source)
     identity = ["category", "product_name", "unit_price", "patent_status"]
-    totals = totals_by_product(
-        star,
-        identity,
+    totals = roll_up(
+        star.sales,
+        [star.products.select("product_key", *identity)],
         sum_cents("revenue").alias("total_revenue"),
         F.sum("quantity_sold").alias("total_units_sold"),
         mean("discount_percent").alias("avg_discount"),
@@ -41,23 +51,6 @@ def product_performance(spark: SparkSession, source: Source) -> DataFrame:
     return as_doubles(ranked, "total_revenue")
 
 
-def totals_by_product(star: Star, identity: list[str], *measures: Column) -> DataFrame:
-    """Aggregate sales per product, merging the products that agree in the `identity` columns.
-
-    The sales travel under one number per merged product; the text is attached afterwards.
-    """
-    merged = star.products.withColumn(
-        "merged_key", F.min("product_key").over(Window.partitionBy(*identity))
-    )
-    totals = (
-        star.sales.join(merged.select("product_key", "merged_key"), "product_key")
-        .groupBy(F.col("merged_key").alias("product_key"))
-        .agg(*measures)
-    )
-    labels = star.products.select("product_key", *identity)
-    return labels.join(totals, "product_key").drop("product_key")
-
-
 def top_prescribers_per_product(
     spark: SparkSession, source: Source, count: int = TOP_PRESCRIBERS
 ) -> DataFrame:
@@ -144,3 +137,34 @@ def product_launch_uptake(
             F.sum(or_zero("won")).over(so_far).alias("prescribers_so_far"),
         )
     )
+
+
+def revenue_concentration(spark: SparkSession, source: Source) -> DataFrame:
+    """How unevenly each category's revenue is spread over the doctors who bring in any.
+
+    `gini` is 0 if all buy alike and nears 1 if one buys everything. `top_decile_share` is the part
+    that comes from the doctors at or above the 90th percentile.
+    """
+    star = open_star(spark, source)
+    buyers = materialize(
+        star.sales.where("doctor_key IS NOT NULL")
+        .join(star.products, "product_key")
+        .groupBy("category", "doctor_key")
+        .agg(sum_cents("revenue").alias("revenue"))
+        .where("revenue > 0")
+    )
+    amount = F.expr("revenue * ties")
+    # Each doctor is ahead of those below and behind those above: all pairs, without listing one.
+    lead = F.expr("below - (total - below - ties)")
+    return (
+        value_ladder(buyers, "revenue", ["category"])
+        .groupBy("category")
+        .agg(
+            F.sum("ties").alias("doctors"),
+            money_total(amount),
+            (ratio(F.sum(amount * lead), F.sum(amount)) / F.sum("ties")).alias("gini"),
+            ratio(F.sum(F.when(reaches_percentile(0.9), amount)), F.sum(amount)).alias(
+                "top_decile_share"
+            ),
+        )
+    )

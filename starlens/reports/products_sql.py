@@ -58,3 +58,20 @@ SELECT *, (sum(new_prescribers) OVER (PARTITION BY product_key ORDER BY period_n
            AS prescribers_so_far
 FROM uptake
 """
+
+REVENUE_CONCENTRATION_SQL = """
+WITH buyers AS (
+    SELECT category, sum(revenue) AS spent, count(*) OVER rivals AS n,
+           row_number() OVER (rivals ORDER BY spent) AS place,
+           count(*) OVER (rivals ORDER BY spent) AS at_most
+    FROM fact_sales JOIN dim_product USING (product_key)
+    WHERE doctor_key IS NOT NULL
+    GROUP BY category, doctor_key HAVING spent > 0
+    WINDOW rivals AS (PARTITION BY category)
+)
+SELECT category, n AS doctors, sum(spent)::DOUBLE AS total_revenue,
+       2 * sum(place * spent)::DOUBLE / (n * total_revenue) - (n + 1) / n AS gini,
+       (sum(spent) FILTER (10 * (at_most - 1) >= 9 * (n - 1))) / total_revenue AS top_decile_share
+FROM buyers
+GROUP BY category, n
+"""

@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starlens.reports.products import totals_by_product
+from starlens.operators.rollups import roll_up
 from starlens.sources.storage import scratch_folder
 from starlens.sources.tables import Table, publish_table
 from starlens.sources.warehouse import Source, Star, open_star
@@ -22,9 +22,10 @@ GRAINS = ("month", "quarter", "year")
 
 def approx_product_reach(spark: SparkSession, source: Source) -> DataFrame:
     """Estimate each product's prescribers and reps. Repeat sales never move the estimates."""
-    return totals_by_product(
-        open_star(spark, source),
-        ["product_name", "category"],
+    star = open_star(spark, source)
+    return roll_up(
+        star.sales,
+        [star.products.select("product_key", "product_name", "category")],
         F.count("*").alias("sale_count"),
         _steady_estimate("doctor_key").alias("approx_prescribers"),
         _steady_estimate("rep_key").alias("approx_reps"),

@@ -5,7 +5,14 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, GroupedData, SparkSession, Window
 from pyspark.sql import functions as F
 
-from starlens.functions.measures import as_doubles, growth_percent, ratio, sum_cents
+from starlens.functions.measures import (
+    as_doubles,
+    growth_percent,
+    money_total,
+    or_zero,
+    ratio,
+    sum_cents,
+)
 from starlens.operators.rows import ascending
 from starlens.sources.warehouse import Source, Star, open_star
 
@@ -40,3 +47,65 @@ def quarterly_trends(spark: SparkSession, source: Source) -> DataFrame:
         }
     )
     return as_doubles(trends, "quarterly_revenue", "quarterly_marketing", "prev_quarter_revenue")
+
+
+def revenue_bridge(spark: SparkSession, source: Source) -> DataFrame:
+    """Explain each region's change in order revenue on the quarter before: volume, price or range.
+
+    Returns are left out. A product sold in both quarters contributes its change in units at the old
+    price and its change in price on the new units; any other was gained or lost. The four effects
+    add up to the change, to the cent. A region needs orders in both quarters to get a row.
+    """
+    star = open_star(spark, source)
+    cell = ["region", "quarter_start"]
+    products = (
+        star.dated_sales()
+        .where("quantity_sold > 0 AND revenue IS NOT NULL")
+        .join(star.territories, "territory_key")
+        .groupBy("region", "product_key", F.trunc("date", "quarter").alias("sold_in"))
+        .agg(F.sum("quantity_sold").alias("units"), sum_cents("revenue").alias("amount"))
+    )
+    # Each total serves twice: in its own quarter, and as the one before in the next.
+    paired = (
+        products.selectExpr(
+            "*", "stack(2, 'now', sold_in, 'old', add_months(sold_in, 3)) AS (side, quarter_start)"
+        )
+        .groupBy(*cell, "product_key")
+        .agg(
+            *(
+                F.expr(f"max(if(side = '{side}', {measure}, NULL)) AS {side}_{measure}")
+                for side in ("old", "now")
+                for measure in ("units", "amount")
+            )
+        )
+        .withColumn("at_old_price", F.expr("(old_amount * 100 * now_units DIV old_units) * 0.01"))
+    )
+    return (
+        paired.groupBy(*cell)
+        .agg(
+            money_total("old_amount", "previous_revenue"),
+            money_total("now_amount", "revenue"),
+            money_total(or_zero(F.expr("at_old_price - old_amount")), "volume_effect"),
+            money_total(or_zero(F.expr("now_amount - at_old_price")), "price_effect"),
+            money_total(F.expr("if(old_amount IS NULL, now_amount, 0)"), "gained_products"),
+            money_total(F.expr("if(now_amount IS NULL, -old_amount, 0)"), "lost_products"),
+        )
+        .dropna(subset=["previous_revenue", "revenue"])
+    )
+
+
+def prescriber_retention(spark: SparkSession, source: Source) -> DataFrame:
+    """Of the doctors first won in each quarter, how many still buy in each later quarter."""
+    first_quarter = F.min("quarter_start").over(Window.partitionBy("doctor_key"))
+    cohort_size = F.max("active_doctors").over(Window.partitionBy("cohort"))
+    return (
+        open_star(spark, source)
+        .dated_sales()
+        .where("doctor_key IS NOT NULL")
+        .groupBy("doctor_key", F.trunc("date", "quarter").alias("quarter_start"))
+        .agg(sum_cents("revenue").alias("revenue"))
+        .withColumn("cohort", first_quarter)
+        .groupBy("cohort", F.expr("int(months_between(quarter_start, cohort) / 3) AS quarters_on"))
+        .agg(F.count("*").alias("active_doctors"), money_total("revenue"))
+        .withColumn("retention", ratio("active_doctors", cohort_size))
+    )

@@ -7,7 +7,7 @@ check them before a row becomes visible.
 from __future__ import annotations
 
 from collections.abc import Iterable
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 
 class RefusedFile(ValueError):
@@ -54,6 +54,9 @@ class TableSpec:
     def ddl(self) -> str:
         return ", ".join(f"{field.name} {field.type}" for field in self.fields)
 
+    def without_text_limits(self) -> TableSpec:
+        return replace(self, fields=tuple(replace(f, max_length=None) for f in self.fields))
+
     def refuse_unknown(self, names: Iterable[str]) -> None:
         unknown = [name for name in names if name not in self.columns]
         if unknown:

@@ -11,7 +11,7 @@ from starlens.forecasting import (
     segments,
     segments_sql,
 )
-from starlens.loading import calendar, calendar_sql
+from starlens.loading import calendar, calendar_sql, history, history_sql
 from starlens.plans import publishing, publishing_sql, rehearsals, rehearsals_sql
 from starlens.quality import audits, audits_sql, checks, checks_sql
 from starlens.streaming import replays, replays_sql
@@ -27,6 +27,7 @@ STATEMENTS = {
     audits.double_entered_sales: audits_sql.DOUBLE_ENTERED_SALES_SQL,
     audits.members_without_sales: audits_sql.MEMBERS_WITHOUT_SALES_SQL,
     calendar.calendar_dimension: calendar_sql.CALENDAR_DIMENSION_SQL,
+    history.doctor_dimension_history: history_sql.DOCTOR_HISTORY_SQL,
     publishing.star_csv_export: publishing_sql.EXPORT_TOTALS_SQL,
     publishing.cluster_fact_table: publishing_sql.KEY_LOOKUPS_SQL,
     publishing.sales_wide_table: publishing_sql.SALES_WIDE_TABLE_SQL,

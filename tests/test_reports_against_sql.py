@@ -44,6 +44,9 @@ STATEMENTS = {
     products.top_prescribers_per_product: products_sql.TOP_PRESCRIBERS_PER_PRODUCT_SQL,
     products.heavy_prescribers: products_sql.HEAVY_PRESCRIBERS_SQL,
     products.product_launch_uptake: products_sql.PRODUCT_LAUNCH_UPTAKE_SQL,
+    products.revenue_concentration: products_sql.REVENUE_CONCENTRATION_SQL,
+    trends.prescriber_retention: trends_sql.PRESCRIBER_RETENTION_SQL,
+    trends.revenue_bridge: trends_sql.REVENUE_BRIDGE_SQL,
     trends.quarterly_trends: trends_sql.QUARTERLY_TRENDS_SQL,
     dashboards.rep_effectiveness_dashboard: dashboards_sql.REP_EFFECTIVENESS_DASHBOARD_SQL,
     dashboards.rep_category_distribution: dashboards_sql.REP_CATEGORY_DISTRIBUTION_SQL,

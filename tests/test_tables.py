@@ -4,13 +4,11 @@ from types import SimpleNamespace
 
 import pytest
 
-from starlens.plans.publishing import cluster_sales, export_star, sales_wide_table
-from starlens.plans.rehearsals import create_star_tables, scratch_warehouse
-from starlens.quality.conforming import read_typed
+from starlens.plans.publishing import cluster_sales, export_star, read_export, sales_wide_table
+from starlens.plans.rehearsals import create_star_tables, scratch_warehouse, warehouse_initial_load
 from starlens.reports.views import publish_views, run_sql
-from starlens.schema import SALES, TABLES
+from starlens.schema import SALES, TABLES, TERRITORIES
 from starlens.sources import tables
-from starlens.sources.feeds import delivered_file
 from starlens.sources.storage import scratch_folder, shared_folder
 from starlens.sources.tables import KeyedTable, Table
 from starlens.sources.warehouse import Warehouse, open_star
@@ -115,8 +113,16 @@ def test_an_export_replaces_the_last_and_reads_back_whole(spark, sample, awkward
     folder = export_star(spark, awkward, str(tmp_path))
     for spec in TABLES:
         stored = sql_rows(awkward, f"FROM {spec.name}")
-        expected = [(*(None if value == "" else value for value in row), "") for row in stored]
-        assert_rows(read_typed(spark, delivered_file(folder, spec), spec), expected)
+        expected = [[None if value == "" else value for value in row] for row in stored]
+        assert_rows(read_export(spark, folder, spec), expected)
+
+
+def test_stored_text_over_its_limit_is_exported_but_not_loaded(spark, make_snapshot, tmp_path):
+    snapshot = make_snapshot(dim_territory=[{"territory_key": 1, "state": "Oregon"}])
+    folder = export_star(spark, snapshot, str(tmp_path))
+    assert_rows(read_export(spark, folder, TERRITORIES).select("state"), [("Oregon",)])
+    outcomes = warehouse_initial_load(spark, snapshot).where("load_order > 4")
+    assert_rows(outcomes.select("status", "rows_read"), [("rejected", 1), ("not_run", 0)])
 
 
 def test_clustered_files_hold_unbroken_stretches_of_the_order(spark, awkward, tmp_path, settings):
