@@ -130,7 +130,7 @@ def _train(spark: SparkSession, options: Namespace) -> None:
     training = revenue_model.train(spark, options.source, settings=settings)
     if training is None:
         raise SystemExit("too few complete monthly segments to train on")
-    training.model.save(spark, options.model)
+    training.publish(options.model)
     training.metrics().show()
     training.importances().show(SHOWN_FEATURES, truncate=False)
 

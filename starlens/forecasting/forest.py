@@ -65,8 +65,11 @@ class Forest:
             IMPORTANCE_COLUMNS,
         )
 
-    def save(self, spark: SparkSession, location: str) -> None:
-        """Store the trees with their feature order and levels, replacing an earlier model."""
+    def save(self, spark: SparkSession, location: str, **evidence: DataFrame) -> None:
+        """Store the trees with their feature order and levels, replacing an earlier model.
+
+        Any `evidence` tables are stored beside them under their names.
+        """
         card = {
             "features": asdict(self.features),
             "settings": asdict(self.settings),
@@ -77,6 +80,8 @@ class Forest:
         with versions.new() as folder:
             self.trees.save(f"{folder}/trees")
             versions.storage.write_text(f"{folder}/model.json", json.dumps(card))
+            for name, rows in evidence.items():
+                rows.write.parquet(f"{folder}/{name}")
 
     @classmethod
     def load(cls, spark: SparkSession, location: str) -> Forest:

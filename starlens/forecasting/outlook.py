@@ -165,8 +165,14 @@ def tune_forest(
     return sorted(concurrently(spark, attempt, grid), key=preference)
 
 
-def forest_tuning(spark: SparkSession, source: Source) -> DataFrame:
-    """The validation error of each forest size and depth, with the best one marked `chosen`."""
+def forest_tuning(spark: SparkSession, source: Source, location: str | None = None) -> DataFrame:
+    """The validation error of each forest size and depth, with the best one marked `chosen`.
+
+    With a `location`, the chosen model is saved there with its settings.
+    """
+    trials = tune_forest(spark, source)
+    if location and trials:
+        trials[0].model.save(spark, location)
     rows = (
         (
             trial.model.settings.trees,
@@ -177,7 +183,7 @@ def forest_tuning(spark: SparkSession, source: Source) -> DataFrame:
             trial.rmse,
             place == 0,
         )
-        for place, trial in enumerate(tune_forest(spark, source))
+        for place, trial in enumerate(trials)
     )
     return small_frame(spark, rows, _TUNING_COLUMNS)
 

@@ -84,6 +84,16 @@ class Training:
     def importances(self) -> DataFrame:
         return self.model.importances(self.rows.sparkSession)
 
+    def publish(self, location: str) -> None:
+        """Store the model together with its metrics, test predictions and importances."""
+        self.model.save(
+            self.rows.sparkSession,
+            location,
+            metrics=self.metrics(),
+            test_predictions=self.test_predictions(),
+            importances=self.importances(),
+        )
+
 
 def train(
     spark: SparkSession,
@@ -98,13 +108,20 @@ def train(
     rows, features = model_rows(spark, source)
     rows = materialize(with_split(rows, order))
     model = fit_forest(rows.where("split = 'train'"), features, LABEL, settings)
-    return model and Training(model, rows)
+    return None if model is None else Training(model, rows)
+
 
+def train_forecaster(spark: SparkSession, source: Source, location: str | None = None) -> DataFrame:
+    """Train the revenue model and return its holdout metrics; no row without training rows.
 
-def train_forecaster(spark: SparkSession, source: Source) -> DataFrame:
-    """Train the revenue model and return its holdout metrics; no row without training rows."""
+    With a `location`, the model and the tables that describe it are published there.
+    """
     training = train(spark, source)
-    return training.metrics() if training else small_frame(spark, [], _METRIC_COLUMNS)
+    if training is None:
+        return small_frame(spark, [], _METRIC_COLUMNS)
+    if location:
+        training.publish(location)
+    return training.metrics()
 
 
 def feature_importance(spark: SparkSession, source: Source) -> DataFrame:

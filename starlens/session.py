@@ -20,6 +20,11 @@ DEFAULT_SETTINGS = {
     # Split a hot join key even where that costs the next step another shuffle.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+    # Live reports keep a row per doctor or rep, which need not fit on the heap.
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
     # MLlib shuffles its tree histograms as objects.
     "spark.serializer": "org.apache.spark.serializer.KryoSerializer",
     # A load repeats the same few dozen plans for every delivery; keep their compiled code.

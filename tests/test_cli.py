@@ -34,6 +34,17 @@ def test_train_then_score(spark, awkward, tmp_path, capsys):
     main(["score", f"{tmp_path}/model", f"{tmp_path}/rows/v1"])
     printed = capsys.readouterr().out
     assert all(word in printed for word in ("baseline_rmse", "importance", "predicted_revenue"))
+    test_rows = spark.read.parquet(f"{tmp_path}/model/v1/metrics").first().test_rows
+    assert spark.read.parquet(f"{tmp_path}/model/v1/test_predictions").count() == test_rows
+
+
+def test_follow_then_refresh(spark, warehouse, tmp_path, capsys):
+    inbox = tmp_path / "inbox"
+    write_delivery(inbox / "delivery_no=2", fact_sales=sales_file((3, 30), (6, 60), (6, 60)))
+    assert main(["follow", str(inbox), warehouse.location, f"{tmp_path}/state"]) == 0
+    assert main(["refresh", str(inbox), warehouse.location, f"{tmp_path}/reports"]) == 0
+    assert "delivery 2, fact_sales: loaded, 3 read, 0 inserted" in capsys.readouterr().out
+    assert_rows(spark.read.parquet(f"{tmp_path}/reports/v1/rep_revenue_bars"), [(1, "Ann", 150.0)])
 
 
 def test_jobs_are_listed_and_unknown_names_refused(capsys):

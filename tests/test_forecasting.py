@@ -28,6 +28,39 @@ MODELS = [
     prescribers.doctor_segments,
 ]
 
+# The monthly revenue that the `planted` snapshot gives each region and category.
+LEVELS = {("East", "Gel"): 100, ("East", "Pill"): 900, ("West", "Gel"): 300, ("West", "Pill"): 700}
+
+
+@pytest.fixture
+def planted(make_snapshot):
+    """Twenty steady months with spend at a tenth of revenue, and a few sales that fit nowhere."""
+    months = [datetime.date(2024 + n // 12, n % 12 + 1, 9) for n in range(20)]
+    keys = {"East": 1, "West": 2, "Gel": 1, "Pill": 2}
+    steady = [
+        (n, keys[region], keys[category], 1, 1, 1, 0, level, level // 10)
+        for n in range(len(months))
+        for (region, category), level in LEVELS.items()
+    ]
+    odd = [(None, 1, 1, 1, 1, 1, 0, 5000, 1), (3, 99, 1, 1, 1, 1, 0, -70, 1), (None,) * 9]
+    return make_snapshot(
+        dim_date=records(
+            "date_key date year quarter month",
+            *((n, day, day.year, (day.month + 2) // 3, day.month) for n, day in enumerate(months)),
+        ),
+        dim_territory=records(
+            "territory_key region market_potential", (1, "East", "High"), (2, "West", "High")
+        ),
+        dim_product=records("product_key category", (1, "Gel"), (2, "Pill")),
+        dim_sales_rep=records("rep_key performance_tier", (1, "Gold")),
+        fact_sales=sales(
+            "date_key territory_key product_key rep_key doctor_key quantity_sold discount_percent "
+            "revenue marketing_spend",
+            *steady,
+            *odd,
+        ),
+    )
+
 
 def root_mean_square(errors):
     return float(np.sqrt(np.mean(np.square(errors))))
@@ -42,6 +75,29 @@ def test_models_take_awkward_rows_and_give_no_rows_for_none(spark, awkward, empt
     assert none.count() == 0
 
 
+def test_the_saved_model_recovers_planted_revenue_on_held_out_rows(spark, planted):
+    scored = revenue_model.predict_revenue(spark, planted).collect()
+    assert (len(scored), sum(row.split == "test" for row in scored)) == (76, 16)
+    assert all(row.predicted_revenue == pytest.approx(row.actual_revenue) for row in scored)
+
+
+def test_the_outlook_carries_planted_levels_forward(spark, planted, tmp_path):
+    assert_rows(
+        outlook.next_quarter_forecast(spark, planted, str(tmp_path)),
+        [
+            (*series, horizon, datetime.date(2025, 8 + horizon, 1), float(level))
+            for series, level in LEVELS.items()
+            for horizon in (1, 2, 3)
+        ],
+    )
+
+
+def test_tuning_prefers_and_saves_the_smallest_of_equally_good_forests(spark, planted, tmp_path):
+    trials = outlook.forest_tuning(spark, planted, str(tmp_path))
+    assert_rows(trials.where("chosen").select("tree_count", "max_depth", "rmse"), [(20, 5, 0.0)])
+    assert Forest.load(spark, str(tmp_path)).settings == ForestSettings(20, 5)
+
+
 def test_error_measures(spark):
     rows = [("a", 1, 1), ("a", 2, 2), ("a", 3, 5), ("flat", 4, 4), ("off", 4, 4), ("off", 4, 6)]
     frame = small_frame(spark, rows, "g string, y double, p double")
@@ -180,3 +236,16 @@ def test_identical_doctors_make_one_segment(spark, make_snapshot):
         fact_sales=sales("doctor_key date_key", (4, 1), (9, 1)),
     )
     assert_rows(prescribers.doctor_segments(spark, snapshot), [(4, 1, 0, 0, 1), (9, 1, 0, 0, 1)])
+
+
+def test_planted_groups_of_doctors_become_the_segments(spark, make_snapshot):
+    sale_counts = {doctor: 4 ** (doctor % 3) for doctor in range(9)}
+    visits = [(doctor, 1) for doctor, count in sale_counts.items() for _ in range(count)]
+    snapshot = make_snapshot(
+        dim_date=records("date_key date", (1, datetime.date(2024, 1, 1))),
+        fact_sales=sales("doctor_key date_key", *visits, (None, 1), (0, None)),
+    )
+    assert_rows(
+        prescribers.doctor_segments(spark, snapshot).select("doctor_key", "sale_count", "segment"),
+        [(doctor, count, doctor % 3 + 1) for doctor, count in sale_counts.items()],
+    )
