@@ -48,12 +48,16 @@ class Forest:
     settings: ForestSettings
     train_rows: int
     mean_label: float
+    label_range: list[float]
 
     def predict(self, rows: DataFrame, column: str = "prediction") -> DataFrame:
         """Add a prediction to any rows that have the model's input columns."""
         inputs = array_to_vector(self.features.values())
         scored = self.trees.transform(rows.withColumn("_x", inputs))
-        return scored.drop("_x").withColumnRenamed("_predicted", column)
+        # A mean of training labels lies within their range, but for the rounding of its sum.
+        lowest, highest = map(F.lit, self.label_range)
+        prediction = F.least(F.greatest("_predicted", lowest), highest)
+        return scored.withColumn(column, prediction).drop("_x", "_predicted")
 
     def importances(self, spark: SparkSession) -> DataFrame:
         """Each feature's share of the error that the splits remove, largest first."""
@@ -75,6 +79,7 @@ class Forest:
             "settings": asdict(self.settings),
             "train_rows": self.train_rows,
             "mean_label": self.mean_label,
+            "label_range": self.label_range,
         }
         versions = Versions(spark, location)
         with versions.new() as folder:
@@ -103,7 +108,8 @@ def fit_forest(
     MLlib's sampling follows the layout of its input. Laying the rows out by their own values makes
     the same rows give the same forest on any cluster.
     """
-    train_rows, mean_label = rows.agg(F.count("*"), F.avg(label)).first()
+    summary = rows.agg(F.count("*"), F.avg(label), F.min(label), F.max(label))
+    train_rows, mean_label, *label_range = summary.first()
     if train_rows == 0:
         return None
     points = materialize(
@@ -123,4 +129,4 @@ def fit_forest(
         featureSubsetStrategy="all",
         maxMemoryInMB=HISTOGRAM_MEGABYTES,
     )
-    return Forest(regressor.fit(points), features, settings, train_rows, mean_label)
+    return Forest(regressor.fit(points), features, settings, train_rows, mean_label, label_range)

@@ -54,13 +54,13 @@ def segment_doctors(spark: SparkSession, source: Source, count: int = SEGMENTS)
         return Segmentation(doctors.withColumn("segment", F.lit(1)))
 
     # Doctors with equal habits enter as one weighted point. A layout that depends only on the
-    # points makes the seeded start repeatable.
+    # habits makes the seeded start repeatable.
     features = {"features": array_to_vector("point")}
     points = materialize(
-        doctors.groupBy("point")
+        doctors.groupBy(*HABITS, "point")
         .count()
-        .repartition(max(MIN_TASKS, headcount // DOCTORS_PER_TASK), "point")
-        .sortWithinPartitions("point")
+        .repartition(max(MIN_TASKS, headcount // DOCTORS_PER_TASK), *HABITS)
+        .sortWithinPartitions(*HABITS)
         .withColumns(features)
     )
     model = KMeans(k=count, seed=SEED, maxIter=MAX_ITERATIONS, weightCol="count").fit(points)

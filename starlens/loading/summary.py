@@ -33,7 +33,7 @@ class QuarterlySummary:
         self._by_rep = Table(
             sales.spark,
             f"{folder}/by_rep",
-            f"{cell}, rep_key bigint, revenue decimal(22,2), last_delivery int",
+            f"{cell}, rep_key bigint, cents bigint, last_delivery int",
         ).create()
         self._cells = KeyedTable(
             sales.spark,
@@ -63,7 +63,7 @@ class QuarterlySummary:
             .groupBy(*CELL)
             .agg(
                 F.expr("sum(sale_count) AS sale_count"),
-                F.expr("sum(revenue) AS total_revenue"),
+                F.expr("sum(cents) / 100 AS total_revenue"),
                 F.expr("count(DISTINCT rep_key) AS active_reps"),
                 F.expr("max(last_delivery) AS last_delivery"),
             )
@@ -79,7 +79,7 @@ def _subtotals(sales: DataFrame, dimensions: Star) -> DataFrame:
         .groupBy(F.expr("trunc(date, 'quarter') AS quarter_start"), "region", "rep_key")
         .agg(
             F.expr("count(*) AS sale_count"),
-            sum_cents("revenue").alias("revenue"),
+            (sum_cents("revenue") * 100).alias("cents"),
             F.expr("max(loaded_in) AS last_delivery"),
         )
         .sortWithinPartitions("quarter_start")

@@ -1,13 +1,14 @@
 """Dry runs: what each kind of load would do with the deliveries that are waiting.
 
 A rehearsal takes a snapshot folder with the warehouse's tables and the archived feeds. It runs the
-production job on a copy in shared scratch space and reports from what was written there. The
+production job on a copy of the warehouse, a `Sandbox`, and reports from what that then holds. The
 snapshot is only read.
 """
 
 from __future__ import annotations
 
 from dataclasses import replace
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -22,39 +23,23 @@ from starlens.plans.scheduled import load_and_report
 from starlens.quality.checks import infer_delivered_types
 from starlens.quality.conforming import read_typed
 from starlens.quality.constraints import screen_members, screen_sales
+from starlens.questions.housekeeping import table_sizes
 from starlens.reports.reps import rep_standings
 from starlens.schema import DOCTORS, SALES, TERRITORIES, Field, TableSpec
 from starlens.session import concurrently, small_frame, together
 from starlens.sources.csv_files import write_csv
 from starlens.sources.feeds import delivered_columns, each_delivery, read_feed, restore_deliveries
+from starlens.sources.sandbox import Sandbox
 from starlens.sources.storage import materialize, scratch_folder
-from starlens.sources.warehouse import Star, Warehouse, WarehouseTable, open_star
+from starlens.sources.warehouse import Warehouse, open_star
 
 _LOAD_COUNTS = "status string, rows_read bigint, rows_inserted bigint"
 
 
-def scratch_warehouse(spark: SparkSession, in_catalog: bool = False) -> Warehouse:
-    """A warehouse without tables in scratch space, under a database name of its own if wanted."""
+def scratch_warehouse(spark: SparkSession) -> Warehouse:
+    """A warehouse without tables in scratch space, under a database name of its own."""
     location = scratch_folder(spark, "warehouse")
-    return Warehouse(spark, location, location.rpartition("/")[2] if in_catalog else None)
-
-
-def scratch_copy(spark: SparkSession, star: Star, spec: TableSpec) -> WarehouseTable:
-    """A private copy of one table."""
-    table = scratch_warehouse(spark).table(spec)
-    table.replace(star[spec])
-    return table
-
-
-def copy_with_inbox(spark: SparkSession, snapshot: str) -> tuple[Warehouse, dict[str, int], str]:
-    """A private copy of the whole warehouse, its row counts, and an inbox of its deliveries."""
-    warehouse = scratch_warehouse(spark)
-    row_counts, inbox = together(
-        spark,
-        lambda: warehouse.copy_from(open_star(spark, snapshot)),
-        lambda: restore_deliveries(spark, snapshot),
-    )
-    return warehouse, row_counts, inbox
+    return Warehouse(spark, location, database=location.rpartition("/")[2])
 
 
 def create_star_tables(
@@ -64,7 +49,7 @@ def create_star_tables(
 
     The set-up runs twice, as it does when a deployment is retried; the second time changes nothing.
     """
-    warehouse = scratch_warehouse(spark, in_catalog=True)
+    warehouse = scratch_warehouse(spark)
     warehouse.copy_from(open_star(spark, snapshot), carried_over)
     return warehouse.create_tables().create_tables().describe()
 
@@ -75,7 +60,7 @@ def warehouse_initial_load(spark: SparkSession, snapshot: str) -> DataFrame:
     One row per table: how its file fared, and control totals from the written table.
     """
     files = export_star(spark, snapshot, scratch_folder(spark, "export"), delivered_columns)
-    warehouse = scratch_warehouse(spark, in_catalog=True)
+    warehouse = scratch_warehouse(spark)
     outcomes = small_frame(
         spark,
         (
@@ -90,7 +75,12 @@ def warehouse_initial_load(spark: SparkSession, snapshot: str) -> DataFrame:
 
 def warehouse_incremental_load(spark: SparkSession, snapshot: str) -> DataFrame:
     """Run the regular load for each waiting delivery: one row per delivery and table."""
-    warehouse, stored, inbox = copy_with_inbox(spark, snapshot)
+    warehouse = Sandbox(spark, snapshot)
+    stored, inbox = together(
+        spark,
+        lambda: {row.table_name: row.row_count for row in table_sizes(spark, snapshot).collect()},
+        lambda: restore_deliveries(spark, snapshot),
+    )
     log = []
     for number, results in load_inbox(spark, inbox, warehouse).items():
         for result in results:
@@ -104,11 +94,11 @@ def warehouse_incremental_load(spark: SparkSession, snapshot: str) -> DataFrame:
 
 def load_then_report(spark: SparkSession, snapshot: str) -> DataFrame:
     """Run the scheduled job end to end and show how it moves each rep's standing."""
-    warehouse, _, inbox = copy_with_inbox(spark, snapshot)
+    warehouse = Sandbox(spark, snapshot)
+    inbox = restore_deliveries(spark, snapshot)
     load_and_report(spark, inbox, warehouse, scratch_folder(spark, "reports"))
 
-    stars = [open_star(spark, snapshot), warehouse.star()]
-    before, after = concurrently(spark, rep_standings, stars)
+    before, after = concurrently(spark, rep_standings, [warehouse.original, warehouse.star()])
     prior = before.toDF("rep_key", "prior_sales", "prior_revenue", "prior_rank", "prior_category")
     return after.join(prior, "rep_key", "left").select(
         *after.columns,
@@ -120,7 +110,7 @@ def load_then_report(spark: SparkSession, snapshot: str) -> DataFrame:
 
 def load_dimension(spark: SparkSession, snapshot: str, spec: TableSpec = DOCTORS) -> DataFrame:
     """A dimension after the regular load of its files; `loaded_in` marks the new members."""
-    table = scratch_copy(spark, open_star(spark, snapshot), spec)
+    table = Sandbox(spark, snapshot).table(spec)
     for number, lines in each_delivery(read_feed(spark, snapshot, spec)):
         prepare_members(table, lines, number).commit()
     return table.read("loaded_in")
@@ -129,7 +119,7 @@ def load_dimension(spark: SparkSession, snapshot: str, spec: TableSpec = DOCTORS
 def incremental_fact_load(spark: SparkSession, snapshot: str) -> DataFrame:
     """The sales that the regular load appends if the dimensions stay as they are."""
     star = open_star(spark, snapshot)
-    table = scratch_copy(spark, star, SALES)
+    table = Sandbox(spark, star).table(SALES)
     for number, lines in each_delivery(read_feed(spark, snapshot, SALES)):
         prepare_sales(table, lines, star, number).commit()
     return table.read("loaded_in", "mark_before").where("loaded_in IS NOT NULL")
@@ -140,20 +130,20 @@ def fact_load_with_quarantine(spark: SparkSession, snapshot: str) -> DataFrame:
     star = open_star(spark, snapshot)
     quarantine = Quarantine(spark, scratch_folder(spark, "quarantine"), SALES)
     lines = read_feed(spark, snapshot, SALES)
-    return load_sound_sales(scratch_copy(spark, star, SALES), lines, star, quarantine)
+    return load_sound_sales(Sandbox(spark, star).table(SALES), lines, star, quarantine)
 
 
 def fact_corrections_merge(spark: SparkSession, snapshot: str) -> DataFrame:
     """The sales table after late and corrected sales are merged in, with each row's `action`."""
     star = open_star(spark, snapshot)
-    table = scratch_copy(spark, star, SALES)
+    table = Sandbox(spark, star).table(SALES)
     merge_latest(table, screen_sales(read_feed(spark, snapshot, SALES), star))
     return read_with_actions(table)
 
 
 def doctor_dimension_upsert(spark: SparkSession, snapshot: str) -> DataFrame:
     """The doctors after new and changed ones are merged in, with each row's `action`."""
-    table = scratch_copy(spark, open_star(spark, snapshot), DOCTORS)
+    table = Sandbox(spark, snapshot).table(DOCTORS)
     merge_latest(table, screen_members(read_feed(spark, snapshot, DOCTORS), DOCTORS))
     return read_with_actions(table)
 
@@ -161,13 +151,13 @@ def doctor_dimension_upsert(spark: SparkSession, snapshot: str) -> DataFrame:
 def quarterly_summary_refresh(spark: SparkSession, snapshot: str) -> DataFrame:
     """The quarterly summary after it has followed the forgiving load, delivery by delivery."""
     star = open_star(spark, snapshot)
-    table = scratch_copy(spark, star, SALES)
+    table = Sandbox(spark, star).table(SALES)
     summary = QuarterlySummary(table, scratch_folder(spark, "quarterly_summary"))
-    summary.refresh(star)
     screened = materialize(screen_sales(read_feed(spark, snapshot, SALES), star).drop("raw"))
     for _, lines in each_delivery(screened):
-        append_new(table, lines)
-        summary.refresh(star)
+        # The summary catches up with what is stored while the next delivery is being loaded.
+        together(spark, partial(summary.refresh, star), partial(append_new, table, lines))
+    summary.refresh(star)
     return summary.read()
 
 

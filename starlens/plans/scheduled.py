@@ -47,5 +47,5 @@ def load_and_report(
 ) -> ScheduledRun:
     """Load what waits in `inbox`, publish the views over the result, and write the reports."""
     loads = load_inbox(spark, inbox, warehouse)
-    publish_views(spark, warehouse.location)
-    return ScheduledRun(loads, publish_reports(spark, warehouse.location, reports_location))
+    publish_views(spark, warehouse)
+    return ScheduledRun(loads, publish_reports(spark, warehouse, reports_location))

@@ -27,11 +27,12 @@ def skipped_sales_audit(spark: SparkSession, snapshot: str) -> DataFrame:
     A skipped line is harmless if `unchanged`. If `late` or `corrected`, `revenue_gap` is what the
     warehouse's revenue is off by.
     """
-    sales = open_star(spark, snapshot).sales
-    mark = sales.agg(F.expr("coalesce(max(sale_id), 0)")).first()[0]
+    star = open_star(spark, snapshot)
+    mark = star.high_water_mark().first().mark
     skipped = read_feed(spark, snapshot, SALES).where(f"sale_id IS NULL OR sale_id <= {mark}")
     values = f"struct({', '.join(SALES.attributes)})"
-    stored = narrowed_to(sales, skipped, "sale_id").selectExpr("sale_id", f"{values} AS stored")
+    same_ids = narrowed_to(star.sales, skipped, "sale_id")
+    stored = same_ids.selectExpr("sale_id", f"{values} AS stored")
     judged = (
         conform(skipped, SALES)
         .join(stored, "sale_id", "left")

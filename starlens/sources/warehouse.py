@@ -49,13 +49,17 @@ class Star:
     territories = property(lambda self: self[TERRITORIES])
     sales = property(lambda self: self[SALES])
 
+    def high_water_mark(self) -> DataFrame:
+        """One row with the largest `sale_id`, or 0 if there are no sales."""
+        return self.sales.selectExpr("coalesce(max(sale_id), 0) AS mark")
+
     def dated_sales(self) -> DataFrame:
         """The sales that match a calendar day, with that `date`."""
         return self.sales.join(self.dates.select("date_key", "date"), "date_key")
 
 
-# What a report reads: a star, a warehouse location, or a snapshot folder of `<table>.parquet`.
-type Source = Star | str
+# What a report reads: a star, a warehouse or its location, or a snapshot of `<table>.parquet`.
+type Source = Star | Warehouse | str
 
 _watchers: dict[SparkSession, tuple[str, Callable[[bool], None]]] = {}
 
@@ -66,7 +70,8 @@ def watch(spark: SparkSession, source: Source, on_change: Callable[[bool], None]
     A DataFrame remembers which files its tables had, so whoever keeps one has to be told. A session
     has one watcher at a time.
     """
-    _watchers[spark] = (str(source).rstrip("/"), on_change)
+    location = source.location if isinstance(source, Warehouse) else str(source).rstrip("/")
+    _watchers[spark] = (location, on_change)
 
 
 def snapshot_path(folder: str, table_name: str) -> str:
@@ -77,6 +82,8 @@ def open_star(spark: SparkSession, source: Source) -> Star:
     """The tables of any source. Only those that a job uses have to exist."""
     if isinstance(source, Star):
         return source
+    if isinstance(source, Warehouse):
+        return source.star()
     storage = Storage(spark, str(source))
 
     def open_table(spec: TableSpec) -> DataFrame:

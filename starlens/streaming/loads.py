@@ -79,7 +79,7 @@ class DeliveryMonitor:
 
     def count_batch(self, lines: DataFrame, batch_id: int) -> None:
         star = open_star(self._spark, self._warehouse)
-        mark = star.sales.selectExpr("coalesce(max(sale_id), 0)").scalar()
+        mark = star.high_water_mark().scalar()
         counts = (
             screen_sales(lines, star)
             .withColumn("mark", mark)

@@ -14,6 +14,9 @@ from starlens.sources.feeds import delivered_columns, delivered_file, delivery_f
 # By default Spark ignores a file that is a week older than the newest one it has seen.
 _ANY_AGE = {"maxFileAge": "36500d"}
 
+# A long backlog is worked off in batches of this size, so that a failure costs only one of them.
+MAX_BATCH_BYTES = 2**40
+
 
 def stream_deliveries(spark: SparkSession, inbox: str, spec: TableSpec) -> DataFrame:
     """One table's lines, as raw text, from the delivery folders that appear in an inbox.
@@ -36,10 +39,10 @@ def with_line_ids(batch: DataFrame) -> DataFrame:
     return batch.selectExpr(LINE_ID.format(part="file_part"), "* EXCEPT (file_part)")
 
 
-def stream_sales(spark: SparkSession, path: str, **options) -> DataFrame:
+def stream_sales(spark: SparkSession, path: str, batch_bytes: int = MAX_BATCH_BYTES) -> DataFrame:
     """Typed sales from the Parquet files that appear in a folder or match a pattern."""
     reader = spark.readStream.schema(SALES.ddl).options(recursiveFileLookup=True, **_ANY_AGE)
-    return reader.options(**options).parquet(path)
+    return reader.option("maxBytesPerTrigger", batch_bytes).parquet(path)
 
 
 def start(

@@ -7,9 +7,9 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from starlens.plans.rehearsals import scratch_copy
 from starlens.schema import REPS, SALES, TableSpec
 from starlens.sources.feeds import delivery_folder, list_deliveries, restore_deliveries
+from starlens.sources.sandbox import Sandbox
 from starlens.sources.storage import Storage, scratch_folder
 from starlens.sources.warehouse import open_star, snapshot_path
 from starlens.streaming.live_reports import (
@@ -56,7 +56,7 @@ def stream_rep_leaderboard(spark: SparkSession, snapshot: str) -> DataFrame:
 
 def _replay_load(spark: SparkSession, snapshot: str, spec: TableSpec) -> DataFrame:
     star = open_star(spark, snapshot)
-    load = ContinuousLoad(scratch_copy(spark, star, spec), scratch_folder(spark, "load"), star)
+    load = ContinuousLoad(Sandbox(spark, star).table(spec), scratch_folder(spark, "load"), star)
     _land_deliveries(spark, snapshot, spec, load)
     return load.table.read("loaded_in")
 

@@ -9,6 +9,7 @@ from starlens.plans.rehearsals import create_star_tables, scratch_warehouse, war
 from starlens.reports.views import publish_views, run_sql
 from starlens.schema import SALES, TABLES, TERRITORIES
 from starlens.sources import tables
+from starlens.sources.sandbox import Sandbox
 from starlens.sources.storage import scratch_folder, shared_folder
 from starlens.sources.tables import KeyedTable, Table
 from starlens.sources.warehouse import Warehouse, open_star
@@ -55,6 +56,15 @@ def test_a_keyed_table_keeps_the_newest_rows_through_compaction(spark, tmp_path,
     assert_rows(table.read(), [(0, 0), (1, 1), (2, 2), (3, 3), (4, 3)])
 
 
+def test_a_sandbox_starts_with_the_original_rows_and_never_changes_them(spark, warehouse):
+    copy = Sandbox(spark, warehouse).table(SALES)
+    copy.append(copy.read().where("sale_id = 5").replace(5, 6, "sale_id"))
+    assert_rows(copy.read("batch").select("sale_id", "batch"), [(1, 0), (5, 0), (6, 1)])
+    copy.replace(copy.read().where("sale_id > 1"))
+    assert_rows(copy.read().select("sale_id"), [(5,), (6,)])
+    assert_rows(warehouse.table(SALES).read().select("sale_id"), [(1,), (5,)])
+
+
 def test_scratch_space_lies_in_the_configured_shared_folder(spark):
     assert scratch_folder(spark, "x").startswith(spark.conf.get("spark.checkpoint.dir"))
 
@@ -76,14 +86,14 @@ def test_creating_tables_keeps_existing_ones_and_declares_the_constraints(spark,
 
 
 def test_another_warehouse_cannot_take_over_registered_tables(spark, tmp_path):
-    first = scratch_warehouse(spark, in_catalog=True).create_tables()
+    first = scratch_warehouse(spark).create_tables()
     with pytest.raises(ValueError, match="not this warehouse's table"):
         Warehouse(spark, str(tmp_path), first.database).create_tables()
 
 
 def test_sql_sees_every_change_through_tables_and_views(spark, awkward):
     star = open_star(spark, awkward)
-    warehouse = scratch_warehouse(spark, in_catalog=True).create_tables()
+    warehouse = scratch_warehouse(spark).create_tables()
     warehouse.copy_from(star, TABLES[:-1])
     publish_views(spark, warehouse.location)
     sales = warehouse.table(SALES)
