@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from starlens.forecasting.features import FeatureSpace
 from starlens.functions.measures import exactly, mean, sum_cents
+from starlens.operators.keys import join_members
 from starlens.operators.ranking import with_position
 from starlens.operators.rollups import roll_up
 from starlens.operators.rows import ascending
@@ -38,8 +39,9 @@ BY_TIME = (*MONTH, "region")
 def modeling_extract(spark: SparkSession, source: Source) -> DataFrame:
     """Roll sales up by month, territory region and potential, product category and rep tier."""
     star = open_star(spark, source)
+    tiers = star.reps.select("rep_key", "performance_tier")
     return roll_up(
-        star.sales.join(star.reps.select("rep_key", "performance_tier"), "rep_key"),
+        join_members(star.sales, [tiers], "sale_id"),
         [
             star.dates.select("date_key", *MONTH),
             star.territories.select("territory_key", "region", "market_potential"),

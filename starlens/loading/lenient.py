@@ -14,7 +14,7 @@ from starlens.quality.constraints import screen_sales
 from starlens.schema import TableSpec
 from starlens.sources.csv_files import RAGGED_LINE
 from starlens.sources.feeds import ARRIVAL
-from starlens.sources.storage import materialize
+from starlens.sources.storage import lookup_table, materialize
 from starlens.sources.tables import Table
 from starlens.sources.warehouse import Star, WarehouseTable
 
@@ -61,7 +61,7 @@ def load_sound_sales(
                       WHEN stored THEN 'already_stored'
                       ELSE coalesce(fault, if(is_first, 'loaded', 'duplicate')) END"""
     judged = materialize(
-        screened.join(stored, "sale_id", "left")
+        screened.join(lookup_table(stored), "sale_id", "left")
         .join(firsts, list(ARRIVAL), "left")
         .withColumn("outcome", F.expr(outcome))
     )

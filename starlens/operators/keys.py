@@ -1,12 +1,42 @@
-"""Meeting a huge table with a modest set of integer keys, without shuffling the table."""
+"""Joins to a huge table on an integer key that count the other side before broadcasting it."""
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-# About 250 MB as a hash table on each executor.
+# Either makes a hash table of a few hundred megabytes on each executor.
 MAX_BROADCAST_KEYS = 5_000_000
+MAX_BROADCAST_MEMBERS = 1_000_000
+
+# An unsalted key then holds at most 0.1% of the rows, and one with a third is cut to about that.
+SALTED_KEYS = 1_000
+SALTS = 256
+
+
+def join_members(
+    rows: DataFrame, dimensions: Sequence[DataFrame], row_id: str, how: str = "inner"
+) -> DataFrame:
+    """Inner- or left-join single rows to dimensions of any size, each on its first column.
+
+    A small dimension is broadcast. Otherwise the rows of the busiest keys, null included, are
+    spread by `row_id` over many tasks, and only those keys' members are copied to each of them.
+    """
+    joined = rows
+    for members in dimensions:
+        key = members.columns[0]
+        if members.count() <= MAX_BROADCAST_MEMBERS:
+            joined = joined.join(F.broadcast(members), key, how)
+            continue
+        busiest = rows.groupBy(key).count().orderBy(F.desc("count")).take(SALTED_KEYS)
+        is_busy = F.col(key).isNull() | F.col(key).isin([row[key] for row in busiest])
+        salts = F.when(is_busy, SALTS).otherwise(1)
+        spread = joined.withColumn("_salt", F.pmod(F.hash(row_id), salts))
+        copies = members.withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1)))
+        joined = spread.join(copies, [key, "_salt"], how).drop("_salt")
+    return joined
 
 
 def narrowed_to(stored: DataFrame, wanted: DataFrame, key: str) -> DataFrame:

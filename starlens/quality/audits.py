@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starlens.operators.keys import narrowed_to
+from starlens.operators.keys import join_members, narrowed_to
 from starlens.operators.rows import join_matching, union_all
 from starlens.quality.conforming import conform
 from starlens.schema import DOCTORS, PRODUCTS, REPS, SALES, TERRITORIES
@@ -35,7 +35,7 @@ def skipped_sales_audit(spark: SparkSession, snapshot: str) -> DataFrame:
     stored = same_ids.selectExpr("sale_id", f"{values} AS stored")
     judged = (
         conform(skipped, SALES)
-        .join(stored, "sale_id", "left")
+        .join(lookup_table(stored), "sale_id", "left")
         .selectExpr(
             "*",
             f"""CASE WHEN coalesce(sale_id, 0) <= 0 THEN 'no_id'
@@ -65,8 +65,7 @@ def ignored_dimension_changes(spark: SparkSession, snapshot: str) -> DataFrame:
         for name in DOCTORS.attributes
     )
     return (
-        read_feed(spark, snapshot, DOCTORS)
-        .join(stored, "doctor_key")
+        join_members(read_feed(spark, snapshot, DOCTORS), [stored], "line_id")
         .selectExpr("line_id", "delivery_no", "doctor_key", f"inline(array({pairs}))")
         .where("stored_value IS DISTINCT FROM delivered_value")
         .select(
@@ -88,7 +87,7 @@ def double_entered_sales(spark: SparkSession, source: Source) -> DataFrame:
         F.min("sale_id").alias("original_sale_id"), F.count("*").alias("copies")
     )
     return (
-        join_matching(suspects, sets, SALES.attributes)
+        join_matching(suspects, lookup_table(sets), SALES.attributes)
         .where("sale_id <> original_sale_id")
         .select("sale_id", "original_sale_id", "copies", "revenue")
     )

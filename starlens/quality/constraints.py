@@ -11,6 +11,7 @@ from starlens.functions.fields import is_filled
 from starlens.operators.rows import union_all
 from starlens.quality.conforming import conform
 from starlens.schema import DIMENSIONS, SALES, TableSpec
+from starlens.sources.storage import lookup_table
 from starlens.sources.warehouse import Star
 
 MEMBER = ["column_name", "key_value"]
@@ -61,13 +62,16 @@ def screen_members(lines: DataFrame, spec: TableSpec) -> DataFrame:
 def screen_sales(lines: DataFrame, star: Star) -> DataFrame:
     """`conform` sales lines and add `unknown_key` and the first `fault` that applies.
 
-    The faults are no_id (null or not above 0), misfit and unknown_key; a sound line has none.
+    The faults are no_id (null or not above 0), misfit and unknown_key; a sound line has none. The
+    lines meet only the list of unknown keys, which is short, and not the dimensions themselves.
     """
     typed = looked_up = conform(lines, SALES)
+    strangers = lookup_table(unknown_keys(typed, star))
     for spec in DIMENSIONS:
-        members = star[spec].selectExpr(f"{spec.key} AS stored_{spec.key}")
-        looked_up = looked_up.join(members, F.expr(f"{spec.key} = stored_{spec.key}"), "left")
-    unknown = " OR ".join(f"NOT {spec.key} <=> stored_{spec.key}" for spec in DIMENSIONS)
+        own = strangers.where(F.col("column_name") == spec.key)
+        flags = own.selectExpr(f"key_value AS {spec.key}", f"true AS unknown_{spec.key}")
+        looked_up = looked_up.join(flags, spec.key, "left")
+    unknown = f"coalesce({', '.join(f'unknown_{spec.key}' for spec in DIMENSIONS)}, false)"
     return looked_up.selectExpr(
         *typed.columns,
         f"{unknown} AS unknown_key",

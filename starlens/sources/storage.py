@@ -12,7 +12,9 @@ from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
-MAX_BROADCAST_ROWS = 200_000
+
+# A few hundred megabytes at most, for rows as wide as a dimension's.
+MAX_BROADCAST_ROWS = 1_000_000
 
 
 class Storage:

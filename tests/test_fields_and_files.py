@@ -2,7 +2,9 @@
 
 import datetime
 import gzip
-from decimal import Decimal
+import random
+import re
+from decimal import ROUND_HALF_UP, Decimal
 
 import pytest
 
@@ -56,6 +58,28 @@ def test_conversion_rules(spark, case):
     )
 
 
+@pytest.mark.parametrize(
+    ("column", "step", "limits"),
+    [
+        ("sale_id", "1", (-(2**63), 2**63 - 1)),
+        ("quantity_sold", "1", (-(2**31), 2**31 - 1)),
+        ("revenue", "0.01", (Decimal("-9999999999.99"), Decimal("9999999999.99"))),
+    ],
+)
+def test_random_text_converts_as_python_decimals_do(spark, column, step, limits):
+    def convert(text):
+        if not re.fullmatch(r" *[+-]?[0-9]+(\.[0-9]+)? *", text):
+            return None
+        value = Decimal(text).quantize(Decimal(step), ROUND_HALF_UP)
+        return value if limits[0] <= value <= limits[1] else None
+
+    chance, alphabet = random.Random(3), "9" * 20 + "0012445567..-+ e"
+    texts = ["".join(chance.choices(alphabet, k=chance.randint(1, 22))) for _ in range(5000)]
+    lines = small_frame(spark, [(text,) for text in texts], f"{column} string")
+    converted = conform(lines, SALES).select(f"raw.{column}", column)
+    assert_rows(converted, [(text, convert(text)) for text in texts])
+
+
 def test_fitting_lines_come_typed_in_table_order_with_absent_columns_null(spark):
     columns = "population string, territory_key string"
     lines = small_frame(spark, [("3.0", "1"), ("many", "2")], columns)

@@ -9,11 +9,13 @@ from pyspark import TaskContext
 from pyspark.sql import functions as F
 
 from starlens.loading.strict import prepare_sales
+from starlens.operators import keys
 from starlens.operators.rows import join_matching
 from starlens.operators.sequences import with_previous
 from starlens.reports import doctors, products, reps, territories, trends
 from starlens.schema import SALES
 from starlens.sources import storage
+from tests.comparing import assert_rows
 
 # Each report with the only sales columns that it may read.
 NEEDED_COLUMNS = {
@@ -64,6 +66,18 @@ def test_group_totals_join_back_without_a_hot_task(spark, settings):
     assert largest_task_share(join_matching(rows, rows.groupBy("k").count(), ["k"])) < 0.1
 
 
+@pytest.mark.parametrize("how", ["inner", "left"])
+def test_a_large_dimension_joins_evenly_without_adaptive_help(spark, settings, monkeypatch, how):
+    settings({**MINIATURE, "spark.sql.adaptive.enabled": "false"})
+    monkeypatch.setattr(keys, "MAX_BROADCAST_MEMBERS", 10)
+    key = "CASE id % 3 WHEN 0 THEN 7 WHEN 1 THEN id % 3001 END AS k"
+    rows = spark.range(30_000).selectExpr(key, "id")
+    members = spark.range(2_000).selectExpr("id AS k", "-id AS label")
+    joined = keys.join_members(rows, [members], "id", how)
+    assert largest_task_share(joined) < 0.1
+    assert_rows(joined, rows.join(members, "k", how).collect())
+
+
 def test_a_key_with_a_third_of_the_rows_on_one_day_is_sequenced_in_parallel(spark, settings):
     settings(MINIATURE)
     rows = spark.range(90_000).selectExpr("id", "if(id % 3 = 0, -1, id % 999) AS k")
