@@ -28,7 +28,7 @@ class QuarterlySummary:
 
     def __init__(self, sales: Table, location: str):
         self._sales = sales
-        folder = f"{location}/of_{sales.versions.current().rpartition('/')[2]}"
+        folder = f"{location}/of_v{sales.versions.latest()}"
         cell = "quarter_start date, region string, sale_count bigint"
         self._by_rep = Table(
             sales.spark,

@@ -50,7 +50,7 @@ def create_star_tables(
     The set-up runs twice, as it does when a deployment is retried; the second time changes nothing.
     """
     warehouse = scratch_warehouse(spark)
-    warehouse.copy_from(open_star(spark, snapshot), carried_over)
+    warehouse.copy_from(snapshot, carried_over)
     return warehouse.create_tables().create_tables().describe()
 
 

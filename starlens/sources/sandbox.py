@@ -43,4 +43,4 @@ class _SandboxTable(WarehouseTable):
         return super().batches() if self._was_replaced() else [0, *super().batches()]
 
     def _was_replaced(self) -> bool:
-        return len(self.versions.all()) > 1
+        return self.versions.latest() > 1

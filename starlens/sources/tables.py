@@ -35,23 +35,23 @@ class Versions:
         self.location = location
         self.storage = Storage(spark, location)
 
-    def all(self) -> list[str]:
-        """Every version's folder, oldest first. All but the last may go once no job reads them."""
-        return [f"{self.location}/v{n}" for n in self.storage.numbered(self.location, "v")]
+    def latest(self) -> int:
+        """The current version's number, or 0. Lower ones may be expired once no job reads them."""
+        return max(self.storage.numbered(self.location, "v"), default=0)
 
     def current(self) -> str:
-        folders = self.all()
-        if not folders:
+        """The current version's folder."""
+        number = self.latest()
+        if number == 0:
             raise FileNotFoundError(f"nothing has been published at {self.location}")
-        return folders[-1]
+        return f"{self.location}/v{number}"
 
     @contextmanager
     def new(self) -> Iterator[str]:
         """Yield a folder to write to; it becomes current only if the block finishes."""
         draft = Draft(self.spark, self.location)
         yield draft.path
-        latest = max(self.storage.numbered(self.location, "v"), default=0)
-        draft.publish(f"{self.location}/v{latest + 1}")
+        draft.publish(f"{self.location}/v{self.latest() + 1}")
 
 
 @dataclass(frozen=True)
@@ -85,7 +85,7 @@ class Table:
 
     def create(self) -> Table:
         """Make the table, empty, unless it exists."""
-        if not self.versions.all():
+        if self.versions.latest() == 0:
             with self.versions.new() as folder:
                 self.versions.storage.make_folder(folder)
         return self

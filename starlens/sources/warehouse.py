@@ -109,7 +109,10 @@ class WarehouseTable(Table):
 
     def create(self) -> WarehouseTable:
         super().create()
-        if self.sql_name and not self._registered():
+        if self._registered():
+            # A job may have replaced the table and died before it could tell the catalog.
+            self._update_catalog()
+        elif self.sql_name:
             self.spark.catalog.createTable(
                 self.sql_name,
                 self._full_name(self.versions.current()),
@@ -140,11 +143,14 @@ class WarehouseTable(Table):
             schema.add(field.name, column.dataType, metadata=declared)
         return schema
 
+    def _update_catalog(self) -> None:
+        folder = _sql_text(self._full_name(self.versions.current()))
+        self.spark.sql(f"ALTER TABLE {self.sql_name} SET LOCATION {folder}")
+        self.spark.catalog.refreshTable(self.sql_name)
+
     def _changed(self, replaced: bool) -> None:
         if self._registered():
-            folder = _sql_text(self._full_name(self.versions.current()))
-            self.spark.sql(f"ALTER TABLE {self.sql_name} SET LOCATION {folder}")
-            self.spark.catalog.refreshTable(self.sql_name)
+            self._update_catalog()
         watched, on_change = _watchers.get(self.spark, (None, None))
         if watched == self._warehouse.location:
             on_change(replaced)
@@ -177,8 +183,9 @@ class Warehouse:
             self.table(spec).create()
         return self
 
-    def copy_from(self, star: Star, specs: tuple[TableSpec, ...] = TABLES) -> dict[str, int]:
-        """Fill tables with the rows of another star, unchecked, and return their row counts."""
+    def copy_from(self, source: Source, specs: tuple[TableSpec, ...] = TABLES) -> dict[str, int]:
+        """Fill tables with the rows of another source, unchecked, and return their row counts."""
+        star = open_star(self.spark, source)
         counts = concurrently(self.spark, lambda spec: self.table(spec).replace(star[spec]), specs)
         return {spec.name: count for spec, count in zip(specs, counts, strict=True)}
 

@@ -91,6 +91,13 @@ def test_another_warehouse_cannot_take_over_registered_tables(spark, tmp_path):
         Warehouse(spark, str(tmp_path), first.database).create_tables()
 
 
+def test_the_catalog_catches_up_with_a_replacement_that_it_missed(spark, warehouse):
+    registered = scratch_warehouse(spark).create_tables()
+    Warehouse(spark, registered.location).copy_from(warehouse, (SALES,))
+    registered.create_tables()
+    assert spark.table(f"{registered.database}.fact_sales").count() == 2
+
+
 def test_sql_sees_every_change_through_tables_and_views(spark, awkward):
     star = open_star(spark, awkward)
     warehouse = scratch_warehouse(spark).create_tables()
