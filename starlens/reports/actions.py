@@ -102,6 +102,8 @@ def insight_impact_estimates(
     * moving reps closes `gap_closed` of a territory's gap to its peers' mean, at best all of it;
     * moved spend earns `elasticity` times each region's average return, at best the full average;
     * each new prescriber buys like the product's median one, at best like its upper quartile.
+
+    A gain is null where the revenue or return that it rests on is unknown.
     """
     star = open_star(spark, source)
     totals, buyers = together(
@@ -169,8 +171,8 @@ def _new_prescriber_gains(buyers: DataFrame) -> DataFrame:
         products,
         insights.PRODUCT_FINDING,
         F.format_string("%s (%s)", *map(name_or_unknown, PRODUCT)),
-        F.expr("prescriber_count * greatest(typical, 0)"),
-        F.expr("prescriber_count * greatest(keen, 0)"),
+        F.expr("prescriber_count * if(typical < 0, 0, typical)"),
+        F.expr("prescriber_count * if(keen < 0, 0, keen)"),
         "the prescribers double, and each new one buys as much as today's median one",
     )
 
