@@ -11,28 +11,30 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from starlens.sources.storage import spill
+from starlens.operators.lookups import Lookup
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
     """Label the nodes of an undirected graph given as two columns of non-null integer ids.
 
     Returns `node` and `component`, the id of an arbitrary node of the same component. A node that
-    is linked only to itself gets no row.
+    is linked only to itself gets no row. The links of a hub are spread over all tasks.
     """
-    links = spill(_distinct_links(edges.toDF("a", "b")))
-    nothing = links.selectExpr("a AS node", "b AS component").where("false")
+    links = Lookup(_distinct_links(edges.toDF("a", "b")))
     merges = []
-    while not links.isEmpty():
-        merged = spill(_merge_targets(links, seed=len(merges)))
+    while links.count:
+        merged = Lookup(_merge_targets(links.rows, seed=len(merges)))
         merges.append(merged)
-        links = spill(_distinct_links(_follow(_follow(links, "a", merged), "b", merged)))
+        half_moved = _follow(links.rows, "a", merged, spread="b")
+        links = Lookup(_distinct_links(_follow(half_moved.distinct(), "b", merged, spread="a")))
+    if not merges:
+        return links.rows.toDF("node", "component")
 
     # Resolved from the last pass backwards, so each join is only as large as its own pass.
-    labels = merges.pop() if merges else nothing
+    labels = merges.pop()
     while merges:
-        labels = _follow(merges.pop(), "component", labels)
-    return labels
+        labels = Lookup(_follow(merges.pop().rows, "component", labels, spread="node"))
+    return labels.rows
 
 
 def _distinct_links(edges: DataFrame) -> DataFrame:
@@ -47,7 +49,10 @@ def _merge_targets(links: DataFrame, seed: int) -> DataFrame:
     )
 
 
-def _follow(rows: DataFrame, column: str, merges: DataFrame) -> DataFrame:
+def _follow(rows: DataFrame, column: str, merges: Lookup, spread: str) -> DataFrame:
     """Replace the node in `column` by the one that it merged into, if any."""
-    joined = rows.join(merges.selectExpr(f"node AS {column}", "component AS _into"), column, "left")
-    return joined.withColumn(column, F.coalesce("_into", column)).select(*rows.columns)
+    ends = rows.selectExpr(f"{column} AS node", f"{spread} AS other")
+    moved = merges.join_to(ends, ["node"], "other", "left")
+    return moved.selectExpr(f"coalesce(component, node) AS {column}", f"other AS {spread}").select(
+        *rows.columns
+    )

@@ -47,6 +47,11 @@ def build_session(
     return SparkSession.builder.appName(app_name).config(map=config).getOrCreate()
 
 
+def shuffle_partitions(spark: SparkSession) -> int:
+    """How many tasks the session gives a shuffle: its own measure of the cluster's size."""
+    return int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
 def concurrently[T, R](spark: SparkSession, job: Callable[[T], R], items: Iterable[T]) -> list[R]:
     """Run independent Spark jobs side by side and return their results in order.
 
