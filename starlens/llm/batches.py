@@ -10,7 +10,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-CHUNK_BYTES = 4 << 20
+CHUNK_BYTES = 2 << 20
 
 
 def buffers(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
@@ -111,7 +111,7 @@ class Words:
 class WordCache:
     """Remembers the bytes that `translate` made of each word, since most words keep coming back."""
 
-    def __init__(self, translate: Callable[[list[str]], list[bytes]], limit: int = 64 << 20):
+    def __init__(self, translate: Callable[[list[str]], list[bytes]], limit: int = 32 << 20):
         self._translate = translate
         self._limit = limit
         self._words = pa.array([], pa.large_string())
@@ -133,6 +133,7 @@ class WordCache:
         results = self._translate(new.to_numpy(zero_copy_only=False).tolist())
         self._words = pa.concat_arrays([self._words, new])
         self._results = pa.concat_arrays([self._results, pa.array(results, pa.large_binary())])
+        pa.default_memory_pool().release_unused()
         return self._results.take(rows)
 
 

@@ -28,7 +28,7 @@ CASES = [
     (QUESTION.upper().replace(" ", "!!\n"), [1], False),
     (QUESTION.lower(), [1], False),
     (WALK.format("Priya", "Zoë", "3.5", "seven", "km"), [1], True),
-    (WALK.format("Ann", "Bo", 1, 2, "meters") + " " + WALK.format("Bo", "Cy", 3, 4, "km"), [1], True),
+    (WALK.format("Al", "Bo", 1, 2, "feet") + " " + WALK.format("Bo", "Cy", 3, 4, "km"), [1], True),
     ("Ann walks 3 km while Bob walks 7 km. How much further than Carl does Dora walk?", [], False),
     (WALK.format("Ann", "Ann", 3, 7, "km"), [], False),
     ("Ann walks 3 km while Bob walks 7 hours. How much further than Bob does Ann walk?", [], False),

@@ -78,7 +78,8 @@ def test_learnt_weights_find_the_article_where_no_tag_gives_it_away(spark, sampl
     def disguised(page: str) -> str:
         return re.sub(r"(</?)(?:article|nav|footer|div)\b[^>]*", r"\1section", page)
 
-    rows = [(disguised(r.html), marked_text(r.html)) for r in read_table(spark, sample, "pages").collect()]
+    pages = read_table(spark, sample, "pages").collect()
+    rows = [(disguised(page.html), marked_text(page.html)) for page in pages]
     seen, unseen = (
         small_frame(spark, part, "html string, text string") for part in (rows[:100], rows[100:])
     )
@@ -96,7 +97,8 @@ def test_the_sample_and_odd_urls_match_sql(spark, sample):
         http://a.net:80/ HTTP://WWW.Example.NET/en/x#y http://example.net/EN/ http://É.net/é
         http://myexample.net/en/ http://example.com/de http://a.org/?u=http://b.net/ x://org/fr/
         http://a..net// http://net./"""
-    rows = [(n % 3 or None, url) for n, url in enumerate([None, "", "x://a.net/" + "y" * 10**6, *urls.split()])]
+    urls = [None, "", "x://a.net/" + "y" * 10**6, *urls.split()]
+    rows = [(n % 3 or None, url) for n, url in enumerate(urls)]
     pages = small_frame(spark, rows * 2, "page_id long, url string")
     clashing = pages.selectExpr("*", "1 AS host", "2 AS key", "3 AS verdict")
     judged = judge_urls(clashing, rule_table(spark, URL_RULES)).drop("url")

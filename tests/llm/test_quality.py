@@ -120,7 +120,8 @@ def test_divergence_rejects_long_junk_and_spares_short_texts(spark):
     }
     short_and_long = [" ".join(keywords[:15]).upper(), " ".join(keywords)]
     docs = documents(spark, enumerate([*cases, *short_and_long]))
-    found = {row.text: (row.kept, row.reference_lang) for row in judge_quality(docs, references).collect()}
+    judged = judge_quality(docs, references).collect()
+    found = {row.text: (row.kept, row.reference_lang) for row in judged}
     assert [found.pop(text)[0] for text in short_and_long] == [True, False]
     assert found == cases
 
