@@ -43,11 +43,11 @@ from starlens.session import shuffle_partitions
 from starlens.sources.storage import spill
 
 MIN_LENGTH = 50
-SHARD_BYTES = 4 << 20
+SHARD_BYTES = 2 << 20
 BUCKET_ANCHORS = 1 << 20
 
 # A task merges equal anchors or passages in this many bytes before it shuffles them.
-COMBINE_BYTES = 24 << 20
+COMBINE_BYTES = 8 << 20
 
 PLACE = ("doc_id", "text_hash", "start")
 SPAN_SCHEMA = "doc_id long, text_hash long, start int, end int"
@@ -330,6 +330,8 @@ def _distinct_passages(batch: pa.RecordBatch) -> tuple[pa.Array, np.ndarray, np.
 
 def _search_shard(shard: pa.Table, length: int) -> pa.Table:
     """The spans of the shard's passages that are covered by windows of an earlier document."""
+    # The sorting needs the memory that Arrow would otherwise keep from earlier tasks.
+    pa.default_memory_pool().release_unused()
     spans = shard.filter(shard["passage"].is_null()).select([*PLACE, "end"]).to_batches()
     for rows in shard.filter(shard["passage"].is_valid()).combine_chunks().to_batches():
         passages, codes, first_ids = _distinct_passages(rows)
