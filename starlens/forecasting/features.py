@@ -2,15 +2,13 @@
 
 from __future__ import annotations
 
+import json
 from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-# One indicator per level only makes sense for categories. Beyond this a column is an identifier.
-MAX_LEVELS = 10_000
-
 
 @dataclass(frozen=True)
 class FeatureSpace:
@@ -25,9 +23,7 @@ class FeatureSpace:
     ) -> FeatureSpace:
         """Find each categorical column's levels in `rows`, ascending by code point."""
         distinct = rows.unpivot([], list(categorical), "column", "level").dropna().distinct()
-        found = distinct.orderBy("level").take(MAX_LEVELS + 1)
-        if len(found) > MAX_LEVELS:
-            raise ValueError(f"{list(categorical)} have more than {MAX_LEVELS} levels")
+        found = sorted(distinct.collect())
         levels = {name: [row.level for row in found if row.column == name] for name in categorical}
         return cls(list(numeric), levels)
 
@@ -41,14 +37,16 @@ class FeatureSpace:
 
     def indicators(self) -> Column:
         """1 for the row's own level of each column and 0 elsewhere; an unseen value sets none."""
-        flags = (
-            F.equal_null(column, F.lit(level))
-            for column, levels in self.levels.items()
-            for level in levels
-        )
-        return F.array(*flags).cast("array<int>")
+        blocks = (_one_hot(column, levels) for column, levels in self.levels.items())
+        return F.concat(F.array().cast("array<int>"), *blocks)
 
     def values(self) -> Column:
         """All inputs as an array of doubles, unscaled."""
         numbers = F.array(*(F.expr(f"double({name})") for name in self.numeric))
         return F.concat(numbers, self.indicators().cast("array<double>"))
+
+
+def _one_hot(column: str, levels: list[str]) -> Column:
+    """One expression however many levels there are, where one per level would not compile."""
+    known = F.from_json(F.lit(json.dumps(levels)), "array<string>")
+    return F.transform(known, lambda level: level.eqNullSafe(F.col(column)).cast("int"))

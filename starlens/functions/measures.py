@@ -34,11 +34,12 @@ def ratio(numerator: Value, denominator: Value) -> Column:
 def sum_cents(column: str) -> Column:
     """The exact aggregate sum of a money column of single sales, as a decimal.
 
-    Spark adds up wide decimals as objects; adding whole cents as integers takes half the time. A
-    total may reach 92 quadrillion.
+    Spark adds up wide decimals as objects; adding whole cents as integers takes half the time. The
+    low 16 bits are summed apart from the rest, so neither sum can overflow before the decimal does.
     """
-    cents = f"sum(bigint(rint(double({column}) * 100)))"
-    return F.expr(f"CAST({cents} * 0.01 AS decimal(22,2))")
+    cents = f"bigint(rint(double({column}) * 100))"
+    total = f"sum(shiftright({cents}, 16)) * 655.36 + sum({cents} & 65535) * 0.01"
+    return F.expr(f"CAST({total} AS decimal(22,2))")
 
 
 def mean(column: str) -> Column:

@@ -16,7 +16,6 @@ from starlens.sources.warehouse import Source, open_star
 
 LEADERBOARD_REPS = 20
 BAR_CHART_REPS = 10
-MAX_HEATMAP_COLUMNS = 1_000
 
 
 def rep_effectiveness_dashboard(
@@ -87,17 +86,14 @@ def wide_heatmap(cells: DataFrame) -> DataFrame:
     Spark and most file formats ignore case in column names, so a region whose name is already
     taken in that sense gets its column number appended: 'Lakeside', 'lakeside_9'.
     """
-    regions = cells.select("column_no", "region").distinct().take(MAX_HEATMAP_COLUMNS + 1)
-    if len(regions) > MAX_HEATMAP_COLUMNS:
-        raise ValueError(f"more than {MAX_HEATMAP_COLUMNS} regions: use the heatmap's long form")
-    regions.sort()
-    headings = ["territory_name"]
+    regions = sorted(cells.select("column_no", "region").distinct().collect())
+    headings = {"territory_name": "territory_name"}
     for number, heading in regions:
-        while not heading or heading.lower() in map(str.lower, headings):
+        while not heading or heading.lower() in headings:
             heading = f"{heading}_{number}"
-        headings.append(heading)
+        headings[heading.lower()] = heading
     grid = cells.groupBy("territory_name").pivot("column_no", [number for number, _ in regions])
-    return grid.sum("revenue").toDF(*headings)
+    return grid.sum("revenue").toDF(*headings.values())
 
 
 def territory_region_matrix(spark: SparkSession, source: Source) -> DataFrame:
