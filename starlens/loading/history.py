@@ -17,7 +17,8 @@ def member_versions(stored: DataFrame, lines: DataFrame, spec: TableSpec) -> Dat
 
     `valid_from` is null for the stored state and `valid_until` for the latest. Within a delivery a
     member's last sound line counts, so a window never holds more than one row per delivery. A line
-    that repeats the member's state starts no new version.
+    that repeats the member's state starts no new version; a file cannot tell empty text from null,
+    so neither does this comparison.
     """
     sound = screen_members(lines, spec).where("fault IS NULL")
     delivered = last_per_key(
@@ -26,7 +27,8 @@ def member_versions(stored: DataFrame, lines: DataFrame, spec: TableSpec) -> Dat
         ["line_id"],
     )
     in_turn = Window.partitionBy(spec.key).orderBy(F.asc_nulls_first("valid_from"))
-    state = F.struct(*spec.attributes)
+    values = (f"nullif({f.name}, '')" if f.type == "string" else f.name for f in spec.fields[1:])
+    state = F.struct(*map(F.expr, values))
     return (
         stored.unionByName(delivered, allowMissingColumns=True)
         .withColumn("repeats", state.eqNullSafe(F.lag(state).over(in_turn)))

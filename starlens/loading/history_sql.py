@@ -3,7 +3,7 @@
 from starlens.quality.checks_sql import typed_feed
 from starlens.schema import DOCTORS
 
-_STATE = f"[{', '.join(DOCTORS.attributes)}]"
+_STATE = f"[nullif(value, '') FOR value IN [{', '.join(DOCTORS.attributes)}]]"
 
 DOCTOR_HISTORY_SQL = f"""
 WITH states AS (

@@ -28,10 +28,10 @@ def product_volumes(spark: SparkSession, source: Source) -> DataFrame:
 
 
 def latest_product_sales(spark: SparkSession, source: Source) -> DataFrame:
-    """Each product's latest sale date, and its last entered sale, which may be an older one."""
+    """Each product's latest sale date and last entered sale, which may be older or undated."""
+    star = open_star(spark, source)
     return (
-        open_star(spark, source)
-        .dated_sales()
+        star.sales.join(star.dates, "date_key", "left")
         .where("product_key IS NOT NULL")
         .groupBy("product_key")
         .agg(F.max("date").alias("last_date"), F.max("sale_id").alias("last_entered_sale_id"))

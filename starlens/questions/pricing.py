@@ -90,10 +90,13 @@ def average_discounts(spark: SparkSession, source: Source) -> DataFrame:
 
 
 def monthly_ledger(spark: SparkSession, source: Source) -> DataFrame:
-    """Each month's billings, refunds and marketing as signed ledger lines, for the accountants."""
+    """Each month's billings, refunds and marketing as signed ledger lines, for the accountants.
+
+    Undated sales are booked under a null month, so the ledger adds up to all sales.
+    """
+    star = open_star(spark, source)
     months = materialize(
-        open_star(spark, source)
-        .dated_sales()
+        star.sales.join(star.dates, "date_key", "left")
         .groupBy(F.trunc("date", "month").alias("month_start"))
         .agg(*(F.expr(f"sum({part}) AS {account}") for account, part in LEDGER_ACCOUNTS.items()))
     )

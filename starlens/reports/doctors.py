@@ -61,9 +61,11 @@ def doctor_profiles(
     )
 
 
-def doctor_insights(spark: SparkSession, source: Source) -> DataFrame:
-    """The year-end edition of `doctor_profiles`."""
-    return doctor_profiles(spark, source, YEAR_END_CLOSE)
+def doctor_insights(
+    spark: SparkSession, source: Source, as_of: datetime.date | None = YEAR_END_CLOSE
+) -> DataFrame:
+    """The edition of `doctor_profiles` that is dated to the year's end by default."""
+    return doctor_profiles(spark, source, as_of)
 
 
 def doctor_value_bands(spark: SparkSession, source: Source) -> DataFrame:

@@ -14,6 +14,7 @@ from starlens.functions.measures import (
     sum_cents,
 )
 from starlens.operators.rows import ascending
+from starlens.sources.storage import materialize
 from starlens.sources.warehouse import Source, Star, open_star
 
 
@@ -54,11 +55,12 @@ def revenue_bridge(spark: SparkSession, source: Source) -> DataFrame:
 
     Returns are left out. A product sold in both quarters contributes its change in units at the old
     price and its change in price on the new units; any other was gained or lost. The four effects
-    add up to the change, to the cent. A region needs orders in both quarters to get a row.
+    add up to the change, to the cent. Between the company's first and last quarter with orders, a
+    region's quarter without any counts as 0, so a total loss and the recovery each get their row.
     """
     star = open_star(spark, source)
     cell = ["region", "quarter_start"]
-    products = (
+    products = materialize(
         star.dated_sales()
         .where("quantity_sold > 0 AND revenue IS NOT NULL")
         .join(star.territories, "territory_key")
@@ -80,32 +82,50 @@ def revenue_bridge(spark: SparkSession, source: Source) -> DataFrame:
         )
         .withColumn("at_old_price", F.expr("(old_amount * 100 * now_units DIV old_units) * 0.01"))
     )
+    first, last = (products.agg(end("sold_in")).scalar() for end in (F.min, F.max))
     return (
-        paired.groupBy(*cell)
+        paired.where((F.col("quarter_start") > first) & (F.col("quarter_start") <= last))
+        .groupBy(*cell)
         .agg(
-            money_total("old_amount", "previous_revenue"),
-            money_total("now_amount", "revenue"),
+            money_total(or_zero("old_amount"), "previous_revenue"),
+            money_total(or_zero("now_amount"), "revenue"),
             money_total(or_zero(F.expr("at_old_price - old_amount")), "volume_effect"),
             money_total(or_zero(F.expr("now_amount - at_old_price")), "price_effect"),
             money_total(F.expr("if(old_amount IS NULL, now_amount, 0)"), "gained_products"),
             money_total(F.expr("if(now_amount IS NULL, -old_amount, 0)"), "lost_products"),
         )
-        .dropna(subset=["previous_revenue", "revenue"])
     )
 
 
 def prescriber_retention(spark: SparkSession, source: Source) -> DataFrame:
-    """Of the doctors first won in each quarter, how many still buy in each later quarter."""
+    """Of the doctors first won in each quarter, how many still buy in each later quarter.
+
+    Every cohort runs to the last quarter in which any doctor bought, with 0 where none of it did.
+    """
     first_quarter = F.min("quarter_start").over(Window.partitionBy("doctor_key"))
-    cohort_size = F.max("active_doctors").over(Window.partitionBy("cohort"))
-    return (
+    active = materialize(
         open_star(spark, source)
         .dated_sales()
         .where("doctor_key IS NOT NULL")
         .groupBy("doctor_key", F.trunc("date", "quarter").alias("quarter_start"))
         .agg(sum_cents("revenue").alias("revenue"))
         .withColumn("cohort", first_quarter)
-        .groupBy("cohort", F.expr("int(months_between(quarter_start, cohort) / 3) AS quarters_on"))
-        .agg(F.count("*").alias("active_doctors"), money_total("revenue"))
-        .withColumn("retention", ratio("active_doctors", cohort_size))
+        .groupBy("cohort", "quarter_start")
+        .agg(F.count("*").alias("doctors"), money_total("revenue"))
+    )
+    quarters = (
+        active.where("quarter_start = cohort")
+        .withColumn("last", active.agg(F.max("quarter_start")).scalar())
+        .selectExpr(
+            "cohort",
+            "doctors AS won",
+            "posexplode(sequence(cohort, last, INTERVAL 3 MONTHS)) AS (quarters_on, quarter_start)",
+        )
+    )
+    return quarters.join(active, ["cohort", "quarter_start"], "left").select(
+        "cohort",
+        "quarters_on",
+        or_zero("doctors").alias("active_doctors"),
+        "total_revenue",
+        ratio(or_zero("doctors"), "won").alias("retention"),
     )

@@ -25,7 +25,8 @@ WITH products AS (
 )
 SELECT coalesce(n.region, o.region) AS region,
        coalesce(n.sold_in, o.sold_in + INTERVAL 3 MONTH)::DATE AS quarter_start,
-       sum(o.cents) / 100 AS previous_revenue, sum(n.cents) / 100 AS revenue,
+       coalesce(sum(o.cents), 0) / 100 AS previous_revenue,
+       coalesce(sum(n.cents), 0) / 100 AS revenue,
        coalesce(sum(o.cents * n.units // o.units - o.cents), 0) / 100 AS volume_effect,
        coalesce(sum(n.cents - o.cents * n.units // o.units), 0) / 100 AS price_effect,
        coalesce(sum(n.cents) FILTER (o.cents IS NULL), 0) / 100 AS gained_products,
@@ -34,7 +35,8 @@ FROM products n FULL JOIN products o
   ON n.region IS NOT DISTINCT FROM o.region AND n.product_key IS NOT DISTINCT FROM o.product_key
  AND n.sold_in = o.sold_in + INTERVAL 3 MONTH
 GROUP BY 1, 2
-HAVING count(o.cents) > 0 AND count(n.cents) > 0
+HAVING quarter_start > (SELECT min(sold_in) FROM products)
+   AND quarter_start <= (SELECT max(sold_in) FROM products)
 """
 
 PRESCRIBER_RETENTION_SQL = """
@@ -43,10 +45,14 @@ WITH sales AS (
            date_trunc('quarter', min(date) OVER (PARTITION BY doctor_key))::DATE AS cohort
     FROM fact_sales JOIN dim_date USING (date_key)
     WHERE doctor_key IS NOT NULL
-), cohorts AS (SELECT cohort, count(DISTINCT doctor_key) AS won FROM sales GROUP BY ALL)
-SELECT cohort, date_diff('quarter', cohort, date)::INT AS quarters_on,
-       count(DISTINCT doctor_key) AS active_doctors, sum(revenue)::DOUBLE AS total_revenue,
-       active_doctors / won AS retention
-FROM sales JOIN cohorts USING (cohort)
+), cohorts AS (
+    SELECT cohort, count(DISTINCT doctor_key) AS won,
+           unnest(range(date_diff('quarter', cohort, (SELECT max(date) FROM sales)) + 1)) AS age
+    FROM sales GROUP BY cohort
+)
+SELECT c.cohort, age::INT AS quarters_on, count(DISTINCT doctor_key) AS active_doctors,
+       sum(revenue)::DOUBLE AS total_revenue, active_doctors / won AS retention
+FROM cohorts c
+LEFT JOIN sales s ON s.cohort = c.cohort AND date_diff('quarter', s.cohort, date) = age
 GROUP BY 1, 2, won
 """

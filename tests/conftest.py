@@ -42,6 +42,8 @@ def spark(tmp_path_factory):
 @pytest.fixture(scope="session")
 def sample():
     """A realistic snapshot of 40,000 sales and eight pending deliveries."""
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.exit("set TEST_DATA_DIR to the folder that holds sf0.001, sf0.01 and sf0.1")
     return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")
 
 
