@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from starlens.operators.rows import descending
@@ -25,14 +25,16 @@ def with_previous(
     row_id: str,
     carried: Sequence[str] = (),
     busy_above: int = BUSY_ABOVE_ROWS,
+    among: str = "true",
 ) -> DataFrame:
     """Order each key's rows by `day`, then by the unique `row_id`; none of the three may be null.
 
-    Adds `row_no`, from 1, and `previous`, a struct of the preceding row's day, id and `carried`
-    columns. A busy key is cut into blocks by day and id range. Blocks are sequenced independently
-    and then stitched together from one summary row each: its size and its last row.
+    Adds `row_no`, from 1, and `previous`, a struct of the day, id and `carried` columns of the last
+    earlier row that meets the condition `among`. A busy key is cut into blocks by day and id range.
+    Blocks are sequenced independently and then stitched together from one summary row each: its
+    size and its last such row.
     """
-    this_row = F.struct(day, row_id, *carried)
+    this_row = F.when(F.expr(among), F.struct(day, row_id, *carried))
     blocked = _with_block(rows, key, day, row_id, busy_above)
 
     across = Window.partitionBy(key).orderBy("_block")
@@ -44,7 +46,7 @@ def with_previous(
             key,
             "_block",
             (F.sum("_size").over(across) - F.col("_size")).alias("_rows_before"),
-            F.lag("_last").over(across).alias("_row_before"),
+            _last_before(F.col("_last"), across).alias("_row_before"),
         )
     )
 
@@ -52,10 +54,14 @@ def with_previous(
     return blocked.join(stitches, [key, "_block"], "left").select(
         *rows.columns,
         (F.row_number().over(within) + F.expr("coalesce(_rows_before, 0)")).alias("row_no"),
-        F.coalesce(F.lag(this_row).over(within), "_row_before").alias("previous"),
+        F.coalesce(_last_before(this_row, within), "_row_before").alias("previous"),
     )
 
 
+def _last_before(value: Column, order: WindowSpec) -> Column:
+    return F.last(value, ignorenulls=True).over(order.rowsBetween(Window.unboundedPreceding, -1))
+
+
 def _with_block(rows: DataFrame, key: str, day: str, row_id: str, busy_above: int) -> DataFrame:
     """Add `_busy` and a `_block` number that never falls along a key's order."""
     busy = (

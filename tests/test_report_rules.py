@@ -7,10 +7,15 @@ from statistics import fmean
 
 import pytest
 
+from starlens.forecasting.features import FeatureSpace
+from starlens.quality.reconciliation import report_reconciliation
 from starlens.reports import actions, coverage, dashboards, doctors, insights, products, reps
+from starlens.reports.recommendations import next_best_products
+from starlens.reports.returns import return_matching
 from starlens.reports.sales import derive_revenue
 from starlens.reports.territories import territory_analysis
-from starlens.reports.trends import quarterly_trends
+from starlens.reports.trends import prescriber_retention, quarterly_trends, revenue_bridge
+from starlens.reports.views import register_views
 from tests.comparing import assert_rows, sql_rows
 from tests.snapshots import records, sales
 
@@ -97,6 +102,76 @@ def test_growth_skips_empty_quarters_and_is_null_after_zero(spark, make_snapshot
     assert_rows(growth, [(1, None), (2, None), (4, 50.0)])
 
 
+def test_a_quarter_without_sales_is_a_total_loss_and_a_lapsed_cohort(spark, make_snapshot):
+    first, second, third = (datetime.date(2024, month, 1) for month in (1, 4, 7))
+    snapshot = make_snapshot(
+        dim_date=records("date_key date", (1, first), (3, third)),
+        dim_territory=numbered("territory_key", 1),
+        fact_sales=sales(
+            "territory_key doctor_key quantity_sold date_key revenue",
+            *[(1, 1, 1, 1, 80), (1, 1, 1, 3, 30)],
+        ),
+    )
+    assert_rows(
+        revenue_bridge(spark, snapshot).drop("region", "volume_effect", "price_effect"),
+        [(second, 80.0, 0.0, 0.0, -80.0), (third, 0.0, 30.0, 30.0, 0.0)],
+    )
+    retention = prescriber_retention(spark, snapshot).select("quarters_on", "retention")
+    assert_rows(retention, [(0, 1.0), (1, 0.0), (2, 1.0)])
+
+
+@pytest.mark.parametrize("busy_above", [1, 1000])
+def test_a_return_reverses_the_last_order_before_it(spark, make_snapshot, busy_above):
+    snapshot = make_snapshot(
+        dim_date=records("date_key date", *((n, DAY.replace(day=n)) for n in range(1, 10))),
+        fact_sales=sales(
+            "doctor_key product_key date_key quantity_sold",
+            *[(1, 1, 2, -1), (1, 1, 2, 5), (1, 1, 2, -2), (1, 1, 3, 0), (1, 1, 9, -3)],
+            *[(1, 1, 4, -4), (1, 1, 6, 3), (1, 1, None, -1), (1, 2, 9, -1), (None, 1, 9, -1)],
+        ),
+    )
+    unlinked = [(sale_id, 1, None, None, None, None) for sale_id in (1, 8, 9, 10)]
+    assert_rows(
+        return_matching(spark, snapshot, busy_above).drop("doctor_key", "product_key"),
+        [(3, 2, 2, 5, 0, True), (6, 4, 2, 5, 2, True), (5, 3, 7, 3, 3, False), *unlinked],
+    )
+
+
+def test_offers_come_from_the_closest_own_product(spark, make_snapshot):
+    baskets = {1: (1, 2), 2: (1, 2, 3), 3: (2, 4), 4: (5,), 99: (1, 4)}
+    bought = [(doctor, product, 1) for doctor, own in baskets.items() for product in own]
+    snapshot = make_snapshot(
+        dim_doctor=numbered("doctor_key", 4),
+        dim_product=numbered("product_key", 5),
+        fact_sales=sales("doctor_key product_key quantity_sold", *bought, (1, 1, 2), (1, 4, -1)),
+    )
+    assert_rows(
+        next_best_products(spark, snapshot),
+        [(1, 1, 3, 1 / 2, 1, 1), (1, 2, 4, 1 / 3, 2, 1), (2, 1, 4, 1 / 3, 2, 1)]
+        + [(3, 1, 1, 2 / 3, 2, 2), (3, 2, 3, 1 / 3, 2, 1)],
+    )
+
+
+def test_the_reconciliation_counts_what_each_view_adds_up_to(spark, awkward):
+    counted = report_reconciliation(spark, awkward).where("outcome = 'counted'")
+    assert_rows(
+        counted.where("report_name <> 'modeling_extract'").selectExpr(
+            "'vw_' || report_name", "double(total_revenue)"
+        ),
+        register_views(spark, awkward).drop("row_count").collect(),
+    )
+
+
+def test_neither_regions_nor_levels_are_capped(spark):
+    cells = spark.range(1, 1_002).selectExpr(
+        "'Cove' AS territory_name", "'r' || id AS region", "int(id) AS column_no", "1D AS revenue"
+    )
+    assert sum(dashboards.wide_heatmap(cells).first()[1:]) == 1_001
+    rows = spark.range(10_001).selectExpr("string(id) AS level")
+    indicators = FeatureSpace.learn(rows, [], ["level"]).indicators()
+    assert rows.where("level = '1'").select(indicators).first()[0] == [0, 1, *[0] * 9_999]
+
+
 def test_prices_go_to_the_nearest_cent_and_halves_away_from_zero(spark, make_snapshot):
     snapshot = make_snapshot(
         dim_product=records("product_key unit_price", (1, Decimal("19.99"))),
@@ -162,7 +237,9 @@ def test_impact_estimates_follow_their_stated_assumptions(spark, two_territories
 def test_impact_estimates_are_ordered_and_scaled_to_a_year(spark, snapshot):
     span = "SELECT max(date) - min(date) + 1 FROM fact_sales JOIN dim_date USING (date_key)"
     [(days,)] = sql_rows(snapshot, span)
-    for row in actions.insight_impact_estimates(spark, snapshot).dropna().collect():
+    estimates = actions.insight_impact_estimates(spark, snapshot).dropna().collect()
+    assert bool(estimates) == (days is not None)
+    for row in estimates:
         assert abs(row.estimated_gain) <= abs(row.best_case_gain)
         assert row.estimated_gain_per_year == pytest.approx(row.estimated_gain * 365.25 / days)
 

@@ -13,8 +13,12 @@ from starlens.reports import (
     insights_sql,
     products,
     products_sql,
+    recommendations,
+    recommendations_sql,
     reps,
     reps_sql,
+    returns,
+    returns_sql,
     sales,
     sales_sql,
     territories,
@@ -45,6 +49,8 @@ STATEMENTS = {
     products.heavy_prescribers: products_sql.HEAVY_PRESCRIBERS_SQL,
     products.product_launch_uptake: products_sql.PRODUCT_LAUNCH_UPTAKE_SQL,
     products.revenue_concentration: products_sql.REVENUE_CONCENTRATION_SQL,
+    recommendations.next_best_products: recommendations_sql.NEXT_BEST_PRODUCTS_SQL,
+    returns.return_matching: returns_sql.RETURN_MATCHING_SQL,
     trends.prescriber_retention: trends_sql.PRESCRIBER_RETENTION_SQL,
     trends.revenue_bridge: trends_sql.REVENUE_BRIDGE_SQL,
     trends.quarterly_trends: trends_sql.QUARTERLY_TRENDS_SQL,
