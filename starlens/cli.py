@@ -15,14 +15,18 @@ from pyspark.sql import DataFrame, SparkSession
 import starlens
 from starlens.forecasting import revenue_model
 from starlens.forecasting.forest import DEFAULT_FOREST, Forest, ForestSettings
-from starlens.loading.deliveries import load_delivery
+from starlens.loading.deliveries import load_delivery, load_into_database, recover_sales
+from starlens.loading.journal import Journal
 from starlens.loading.strict import REJECTED, LoadResult
 from starlens.plans.publishing import export_star
 from starlens.plans.scheduled import load_and_report
+from starlens.quality.conforming import read_inferred
 from starlens.reports.insights import insights_report, render_report
-from starlens.reports.views import run_sql
+from starlens.reports.views import publish_views, run_sql
 from starlens.schema import SALES, TABLES
 from starlens.session import build_session
+from starlens.sources.csv_files import CsvRules
+from starlens.sources.jdbc import Database
 from starlens.sources.tables import Versions
 from starlens.sources.warehouse import Warehouse
 from starlens.streaming.loads import ContinuousLoad
@@ -30,6 +34,8 @@ from starlens.streaming.loads import ContinuousLoad
 SHOWN_ROWS = 30
 SHOWN_FEATURES = 10
 
+JOB_PACKAGES = ("forecasting", "loading", "plans", "quality", "questions", "reports", "streaming")
+
 _SPECS = {spec.name: spec for spec in TABLES}
 
 
@@ -39,7 +45,7 @@ def main(argv: Sequence[str] | None = None) -> int:
     logging.basicConfig(format="%(levelname)s %(name)s: %(message)s")
     if options.run is _list:
         return _list()
-    spark = build_session(settings=dict(setting.split("=", 1) for setting in options.conf))
+    spark = build_session(settings=_settings(options.conf))
     try:
         return options.run(spark, options) or 0
     except FileNotFoundError as missing:
@@ -47,11 +53,10 @@ def main(argv: Sequence[str] | None = None) -> int:
 
 
 def named_jobs() -> dict[str, Callable[..., DataFrame]]:
-    """Every public function of the library that turns a session and a folder into one table."""
+    """Every public function in `JOB_PACKAGES` that turns a session and a folder into one table."""
+    packages = (importlib.import_module(f"starlens.{name}") for name in JOB_PACKAGES)
     jobs = {}
-    for found in pkgutil.walk_packages(starlens.__path__, "starlens."):
-        if found.name.count(".") < 2:
-            continue
+    for found in (m for p in packages for m in pkgutil.iter_modules(p.__path__, f"{p.__name__}.")):
         module = importlib.import_module(found.name)
         for name, function in inspect.getmembers(module, inspect.isfunction):
             signature = inspect.signature(function)
@@ -62,6 +67,14 @@ def named_jobs() -> dict[str, Callable[..., DataFrame]]:
     return jobs
 
 
+def _settings(pairs: Sequence[str]) -> dict[str, str]:
+    return dict(pair.split("=", 1) for pair in pairs)
+
+
+def _csv_rules(options: Namespace) -> CsvRules:
+    return CsvRules(pad_short_lines=not options.refuse_short_lines, splittable=options.splittable)
+
+
 def _warehouse(spark: SparkSession, options: Namespace) -> Warehouse:
     return Warehouse(spark, options.warehouse, options.database).create_tables()
 
@@ -73,14 +86,40 @@ def _create(spark: SparkSession, options: Namespace) -> None:
 
 def _load(spark: SparkSession, options: Namespace) -> int:
     """Load one delivery's folder of six CSV files."""
-    return _print_results(
-        load_delivery(spark, options.folder, _warehouse(spark, options), options.delivery_no)
-    )
+    warehouse, rules = _warehouse(spark, options), _csv_rules(options)
+    results = load_delivery(spark, options.folder, warehouse, options.delivery_no, rules)
+    return _print_results(results)
+
+
+def _load_database(spark: SparkSession, options: Namespace) -> int:
+    """Load one delivery's folder into a warehouse that lives in a SQL database."""
+    database, rules = Database(spark, options.url, _settings(options.jdbc)), _csv_rules(options)
+    return _print_results(load_into_database(options.folder, database, options.schema, rules))
+
+
+def _recover(spark: SparkSession, options: Namespace) -> int:
+    """Load the corrected sales file of a failed delivery, though the mark has moved past it."""
+    rules = _csv_rules(options)
+    result = recover_sales(spark, options.folder, options.warehouse, options.delivery_no, rules)
+    return _print_results([result])
+
+
+def _outstanding(spark: SparkSession, options: Namespace) -> None:
+    """List the delivered files that are still not loaded, and why."""
+    _deliver(Journal(Warehouse(spark, options.warehouse)).outstanding(), options.output)
+
+
+def _extract(spark: SparkSession, options: Namespace) -> None:
+    """Read any headed CSV files into typed columns, without a schema."""
+    extract = read_inferred(spark, options.files, _csv_rules(options))
+    print(f"{extract.record_count} records read")
+    _deliver(extract.rows, options.output)
 
 
 def _refresh(spark: SparkSession, options: Namespace) -> int:
     """Load an inbox's waiting deliveries, then rewrite the dashboards' data and the findings."""
-    run = load_and_report(spark, options.inbox, _warehouse(spark, options), options.reports)
+    warehouse = _warehouse(spark, options)
+    run = load_and_report(spark, options.inbox, warehouse, options.reports, _csv_rules(options))
     statuses = [_print_results(results, f"delivery {n}, ") for n, results in run.loads.items()]
     print(f"reports written to {run.reports_folder}")
     return max(statuses, default=0)
@@ -90,7 +129,7 @@ def _follow(spark: SparkSession, options: Namespace) -> None:
     """Load one table's sound lines as deliveries land, and quarantine the others."""
     table = _warehouse(spark, options).table(_SPECS[options.table])
     load = ContinuousLoad(table, options.state, options.warehouse)
-    load.start(options.inbox, options.every).awaitTermination()
+    load.start(options.inbox, options.every, _csv_rules(options)).awaitTermination()
 
 
 def _export(spark: SparkSession, options: Namespace) -> None:
@@ -110,10 +149,17 @@ def _run(spark: SparkSession, options: Namespace) -> None:
     job = named_jobs().get(options.name)
     if job is None:
         raise SystemExit(f"nothing is called {options.name!r}; see `starlens list`")
-    dated = {"as_of": options.as_of} if "as_of" in inspect.signature(job).parameters else {}
+    dated = {"as_of": options.as_of} if options.as_of else {}
+    if dated and "as_of" not in inspect.signature(job).parameters:
+        raise SystemExit(f"{options.name} does not depend on a date, so it takes no --as-of")
     _deliver(job(spark, options.source, **dated), options.output)
 
 
+def _views(spark: SparkSession, options: Namespace) -> None:
+    """Publish the five views with the warehouse, for every session to use."""
+    publish_views(spark, _warehouse(spark, options), options.as_of)
+
+
 def _sql(spark: SparkSession, options: Namespace) -> None:
     """Answer SQL over the five views and the six tables."""
     _deliver(run_sql(spark, options.source, options.text, options.as_of), options.output)
@@ -170,8 +216,14 @@ _ARGUMENTS = {
     "rows": {"help": "the Parquet rows to score"},
     "name": {"help": "a name from `list`"},
     "text": {"help": "the SQL statement"},
+    "url": {"help": "the database's JDBC URL"},
+    "files": {"help": "a CSV file, or a folder of them"},
+    "--jdbc": {"action": "append", "default": [], "metavar": "KEY=VALUE", "help": "a JDBC option"},
+    "--schema": {"help": "the database schema that holds the tables"},
+    "--splittable": {"action": "store_true", "help": "promise that no field has a line break"},
+    "--refuse-short-lines": {"action": "store_true", "help": "do not pad short lines with nulls"},
     "--database": {"help": "also register the tables in the catalog under this database"},
-    "--delivery-no": {"type": int, "help": "recorded with each inserted row"},
+    "--delivery-no": {"type": int, "help": "if the folder is not named delivery_no=<n>"},
     "--table": {"choices": _SPECS, "default": SALES.name},
     "--every": {"help": "keep running at this interval, such as '1 minute'"},
     "--as-of": {"type": datetime.date.fromisoformat, "help": "measure recency up to this day"},
@@ -180,14 +232,21 @@ _ARGUMENTS = {
     "--max-depth": {"type": int, "default": DEFAULT_FOREST.max_depth},
 }
 
+_CSV = "--splittable --refuse-short-lines"
+
 _COMMANDS = {
     "create": (_create, "warehouse --database"),
-    "load": (_load, "folder warehouse --database --delivery-no"),
-    "refresh": (_refresh, "inbox warehouse reports --database"),
-    "follow": (_follow, "inbox warehouse state --database --table --every"),
+    "load": (_load, f"folder warehouse --database --delivery-no {_CSV}"),
+    "load-database": (_load_database, f"folder url --jdbc --schema {_CSV}"),
+    "recover": (_recover, f"folder warehouse --delivery-no {_CSV}"),
+    "outstanding": (_outstanding, "warehouse --output"),
+    "refresh": (_refresh, f"inbox warehouse reports --database {_CSV}"),
+    "follow": (_follow, f"inbox warehouse state --database --table --every {_CSV}"),
+    "extract": (_extract, f"files --output {_CSV}"),
     "export": (_export, "source location"),
     "list": (_list, ""),
     "run": (_run, "name source --as-of --output"),
+    "views": (_views, "warehouse --database --as-of"),
     "sql": (_sql, "source text --as-of --output"),
     "findings": (_findings, "source"),
     "train": (_train, "source model --trees --max-depth"),

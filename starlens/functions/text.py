@@ -35,3 +35,8 @@ def listed_in_order(name: Value, position: Value, separator: str = ", ") -> Colu
     """
     entries = F.collect_list(F.struct(position, as_column(name).alias("name")))
     return F.array_join(F.sort_array(entries).getField("name"), separator)
+
+
+def quoted_name(name: str) -> str:
+    """A column's name as SQL takes it, whatever characters it has."""
+    return f"`{name.replace('`', '``')}`"

@@ -8,13 +8,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starlens.operators.keys import narrowed_to
+from starlens.operators.lookups import Lookup
 from starlens.operators.rows import first_per_key
 from starlens.quality.constraints import screen_sales
 from starlens.schema import TableSpec
 from starlens.sources.csv_files import RAGGED_LINE
 from starlens.sources.feeds import ARRIVAL
-from starlens.sources.storage import lookup_table, materialize
+from starlens.sources.storage import materialize
 from starlens.sources.tables import Table
 from starlens.sources.warehouse import Star, WarehouseTable
 
@@ -39,8 +39,7 @@ def append_new(table: WarehouseTable, screened: DataFrame) -> int:
     """Append each unstored key from its first sound line, and return how many there were."""
     spec = table.spec
     sound = screened.where("fault IS NULL").select(*ARRIVAL, *spec.columns)
-    stored = narrowed_to(table.read(), sound, spec.key)
-    new = first_per_key(sound, [spec.key], ARRIVAL).join(stored, spec.key, "left_anti")
+    new = first_per_key(sound, [spec.key], ARRIVAL).join(table.among(sound), spec.key, "left_anti")
     return table.append(new.withColumnRenamed("delivery_no", "loaded_in"))
 
 
@@ -53,7 +52,7 @@ def load_sound_sales(
     The no_id, misfit and unknown_key lines go to the quarantine. A rerun adds to neither table.
     """
     screened = materialize(screen_sales(lines, dimensions))
-    stored = narrowed_to(table.read(), screened, "sale_id").selectExpr("sale_id", "true AS stored")
+    stored = Lookup(table.among(screened).selectExpr("sale_id", "true AS stored"))
     sound = screened.where("fault IS NULL").select("sale_id", *ARRIVAL)
     # Joined back by line rather than by id, so that a much repeated id is no hot key.
     firsts = first_per_key(sound, ["sale_id"], ARRIVAL).selectExpr(*ARRIVAL, "true AS is_first")
@@ -61,7 +60,7 @@ def load_sound_sales(
                       WHEN stored THEN 'already_stored'
                       ELSE coalesce(fault, if(is_first, 'loaded', 'duplicate')) END"""
     judged = materialize(
-        screened.join(lookup_table(stored), "sale_id", "left")
+        stored.join_to(screened, ["sale_id"], "line_id", "left")
         .join(firsts, list(ARRIVAL), "left")
         .withColumn("outcome", F.expr(outcome))
     )

@@ -3,15 +3,17 @@
 from __future__ import annotations
 
 import logging
+from collections import Counter
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from starlens.operators.keys import narrowed_to, without_keys
+from starlens.operators.keys import without_keys
 from starlens.operators.rows import last_per_key
 from starlens.sources.feeds import ARRIVAL
 from starlens.sources.storage import materialize
+from starlens.sources.tables import BATCH
 from starlens.sources.warehouse import WarehouseTable
 
 log = logging.getLogger(__name__)
@@ -27,27 +29,31 @@ class MergeResult:
 def merge_latest(table: WarehouseTable, screened: DataFrame) -> MergeResult:
     """Merge screened lines into any warehouse table. Faulty lines are ignored; nothing is deleted.
 
-    The changes are worked out from the lines and the few stored rows that they name. The table is
-    then copied past them into a new version, so the old one stays whole if the merge stops. Without
-    changes nothing is written.
+    The changes are worked out from the lines and the few stored rows that they name. Only the
+    batches that hold a changed row are written again, into a new version, so the old one stays
+    whole if the merge stops. Without changes nothing is written.
     """
     spec = table.spec
     screened = materialize(screened.select(*ARRIVAL, *spec.columns, "fault"))
     sound = screened.where("fault IS NULL").drop("fault")
-    stored = table.read()
 
     values = f"struct({', '.join(spec.attributes)})"
-    before = narrowed_to(stored, sound, spec.key).selectExpr(spec.key, f"{values} AS before")
+    before = table.among(sound, BATCH).selectExpr(spec.key, BATCH, f"{values} AS before")
     changes = materialize(
         last_per_key(sound, [spec.key], ARRIVAL)
         .join(before, spec.key, "left")
         .where(f"before IS DISTINCT FROM {values}")
-        .selectExpr(*spec.columns, "if(before IS NULL, 'inserted', 'updated') AS action")
+        .selectExpr(*spec.columns, BATCH, "if(before IS NULL, 'inserted', 'updated') AS action")
     )
-    counts = dict(changes.groupBy("action").count().collect())
+    counts, touched = Counter(), []
+    for action, batch, count in changes.groupBy("action", BATCH).count().collect():
+        counts[action] += count
+        touched += [batch] if action == "updated" else []
     if counts:
-        kept = without_keys(stored, changes, spec.key, sum(counts.values()))
-        table.replace(kept.unionByName(changes, allowMissingColumns=True))
+        neighbours = table.read("loaded_in", "mark_before", BATCH).where(F.col(BATCH).isin(touched))
+        updates = changes.where("action = 'updated'")
+        unchanged = without_keys(neighbours, updates, spec.key, counts["updated"])
+        table.rewrite(touched, unchanged.unionByName(changes, allowMissingColumns=True))
 
     result = MergeResult(screened.where("fault IS NOT NULL").count(), **counts)
     log.log(logging.WARNING if result.ignored_lines else logging.INFO, "%s: %s", spec.name, result)
@@ -56,4 +62,6 @@ def merge_latest(table: WarehouseTable, screened: DataFrame) -> MergeResult:
 
 def read_with_actions(table: WarehouseTable) -> DataFrame:
     """The table's rows, each with what the last effective merge did: inserted, updated or kept."""
-    return table.read("action").withColumn("action", F.expr("coalesce(action, 'kept')"))
+    latest = F.when(~F.col(BATCH).isin(list(table.kept_batches())), F.col("action"))
+    rows = table.read("action", BATCH).withColumn("action", F.coalesce(latest, F.lit("kept")))
+    return rows.drop(BATCH)

@@ -1,4 +1,4 @@
-"""Joins to a huge table on an integer key that count the other side before broadcasting it."""
+"""Joins to a huge table on an integer key that measure the other side before broadcasting it."""
 
 from __future__ import annotations
 
@@ -7,9 +7,10 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-# Either makes a hash table of a few hundred megabytes on each executor.
+from starlens.operators.lookups import fits_broadcast
+
+# Bare keys of eight bytes, and so 40 MB.
 MAX_BROADCAST_KEYS = 5_000_000
-MAX_BROADCAST_MEMBERS = 1_000_000
 
 # An unsalted key then holds at most 0.1% of the rows, and one with a third is cut to about that.
 SALTED_KEYS = 1_000
@@ -27,7 +28,7 @@ def join_members(
     joined = rows
     for members in dimensions:
         key = members.columns[0]
-        if members.count() <= MAX_BROADCAST_MEMBERS:
+        if fits_broadcast(members):
             joined = joined.join(F.broadcast(members), key, how)
             continue
         busiest = rows.groupBy(key).count().orderBy(F.desc("count")).take(SALTED_KEYS)
@@ -39,17 +40,22 @@ def join_members(
     return joined
 
 
-def narrowed_to(stored: DataFrame, wanted: DataFrame, key: str) -> DataFrame:
+def narrowed_to(stored: DataFrame, wanted: DataFrame, key: str, largest: int) -> DataFrame:
     """Cut `stored` down ahead of a join with `wanted`, keeping at least every row that matches.
 
-    The keys are counted first. Their range always prunes the scan, and if they are few enough to
-    broadcast, only the matching rows go on to the join's shuffle.
+    Keys above the `largest` stored one are not looked for; if there are no others, nothing is read.
+    The others prune the scan by up to 65 ranges, which double in width with their distance from the
+    top, so a few old keys do not drag in all that lies between them and the recent ones. If they
+    are few enough to broadcast, only the matching rows go on to the join's shuffle.
     """
-    count, low, high = wanted.selectExpr(f"count({key})", f"min({key})", f"max({key})").first()
-    in_range = stored.where(f"{key} BETWEEN {low} AND {high}" if count else "false")
-    if count > MAX_BROADCAST_KEYS:
+    keys = wanted.select(key).where(F.col(key) <= largest)
+    age = F.floor(F.log2(float(largest) - F.col(key) + 1))
+    ranges = keys.groupBy(age).agg(F.count("*"), F.min(key), F.max(key)).collect()
+    tests = [f"{key} >= {low} AND {key} <= {high}" for _, _, low, high in ranges]
+    in_range = stored.where(" OR ".join(tests) or "false")
+    if sum(count for _, count, _, _ in ranges) > MAX_BROADCAST_KEYS:
         return in_range
-    return in_range.join(F.broadcast(wanted.select(key).dropna()), key, "left_semi")
+    return in_range.join(F.broadcast(keys), key, "left_semi")
 
 
 def without_keys(stored: DataFrame, unwanted: DataFrame, key: str, count: int) -> DataFrame:

@@ -13,6 +13,9 @@ from starlens.sources.storage import spill
 
 MAX_BROADCAST_BYTES = 32 << 20
 
+# Salts are hashed to tasks, so it takes several each for the tasks to come out even.
+SALTS_PER_TASK = 8
+
 
 class Lookup:
     """A table that is computed once into the shared folder, and measured on the way.
@@ -23,10 +26,9 @@ class Lookup:
 
     def __init__(self, rows: DataFrame):
         measured = Observation()
-        size = F.sum(_bytes_in_memory(F.struct("*"), rows.schema)).alias("size")
-        self.rows = spill(rows.observe(measured, F.count("*").alias("count"), size))
+        self.rows = spill(rows.observe(measured, F.count("*").alias("count"), _size(rows)))
         self.count = measured.get["count"]
-        self.is_small = (measured.get["size"] or 0) <= MAX_BROADCAST_BYTES
+        self.is_small = measured.get["size"] <= MAX_BROADCAST_BYTES
 
     @property
     def hinted(self) -> DataFrame:
@@ -42,20 +44,29 @@ class Lookup:
         return join_salted(rows, self.rows, keys, spread, how)
 
 
+def fits_broadcast(rows: DataFrame) -> bool:
+    """Measure a table that is cheap to read, without storing it as a `Lookup` does."""
+    return rows.agg(_size(rows)).first().size <= MAX_BROADCAST_BYTES
+
+
 def join_salted(
     rows: DataFrame, table: DataFrame, keys: Sequence[str], spread: str | Column, how: str = "inner"
 ) -> DataFrame:
     """An inner or left join in which the rows of every key, null included, fan out by `spread`.
 
     A row of `table` is copied only for the salts that its key really has, so rare keys cost one
-    copy and the hottest key one per task. `rows` is read twice and should be cheap to read.
+    copy and the hottest key a few per task. `rows` is read twice and should be cheap to read.
     """
-    salts = shuffle_partitions(rows.sparkSession)
+    salts = SALTS_PER_TASK * shuffle_partitions(rows.sparkSession)
     salted = rows.withColumn("_salt", F.pmod(F.xxhash64(spread), F.lit(salts)))
     copies = salted.select(*keys, "_salt").distinct().join(table, list(keys))
     return salted.join(copies, [*keys, "_salt"], how).drop("_salt")
 
 
+def _size(rows: DataFrame) -> Column:
+    return F.coalesce(F.sum(_bytes_in_memory(F.struct("*"), rows.schema)), F.lit(0)).alias("size")
+
+
 def _bytes_in_memory(value: Column, kind: DataType) -> Column:
     header = F.lit(16).cast("long")
     if isinstance(kind, StructType):

@@ -17,8 +17,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType
 
 from starlens.functions.measures import exactly, sum_cents
+from starlens.operators.lookups import Lookup
 from starlens.operators.rows import ascending, join_matching
-from starlens.sources.storage import lookup_table, materialize
+from starlens.sources.storage import materialize
 
 # Blocks per unit of ln(1 + |x|). A coarse block spans 0.4% of its values' size, and amounts up to
 # a trillion need about 7,000 of them. Doubles can crowd together far more closely than cents can,
@@ -62,7 +63,7 @@ def ladder_near(
     near = reduce(or_, (_position_of(fraction).between(*reach) for fraction in fractions))
     blocks = materialize(_accumulate(sizes, by, [["_block"]]))
 
-    wanted = lookup_table(blocks.where(near).select(*block, "below", "filled", "total"))
+    wanted = Lookup(blocks.where(near).select(*block, "below", "filled", "total")).hinted
     values = join_matching(blocked, wanted, block).groupBy(*wanted.columns, column).agg(*measures)
     in_block = F.sum("ties").over(Window.partitionBy(*block).orderBy(column)) - F.col("ties")
     return values.withColumn("below", F.col("below") + in_block).unionByName(blocks.where(~near))
@@ -109,8 +110,13 @@ def with_position(rows: DataFrame, blocks: Sequence[str], within: Sequence[str])
     )
 
 
+def block_sql(column: str, resolution: int) -> str:
+    """The number of a value's block, which never falls as the value rises."""
+    return f"floor(signum({column}) * log1p(abs(double({column}))) * {resolution})"
+
+
 def _block_of(column: str, resolution: int) -> Column:
-    return F.expr(f"floor(signum({column}) * log1p(abs(double({column}))) * {resolution})")
+    return F.expr(block_sql(column, resolution))
 
 
 def _position_of(fraction: float) -> Column:

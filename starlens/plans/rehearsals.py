@@ -24,9 +24,11 @@ from starlens.quality.checks import infer_delivered_types
 from starlens.quality.conforming import read_typed
 from starlens.quality.constraints import screen_members, screen_sales
 from starlens.questions.housekeeping import table_sizes
+from starlens.reports.doctors import YEAR_END_CLOSE
 from starlens.reports.reps import rep_standings
+from starlens.reports.views import open_views, publish_views, view_totals
 from starlens.schema import DOCTORS, SALES, TERRITORIES, Field, TableSpec
-from starlens.session import concurrently, small_frame, together
+from starlens.session import concurrently, separate_session, small_frame, together
 from starlens.sources.csv_files import write_csv
 from starlens.sources.feeds import delivered_columns, each_delivery, read_feed, restore_deliveries
 from starlens.sources.sandbox import Sandbox
@@ -108,6 +110,27 @@ def load_then_report(spark: SparkSession, snapshot: str) -> DataFrame:
     )
 
 
+def shared_warehouse_views(spark: SparkSession, snapshot: str) -> DataFrame:
+    """The views' control totals as an analyst sees them before and after the waiting loads.
+
+    The publisher, the analyst and the loader each have their own session and share only a location,
+    which is why this rehearsal needs a full copy of the warehouse.
+    """
+    publisher, analyst, loader = (separate_session(spark) for _ in range(3))
+    copy = Warehouse(publisher, scratch_folder(spark, "warehouse"))
+    _, inbox = together(
+        spark, lambda: copy.copy_from(snapshot), lambda: restore_deliveries(spark, snapshot)
+    )
+    publish_views(publisher, copy, YEAR_END_CLOSE)
+
+    open_views(analyst, copy.location)
+    seen = [("before", *totals) for totals in view_totals(analyst).collect()]
+    load_inbox(loader, inbox, copy.full_name)
+    seen += [("after", *totals) for totals in view_totals(analyst).collect()]
+    columns = "stage string, view_name string, row_count bigint, total_revenue double"
+    return small_frame(spark, seen, columns)
+
+
 def load_dimension(spark: SparkSession, snapshot: str, spec: TableSpec = DOCTORS) -> DataFrame:
     """A dimension after the regular load of its files; `loaded_in` marks the new members."""
     table = Sandbox(spark, snapshot).table(spec)

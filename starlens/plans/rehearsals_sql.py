@@ -1,5 +1,7 @@
 """What each load must end up with, in plain DuckDB SQL over the snapshot and its feeds."""
 
+import re
+
 from starlens.quality.audits_sql import MARK
 from starlens.quality.checks_sql import (
     NUMBER,
@@ -10,6 +12,7 @@ from starlens.quality.checks_sql import (
     typed_value,
 )
 from starlens.reports.reps_sql import REP_PERFORMANCE_SQL
+from starlens.reports.views_sql import VIEW_TOTALS_SQL
 from starlens.schema import DIMENSIONS, DOCTORS, SALES, TABLES, TableSpec
 
 SALE_COLUMNS = ", ".join(SALES.columns)
@@ -139,6 +142,19 @@ SELECT rep_key, a.total_transactions, a.total_revenue, a.revenue_rank, a.perform
 FROM ({_LOADED_REP_PERFORMANCE}) a LEFT JOIN ({REP_PERFORMANCE_SQL}) b USING (rep_key)
 """
 
+_LOADED_TABLES = ",\n".join(
+    f"loaded_{spec.name} AS (FROM {spec.name} UNION ALL "
+    f"SELECT {', '.join(spec.columns)} FROM new_{spec.name})"
+    for spec in TABLES
+)
+
+VIEW_TOTALS_AROUND_LOAD_SQL = rf"""
+{REGULAR_LOAD}, {_LOADED_TABLES}
+SELECT 'before' AS stage, * FROM ({VIEW_TOTALS_SQL})
+UNION ALL
+SELECT 'after', * FROM ({re.sub(r"\b(?=dim_|fact_)", "loaded_", VIEW_TOTALS_SQL)})
+"""
+
 
 def _exported_file(spec: TableSpec, load_order: int) -> str:
     faults = [f"length({f.name}) > {f.max_length}" for f in spec.fields if f.max_length] + [

@@ -12,6 +12,7 @@ from starlens.reports.dashboards import dashboard_tables
 from starlens.reports.insights import insights_report, render_report
 from starlens.reports.views import publish_views
 from starlens.session import concurrently, together
+from starlens.sources.csv_files import CsvRules
 from starlens.sources.storage import materialize
 from starlens.sources.tables import Versions
 from starlens.sources.warehouse import Source, Warehouse, open_star
@@ -43,9 +44,13 @@ def publish_reports(spark: SparkSession, source: Source, location: str) -> str:
 
 
 def load_and_report(
-    spark: SparkSession, inbox: str, warehouse: Warehouse, reports_location: str
+    spark: SparkSession,
+    inbox: str,
+    warehouse: Warehouse,
+    reports_location: str,
+    rules: CsvRules = CsvRules(),
 ) -> ScheduledRun:
     """Load what waits in `inbox`, publish the views over the result, and write the reports."""
-    loads = load_inbox(spark, inbox, warehouse)
+    loads = load_inbox(spark, inbox, warehouse, rules)
     publish_views(spark, warehouse)
     return ScheduledRun(loads, publish_reports(spark, warehouse, reports_location))

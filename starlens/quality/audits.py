@@ -6,11 +6,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starlens.operators.keys import join_members, narrowed_to
-from starlens.operators.rows import join_matching, union_all
+from starlens.operators.lookups import Lookup
+from starlens.operators.rows import union_all
 from starlens.quality.conforming import conform
 from starlens.schema import DOCTORS, PRODUCTS, REPS, SALES, TERRITORIES
 from starlens.sources.feeds import read_feed
-from starlens.sources.storage import lookup_table, materialize
+from starlens.sources.storage import materialize
 from starlens.sources.warehouse import Source, open_star
 
 MEMBER_NAMES = {
@@ -28,22 +29,18 @@ def skipped_sales_audit(spark: SparkSession, snapshot: str) -> DataFrame:
     warehouse's revenue is off by.
     """
     star = open_star(spark, snapshot)
-    mark = star.high_water_mark().first().mark
+    mark = star.high_water_mark
     skipped = read_feed(spark, snapshot, SALES).where(f"sale_id IS NULL OR sale_id <= {mark}")
     values = f"struct({', '.join(SALES.attributes)})"
-    same_ids = narrowed_to(star.sales, skipped, "sale_id")
-    stored = same_ids.selectExpr("sale_id", f"{values} AS stored")
-    judged = (
-        conform(skipped, SALES)
-        .join(lookup_table(stored), "sale_id", "left")
-        .selectExpr(
-            "*",
-            f"""CASE WHEN coalesce(sale_id, 0) <= 0 THEN 'no_id'
-                     WHEN misfit THEN 'misfit'
-                     WHEN stored IS NULL THEN 'late'
-                     WHEN stored = {values} THEN 'unchanged'
-                     ELSE 'corrected' END AS reason""",
-        )
+    same_ids = narrowed_to(star.sales, skipped, "sale_id", mark)
+    stored = Lookup(same_ids.selectExpr("sale_id", f"{values} AS stored"))
+    judged = stored.join_to(conform(skipped, SALES), ["sale_id"], "line_id", "left").selectExpr(
+        "*",
+        f"""CASE WHEN coalesce(sale_id, 0) <= 0 THEN 'no_id'
+                 WHEN misfit THEN 'misfit'
+                 WHEN stored IS NULL THEN 'late'
+                 WHEN stored = {values} THEN 'unchanged'
+                 ELSE 'corrected' END AS reason""",
     )
     gap = "CAST(coalesce(revenue, 0) - coalesce(stored.revenue, 0) AS decimal(13,2))"
     return judged.selectExpr(
@@ -81,13 +78,15 @@ def double_entered_sales(spark: SparkSession, source: Source) -> DataFrame:
     full, so a collision costs time but never a wrong answer.
     """
     sales = open_star(spark, source).sales.withColumn("fingerprint", F.xxhash64(*SALES.attributes))
-    shared = lookup_table(sales.groupBy("fingerprint").count().where("count > 1"))
-    suspects = materialize(join_matching(sales, shared, ["fingerprint"], "left_semi"))
-    sets = suspects.groupBy(*SALES.attributes).agg(
+    shared = Lookup(sales.groupBy("fingerprint").count().where("count > 1"))
+    suspects = materialize(shared.join_to(sales, ["fingerprint"], "sale_id"))
+    entries = suspects.withColumn("entry", F.struct(*SALES.attributes))
+    sets = entries.groupBy("entry").agg(
         F.min("sale_id").alias("original_sale_id"), F.count("*").alias("copies")
     )
     return (
-        join_matching(suspects, lookup_table(sets), SALES.attributes)
+        Lookup(sets)
+        .join_to(entries, ["entry"], "sale_id")
         .where("sale_id <> original_sale_id")
         .select("sale_id", "original_sale_id", "copies", "revenue")
     )
@@ -96,10 +95,12 @@ def double_entered_sales(spark: SparkSession, source: Source) -> DataFrame:
 def members_without_sales(spark: SparkSession, source: Source) -> DataFrame:
     """The reps, doctors, products and territories that no sale refers to."""
     star = open_star(spark, source)
-    return union_all(
-        star[spec]
-        .join(star.sales.select(spec.key).distinct(), spec.key, "left_anti")
-        .select(F.lit(spec.name), spec.key, name)
-        .toDF("table_name", "member_key", "member_name")
+    members = union_all(
+        star[spec].selectExpr(
+            f"'{spec.name}' AS table_name", f"{spec.key} AS member_key", f"{name} AS member_name"
+        )
         for spec, name in MEMBER_NAMES.items()
     )
+    keys = [F.col(spec.key).alias(spec.name) for spec in MEMBER_NAMES]
+    in_use = star.sales.unpivot([], keys, "table_name", "member_key").distinct()
+    return members.join(in_use, ["table_name", "member_key"], "left_anti")

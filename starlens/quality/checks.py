@@ -7,6 +7,7 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from starlens.operators.lookups import Lookup
 from starlens.operators.rows import union_all
 from starlens.quality.conforming import infer_types, misfit_fields
 from starlens.quality.constraints import (
@@ -20,7 +21,6 @@ from starlens.schema import DIMENSIONS, SALES, TABLES, TableSpec
 from starlens.session import concurrently, small_frame
 from starlens.sources.csv_files import read_csv
 from starlens.sources.feeds import delivered_file, delivery_folder, list_deliveries, read_feed
-from starlens.sources.storage import lookup_table
 from starlens.sources.warehouse import open_star
 
 
@@ -65,7 +65,8 @@ def check_foreign_keys(spark: SparkSession, snapshot: str) -> DataFrame:
     )
     awaited = unknown_keys(lines, open_star(spark, snapshot)).join(arrivals, MEMBER, "left")
     uses = foreign_keys(lines, "line_id", "delivery_no", "sale_id")
-    return uses.join(lookup_table(awaited), MEMBER).select(
+    found = Lookup(awaited).join_to(uses, MEMBER, "line_id")
+    return found.select(
         "line_id", "column_name", "delivery_no", "sale_id", "key_value", "arrives_in"
     )
 

@@ -3,17 +3,31 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starlens.functions import fields
+from starlens.functions.text import quoted_name
 from starlens.schema import Field, TableSpec
-from starlens.sources.csv_files import RAGGED_LINE, read_csv
+from starlens.sources.csv_files import RAGGED_LINE, CsvRules, read_csv
 
 # Columns that describe a line rather than belong to it. They pass through unconverted.
 BOOKKEEPING = ("line_id", "delivery_no", RAGGED_LINE)
 
+# The Spark type of each inferred type that is not kept as text.
+INFERRED_TYPES = {"integer": "bigint", "number": "double", "boolean": "boolean"}
+
+
+@dataclass(frozen=True)
+class Extract:
+    """The typed `rows` of some files, how many there are, and what each column was inferred as."""
+
+    rows: DataFrame
+    record_count: int
+    inferred_types: dict[str, str]
+
 
 def conform(lines: DataFrame, spec: TableSpec) -> DataFrame:
     """Bind fields to a table's columns by name and convert them, one row per line.
@@ -70,9 +84,28 @@ def misfit_fields(lines: DataFrame, spec: TableSpec) -> DataFrame:
     )
 
 
-def read_typed(spark: SparkSession, path: str, spec: TableSpec, **options) -> DataFrame:
+def read_typed(
+    spark: SparkSession, path: str, spec: TableSpec, rules: CsvRules = CsvRules()
+) -> DataFrame:
     """Read headed CSV files into a table's types by field name, listing each line's misfits."""
-    return conform(read_csv(spark, path, **options), spec).select(*spec.columns, "misfit_columns")
+    return conform(read_csv(spark, path, rules), spec).select(*spec.columns, "misfit_columns")
+
+
+def read_inferred(spark: SparkSession, path: str, rules: CsvRules = CsvRules()) -> Extract:
+    """Read headed CSV files that come without a schema into the types that `infer_types` finds.
+
+    The files are read once for the types and again for the rows. An integer beyond 64 bits fails
+    the job rather than turn into null.
+    """
+    lines = read_csv(spark, path, rules)
+    numbered = lines.toDF(*(f"field{number}" for number in range(len(lines.columns))))
+    found = {row.column_name: row for row in infer_types(numbered).collect()}
+    kinds = [found[name].inferred_type if found else "empty" for name in numbered.columns]
+    return Extract(
+        numbered.select(*map(_as_inferred, numbered.columns, kinds)).toDF(*lines.columns),
+        max((row.line_count for row in found.values()), default=0),
+        dict(zip(lines.columns, kinds, strict=True)),
+    )
 
 
 def infer_types(lines: DataFrame, by: Sequence[str] = ()) -> DataFrame:
@@ -80,7 +113,7 @@ def infer_types(lines: DataFrame, by: Sequence[str] = ()) -> DataFrame:
 
     That is empty, integer, number, boolean or text. Every line counts; nothing is sampled.
     """
-    columns = [lines[f"`{name.replace('`', '``')}`"] for name in lines.columns if name not in by]
+    columns = [lines[quoted_name(name)] for name in lines.columns if name not in by]
     kind = f"""CASE WHEN NOT {fields.is_filled("value")} THEN 'empty'
                     WHEN {fields.written_as("value", fields.INTEGER)} THEN 'integer'
                     WHEN {fields.written_as("value", fields.NUMBER)} THEN 'number'
@@ -104,6 +137,14 @@ def infer_types(lines: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     )
 
 
+def _as_inferred(name: str, kind: str) -> Column:
+    if kind not in INFERRED_TYPES:
+        return F.col(name)
+    value = F.trim(name).try_cast(INFERRED_TYPES[kind])
+    complaint = F.raise_error(F.concat(F.lit("out of range: "), name))
+    return F.when(F.expr(fields.is_filled(name)), F.coalesce(value, complaint))
+
+
 def _needs_converting(field: Field, present: dict[str, str]) -> bool:
     return field.type == "string" or present.get(field.name) != field.type
 

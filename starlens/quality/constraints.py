@@ -8,10 +8,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starlens.functions.fields import is_filled
+from starlens.operators.keys import join_members
+from starlens.operators.lookups import Lookup
 from starlens.operators.rows import union_all
 from starlens.quality.conforming import conform
 from starlens.schema import DIMENSIONS, SALES, TableSpec
-from starlens.sources.storage import lookup_table
 from starlens.sources.warehouse import Star
 
 MEMBER = ["column_name", "key_value"]
@@ -63,14 +64,22 @@ def screen_sales(lines: DataFrame, star: Star) -> DataFrame:
     """`conform` sales lines and add `unknown_key` and the first `fault` that applies.
 
     The faults are no_id (null or not above 0), misfit and unknown_key; a sound line has none. The
-    lines meet only the list of unknown keys, which is short, and not the dimensions themselves.
+    lines meet only the list of unknown keys, and not the dimensions themselves. That list is short
+    unless a whole dimension is missing, and only then are the lines shuffled, busy keys salted.
     """
     typed = looked_up = conform(lines, SALES)
-    strangers = lookup_table(unknown_keys(typed, star))
-    for spec in DIMENSIONS:
-        own = strangers.where(F.col("column_name") == spec.key)
-        flags = own.selectExpr(f"key_value AS {spec.key}", f"true AS unknown_{spec.key}")
-        looked_up = looked_up.join(flags, spec.key, "left")
+    strangers = Lookup(unknown_keys(typed, star))
+    flags = [
+        strangers.rows.where(F.col("column_name") == spec.key).selectExpr(
+            f"key_value AS {spec.key}", f"true AS unknown_{spec.key}"
+        )
+        for spec in DIMENSIONS
+    ]
+    if strangers.is_small:
+        for spec, own in zip(DIMENSIONS, flags, strict=True):
+            looked_up = looked_up.join(F.broadcast(own), spec.key, "left")
+    else:
+        looked_up = join_members(typed, flags, "line_id", "left")
     unknown = f"coalesce({', '.join(f'unknown_{spec.key}' for spec in DIMENSIONS)}, false)"
     return looked_up.selectExpr(
         *typed.columns,

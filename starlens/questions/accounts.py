@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from starlens.functions.measures import as_doubles, or_zero, sum_cents
 from starlens.functions.text import money_text, name_or_unknown
+from starlens.operators.keys import join_members
 from starlens.operators.rows import ascending, descending, leading
 from starlens.sources.warehouse import Source, Star, open_star
 
@@ -65,9 +66,7 @@ def hospital_reach(spark: SparkSession, source: Source) -> DataFrame:
     """How many doctors buy at each hospital, how many products, and through how many reps."""
     star = open_star(spark, source)
     return (
-        star.sales.select("doctor_key", "product_key", "rep_key")
-        .distinct()
-        .join(star.doctors, "doctor_key")
+        join_members(star.sales, [star.doctors.select("doctor_key", "hospital")], "sale_id")
         .groupBy("hospital")
         .agg(
             F.count_distinct("doctor_key").alias("doctors"),

@@ -24,7 +24,7 @@ def table_sizes(spark: SparkSession, source: Source) -> DataFrame:
 
 def sales_backlog(spark: SparkSession, snapshot: str) -> DataFrame:
     """The stored high-water mark, and how many lines of each waiting delivery lie above it."""
-    mark = open_star(spark, snapshot).high_water_mark().scalar()
+    mark = F.lit(open_star(spark, snapshot).high_water_mark).cast("bigint")
     return (
         read_feed(spark, snapshot, SALES)
         .withColumn("mark", mark)

@@ -7,13 +7,14 @@ from pyspark.sql import functions as F
 
 from starlens.functions.measures import or_zero, sum_cents
 from starlens.functions.text import name_or_unknown
+from starlens.operators.lookups import Lookup
 from starlens.operators.rows import descending, join_matching, leading, union_all
 from starlens.reports import insights
 from starlens.reports.insights import PRODUCT, TERRITORY
 from starlens.reports.reps import TOP_PERFORMER, rep_revenue, with_standing
 from starlens.reports.territories import territory_totals
 from starlens.session import concurrently, together
-from starlens.sources.storage import lookup_table, materialize
+from starlens.sources.storage import materialize
 from starlens.sources.warehouse import Source, Star, open_star
 
 CANDIDATES_PER_TERRITORY = 3
@@ -36,7 +37,7 @@ def rep_reallocation_candidates(
     )
     top_performers = with_standing(reps).where(F.col("performance_category") == TOP_PERFORMER)
     best = leading(top_performers, descending("total_revenue", "rep_key"), count, ["region"])
-    proposals = lookup_table(weak.select(*TERRITORY).join(best, "region"))
+    proposals = Lookup(weak.select(*TERRITORY).join(best, "region")).hinted
 
     high_potential = star.territories.where(F.col("market_potential") == insights.HIGH_POTENTIAL)
     visits = (
@@ -128,7 +129,7 @@ def _buyers(star: Star, products: DataFrame) -> DataFrame:
     chosen = products.withColumnRenamed("position", "product_no")
     keys = join_matching(star.products.select("product_key", *PRODUCT), chosen, PRODUCT)
     return (
-        star.sales.join(lookup_table(keys), "product_key")
+        star.sales.join(Lookup(keys).hinted, "product_key")
         .groupBy(*chosen.columns, "doctor_key")
         .agg(sum_cents("revenue").alias("revenue"))
     )

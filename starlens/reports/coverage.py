@@ -7,7 +7,8 @@ from pyspark.sql import functions as F
 
 from starlens.functions.measures import sum_cents
 from starlens.operators.components import connected_components
-from starlens.sources.storage import lookup_table, materialize
+from starlens.operators.lookups import Lookup
+from starlens.sources.storage import materialize
 from starlens.sources.warehouse import Source, open_star
 
 ADJUSTMENT_PASSES = 10
@@ -17,18 +18,19 @@ def rep_coverage_groups(spark: SparkSession, source: Source) -> DataFrame:
     """The groups of reps tied together by chains of shared doctors, named by their lowest key.
 
     Linking each of a doctor's reps to that doctor's lowest rep connects the same reps as linking
-    them pairwise, with one link per rep instead of one per pair.
+    them pairwise, with one link per rep instead of one per pair. A doctor whom everyone serves, and
+    the giant group that results, are spread over all tasks.
     """
     sales = open_star(spark, source).sales
     visits = materialize(sales.select("rep_key", "doctor_key").dropna().distinct())
-    anchors = materialize(visits.groupBy("doctor_key").agg(F.min("rep_key").alias("anchor")))
-    links = visits.join(anchors, "doctor_key").select("rep_key", "anchor")
+    anchors = Lookup(visits.groupBy("doctor_key").agg(F.min("rep_key").alias("anchor")))
+    links = anchors.join_to(visits, ["doctor_key"], "rep_key").select("rep_key", "anchor")
     components = connected_components(links)
 
     # A doctor belongs to exactly one group, so it is enough to count them at their anchor.
     reps = (
         visits.selectExpr("rep_key", "0 AS doctors")
-        .unionByName(anchors.selectExpr("anchor AS rep_key", "1 AS doctors"))
+        .unionByName(anchors.rows.selectExpr("anchor AS rep_key", "1 AS doctors"))
         .groupBy("rep_key")
         .agg(F.sum("doctors").alias("doctors"))
     )
@@ -42,7 +44,7 @@ def rep_coverage_groups(spark: SparkSession, source: Source) -> DataFrame:
         F.count("*").alias("group_reps"),
         F.sum("doctors").alias("group_doctors"),
     )
-    return members.join(lookup_table(groups), "component").drop("component", "doctors")
+    return Lookup(groups).join_to(members, ["component"], "rep_key").drop("component", "doctors")
 
 
 def territory_adjusted_rep_value(
@@ -70,7 +72,7 @@ def territory_adjusted_rep_value(
             effects = valued.groupBy("territory_key").agg(
                 F.expr("sum(revenue - sales * value) / sum(sales) AS effect")
             )
-            valued = pairs.join(lookup_table(effects), "territory_key").selectExpr(
+            valued = pairs.join(Lookup(effects).hinted, "territory_key").selectExpr(
                 "*",
                 "sum(revenue - sales * effect) OVER (PARTITION BY rep_key)"
                 " / sum(sales) OVER (PARTITION BY rep_key) AS value",

@@ -14,10 +14,11 @@ from starlens.functions.measures import (
     ratio,
     sum_cents,
 )
+from starlens.operators.lookups import Lookup
 from starlens.operators.ranking import reaches_percentile, value_ladder
 from starlens.operators.rollups import roll_up
 from starlens.operators.rows import descending, leading
-from starlens.sources.storage import lookup_table, materialize
+from starlens.sources.storage import materialize
 from starlens.sources.warehouse import Source, open_star
 
 TOP_PRESCRIBERS = 10
@@ -80,7 +81,8 @@ def heavy_prescribers(spark: SparkSession, source: Source, share: float = HEAVY_
     pairs = sales.groupBy("product_key", "doctor_key").agg(F.count("*").alias("approx_sales"))
     totals = sales.groupBy("product_key").agg(F.count("*").alias("product_sales"))
     return (
-        pairs.join(lookup_table(totals), "product_key")
+        Lookup(totals)
+        .join_to(pairs, ["product_key"], "doctor_key")
         .where(F.col("approx_sales") >= F.col("product_sales") * exactly(share))
         .select("product_key", "doctor_key", "product_sales", "approx_sales")
     )
@@ -95,11 +97,9 @@ def product_launch_uptake(
     """
     star = open_star(spark, source)
     first_day, last_day = (star.dates.agg(end("date")).scalar() for end in (F.min, F.max))
-    launches = lookup_table(
-        star.products.select("product_key", "launch_date", last_day.alias("last_day")).where(
-            F.col("launch_date").between(first_day, F.col("last_day"))
-        )
-    )
+    catalogue = star.products.select("product_key", "launch_date", last_day.alias("last_day"))
+    is_new = F.col("launch_date").between(first_day, F.col("last_day"))
+    launches = Lookup(catalogue.where(is_new)).hinted
 
     def period_of(day: str) -> str:
         return f"CAST(datediff({day}, launch_date) DIV {period_days:d} + 1 AS int)"

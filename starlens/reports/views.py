@@ -6,13 +6,11 @@ import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
-from starlens.reports.doctors import YEAR_END_CLOSE, doctor_profiles
-from starlens.reports.products import product_performance
-from starlens.reports.reps import rep_totals, score_reps
-from starlens.reports.territories import territory_analysis
-from starlens.reports.trends import quarterly_trends
+from starlens.reports.doctors import YEAR_END_CLOSE
+from starlens.reports.view_definitions import view_definitions
 from starlens.schema import TABLES
-from starlens.sources.warehouse import Source, open_star, watch
+from starlens.sources.tables import Versions
+from starlens.sources.warehouse import Source, Warehouse, expose_tables, find_warehouse
 
 # Each view, and the column that holds its revenue.
 REVENUE_COLUMNS = {
@@ -25,49 +23,50 @@ REVENUE_COLUMNS = {
 
 
 def publish_views(spark: SparkSession, source: Source, as_of: datetime.date | None = None) -> None:
-    """Create or replace the five views in this session.
+    """Create or replace the five views. They hold no results: each read computes from the tables.
 
-    They hold plans, not results: each read computes from the tables, and loads in this session
-    show up at once. Recency is measured up to `as_of`, by default the day of the read.
+    A warehouse stores their definitions, for any session to `open_views`, and one with a database
+    name has them in the catalog too. Recency runs up to `as_of`, by default the day of the read.
     """
-    star = open_star(spark, source)
-    views = {
-        "vw_rep_performance": score_reps(rep_totals(star)),
-        "vw_territory_analysis": territory_analysis(spark, star),
-        "vw_doctor_insights": doctor_profiles(spark, star, as_of),
-        "vw_product_performance": product_performance(spark, star),
-        "vw_quarterly_trends": quarterly_trends(spark, star),
-    }
-    for name, plan in views.items():
-        plan.createOrReplaceTempView(name)
-
-    def follow(replaced: bool) -> None:
-        if replaced:
-            publish_views(spark, source, as_of)
-        else:
-            for name in views:
-                spark.catalog.refreshTable(name)
-
-    watch(spark, source, follow)
+    definitions = view_definitions(as_of)
+    warehouse = find_warehouse(spark, source)
+    if warehouse and _stored_definitions(warehouse) != definitions:
+        shelf = _shelf(warehouse)
+        with shelf.new() as folder:
+            for name, text in definitions.items():
+                shelf.storage.write_text(f"{folder}/{name}.sql", text)
+    if database := warehouse and warehouse.database:
+        tables = ", ".join(f"{spec.name} AS (TABLE {database}.{spec.name})" for spec in TABLES)
+        for name, text in definitions.items():
+            over_catalog = f"WITH {tables} SELECT * FROM ({text})"
+            spark.sql(f"CREATE OR REPLACE VIEW {database}.{name} AS {over_catalog}")
+    _define(spark, source, definitions)
+
+
+def open_views(spark: SparkSession, source: Source, as_of: datetime.date | None = None) -> None:
+    """Let this session's SQL name the five views and the six tables. Nothing is written.
+
+    The views are the ones last published with the warehouse, by whatever process. The library's own
+    stand in where none were published, or where the caller wants another `as_of`.
+    """
+    warehouse = find_warehouse(spark, source)
+    stored = _stored_definitions(warehouse) if warehouse and as_of is None else None
+    _define(spark, source, stored or view_definitions(as_of))
 
 
 def run_sql(
     spark: SparkSession, source: Source, text: str, as_of: datetime.date | None = None
 ) -> DataFrame:
     """Answer a caller's SQL over the five views and the six tables, as they stand now."""
-    publish_views(spark, source, as_of)
-    star = open_star(spark, source)
-    for spec in TABLES:
-        star[spec].createOrReplaceTempView(spec.name)
+    open_views(spark, source, as_of)
     return spark.sql(text)
 
 
-def register_views(spark: SparkSession, source: Source) -> DataFrame:
-    """Publish the year-end views and return each one's row count and revenue as a control total.
+def view_totals(spark: SparkSession) -> DataFrame:
+    """The row count and revenue of each of the session's views, as control totals.
 
     The totals differ, because each view leaves out the sales that miss its own dimensions.
     """
-    publish_views(spark, source, YEAR_END_CLOSE)
     return spark.sql(
         " UNION ALL ".join(
             f"SELECT '{view}' AS view_name, count(*) AS row_count, "
@@ -75,3 +74,27 @@ def register_views(spark: SparkSession, source: Source) -> DataFrame:
             for view, column in REVENUE_COLUMNS.items()
         )
     )
+
+
+def register_views(spark: SparkSession, source: Source) -> DataFrame:
+    """Publish the year-end views and return their control totals."""
+    publish_views(spark, source, YEAR_END_CLOSE)
+    return view_totals(spark)
+
+
+def _define(spark: SparkSession, source: Source, definitions: dict[str, str]) -> None:
+    expose_tables(spark, source)
+    for name, text in definitions.items():
+        spark.sql(f"CREATE OR REPLACE TEMPORARY VIEW {name} AS {text}")
+
+
+def _shelf(warehouse: Warehouse) -> Versions:
+    return Versions(warehouse.spark, f"{warehouse.location}/_views")
+
+
+def _stored_definitions(warehouse: Warehouse) -> dict[str, str] | None:
+    shelf = _shelf(warehouse)
+    if shelf.latest() == 0:
+        return None
+    folder = shelf.current()
+    return {name: shelf.storage.read_text(f"{folder}/{name}.sql") for name in REVENUE_COLUMNS}

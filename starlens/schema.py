@@ -14,6 +14,10 @@ class RefusedFile(ValueError):
     """A file whose header does not fit its table, so that none of its lines can be read."""
 
 
+class RefusedRows(RuntimeError):
+    """Rows that their table did not take after all. None of them has been stored."""
+
+
 @dataclass(frozen=True)
 class Field:
     """One column: its Spark SQL type and the constraints that its values must meet."""

@@ -27,6 +27,8 @@ DEFAULT_SETTINGS = {
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    # Sketches and sets are aggregated by hash only up to this many groups, and then by sorting.
+    "spark.sql.objectHashAggregate.sortBased.fallbackThreshold": "4096",
     # MLlib shuffles its tree histograms as objects.
     "spark.serializer": "org.apache.spark.serializer.KryoSerializer",
     # A load repeats the same few dozen plans for every delivery; keep their compiled code.
@@ -47,6 +49,14 @@ def build_session(
     return SparkSession.builder.appName(app_name).config(map=config).getOrCreate()
 
 
+def separate_session(spark: SparkSession) -> SparkSession:
+    """A session on the same cluster that starts with the same settings, but with no views."""
+    session = spark.newSession()
+    for name, value in spark.conf.getAll.items() - session.conf.getAll.items():
+        session.conf.set(name, value)
+    return session
+
+
 def shuffle_partitions(spark: SparkSession) -> int:
     """How many tasks the session gives a shuffle: its own measure of the cluster's size."""
     return int(spark.conf.get("spark.sql.shuffle.partitions"))

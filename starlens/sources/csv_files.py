@@ -1,48 +1,72 @@
 """Headed, comma-separated UTF-8 files that carry any text without loss.
 
-A "file" here may also be a folder of part files, each with its own header.
+A "file" here may also be a folder of part files, each with its own header on its first line. Lines
+end in LF or CRLF, in any mix, and those that are blank or all spaces are skipped. An empty field is
+null. Only the caller's `CsvRules` change how a file is read; its size never does.
 """
 
 from __future__ import annotations
 
 import csv
-import re
 from collections import defaultdict
 from collections.abc import Sequence
 from dataclasses import dataclass
+from itertools import islice
 from urllib.parse import unquote
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, DataFrameReader, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
+from starlens.functions.text import quoted_name
 from starlens.operators.rows import union_all
 from starlens.schema import RefusedFile, TableSpec
-from starlens.session import concurrently
-from starlens.sources.storage import Storage
+from starlens.session import separate_session
+from starlens.sources.storage import Storage, without_wildcards
 
 # Quotes are doubled, as in RFC 4180, so a backslash is an ordinary character.
-_DIALECT = {"header": True, "escape": '"', "encoding": "UTF-8"}
+_DIALECT = {"header": True, "escape": '"', "encoding": "UTF-8", "lineSep": "\n"}
 
 WRITE_OPTIONS = {
     **_DIALECT,
-    "lineSep": "\n",
     "emptyValue": "",
     "ignoreLeadingWhiteSpace": False,
     "ignoreTrailingWhiteSpace": False,
 }
 
-# With column pruning, Spark would not notice a line that has too many or too few fields.
-READ_OPTIONS = {**_DIALECT, "multiLine": True, "columnPruning": False}
-
-# Holds the text of a line whose field count differs from the header's, and is otherwise null.
+# Holds the text of a line with a number of fields that the rules forbid, and is otherwise null.
 RAGGED_LINE = "ragged_line"
 
+# Reading up to this many headers directly takes less time than starting a job for them.
+DIRECT_HEADERS = 16
+
 # Sorts the lines of one delivered file: parts by name, then lines by position.
-FILE_PART = "struct(_metadata.file_name, _metadata.file_block_start)"
-LINE_ID = "struct({part} AS part, monotonically_increasing_id() AS position) AS line_id"
+_LINE_ID = """struct(struct(_metadata.file_name, _metadata.file_block_start) AS part,
+                     monotonically_increasing_id() AS position)"""
+
+# No field can have these names, since a header's names lose their outer spaces.
+_COUNT, _PLACE, _RAGGED, _RAW, _SPARE = " count", " place", " ragged", " raw", " spare"
+
+_QUOTED = r'(?<![^,\n])"(?:[^"]++|"")*+"'
+
+type Paths = str | list[str]
+type Header = tuple[str, ...]
+
+
+@dataclass(frozen=True)
+class CsvRules:
+    """What the sender of the files has agreed to.
+
+    With `pad_short_lines`, missing fields at the end of a line are null. Without it such a line is
+    a fault, like one with too many fields, which catches files that were cut off.
+
+    `splittable` promises that no field holds a line break. Many tasks can then share one large
+    file; without the promise each part is read by one task.
+    """
 
-_OPEN_QUOTE = """(octet_length(value) - octet_length(replace(value, '"'))) % 2 = 1"""
+    pad_short_lines: bool = True
+    splittable: bool = False
 
 
 def write_csv(rows: DataFrame, path: str, partition_by: Sequence[str] = ()) -> None:
@@ -50,78 +74,116 @@ def write_csv(rows: DataFrame, path: str, partition_by: Sequence[str] = ()) -> N
     rows.write.options(**WRITE_OPTIONS).partitionBy(*partition_by).csv(path)
 
 
-def read_csv(spark: SparkSession, path: str, **options) -> DataFrame:
+def read_csv(
+    spark: SparkSession, path: Paths, rules: CsvRules = CsvRules(), **options
+) -> DataFrame:
     """Read every field as text, binding each file's fields by its own header.
 
-    A missing file raises FileNotFoundError; a line with the wrong field count fails the job.
-    `options` go to Spark's reader.
+    A missing file raises FileNotFoundError, and a ragged line fails the job. `options` go to
+    Spark's reader.
     """
-    layout = _inspect(spark, path)
-    reader = layout.reader(spark).options(mode="FAILFAST", **options)
-    parts = (reader.csv(paths, text_schema(header)) for header, paths in layout.by_header.items())
+    parts = []
+    for header, paths in _paths_by_header(spark, path).items():
+        ragged = F.col(_RAGGED)
+        complaint = F.concat(F.lit(f"MALFORMED line, expected {len(header)} fields: "), ragged)
+        is_sound = F.when(ragged.isNull(), True).otherwise(F.raise_error(complaint))
+        records = _records(spark, paths, header, rules, options)
+        parts.append(records.where(is_sound).drop(_PLACE, _RAGGED))
     return union_all(parts, allow_missing=True)
 
 
-def read_delivered_file(spark: SparkSession, path: str, spec: TableSpec) -> DataFrame:
+def read_delivered_file(
+    spark: SparkSession, path: Paths, spec: TableSpec, rules: CsvRules = CsvRules(), **options
+) -> DataFrame:
     """Read one table's file for loading: its fields as text, `line_id` and `ragged_line`."""
-    layout = _inspect(spark, path)
-    reader = layout.reader(spark).options(mode="PERMISSIVE", columnNameOfCorruptRecord=RAGGED_LINE)
     parts = []
-    for header, paths in layout.by_header.items():
+    for header, paths in _paths_by_header(spark, path).items():
         spec.refuse_unknown(header)
-        lines = reader.csv(paths, text_schema([*header, RAGGED_LINE]))
-        parts.append(lines.selectExpr(LINE_ID.format(part=FILE_PART), "*"))
+        records = _records(spark, paths, header, rules, options)
+        parts.append(records.withColumnsRenamed({_PLACE: "line_id", _RAGGED: RAGGED_LINE}))
     return union_all(parts, allow_missing=True)
 
 
-def text_schema(names: Sequence[str]) -> StructType:
-    return StructType([StructField(name, StringType()) for name in names])
-
-
-@dataclass(frozen=True)
-class _Layout:
-    """The paths to read under each header, and whether several tasks may share one file."""
-
-    by_header: dict[tuple[str, ...], list[str]]
-    split_files: bool
-
-    def reader(self, spark: SparkSession) -> DataFrameReader:
-        return spark.read.options(**READ_OPTIONS).option("multiLine", not self.split_files)
-
+def _records(
+    spark: SparkSession, paths: Paths, header: Header, rules: CsvRules, options: dict
+) -> DataFrame:
+    """The records that are not blank: their place, their fields, and the text of ragged ones.
 
-def _inspect(spark: SparkSession, path: str) -> _Layout:
+    Spark's parser knows one line end at a time and does not say why it dislikes a record. But it
+    hands over the raw text of any record with a wrong field count, which a spare column ensures.
+    """
+    schema = StructType([StructField(name, StringType()) for name in (*header, _SPARE, _RAW)])
+    reader = spark.read.options(**_DIALECT, **options, columnPruning=False)
+    records = reader.csv(
+        paths, schema, multiLine=not rules.splittable, columnNameOfCorruptRecord=_RAW
+    )
+
+    raw, fields = quoted_name(_RAW), [quoted_name(name) for name in header]
+    is_blank = rf"coalesce({fields[0]}, '') < '!' AND {raw} RLIKE r'\A[\x00- ]*\z'"
+    unquoted = f"""if(contains({raw}, '"'), regexp_replace({raw}, r'{_QUOTED}', ''), {raw})"""
+    counted = records.where(f"({is_blank}) IS NOT TRUE").selectExpr(
+        "*",
+        f"{_LINE_ID} AS `{_PLACE}`",
+        f"octet_length({unquoted}) - octet_length(replace({unquoted}, ',')) + 1 AS `{_COUNT}`",
+    )
+
+    def without_line_end(field: str, position: int) -> str:
+        is_last_and_bare = rf"""`{_COUNT}` = {position} AND {raw} NOT RLIKE r'\r"\s*\z'"""
+        cut = f"nullif(left({field}, length({field}) - 1), '')"
+        return rf"if(endswith({field}, '\r') AND {is_last_and_bare}, {cut}, {field}) AS {field}"
+
+    wrong_count = f"`{_COUNT}` {'>' if rules.pad_short_lines else '<>'} {len(header)}"
+    return counted.selectExpr(
+        f"`{_PLACE}`",
+        *(without_line_end(field, position) for position, field in enumerate(fields, start=1)),
+        *map(quoted_name, records.columns[len(schema) :]),
+        f"""CASE WHEN {raw} IS NULL THEN concat_ws(',', {", ".join(fields)}, `{_SPARE}`)
+                 WHEN {wrong_count} THEN {raw} END AS `{_RAGGED}`""",
+    )
+
+
+def _paths_by_header(spark: SparkSession, path: Paths) -> dict[Header, Paths]:
+    """What to read under each header, for Spark would apply one file's header to all of them."""
     try:
-        text = spark.read.text(path)
+        files = spark.read.text(path)._jdf.inputFiles()
     except AnalysisException as error:
         if error.getCondition() == "PATH_NOT_FOUND":
             raise FileNotFoundError(f"no file at {path}") from error
         raise
 
-    # Spark would apply one file's header to all of them, by position.
-    files = sorted(text.inputFiles())
-    first_lines = concurrently(spark, Storage(spark, path).first_line, files)
+    if len(files) <= DIRECT_HEADERS:
+        first_lines = [(uri, Storage(spark, uri).first_line(uri)) for uri in files]
+    else:
+        found = _first_lines(spark, path)
+        if len(distinct := found.select("value").distinct().take(2)) == 1:
+            return {_field_names(distinct[0].value): path}
+        first_lines = found.collect()
+
     groups = defaultdict(list)
-    for uri, line in zip(files, first_lines, strict=True):
+    for uri, line in sorted(first_lines):
         if line is not None:
-            groups[_field_names(line)].append(_literal_path(uri))
+            groups[_field_names(line)].append(without_wildcards(unquote(uri)))
     if not groups:
         raise RefusedFile(f"no header in {path}")
-
-    # A file can only be cut at line ends if no quoted field spans one. Looking for a line with an
-    # open quote costs far less than parsing, and is done only if the files are worth cutting.
-    worth_cutting = text.rdd.getNumPartitions() > len(files)
-    split_files = worth_cutting and text.where(_OPEN_QUOTE).count() == 0
-    return _Layout(groups if len(groups) > 1 else dict.fromkeys(groups, [path]), split_files)
+    return groups if len(groups) > 1 else dict.fromkeys(groups, path)
 
 
-def _literal_path(uri: str) -> str:
-    """A file's URI as a path in which Spark sees no wildcard."""
-    return re.sub(r"[][{}*?\\]", r"\\\g<0>", unquote(uri))
+def _first_lines(spark: SparkSession, path: Paths) -> DataFrame:
+    """Each file's `file_path` and first line, from a task that reads no further than one batch."""
+    session = separate_session(spark)
+    for one_file_per_task in ("maxPartitionBytes", "openCostInBytes"):
+        session.conf.set(f"spark.sql.files.{one_file_per_task}", "1t")
+    session.conf.unset("spark.sql.files.maxPartitionNum")
+    lines = session.read.text(path).where("_metadata.file_block_start = 0")
+    return lines.select("_metadata.file_path", "value").mapInArrow(
+        lambda batches: (batch[:1] for batch in islice(batches, 1)),
+        "file_path string, value string",
+    )
 
 
-def _field_names(header: str) -> tuple[str, ...]:
+def _field_names(header: str) -> Header:
     fields = next(csv.reader([header.removeprefix("\N{BYTE ORDER MARK}")]))
     names = tuple(field.strip().lower() for field in fields)
-    if not names or len(set(names)) < len(names):
+    if not any(names) or len(set(names)) < len(names):
         raise RefusedFile(f"a header must name each field once: {header!r}")
     return names

@@ -10,6 +10,7 @@ rises with the position in the file, `delivery_no`, and the fields as they came.
 
 from __future__ import annotations
 
+import re
 from collections.abc import Iterator, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
@@ -36,6 +37,12 @@ def delivery_folder(inbox: str, delivery_no: int | str) -> str:
     return f"{inbox}/{DELIVERY_PREFIX}{delivery_no}"
 
 
+def delivery_number(folder: str) -> int | None:
+    """The number in the name of a delivery's folder, if it has one."""
+    named = re.search(rf"(?:^|/){DELIVERY_PREFIX}(-?\d+)/*$", folder)
+    return int(named[1]) if named else None
+
+
 def delivered_file(folder: str, spec: TableSpec) -> str:
     return f"{folder}/{spec.name}.csv"
 

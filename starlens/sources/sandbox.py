@@ -2,13 +2,18 @@
 
 from __future__ import annotations
 
+import json
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starlens.schema import TableSpec
+from starlens.schema import TABLES, TableSpec
 from starlens.sources.storage import scratch_folder
 from starlens.sources.tables import BATCH
-from starlens.sources.warehouse import Source, Warehouse, WarehouseTable, open_star
+from starlens.sources.warehouse import LARGEST_KEY, Source, Warehouse, WarehouseTable, open_star
+
+# The empty batch that stands for the original's rows, for as long as it is part of the table.
+_INHERITED = f"v1/{BATCH}=0"
 
 
 class Sandbox(Warehouse):
@@ -20,27 +25,34 @@ class Sandbox(Warehouse):
     def __init__(self, spark: SparkSession, original: Source):
         super().__init__(spark, scratch_folder(spark, "sandbox"))
         self.original = open_star(spark, original)
+        self._tables = {spec: _SandboxTable(self, spec).create() for spec in TABLES}
 
     def table(self, spec: TableSpec) -> WarehouseTable:
-        return _SandboxTable(self, spec).create()
+        return self._tables[spec]
 
 
 class _SandboxTable(WarehouseTable):
-    """The original's rows count as batch 0 until the table is replaced."""
-
     def __init__(self, sandbox: Sandbox, spec: TableSpec):
         super().__init__(sandbox, spec)
         self._original = sandbox.original
 
+    def create(self) -> WarehouseTable:
+        self.versions.storage.make_folder(f"{self.location}/{_INHERITED}")
+        return self
+
     def read(self, *extra: str) -> DataFrame:
         own = super().read(*extra)
-        if self._was_replaced():
+        if {"v1", _INHERITED}.isdisjoint(self.live_folders()):
             return own
         inherited = self._original[self.spec].withColumn(BATCH, F.lit(0))
         return own.unionByName(inherited, allowMissingColumns=True).selectExpr(*own.columns)
 
-    def batches(self) -> list[int]:
-        return super().batches() if self._was_replaced() else [0, *super().batches()]
+    def largest_key(self) -> int | None:
+        """The original is scanned for it once."""
+        largest, note = super().largest_key(), f"{self.location}/{_INHERITED}/{LARGEST_KEY}"
+        if not self.versions.storage.exists(note):
+            self.versions.storage.write_text(note, json.dumps(largest))
+        return largest
 
-    def _was_replaced(self) -> bool:
-        return self.versions.latest() > 1
+    def expose(self, session: SparkSession) -> None:
+        self.read().createOrReplaceTempView(self.spec.name)

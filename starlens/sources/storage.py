@@ -8,14 +8,10 @@ import uuid
 from contextlib import closing
 from urllib.parse import urlparse
 
-from pyspark.sql import DataFrame, Observation, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame, SparkSession
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
-# A few hundred megabytes at most, for rows as wide as a dimension's.
-MAX_BROADCAST_ROWS = 1_000_000
-
 
 class Storage:
     """The Hadoop file system that holds `location`: local disk, HDFS or a cloud store."""
@@ -51,10 +47,22 @@ class Storage:
         if not self._fs.rename(self._path(source), self._path(target)):
             raise OSError(f"could not move {source} to {target}")
 
+    def write_bytes(self, path: str, content: bytes) -> None:
+        """Write a new, small file, which appears whole or not at all."""
+        unfinished = f"{path.rpartition('/')[0]}/_{uuid.uuid4().hex}"
+        with closing(self._fs.create(self._path(unfinished), False)) as stream:
+            stream.write(content)
+        self.move(unfinished, path)
+
     def write_text(self, path: str, text: str) -> None:
-        """Write a new, small UTF-8 file."""
-        with closing(self._fs.create(self._path(path), False)) as stream:
-            stream.write(text.encode())
+        self.write_bytes(path, text.encode())
+
+    def read_text(self, path: str) -> str | None:
+        """The content of a small UTF-8 file, or None if there is no such file."""
+        if not self.exists(path):
+            return None
+        with closing(self._fs.open(self._path(path))) as stream:
+            return stream.readAllBytes().decode()
 
     def first_line(self, uri: str) -> str | None:
         """The first line of a plain or compressed UTF-8 file, or None if the file is empty."""
@@ -88,6 +96,11 @@ class Draft(Storage):
         self._fs.delete(self._path(self._folder), True)
 
 
+def without_wildcards(path: str) -> str:
+    """A pattern that matches only this path, for Spark's readers take every path as a pattern."""
+    return re.sub(r"[][{}*?\\]", r"\\\g<0>", path)
+
+
 def shared_folder(spark: SparkSession) -> str:
     """The folder that every executor can reach, as named by `spark.checkpoint.dir`.
 
@@ -130,14 +143,3 @@ def spill(rows: DataFrame) -> DataFrame:
     folder = scratch_folder(rows.sparkSession, "spill")
     rows.write.parquet(folder)
     return rows.sparkSession.read.schema(rows.schema).parquet(folder)
-
-
-def lookup_table(rows: DataFrame) -> DataFrame:
-    """`materialize` rows that will be joined to a large table, broadcasting them if they are few.
-
-    Spark cannot tell the size of a computed result in advance. It would start shuffling the large
-    side before finding out that there was no need, so the rows are counted as they are stored.
-    """
-    size = Observation()
-    stored = materialize(rows.observe(size, F.expr("count(*) AS row_count")))
-    return F.broadcast(stored) if size.get["row_count"] <= MAX_BROADCAST_ROWS else stored

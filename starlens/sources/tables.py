@@ -5,6 +5,7 @@ ones exist. Here every write goes to a draft folder and becomes visible through
 
     <location>/v2/batch=0/   what the last `replace` wrote
     <location>/v2/batch=1/   a later `append`
+    <location>/v2/_kept      after a `rewrite`: the batches of earlier versions that still count
     <location>/v1/           superseded, and still whole for anyone who is reading it
 
 This needs one writer per table and a file system that renames folders atomically.
@@ -12,7 +13,7 @@ This needs one writer per table and a file system that renames folders atomicall
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Collection, Iterator, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass
 
@@ -20,7 +21,7 @@ from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructField, StructType
 
-from starlens.operators.rows import last_per_key
+from starlens.operators.rows import last_per_key, union_all
 from starlens.sources.storage import Draft, Storage
 
 BATCH = "batch"
@@ -36,7 +37,7 @@ class Versions:
         self.storage = Storage(spark, location)
 
     def latest(self) -> int:
-        """The current version's number, or 0. Lower ones may be expired once no job reads them."""
+        """The current version's number, or 0."""
         return max(self.storage.numbered(self.location, "v"), default=0)
 
     def current(self) -> str:
@@ -92,15 +93,37 @@ class Table:
 
     def read(self, *extra: str) -> DataFrame:
         """The rows committed so far; `extra` may name audit columns and `batch`."""
-        # Folder names become columns only on demand. Otherwise a view opened on an empty table
-        # would gain a column when it is refreshed after the first append.
         by_folder = BATCH in extra or bool(self._partition_by)
         stored = StructType([*self.schema, *self._audit, StructField(BATCH, LongType())])
         reader = self.spark.read.schema(stored).option("recursiveFileLookup", not by_folder)
-        return reader.parquet(self.versions.current()).selectExpr(*self.schema.names, *extra)
+        by_version: dict[str, list[str]] = {}
+        for folder in self.live_folders():
+            by_version.setdefault(folder.split("/")[0], []).append(f"{self.location}/{folder}")
+        return union_all(
+            reader.option("basePath", f"{self.location}/{version}")
+            .parquet(*folders)
+            .selectExpr(*self.schema.names, *extra)
+            for version, folders in by_version.items()
+        )
+
+    def live_folders(self) -> list[str]:
+        """The folders under `location` that make up the table. All others may be expired."""
+        return [*self.kept_batches().values(), self.versions.current().rpartition("/")[2]]
+
+    def kept_batches(self) -> dict[int, str]:
+        """The batches that the last `rewrite` left alone, with their folders under `location`."""
+        listed = self.versions.storage.read_text(f"{self.versions.current()}/_kept") or ""
+        return {int(folder.rpartition("=")[2]): folder for folder in listed.split()}
+
+    def batch_folders(self) -> dict[int, str]:
+        """Every batch in ascending order, with its folder under `location`."""
+        current = self.versions.current()
+        numbers = self.versions.storage.numbered(current, f"{BATCH}=")
+        own = {number: f"{current.rpartition('/')[2]}/{BATCH}={number}" for number in numbers}
+        return self.kept_batches() | own
 
     def batches(self) -> list[int]:
-        return self.versions.storage.numbered(self.versions.current(), f"{BATCH}=")
+        return list(self.batch_folders())
 
     def last_batch(self) -> int:
         """The number of the newest batch, or -1 for a table that was never written."""
@@ -120,7 +143,7 @@ class Table:
             return 0
         number = self.last_batch() + 1 if batch is None else batch
         staged.draft.publish(f"{self.versions.current()}/{BATCH}={number}")
-        self._changed(replaced=False)
+        self._changed()
         return staged.row_count
 
     def append(self, rows: DataFrame, batch: int | None = None) -> int:
@@ -135,11 +158,23 @@ class Table:
     def replace(self, rows: DataFrame, batch: int = 0) -> int:
         """Swap the table's content for `rows`, which may be computed from the table itself."""
         with self.versions.new() as folder:
-            row_count = self._write(rows, f"{folder}/{BATCH}={batch}")
-        self._changed(replaced=True)
+            row_count = self._write(rows, f"{folder}/{BATCH}={batch}", alone=True)
+        self._changed()
         return row_count
 
-    def _write(self, rows: DataFrame, path: str) -> int:
+    def rewrite(self, batches: Collection[int], rows: DataFrame) -> None:
+        """Swap some batches for one that holds all their rows, updated, and perhaps new ones.
+
+        The other batches are neither read nor copied.
+        """
+        kept = [folder for batch, folder in self.batch_folders().items() if batch not in batches]
+        with self.versions.new() as folder:
+            self._write(rows, f"{folder}/{BATCH}={self.last_batch() + 1}")
+            self.versions.storage.write_text(f"{folder}/_kept", "\n".join(kept))
+        self._changed()
+
+    def _write(self, rows: DataFrame, path: str, alone: bool = False) -> int:
+        """Write a batch that will follow the present ones, or stand `alone`."""
         fields = [*self.schema, *(field for field in self._audit if field.name in rows.columns)]
         typed = rows.selectExpr(
             *(f"CAST({f.name} AS {f.dataType.simpleString()}) AS {f.name}" for f in fields)
@@ -150,7 +185,7 @@ class Table:
         counted.write.partitionBy(*self._partition_by).parquet(path)
         return written.get["row_count"]
 
-    def _changed(self, replaced: bool) -> None:
+    def _changed(self) -> None:
         """Called after each visible change, for tables that others must be told about."""
 
 

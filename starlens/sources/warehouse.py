@@ -2,18 +2,24 @@
 
 from __future__ import annotations
 
+import io
+import json
 from collections.abc import Callable
 from dataclasses import asdict
+from functools import cached_property
 
-from pyspark.sql import DataFrame, SparkSession
+import pyarrow.parquet as pq
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import IntegerType, LongType, StringType, StructField, StructType
 
+from starlens.operators.keys import narrowed_to
 from starlens.operators.rows import union_all
 from starlens.schema import DATES, DOCTORS, PRODUCTS, REPS, SALES, TABLES, TERRITORIES, TableSpec
 from starlens.session import concurrently, small_frame
-from starlens.sources.storage import Storage
-from starlens.sources.tables import Table
+from starlens.sources.storage import Storage, without_wildcards
+from starlens.sources.tables import BATCH, Table
 
 # How a row got there: its delivery, that delivery's high-water mark, and what the last merge did.
 AUDIT_COLUMNS = (
@@ -22,14 +28,25 @@ AUDIT_COLUMNS = (
     StructField("action", StringType()),
 )
 
+# A file in each batch with the largest key of the whole table once that batch is in it.
+LARGEST_KEY = "_largest_key"
+
+# A folder of each table with a file of no rows, from which SQL learns the columns of an empty one.
+_BLANK = "blank"
+
 _CONSTRAINTS = ("max_length", "required", "refers_to")
 
 
 class Star:
     """The tables of the star as DataFrames. Each is opened on first use and then stays fixed."""
 
-    def __init__(self, open_table: Callable[[TableSpec], DataFrame]):
+    def __init__(
+        self,
+        open_table: Callable[[TableSpec], DataFrame],
+        last_sale_id: Callable[[], int | None] | None = None,
+    ):
         self._open_table = open_table
+        self._last_sale_id = last_sale_id or (lambda: self.sales.agg(F.max("sale_id")).first()[0])
         self._opened: dict[str, DataFrame] = {}
 
     @classmethod
@@ -49,9 +66,10 @@ class Star:
     territories = property(lambda self: self[TERRITORIES])
     sales = property(lambda self: self[SALES])
 
-    def high_water_mark(self) -> DataFrame:
-        """One row with the largest `sale_id`, or 0 if there are no sales."""
-        return self.sales.selectExpr("coalesce(max(sale_id), 0) AS mark")
+    @cached_property
+    def high_water_mark(self) -> int:
+        """The largest `sale_id`, or 0 without sales. A warehouse knows it without a scan."""
+        return self._last_sale_id() or 0
 
     def dated_sales(self) -> DataFrame:
         """The sales that match a calendar day, with that `date`."""
@@ -61,42 +79,55 @@ class Star:
 # What a report reads: a star, a warehouse or its location, or a snapshot of `<table>.parquet`.
 type Source = Star | Warehouse | str
 
-_watchers: dict[SparkSession, tuple[str, Callable[[bool], None]]] = {}
-
-
-def watch(spark: SparkSession, source: Source, on_change: Callable[[bool], None]) -> None:
-    """Call `on_change(replaced)` whenever this session writes to the warehouse at `source`.
-
-    A DataFrame remembers which files its tables had, so whoever keeps one has to be told. A session
-    has one watcher at a time.
-    """
-    location = source.location if isinstance(source, Warehouse) else str(source).rstrip("/")
-    _watchers[spark] = (location, on_change)
+# The warehouse whose tables each session's SQL knows by name.
+_exposed: dict[SparkSession, Warehouse | None] = {}
 
 
 def snapshot_path(folder: str, table_name: str) -> str:
     return f"{folder}/{table_name}.parquet"
 
 
+def find_warehouse(spark: SparkSession, source: Source) -> Warehouse | None:
+    """The warehouse that a source is or names; None for a star or a snapshot."""
+    if isinstance(source, (Warehouse, Star)):
+        return source if isinstance(source, Warehouse) else None
+    storage = Storage(spark, str(source))
+    for spec in TABLES:
+        if storage.exists(snapshot_path(source, spec.name)):
+            return None
+        if storage.exists(f"{source}/{spec.name}"):
+            return Warehouse(spark, source)
+    return None
+
+
 def open_star(spark: SparkSession, source: Source) -> Star:
     """The tables of any source. Only those that a job uses have to exist."""
     if isinstance(source, Star):
         return source
-    if isinstance(source, Warehouse):
-        return source.star()
+    if warehouse := find_warehouse(spark, source):
+        return warehouse.star()
     storage = Storage(spark, str(source))
 
     def open_table(spec: TableSpec) -> DataFrame:
         path = snapshot_path(source, spec.name)
-        if storage.exists(path):
-            return spark.read.schema(spec.ddl).parquet(path)
-        if not storage.exists(f"{source}/{spec.name}"):
+        if not storage.exists(path):
             raise FileNotFoundError(f"{source} has no table {spec.name}")
-        return Warehouse(spark, source).table(spec).read()
+        return spark.read.schema(spec.ddl).parquet(path)
 
     return Star(open_table)
 
 
+def expose_tables(spark: SparkSession, source: Source) -> None:
+    """Let this session's SQL name the six tables. A warehouse's show every load, by any writer."""
+    warehouse = _exposed[spark] = find_warehouse(spark, source)
+    star = open_star(spark, source)
+    for spec in TABLES:
+        if warehouse:
+            warehouse.table(spec).expose(spark)
+        else:
+            star[spec].createOrReplaceTempView(spec.name)
+
+
 class WarehouseTable(Table):
     """One of the six tables, kept in step with the session's catalog and views."""
 
@@ -109,13 +140,17 @@ class WarehouseTable(Table):
 
     def create(self) -> WarehouseTable:
         super().create()
+        blank = f"{self.location}/{_BLANK}/columns.parquet"
+        if not self.versions.storage.exists(blank):
+            pq.write_table(to_arrow_schema(self.schema).empty_table(), content := io.BytesIO())
+            self.versions.storage.write_bytes(blank, content.getvalue())
         if self._registered():
             # A job may have replaced the table and died before it could tell the catalog.
             self._update_catalog()
         elif self.sql_name:
             self.spark.catalog.createTable(
                 self.sql_name,
-                self._full_name(self.versions.current()),
+                self._pattern(self.live_folders()),
                 "parquet",
                 self._schema_with_constraints(),
                 self._description(),
@@ -123,11 +158,43 @@ class WarehouseTable(Table):
             )
         return self
 
-    def _full_name(self, path: str) -> str:
-        return self.versions.storage.full_name(path)
+    def largest_key(self) -> int | None:
+        """The largest stored key, or None. It takes a scan only if the last writer left no note."""
+        folders = self.batch_folders()
+        if not folders:
+            return None
+        newest = f"{self.location}/{folders[max(folders)]}"
+        note = self.versions.storage.read_text(f"{newest}/{LARGEST_KEY}")
+        return json.loads(note) if note else self.read().agg(F.max(self.spec.key)).first()[0]
+
+    def among(self, wanted: DataFrame, *extra: str) -> DataFrame:
+        """As few of the stored rows as is cheap, but all whose key is in `wanted`."""
+        return narrowed_to(self.read(*extra), wanted, self.spec.key, self.largest_key() or 0)
+
+    def expose(self, session: SparkSession) -> None:
+        """Name the table in a session. As a view of SQL text, it lists its files at every read."""
+        own_batches = f"v{self.versions.latest()}/{BATCH}=*"
+        files = self._pattern([_BLANK, own_batches, *self.kept_batches().values()])
+        session.sql(
+            f"CREATE OR REPLACE TEMPORARY VIEW {self.spec.name} AS "
+            f"SELECT {', '.join(self.spec.columns)} FROM parquet.`{files.replace('`', '``')}`"
+        )
+
+    def _write(self, rows: DataFrame, path: str, alone: bool = False) -> int:
+        written = Observation()
+        largest = F.expr(f"max(bigint({self.spec.key})) AS key")
+        row_count = super()._write(rows.observe(written, largest), path)
+        known = {written.get["key"], None if alone else self.largest_key()} - {None}
+        note = json.dumps(max(known, default=None))
+        self.versions.storage.write_text(f"{path}/{LARGEST_KEY}", note)
+        return row_count
+
+    def _pattern(self, folders: list[str]) -> str:
+        home = without_wildcards(self.versions.storage.full_name(self.location))
+        return f"{home}/{folders[0]}" if len(folders) == 1 else f"{home}/{{{','.join(folders)}}}"
 
     def _description(self) -> str:
-        return f"Kept by Starlens at {self._full_name(self.location)}"
+        return f"Kept by Starlens at {self.versions.storage.full_name(self.location)}"
 
     def _registered(self) -> bool:
         if not self.sql_name or not self.spark.catalog.tableExists(self.sql_name):
@@ -144,16 +211,17 @@ class WarehouseTable(Table):
         return schema
 
     def _update_catalog(self) -> None:
-        folder = _sql_text(self._full_name(self.versions.current()))
+        folder = _sql_text(self._pattern(self.live_folders()))
         self.spark.sql(f"ALTER TABLE {self.sql_name} SET LOCATION {folder}")
         self.spark.catalog.refreshTable(self.sql_name)
 
-    def _changed(self, replaced: bool) -> None:
+    def _changed(self) -> None:
         if self._registered():
             self._update_catalog()
-        watched, on_change = _watchers.get(self.spark, (None, None))
-        if watched == self._warehouse.location:
-            on_change(replaced)
+        for session, warehouse in list(_exposed.items()):
+            is_running = warehouse and session.sparkContext is self.spark.sparkContext
+            if is_running and warehouse.full_name == self._warehouse.full_name:
+                warehouse.table(self.spec).expose(session)
 
 
 class Warehouse:
@@ -166,18 +234,22 @@ class Warehouse:
         self.location = str(location).rstrip("/")
         self.database = database
 
+    @cached_property
+    def full_name(self) -> str:
+        """The one spelling of the location."""
+        return Storage(self.spark, self.location).full_name(self.location)
+
     def table(self, spec: TableSpec) -> WarehouseTable:
         return WarehouseTable(self, spec)
 
     def star(self) -> Star:
-        return Star(lambda spec: self.table(spec).read())
+        return Star(lambda spec: self.table(spec).read(), lambda: self.table(SALES).largest_key())
 
     def create_tables(self) -> Warehouse:
         """Create the database and whichever tables are absent; existing ones keep their rows."""
         if self.database:
             # Dropping a database empties its folder, so that folder must not hold the tables.
-            home = Storage(self.spark, self.location).full_name(self.location)
-            folder = _sql_text(f"{home}/_database")
+            folder = _sql_text(f"{self.full_name}/_database")
             self.spark.sql(f"CREATE DATABASE IF NOT EXISTS {self.database} LOCATION {folder}")
         for spec in TABLES:
             self.table(spec).create()

@@ -14,10 +14,11 @@ from starlens.loading.lenient import Quarantine, append_new
 from starlens.quality.constraints import screen_members, screen_sales
 from starlens.schema import SALES
 from starlens.session import together
+from starlens.sources.csv_files import CsvRules
 from starlens.sources.storage import materialize
 from starlens.sources.tables import Table
 from starlens.sources.warehouse import Source, WarehouseTable, open_star
-from starlens.streaming.plumbing import start, stream_deliveries, with_line_ids
+from starlens.streaming.plumbing import follow_deliveries
 
 
 class ContinuousLoad:
@@ -35,13 +36,14 @@ class ContinuousLoad:
         self._location = location
         self._dimensions = dimensions
 
-    def start(self, inbox: str, every: str | None = None) -> StreamingQuery:
-        lines = stream_deliveries(self.table.spark, inbox, self.table.spec)
-        return start(lines, self.load_batch, self._location, every)
+    def start(
+        self, inbox: str, every: str | None = None, rules: CsvRules = CsvRules()
+    ) -> StreamingQuery:
+        spark, spec = self.table.spark, self.table.spec
+        return follow_deliveries(spark, inbox, spec, self.load_batch, self._location, every, rules)
 
-    def load_batch(self, batch: DataFrame, batch_id: int) -> None:
+    def load_batch(self, lines: DataFrame, batch_id: int) -> None:
         spark, spec = self.table.spark, self.table.spec
-        lines = with_line_ids(batch)
         screened = materialize(
             screen_sales(lines, open_star(spark, self._dimensions))
             if spec is SALES
@@ -73,16 +75,17 @@ class DeliveryMonitor:
         schema = ", ".join(["delivery_no int", *(f"{name} bigint" for name in self.TESTS)])
         self._batch_counts = Table(spark, f"{location}/counts", schema).create()
 
-    def start(self, inbox: str, every: str | None = None) -> StreamingQuery:
-        lines = stream_deliveries(self._spark, inbox, SALES).drop("file_part")
-        return start(lines, self.count_batch, self._location, every)
+    def start(
+        self, inbox: str, every: str | None = None, rules: CsvRules = CsvRules()
+    ) -> StreamingQuery:
+        spark, location = self._spark, self._location
+        return follow_deliveries(spark, inbox, SALES, self.count_batch, location, every, rules)
 
     def count_batch(self, lines: DataFrame, batch_id: int) -> None:
         star = open_star(self._spark, self._warehouse)
-        mark = star.high_water_mark().scalar()
         counts = (
             screen_sales(lines, star)
-            .withColumn("mark", mark)
+            .withColumn("mark", F.lit(star.high_water_mark))
             .groupBy("delivery_no")
             .agg(*(F.expr(f"count_if({test}) AS {name}") for name, test in self.TESTS.items()))
         )

@@ -2,41 +2,58 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from starlens.schema import SALES, TableSpec
-from starlens.sources.csv_files import FILE_PART, LINE_ID, RAGGED_LINE, READ_OPTIONS, text_schema
-from starlens.sources.feeds import delivered_columns, delivered_file, delivery_folder
+from starlens.sources.csv_files import CsvRules, read_delivered_file
+from starlens.sources.feeds import delivered_file, delivery_folder
+from starlens.sources.storage import without_wildcards
 
 # By default Spark ignores a file that is a week older than the newest one it has seen.
 _ANY_AGE = {"maxFileAge": "36500d"}
 
 # A long backlog is worked off in batches of this size, so that a failure costs only one of them.
-MAX_BATCH_BYTES = 2**40
+MAX_BATCH_BYTES = 2**38
 
+_FILE_COLUMNS = "path string, modificationTime timestamp, length bigint, content binary"
 
-def stream_deliveries(spark: SparkSession, inbox: str, spec: TableSpec) -> DataFrame:
-    """One table's lines, as raw text, from the delivery folders that appear in an inbox.
+# How many batch numbers are set aside for each trigger of a delivery stream.
+_BATCHES_PER_TRIGGER = 1_000_000
 
-    Move each delivery in whole, by renaming its folder. A header that is not in the usual order
-    stops the stream rather than swap values between columns.
+
+def follow_deliveries(
+    spark: SparkSession,
+    inbox: str,
+    spec: TableSpec,
+    handle: Callable[[DataFrame, int], None],
+    location: str,
+    every: str | None,
+    rules: CsvRules = CsvRules(),
+) -> StreamingQuery:
+    """`start` a stream of one table's lines, from the delivery folders that appear in an inbox.
+
+    Move each delivery in whole, by renaming its folder. Spark's own limits on a batch go by the
+    age of single files, and so would cut deliveries and reorder them. Here Spark only tracks which
+    files are new. They are read as the regular load reads them, and reach `handle` in batches of
+    whole deliveries, in ascending order, under rising numbers that a replay repeats.
     """
-    schema = text_schema([*delivered_columns(spec), RAGGED_LINE]).add("delivery_no", "integer")
-    return (
-        spark.readStream.schema(schema)
-        .options(**READ_OPTIONS, **_ANY_AGE)
-        .options(enforceSchema=False, columnNameOfCorruptRecord=RAGGED_LINE, basePath=inbox)
-        .csv(delivered_file(delivery_folder(inbox, "*"), spec))
-        .selectExpr("*", f"{FILE_PART} AS file_part")
-    )
 
+    def read_in_batches(files: DataFrame, trigger: int) -> None:
+        for step, paths in enumerate(_whole_deliveries(files)):
+            lines = read_delivered_file(spark, paths, spec, rules, basePath=inbox)
+            handle(lines, trigger * _BATCHES_PER_TRIGGER + step)
 
-def with_line_ids(batch: DataFrame) -> DataFrame:
-    """Give a micro-batch of `stream_deliveries` the `line_id` that orders each file's lines."""
-    return batch.selectExpr(LINE_ID.format(part="file_part"), "* EXCEPT (file_part)")
+    landed = (
+        spark.readStream.format("binaryFile")
+        .schema(f"{_FILE_COLUMNS}, delivery_no int")
+        .load(delivered_file(delivery_folder(inbox, "*"), spec), basePath=inbox, **_ANY_AGE)
+        .select("delivery_no", "path", "length")
+    )
+    return start(landed, read_in_batches, location, every)
 
 
 def stream_sales(spark: SparkSession, path: str, batch_bytes: int = MAX_BATCH_BYTES) -> DataFrame:
@@ -65,3 +82,17 @@ def start(
         .trigger(**trigger)
         .start(checkpointLocation=f"{location}/progress")
     )
+
+
+def _whole_deliveries(files: DataFrame) -> Iterator[list[str]]:
+    """The paths of one batch after another. Only a single delivery can exceed the size limit."""
+    deliveries = files.groupBy("delivery_no").agg(F.sum("length"), F.collect_list("path"))
+    batch, filled = [], 0
+    for _, size, paths in sorted(deliveries.collect()):
+        if batch and filled + size > MAX_BATCH_BYTES:
+            yield batch
+            batch, filled = [], 0
+        batch += map(without_wildcards, paths)
+        filled += size
+    if batch:
+        yield batch

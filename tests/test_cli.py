@@ -23,11 +23,30 @@ def test_load_query_and_export(spark, tmp_path, capsys):
     main(["run", "idle_listings", warehouse, *options])
     assert_rows(spark.read.parquet(f"{tmp_path}/idle/v1"), [(1, 1, 10)])
 
+    main(["run", "doctor_insights", warehouse, *options])
+    assert spark.read.parquet(f"{tmp_path}/idle/v2").first().days_since_last_prescription == 10
+    with pytest.raises(SystemExit, match="takes no --as-of"):
+        main(["run", "rep_performance", warehouse, *options])
+
     main(["export", warehouse, f"{tmp_path}/export"])
     assert main(["load", f"{tmp_path}/export/v1", f"{tmp_path}/copy"]) == 0
     assert "fact_sales: loaded, 1 read, 1 inserted" in capsys.readouterr().out
 
 
+def test_reject_inspect_and_recover(spark, warehouse, tmp_path, capsys):
+    bad = write_delivery(tmp_path / "delivery_no=2", fact_sales=sales_file((6, "tbd")))
+    assert main(["load", bad, warehouse.location, "--splittable"]) == 1
+    capsys.readouterr()
+    main(["outstanding", warehouse.location])
+    assert "misfit in revenue" in capsys.readouterr().out
+
+    corrected = write_delivery(tmp_path / "corrected", fact_sales=sales_file((6, 60)))
+    main(["extract", f"{corrected}/fact_sales.csv"])
+    assert main(["recover", corrected, warehouse.location, "--delivery-no", "2"]) == 0
+    printed = capsys.readouterr().out
+    assert "1 records read" in printed and "1 read, 1 inserted" in printed
+
+
 def test_train_then_score(spark, awkward, tmp_path, capsys):
     main(["train", awkward, f"{tmp_path}/model", "--trees", "3", "--max-depth", "2"])
     main(["run", "lag_features", awkward, "--output", f"{tmp_path}/rows"])

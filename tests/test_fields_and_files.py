@@ -13,12 +13,15 @@ from starlens.quality.conforming import (
     fitting_rows,
     infer_types,
     misfit_fields,
+    read_inferred,
     read_typed,
 )
 from starlens.schema import DATES, DOCTORS, REPS, SALES, TERRITORIES, RefusedFile
 from starlens.session import small_frame
-from starlens.sources.csv_files import read_csv, read_delivered_file, write_csv
+from starlens.sources import csv_files
+from starlens.sources.csv_files import CsvRules, read_csv, read_delivered_file, write_csv
 from starlens.sources.feeds import delivered_file, list_deliveries, restore_deliveries
+from starlens.sources.storage import Storage
 from tests.comparing import assert_rows
 from tests.snapshots import records
 
@@ -101,20 +104,51 @@ def test_any_text_survives_a_csv_file(spark, tmp_path):
     assert_rows(read_csv(spark, f"{tmp_path}/out"), rows + [(None, None)])
 
 
-@pytest.mark.parametrize(("name", "tasks"), [('a "b", c', 4), ("two\nlines", 1), ("car\riage", 1)])
-def test_a_large_file_is_shared_unless_a_field_spans_lines(spark, tmp_path, settings, name, tasks):
-    rows = [(str(n), name if n == 150 else " plain ") for n in range(300)]
-    path = f"{tmp_path}/doctors"
-    write_csv(small_frame(spark, rows, "doctor_key string, doctor_name string").coalesce(1), path)
-    settings({"spark.sql.files.maxPartitionBytes": "1000"})
-    lines = read_delivered_file(spark, path, DOCTORS)
-    assert lines.rdd.getNumPartitions() == tasks
-    assert [tuple(row[1:]) for row in lines.orderBy("line_id").collect()] == [
-        (*row, None) for row in rows
+@pytest.mark.parametrize("split_size", ["1k", "128m"])
+@pytest.mark.parametrize("splittable", [False, True])
+def test_untidy_lines_read_alike_at_every_size(spark, tmp_path, settings, splittable, split_size):
+    # Each line with the name that it holds, and whether it is ragged.
+    forms = [
+        ("{0}, plain \n", " plain ", False),
+        ("{0},windows\r\n\r\n  \r\n", "windows", False),
+        ('{0},"a ""b"", c"\r\n\n \n', 'a "b", c', False),
+        ("{0}\n", None, False),
+        ("{0},\r\n", None, False),
+        ("{0},x,\n", "x", True),
+        ('{0},5",6"\n', '5"', True),
     ]
+    if not splittable:
+        forms += [(f'{{0}},"{text}"\r\n', text, False) for text in ("a\n\nb", "a\r\nb", "c\r")]
+    lines = [(n, *forms[n % len(forms)]) for n in range(300)]
+    content = "doctor_key,doctor_name\r\n" + "".join(line.format(n) for n, line, *_ in lines)
+    (tmp_path / "f.csv").write_bytes(content.encode())
+    settings({"spark.sql.files.maxPartitionBytes": split_size})
+
+    read = read_delivered_file(spark, f"{tmp_path}/f.csv", DOCTORS, CsvRules(splittable=splittable))
+    assert (read.rdd.getNumPartitions() > 1) == (splittable and split_size == "1k")
+    found = read.orderBy("line_id").selectExpr(
+        "int(doctor_key)", "doctor_name", "ragged_line IS NOT NULL"
+    )
+    assert [tuple(row) for row in found.collect()] == [(n, *rest) for n, _, *rest in lines]
+
+
+@pytest.mark.parametrize("splittable", [False, True])
+def test_a_file_of_one_column_tells_blank_lines_from_values(spark, tmp_path, splittable):
+    (tmp_path / "f.csv").write_text('name\n  \n"  "\n\nlast')
+    rows = read_csv(spark, f"{tmp_path}/f.csv", CsvRules(splittable=splittable))
+    assert_rows(rows, [("  ",), ("last",)])
 
 
-def test_each_file_binds_by_its_own_header(spark, tmp_path):
+def test_the_headers_of_many_parts_are_read_by_tasks(spark, tmp_path, monkeypatch):
+    monkeypatch.delattr(Storage, "first_line")
+    parts = csv_files.DIRECT_HEADERS + 1
+    write_csv(spark.range(0, 100, 1, parts), f"{tmp_path}/out")
+    assert_rows(read_csv(spark, f"{tmp_path}/out"), [(str(n),) for n in range(100)])
+
+
+@pytest.mark.parametrize("direct_headers", [0, 16])
+def test_each_file_binds_by_its_own_header(spark, tmp_path, monkeypatch, direct_headers):
+    monkeypatch.setattr(csv_files, "DIRECT_HEADERS", direct_headers)
     (tmp_path / "a [1] 5%.csv").write_text("sale_id,revenue,marketing_spend\n1,10,2\n")
     from_a_spreadsheet = '\ufeffMarketing_Spend,"revenue",sale_id\r\n4,30,2\r\n'
     (tmp_path / "b.csv").write_bytes(from_a_spreadsheet.encode())
@@ -152,6 +186,24 @@ def test_one_odd_value_changes_the_inferred_type(spark):
     )
 
 
+def test_a_file_without_a_schema_comes_typed_and_padded(spark, tmp_path):
+    (tmp_path / "f.csv").write_text("id,a.b,ok,value,none\n 1,2.5,TRUE, x \n\n+2,3\r\n-3\n")
+    extract = read_inferred(spark, f"{tmp_path}/f.csv")
+    assert extract.record_count == 3
+    assert [*extract.inferred_types.values()] == ["integer", "number", "boolean", "text", "empty"]
+    assert extract.rows.dtypes[:3] == [("id", "bigint"), ("a.b", "double"), ("ok", "boolean")]
+    assert_rows(
+        extract.rows.drop("none"),
+        [(1, 2.5, True, " x "), (2, 3.0, None, None), (-3, None, None, None)],
+    )
+
+
+def test_an_inferred_integer_that_is_too_large_is_not_lost_silently(spark, tmp_path):
+    (tmp_path / "f.csv").write_text(f"id,other\n{2**63}\n")
+    with pytest.raises(Exception, match="out of range"):
+        read_inferred(spark, f"{tmp_path}/f.csv").rows.collect()
+
+
 def test_restored_files_keep_the_order_of_their_lines_across_parts(spark, make_snapshot, settings):
     lines = [((n * 37) % 500, 4, (n * 37) % 500) for n in range(500)]
     snapshot = make_snapshot(feed_doctor=records("line_id delivery_no doctor_key", *lines))

@@ -13,7 +13,14 @@ from starlens.forecasting import (
 )
 from starlens.loading import calendar, calendar_sql, history, history_sql
 from starlens.plans import publishing, publishing_sql, rehearsals, rehearsals_sql
-from starlens.quality import audits, audits_sql, checks, checks_sql
+from starlens.quality import (
+    audits,
+    audits_sql,
+    checks,
+    checks_sql,
+    reconciliation,
+    reconciliation_sql,
+)
 from starlens.streaming import replays, replays_sql
 from tests.comparing import assert_matches_sql
 
@@ -26,6 +33,7 @@ STATEMENTS = {
     audits.ignored_dimension_changes: audits_sql.IGNORED_DOCTOR_CHANGES_SQL,
     audits.double_entered_sales: audits_sql.DOUBLE_ENTERED_SALES_SQL,
     audits.members_without_sales: audits_sql.MEMBERS_WITHOUT_SALES_SQL,
+    reconciliation.report_reconciliation: reconciliation_sql.REPORT_RECONCILIATION_SQL,
     calendar.calendar_dimension: calendar_sql.CALENDAR_DIMENSION_SQL,
     history.doctor_dimension_history: history_sql.DOCTOR_HISTORY_SQL,
     publishing.star_csv_export: publishing_sql.EXPORT_TOTALS_SQL,
@@ -36,6 +44,7 @@ STATEMENTS = {
     rehearsals.warehouse_initial_load: rehearsals_sql.INITIAL_LOAD_LOG_SQL,
     rehearsals.warehouse_incremental_load: rehearsals_sql.INCREMENTAL_LOAD_LOG_SQL,
     rehearsals.load_then_report: rehearsals_sql.STANDING_MOVES_SQL,
+    rehearsals.shared_warehouse_views: rehearsals_sql.VIEW_TOTALS_AROUND_LOAD_SQL,
     rehearsals.load_dimension: rehearsals_sql.LOADED_DOCTORS_SQL,
     rehearsals.incremental_fact_load: rehearsals_sql.APPENDED_SALES_SQL,
     rehearsals.fact_load_with_quarantine: rehearsals_sql.LINE_OUTCOMES_SQL,

@@ -7,7 +7,9 @@ from pathlib import Path
 import pytest
 
 from starlens.loading.calendar import build_calendar
-from starlens.loading.deliveries import load_delivery, load_files
+from starlens.loading.deliveries import load_delivery, load_files, load_inbox, recover_sales
+from starlens.loading.history import doctor_dimension_history
+from starlens.loading.journal import Journal
 from starlens.loading.lenient import Quarantine, append_new, load_sound_sales
 from starlens.loading.merging import MergeResult, merge_latest, read_with_actions
 from starlens.loading.strict import high_water_mark, prepare_sales
@@ -16,10 +18,12 @@ from starlens.plans.scheduled import load_and_report
 from starlens.quality.constraints import screen_sales
 from starlens.schema import DOCTORS, PRODUCTS, REPS, SALES
 from starlens.session import small_frame
-from starlens.sources.tables import KeyedTable
+from starlens.sources.csv_files import CsvRules
+from starlens.sources.tables import KeyedTable, Table
 from starlens.sources.warehouse import Warehouse
 from tests.comparing import assert_rows
 from tests.deliveries import MEMBERS, sales_file, write_delivery
+from tests.snapshots import records
 
 STORED = [(1, 10), (5, 50)]
 
@@ -105,10 +109,58 @@ def test_a_missing_file_is_reported(spark, warehouse, tmp_path):
     assert "dim_date.csv" in first.reason
 
 
-def test_the_mark_is_the_largest_id_of_any_batch(spark, warehouse):
+def test_short_lines_are_padded_unless_the_rules_forbid_it(spark, warehouse, tmp_path):
+    folder = write_delivery(tmp_path / "d", fact_sales=sales_file((6, 60)) + "2,1,1\n  \n7,1\n")
+    strict = load_delivery(spark, folder, warehouse, rules=CsvRules(pad_short_lines=False))[-1]
+    padded = load_delivery(spark, folder, warehouse)[-1]
+    assert (strict.status, padded.status, padded.rows_read) == ("rejected", "loaded", 3)
+    assert_rows(revenue_by_id(warehouse), [*STORED, (6, 60), (7, None)])
+
+
+def test_a_rejected_delivery_stays_rejected_until_corrected(spark, warehouse, tmp_path):
+    inbox = tmp_path / "inbox"
+    write_delivery(inbox / "delivery_no=2", fact_sales=sales_file((6, "tbd"), (7, 70)))
+    write_delivery(inbox / "delivery_no=3", fact_sales=sales_file((7, 71), (9, 90)))
+
+    def run() -> dict:
+        runs = load_inbox(spark, str(inbox), warehouse.location).items()
+        return {number: (files[-1].status, files[-1].rows_inserted) for number, files in runs}
+
+    assert run() == {2: ("rejected", 0), 3: ("loaded", 2)}
+    assert run() == {2: ("rejected", 0)}
+    (inbox / "delivery_no=2/fact_sales.csv").write_text(sales_file((3, 30), (6, 60), (7, 70)))
+    assert run() == {2: ("loaded", 1)}
+    assert run() == {}
+    assert_rows(revenue_by_id(warehouse), [*STORED, (6, 60), (7, 71), (9, 90)])
+
+
+def test_sales_that_never_ran_are_recovered_by_their_original_mark(spark, warehouse, tmp_path):
+    blocked = write_delivery(tmp_path / "delivery_no=2", dim_territory="territory_key\nnone\n")
+    load_delivery(spark, blocked, warehouse)
+    load_delivery(spark, write_delivery(tmp_path / "x", fact_sales=sales_file((9, 90))), warehouse)
+    owed = Journal(warehouse).outstanding().where("table_name = 'fact_sales'")
+    assert_rows(owed, [(2, "fact_sales", "not_run", "dim_territory was rejected", 5)])
+
+    faulty = write_delivery(tmp_path / "faulty", fact_sales=sales_file((6, 1), (9, 1), (9, 1)))
+    sound = write_delivery(tmp_path / "sound", fact_sales=sales_file((6, 60), (9, 1)))
+    results = [recover_sales(spark, f, warehouse.location, 2) for f in (faulty, sound, sound)]
+    outcomes = [(result.status, result.rows_inserted) for result in results]
+    assert outcomes == [("rejected", 0), ("loaded", 1), ("loaded", 0)]
+    assert_rows(revenue_by_id(warehouse), [*STORED, (6, 60), (9, 90)])
+    assert_rows(Journal(warehouse).outstanding().select("table_name"), [("dim_territory",)])
+
+
+def test_the_mark_covers_every_batch_and_needs_no_scan(spark, warehouse, monkeypatch):
     table = warehouse.table(SALES)
     append_new(table, screen_sales(sales_lines(spark, (2, "20", 1)), warehouse.star()))
-    assert high_water_mark(table) == 5
+    monkeypatch.delattr(Table, "read")
+    assert high_water_mark(table) == warehouse.star().high_water_mark == 5
+
+
+def test_ids_above_the_mark_are_not_looked_up(spark, warehouse):
+    table = warehouse.table(SALES)
+    assert table.among(sales_lines(spark, (6, "1", 1), (7, "1", 1))).inputFiles() == []
+    assert_rows(table.among(sales_lines(spark, (5, "1", 1), (7, "1", 1))).select("sale_id"), [(5,)])
 
 
 def test_a_load_that_dies_at_either_point_can_be_repeated(spark, warehouse, tmp_path):
@@ -159,6 +211,34 @@ def test_the_latest_sound_correction_wins_and_a_second_merge_is_idle(spark, ware
     )
 
 
+def test_a_merge_rewrites_only_the_batches_that_it_changes(spark, warehouse, deliver):
+    def merge(*lines):
+        merge_latest(table, screen_sales(sales_lines(spark, *lines), warehouse.star()))
+        return set(table.read().inputFiles())
+
+    table = warehouse.table(SALES)
+    first_load = set(table.read().inputFiles())
+    deliver(fact_sales=sales_file((6, 60), (7, 70)))
+    corrected = merge((6, "61", 1))
+    assert first_load < corrected
+    assert merge((1, "11", 1)) & corrected == corrected - first_load
+
+    deliver(fact_sales=sales_file((7, 1), (8, 80)))
+    assert_rows(
+        read_with_actions(table).select("sale_id", "revenue", "action"),
+        [(1, 11, "updated"), (5, 50, "kept"), (6, 61, "kept"), (7, 70, "kept"), (8, 80, "kept")],
+    )
+
+
+def test_stored_empty_text_delivered_again_is_no_new_version(spark, make_snapshot):
+    snapshot = make_snapshot(
+        dim_doctor=records("doctor_key city", (1, "")),
+        feed_doctor=records("line_id delivery_no doctor_key city", (1, 1, 1, ""), (2, 2, 1, "Ulm")),
+    )
+    versions = doctor_dimension_history(spark, snapshot).select("city", "valid_from", "valid_until")
+    assert_rows(versions, [("", None, 2), ("Ulm", 2, None)])
+
+
 def test_the_summary_rewrites_only_touched_quarters_and_survives_a_stop(
     spark, warehouse, tmp_path, monkeypatch
 ):

@@ -8,7 +8,7 @@ from decimal import Decimal
 import numpy as np
 import pytest
 
-from starlens.functions.measures import ratio
+from starlens.functions.measures import ratio, sum_cents
 from starlens.operators import keys, ranking, sequences
 from starlens.operators.components import connected_components
 from starlens.operators.rows import descending, first_per_key, join_matching, last_per_key, leading
@@ -107,10 +107,18 @@ def test_null_keys_match_and_lead(spark):
 @pytest.mark.parametrize("broadcast_limit", [1, 100])
 def test_key_lookups_on_both_sides_of_the_broadcast_limit(spark, monkeypatch, broadcast_limit):
     monkeypatch.setattr(keys, "MAX_BROADCAST_KEYS", broadcast_limit)
-    stored, wanted = spark.range(-3, 10), small_frame(spark, [(-2,), (4,), (None,)], "id bigint")
-    narrowed = {row.id for row in keys.narrowed_to(stored, wanted, "id").collect()}
-    assert narrowed == ({-2, 4} if broadcast_limit == 100 else set(range(-2, 5)))
-    assert keys.without_keys(stored, wanted, "id", 3).count() == 11
+    stored, wanted = spark.range(-3, 10), small_frame(spark, zip([-2, 0, 8, 99, None]), "id bigint")
+    narrowed = {row.id for row in keys.narrowed_to(stored, wanted, "id", 9).collect()}
+    assert narrowed == ({-2, 0, 8} if broadcast_limit == 100 else {-2, -1, 0, 8})
+    assert keys.without_keys(stored, wanted, "id", 5).count() == 10
+
+
+@pytest.mark.parametrize("ansi", ["true", "false"])
+def test_a_sum_of_cents_outgrows_64_bits(spark, settings, ansi):
+    settings({"spark.sql.ansi.enabled": ansi})
+    amounts = spark.range(10**7).selectExpr("9999999999.99 AS gain", "-9999999999.99 AS loss")
+    total = Decimal("9999999999.99") * 10**7
+    assert_rows(amounts.agg(sum_cents("gain"), sum_cents("loss")), [(total, -total)])
 
 
 def test_equal_ratios_are_equal_doubles(spark):

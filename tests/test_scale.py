@@ -9,13 +9,16 @@ from pyspark import TaskContext
 from pyspark.sql import functions as F
 
 from starlens.loading.strict import prepare_sales
-from starlens.operators import keys
+from starlens.operators import keys, lookups
 from starlens.operators.rows import join_matching
 from starlens.operators.sequences import with_previous
-from starlens.reports import doctors, products, reps, territories, trends
+from starlens.quality import audits, checks
+from starlens.questions import accounts
+from starlens.reports import coverage, doctors, products, reps, returns, territories, trends, views
 from starlens.schema import SALES
-from starlens.sources import storage
+from starlens.sources.warehouse import Star
 from tests.comparing import assert_rows
+from tests.snapshots import records
 
 # Each report with the only sales columns that it may read.
 NEEDED_COLUMNS = {
@@ -60,6 +63,60 @@ def test_ranking_the_reps_does_not_go_back_to_the_sales(spark, sample, capsys):
     assert not re.search("fact_sales|Cartesian|NestedLoop|percentile", plan)
 
 
+@pytest.mark.parametrize("columns", ["*", "rep_name, roi_rank"])
+def test_the_rep_view_scans_the_sales_once(spark, sample, capsys, columns):
+    view = views.run_sql(spark, sample, f"SELECT {columns} FROM vw_rep_performance")
+    view.collect()
+    view.explain()
+    executed = capsys.readouterr().out.partition("== Initial Plan ==")[0]
+    assert len(re.findall(r"FileScan parquet \[[^]]*revenue", executed)) == 1
+
+
+@pytest.fixture
+def unaided(settings, monkeypatch):
+    """No broadcasts and no adaptive execution: whatever balance there is, is the library's own."""
+    settings({**MINIATURE, "spark.sql.adaptive.enabled": "false"})
+    monkeypatch.setattr(lookups, "MAX_BROADCAST_BYTES", -1)
+
+
+def test_a_hub_doctor_and_its_giant_group_are_spread(spark, unaided, monkeypatch):
+    def components(links):
+        assert largest_task_share(links) < 0.15
+        return links.toDF("node", "component")
+
+    monkeypatch.setattr(coverage, "connected_components", components)
+    visits = spark.range(6_000).selectExpr("id AS rep_key", "if(id % 3 = 0, -1, id) AS doctor_key")
+    groups = coverage.rep_coverage_groups(spark, Star.of(fact_sales=visits))
+    assert largest_task_share(groups) < 0.15
+
+
+def test_hospital_reach_salts_its_busy_doctors(spark, sample, unaided, capsys):
+    plan = plan_of(accounts.hospital_reach(spark, sample), capsys)
+    assert re.search(r"Left keys \[2\]: \[doctor_key#\w+, _salt", plan)
+
+
+@pytest.mark.parametrize("audit", [audits.skipped_sales_audit, checks.check_foreign_keys])
+def test_lines_without_an_id_or_with_one_unknown_key_are_spread(
+    spark, make_snapshot, unaided, audit
+):
+    lines = [(n, 1, (None, 0, -n)[n % 3], n if n % 3 else 7) for n in range(6_000)]
+    snapshot = make_snapshot(feed_sales=records("line_id delivery_no sale_id doctor_key", *lines))
+    assert largest_task_share(audit(spark, snapshot)) < 0.15
+
+
+def test_the_returns_of_one_order_are_spread(spark, unaided):
+    sales = spark.range(6_000).selectExpr(
+        "id AS sale_id", "1 AS date_key", "1 AS doctor_key", "1 AS product_key"
+    )
+    star = Star.of(
+        fact_sales=sales.withColumn("quantity_sold", F.expr("if(sale_id = 0, 9, -1)")),
+        dim_date=spark.sql("SELECT 1 AS date_key, DATE '2024-01-01' AS date"),
+    )
+    matched = returns.return_matching(spark, star, busy_above=100)
+    assert largest_task_share(matched) < 0.15
+    assert_rows(matched.groupBy("order_sale_id", "over_returned").count(), [(0, True, 5_999)])
+
+
 def test_group_totals_join_back_without_a_hot_task(spark, settings):
     settings(MINIATURE)
     rows = spark.range(0, 90_000, 1, 12).selectExpr("id", "if(id % 3 = 0, NULL, id % 999) AS k")
@@ -69,7 +126,7 @@ def test_group_totals_join_back_without_a_hot_task(spark, settings):
 @pytest.mark.parametrize("how", ["inner", "left"])
 def test_a_large_dimension_joins_evenly_without_adaptive_help(spark, settings, monkeypatch, how):
     settings({**MINIATURE, "spark.sql.adaptive.enabled": "false"})
-    monkeypatch.setattr(keys, "MAX_BROADCAST_MEMBERS", 10)
+    monkeypatch.setattr(lookups, "MAX_BROADCAST_BYTES", 100)
     key = "CASE id % 3 WHEN 0 THEN 7 WHEN 1 THEN id % 3001 END AS k"
     rows = spark.range(30_000).selectExpr(key, "id")
     members = spark.range(2_000).selectExpr("id AS k", "-id AS label")
@@ -85,13 +142,13 @@ def test_a_key_with_a_third_of_the_rows_on_one_day_is_sequenced_in_parallel(spar
     assert largest_task_share(with_previous(rows, "k", "day", "id", busy_above=500)) < 0.1
 
 
-@pytest.mark.parametrize(("limit", "broadcast"), [(9, False), (10, True)])
+@pytest.mark.parametrize(("limit", "broadcast"), [(239, False), (240, True)])
 def test_a_lookup_is_broadcast_only_up_to_its_limit(
     spark, settings, monkeypatch, capsys, limit, broadcast
 ):
     settings(MINIATURE)
-    monkeypatch.setattr(storage, "MAX_BROADCAST_ROWS", limit)
-    joined = spark.range(100).join(storage.lookup_table(spark.range(10)), "id")
+    monkeypatch.setattr(lookups, "MAX_BROADCAST_BYTES", limit)
+    joined = spark.range(100).join(lookups.Lookup(spark.range(10)).hinted, "id")
     assert ("BroadcastHashJoin" in plan_of(joined, capsys)) == broadcast
     assert joined.count() == 10
 

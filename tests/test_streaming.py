@@ -5,7 +5,7 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from starlens.schema import SALES
-from starlens.streaming import replays_sql
+from starlens.streaming import plumbing, replays_sql
 from starlens.streaming.live_reports import DoctorProfiles, RegionalTrends, RepLeaderboards
 from starlens.streaming.loads import ContinuousLoad, DeliveryMonitor
 from starlens.streaming.plumbing import stream_sales
@@ -101,10 +101,31 @@ def test_a_running_load_picks_up_a_delivery_that_lands_later(spark, warehouse, t
     assert_rows(job.table.read("loaded_in").where("sale_id = 3").select("loaded_in"), [(4,)])
 
 
-def test_a_reordered_header_stops_the_stream(spark, warehouse, tmp_path):
+def test_a_backlog_comes_in_bounded_batches_of_whole_deliveries(spark, tmp_path, monkeypatch):
+    content = sales_file((1, 1))
+    for number in (30, 4, 100, 2, 9):
+        parts = tmp_path / f"inbox/delivery_no={number}/fact_sales.csv"
+        parts.mkdir(parents=True)
+        for part in ("a", "b [1]"):
+            (parts / part).write_text(content)
+    monkeypatch.setattr(plumbing, "MAX_BATCH_BYTES", 5 * len(content))
+    batches = {}
+
+    def note(lines, batch_id):
+        batches[batch_id] = sorted(row.delivery_no for row in lines.collect())
+
+    inbox, state = f"{tmp_path}/inbox", f"{tmp_path}/state"
+    plumbing.follow_deliveries(spark, inbox, SALES, note, state, None).awaitTermination()
+    assert batches == {0: [2, 2, 4, 4], 1: [9, 9, 30, 30], 2: [100, 100]}
+
+
+def test_a_stream_binds_fields_by_name_and_stops_at_an_unknown_one(spark, warehouse, tmp_path):
     in_table_order = ",".join(SALES.columns) + "\n6,1,1,1,1,1,1,60,1,1\n"
     write_delivery(tmp_path / "inbox" / "delivery_no=1", fact_sales=in_table_order)
     job = ContinuousLoad(warehouse.table(SALES), f"{tmp_path}/load", warehouse.location)
-    with pytest.raises(StreamingQueryException):
+    job.start(f"{tmp_path}/inbox").awaitTermination()
+
+    write_delivery(tmp_path / "inbox" / "delivery_no=2", fact_sales="sale_id,colour\n7,red\n")
+    with pytest.raises(StreamingQueryException, match="colour"):
         job.start(f"{tmp_path}/inbox").awaitTermination()
-    assert job.table.read().count() == 2
+    assert_rows(job.table.read().select("sale_id", "revenue"), [(1, 10), (5, 50), (6, 60)])

@@ -1,18 +1,20 @@
 """Tables change all at once or not at all, and SQL finds them."""
 
+import datetime
 from types import SimpleNamespace
 
 import pytest
 
 from starlens.plans.publishing import cluster_sales, export_star, read_export, sales_wide_table
 from starlens.plans.rehearsals import create_star_tables, scratch_warehouse, warehouse_initial_load
-from starlens.reports.views import publish_views, run_sql
+from starlens.reports import doctors, products, reps, territories, trends
+from starlens.reports.views import open_views, publish_views, run_sql
 from starlens.schema import SALES, TABLES, TERRITORIES
 from starlens.sources import tables
 from starlens.sources.sandbox import Sandbox
 from starlens.sources.storage import scratch_folder, shared_folder
 from starlens.sources.tables import KeyedTable, Table
-from starlens.sources.warehouse import Warehouse, open_star
+from starlens.sources.warehouse import Warehouse, WarehouseTable, open_star
 from tests.comparing import assert_rows, sql_rows
 
 
@@ -115,9 +117,47 @@ def test_sql_sees_every_change_through_tables_and_views(spark, awkward):
     for expected in (2, 4):
         sales.append(two_sales)
         assert counts() == (expected, expected)
+    sales.rewrite([], two_sales)
+    assert counts() == (6, 6)
     sales.replace(two_sales)
     assert counts() == (2, 2)
 
+    publish_views(spark, warehouse)
+    in_catalog = spark.newSession().table(f"{warehouse.database}.vw_doctor_insights")
+    assert_rows(in_catalog.selectExpr("sum(prescription_count)"), [(2,)])
+
+
+@pytest.mark.parametrize("folder", ["sample", "awkward"])
+def test_each_view_equals_its_report(spark, request, folder):
+    source = request.getfixturevalue(folder)
+    open_views(spark, source, doctors.YEAR_END_CLOSE)
+    for report in (
+        reps.rep_performance,
+        territories.territory_analysis,
+        doctors.doctor_insights,
+        products.product_performance,
+        trends.quarterly_trends,
+    ):
+        view, expected = spark.table(f"vw_{report.__name__}"), report(spark, source)
+        assert view.dtypes == expected.dtypes
+        assert_rows(view, expected.collect())
+
+
+def test_stored_views_follow_a_writer_that_tells_nobody(spark, warehouse, monkeypatch):
+    publish_views(spark.newSession(), warehouse.location, datetime.date(2024, 1, 15))
+    analyst = spark.newSession()
+    open_views(analyst, f"file:{warehouse.location}/")
+    question = """SELECT total_prescription_value, days_since_last_prescription
+                  FROM vw_doctor_insights"""
+    assert_rows(analyst.sql(question), [(60.0, 10)])
+
+    monkeypatch.setattr(WarehouseTable, "_changed", lambda _: None)
+    sales = warehouse.table(SALES)
+    sales.append(sales.read().where("sale_id = 5").replace(5, 6, "sale_id"))
+    assert_rows(analyst.sql(question), [(110.0, 10)])
+    sales.replace(sales.read().where("sale_id = 1"))
+    assert_rows(run_sql(analyst, warehouse.location, question), [(10.0, 10)])
+
 
 def test_a_caller_can_mix_views_and_tables_in_sql(spark, awkward):
     text = "SELECT count(*) FROM dim_sales_rep ANTI JOIN vw_rep_performance USING (rep_key)"
