@@ -2,7 +2,8 @@
 
 Written backwards, "blog.example.com" becomes "com.example.blog.", so a rule for a host and its
 subdomains is a prefix, just as a rule for a path is. One sweep (see `prefix_join`) finds the ruled
-hosts above each URL's host, and a second one finds the rules of those hosts that fit its path.
+hosts above each URL's host. Only the URLs that have any go on to a second sweep, which finds the
+rules of those hosts that fit their paths.
 """
 
 from __future__ import annotations
@@ -12,8 +13,9 @@ from collections.abc import Iterable
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starlens.llm.frames import valid_text
+from starlens.llm.frames import unused_name, valid_text
 from starlens.llm.prefix_join import join_prefixes
+from starlens.operators.lookups import Lookup
 from starlens.session import small_frame
 from starlens.sources.storage import spill
 
@@ -37,28 +39,39 @@ def judge_urls(pages: DataFrame, rules: DataFrame, default: str = "allow") -> Da
     A rule fits its own host and all subdomains if the path starts with its own. The longest rule
     wins, then the one with the longer host, then "block". If none fits, `rule` is null and the
     verdict is `default`. A rule with a null path fits every path, and one without a host or a
-    verdict is ignored. Repeated pages each get their row; other columns are not read.
+    verdict is ignored. Repeated pages each get their row, URLs may have any length, other columns
+    are not read, and either table may be empty.
     """
-    urls = pages.select(
-        "page_id",
-        "url",
-        _lower(F.regexp_extract(valid_text("url"), HOST_AND_PATH, 1)).alias("host"),
-        F.regexp_extract(valid_text("url"), HOST_AND_PATH, 2).alias("path"),
-        F.monotonically_increasing_id().alias("row_no"),
-    )
-    points = spill(urls.select(_reversed(F.col("host")).alias("key"), F.struct("*").alias("point")))
     rules = spill(_canonical(rules))
+    point = F.struct("page_id", "url", F.monotonically_increasing_id().alias("row_no"))
+    host, path = _host_and_path("point.url")
+    points = spill(pages.select(point.alias("point")).withColumn("key", _reversed(host)))
 
     ruled_hosts = rules.selectExpr("host_key AS prefix", "host_key AS value").distinct()
-    candidates = join_prefixes(points, ruled_hosts).select("point", F.explode_outer("values"))
-    key = F.coalesce(_path_key("col", "point.path"), F.lit(""))
+    hosted = join_prefixes(points, ruled_hosts)
+    candidates = spill(hosted.select("point", F.explode_outer("values").alias("host_key")))
     fitting = join_prefixes(
-        spill(candidates.select(key.alias("key"), "point")),
-        rules.select(_path_key("host_key", "path").alias("prefix"), "value"),
+        candidates.where("host_key IS NOT NULL").select(_path_key(path).alias("key"), "point"),
+        rules.select(_path_key(F.col("path")).alias("prefix"), "value"),
+    )
+    ruled = fitting.groupBy("point").agg(F.max(F.array_max("values")).alias("best"))
+    unruled = candidates.where("host_key IS NULL").select("point")
+    return ruled.unionByName(unruled, allowMissingColumns=True).select(
+        "point.page_id",
+        "point.url",
+        host.alias("host"),
+        path.alias("path"),
+        "best.rule",
+        F.coalesce("best.verdict", F.lit(default)).alias("verdict"),
     )
-    best = fitting.groupBy("point").agg(F.max(F.array_max("values")).alias("best"))
-    verdict = F.coalesce("best.verdict", F.lit(default)).alias("verdict")
-    return best.select("point.*", "best.rule", verdict).drop("row_no")
+
+
+def drop_blocked(pages: DataFrame, rules: DataFrame, default: str = "allow") -> DataFrame:
+    """The pages that `judge_urls` allows, with their columns unchanged."""
+    name, identity = unused_name(pages), F.struct("page_id", "url")
+    blocked = judge_urls(pages, rules, default).where("verdict = 'block'")
+    keys = Lookup(blocked.select(identity.alias(name)).distinct())
+    return pages.join(keys.hinted, identity == F.col(name), "anti")
 
 
 def _canonical(rules: DataFrame) -> DataFrame:
@@ -74,6 +87,11 @@ def _canonical(rules: DataFrame) -> DataFrame:
     return distinct.select(_reversed(F.col("host")).alias("host_key"), "path", value)
 
 
+def _host_and_path(url: str) -> tuple[Column, Column]:
+    host, path = (F.regexp_extract(valid_text(url), HOST_AND_PATH, group) for group in (1, 2))
+    return _lower(host), path
+
+
 def _lower(host: Column) -> Column:
     return F.translate(host, CAPITALS, CAPITALS.lower())
 
@@ -82,6 +100,6 @@ def _reversed(host: Column) -> Column:
     return F.concat(F.array_join(F.reverse(F.split(host, r"\.")), "."), F.lit("."))
 
 
-def _path_key(host_key: str, path: str) -> Column:
+def _path_key(path: Column) -> Column:
     """No host contains "?", so a path rule's interval holds only the keys of its own host."""
-    return F.concat(F.col(host_key), F.lit("?"), F.col(path))
+    return F.concat("host_key", F.lit("?"), path)

@@ -11,7 +11,7 @@ from starlens.llm.html_extraction import TokenWeights, best_stretch, fit_token_w
 from starlens.llm.prefix_join import join_prefixes
 from starlens.llm.queries import URL_RULES, page_texts, read_table, url_verdicts
 from starlens.llm.queries_sql import URL_VERDICTS_SQL
-from starlens.llm.url_filter import judge_urls, rule_table
+from starlens.llm.url_filter import drop_blocked, judge_urls, rule_table
 from starlens.session import small_frame
 from tests.comparing import assert_rows
 from tests.llm.corpora import prose, sql_rows
@@ -105,6 +105,13 @@ def test_the_sample_and_odd_urls_match_sql(spark, sample):
     assert_rows(judged, sql_rows(URL_VERDICTS_SQL, pages=pages))
 
 
+def test_blocked_pages_go_and_the_others_keep_their_columns(spark):
+    allowed = [(1, "http://example.net/en/a", "x"), (None, None, "y"), (2, "http://a.edu/", None)]
+    blocked = [(1, "http://example.net/de/a", "z"), (None, "http://b.net/", "z")]
+    pages = small_frame(spark, (allowed + blocked) * 2, "page_id long, url string, verdict string")
+    assert_rows(drop_blocked(pages, rule_table(spark, URL_RULES)), allowed * 2)
+
+
 def test_many_nested_rules_match_trying_each(spark):
     chance = random.Random(0)
 
