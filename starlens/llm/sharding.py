@@ -11,12 +11,13 @@ from __future__ import annotations
 from collections import deque
 from itertools import groupby
 
-from pyspark.sql import Column, DataFrame, Row
+from pyspark.sql import Column, DataFrame, Row, Window
 from pyspark.sql import functions as F
 
 from starlens.llm.frames import uniform, unused_name
 from starlens.llm.key_ranges import constant_array, range_number
-from starlens.sources.storage import materialize, spill
+from starlens.session import shuffle_partitions
+from starlens.sources.storage import spill
 
 RANGES_PER_SHARD = 128
 SAMPLES_PER_RANGE = 16
@@ -50,7 +51,10 @@ def assign_shards(
     next one, and a key heavier than a whole shard is divided by `doc_id`.
 
     A null key is empty, a null id comes first, and a size that is null or below 1 counts as 1.
-    Repeated rows get different slots. With fewer keys than shards, some shards may stay empty.
+    Repeated rows get different slots, and a row heavier than a shard fills one alone. With fewer
+    keys than shards, or no rows, some shards stay empty. Other columns pass through.
+
+    The rows are shuffled once, and come out range-partitioned into tasks of nearly equal bytes.
     """
     if shards < 1:
         raise ValueError("at least one shard is needed")
@@ -72,22 +76,25 @@ def assign_shards(
         for member in sorted(members):
             shard_of[member.range], first_slot[member.range] = shard, filled
             filled += member.rows
-    number = range_number(F.col(f"{work}.position"), boundaries)
-    ranged = stored.withColumn(work, F.col(work).withField("range", number))
-    place = F.expr(f"row_number() OVER (PARTITION BY {work}.range ORDER BY {work}.position) - 1")
+    number = F.col(f"{work}.range")
+    found = range_number(F.col(f"{work}.position"), boundaries)
+    ranged = stored.withColumn(work, F.col(work).withField("range", found))
+    task, tasks = unused_name(ranged), min(shuffle_partitions(rows.sparkSession), len(shard_of))
+    task_of = constant_array(_even_stretches(ranges, len(shard_of), tasks), "int")
+    in_range = Window.partitionBy(task, number).orderBy(f"{work}.position")
     columns = {
-        "shard": constant_array(shard_of, "int")[F.col(f"{work}.range")],
-        "slot": constant_array(first_slot, "long")[F.col(f"{work}.range")] + place,
+        "shard": constant_array(shard_of, "int")[number],
+        "slot": constant_array(first_slot, "long")[number] + F.row_number().over(in_range) - 1,
     }
-    return ranged.withColumns(columns).drop(work)
+    dealt = ranged.withColumn(task, task_of[number]).repartitionById(tasks, task)
+    return dealt.withColumns(columns).drop(work, task)
 
 
 def write_shards(docs: DataFrame, shards: int, folder: str) -> None:
     """Write documents to a new folder with one `shard=<n>` folder each, in the order of `slot`."""
     text = F.col("text")
-    assigned = materialize(assign_shards(docs, shards, content_key(text), record_size(text)))
-    in_order = assigned.repartitionByRange("shard", "slot").sortWithinPartitions("shard", "slot")
-    in_order.write.partitionBy("shard").parquet(folder)
+    assigned = assign_shards(docs, shards, content_key(text), record_size(text))
+    assigned.sortWithinPartitions("shard", "slot").write.partitionBy("shard").parquet(folder)
 
 
 def _split(records: DataFrame, count: int) -> tuple[list[str], list[Row]]:
@@ -167,6 +174,15 @@ def _units(ranges: list[Row], shard_bytes: float) -> list[tuple[int, list[Row]]]
     return units
 
 
+def _even_stretches(ranges: list[Row], count: int, tasks: int) -> list[int]:
+    """For each of `count` range numbers, the task whose equal part of all bytes it starts in."""
+    total, passed, task_of = sum(found.bytes for found in ranges), 0, [0] * count
+    for found in ranges:
+        task_of[found.range] = int(passed * tasks // total)
+        passed += found.bytes
+    return task_of
+
+
 def _shortened(position: str, characters: int) -> str:
     return position[: len(position) - characters]
 

@@ -2,6 +2,7 @@
 
 from collections import Counter, defaultdict
 
+import pyarrow.parquet as pq
 from pyspark.sql import functions as F
 
 from starlens.llm.sharding import assign_shards, content_key, record_size, write_shards
@@ -54,15 +55,17 @@ def test_odd_rows_each_get_a_place(spark, capsys):
     assert len(rows) == len(ODD_ROWS) and all(0 <= row.shard < 40 for row in rows)
     assert_gapless(rows)
     assigned.explain()
-    assert "Python" not in capsys.readouterr().out
+    plan = capsys.readouterr().out.partition("== Initial Plan ==")[0]
+    assert "Python" not in plan and plan.count("Exchange") == 1
 
 
-def test_written_shards_hold_every_document(spark, tmp_path):
+def test_written_shards_hold_every_document_in_the_order_of_its_slot(spark, tmp_path):
     rows = [(n, prose(n, 30)) for n in range(60)]
     write_shards(documents(spark, rows), 3, str(tmp_path / "shards"))
-    assert sorted(
-        path.name for path in tmp_path.glob("shards/shard*")
-    ) == [f"shard={n}" for n in range(3)]
-    written = spark.read.parquet(str(tmp_path / "shards")).collect()
-    assert sorted(row[:2] for row in written) == rows
-    assert_gapless(written)
+    written = []
+    for shard in range(3):
+        parts = sorted(tmp_path.glob(f"shards/shard={shard}/part-*"))
+        own = [row for part in parts for row in pq.ParquetFile(part).read().to_pylist()]
+        assert own and [row["slot"] for row in own] == list(range(len(own)))
+        written += [(row["doc_id"], row["text"]) for row in own]
+    assert sorted(written) == rows
