@@ -2,11 +2,14 @@
 
 Each stage takes the session, the documents that the stage before it kept, and the folder with the
 `documents`, `labels` and `benchmark` tables. All but the last return the columns that they were
-given, extra ones included, and an empty table passes through as an empty table.
+given, extra ones included. Every stage reads texts whole however long they are, treats repeated
+rows alike unless it says otherwise, and passes an empty table through as an empty table.
 """
 
 from __future__ import annotations
 
+from argparse import ArgumentParser
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -16,6 +19,7 @@ from starlens.llm.quality_classifier import drop_low_quality
 from starlens.llm.queries import quality_model, read_table, surrogate_key
 from starlens.llm.sentence_pieces import SentencePieces
 from starlens.llm.simhash import drop_near_duplicates
+from starlens.session import build_session
 from starlens.sources.storage import spill
 
 
@@ -62,3 +66,11 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     for _, stage in STAGES:
         docs = spill(stage(spark, docs, sf_dir))
     return docs
+
+
+if __name__ == "__main__":
+    parser = ArgumentParser(description=__doc__.splitlines()[0])
+    parser.add_argument("tables", help="the folder with documents, labels and benchmark")
+    parser.add_argument("output", help="a new folder for the encoded documents, as Parquet")
+    options = parser.parse_args()
+    run(build_session("corpus_pipeline"), options.tables).write.parquet(options.output)

@@ -79,6 +79,18 @@ def gathered(batches: Iterable[pa.RecordBatch], size: int) -> Iterator[pa.Record
         yield pa.concat_batches(waiting)
 
 
+def whole_groups(batches: Iterable[pa.RecordBatch], key: str) -> Iterator[pa.RecordBatch]:
+    """The same rows, which are sorted by an integer `key`, with no key divided between batches."""
+    rest = []
+    for batch in filter(len, batches):
+        batch = pa.concat_batches([*rest, batch])
+        keys = batch[key].to_numpy()
+        last = int(keys.searchsorted(keys[-1]))
+        yield batch[:last]
+        rest = [batch[last:]]
+    yield from rest
+
+
 def map_texts(function: Callable[[pa.Array], pa.Array], text: Column, result: str) -> Column:
     """A column computed by `function` from a few megabytes of texts at a time."""
 

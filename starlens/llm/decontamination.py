@@ -83,7 +83,9 @@ def flag_contamination(
     """Add to each row what `find_leaks` found in it.
 
     That is `contaminated`, the sorted `item_ids`, the highest `coverage`, and whether any item was
-    `reparameterised`. A clean document has false, no ids, 0 and false.
+    `reparameterised`. A clean document has false, no ids, 0 and false, and so does a null or empty
+    one. Long texts are searched whole, repeated rows each get the finding, and other columns pass
+    through. An empty benchmark contaminates nothing.
     """
     leaks = find_leaks(docs, benchmark, rules).groupBy("document")
     findings = leaks.agg(

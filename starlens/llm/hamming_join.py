@@ -21,7 +21,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from starlens.llm.batches import ranges, slices
+from starlens.llm.batches import ranges, slices, whole_groups
 from starlens.llm.frames import merged_array
 from starlens.operators.lookups import Lookup
 
@@ -240,7 +240,7 @@ def _tiled(entries: DataFrame, tile_rows: int) -> DataFrame:
 
 
 def _link_tiles(batches: Iterator[pa.RecordBatch], max_distance: int) -> Iterator[pa.RecordBatch]:
-    for batch in _whole_tiles(batches):
+    for batch in whole_groups(batches, "tile"):
         tiles, values = batch["tile"].to_numpy(), _unsigned(batch)
         is_probe = batch["is_probe"].to_numpy(zero_copy_only=False)
         probes, members = values[is_probe], values[~is_probe]
@@ -258,17 +258,6 @@ def _link_tiles(batches: Iterator[pa.RecordBatch], max_distance: int) -> Iterato
         yield pa.record_batch({"a": signed[linked], "b": signed[roots[linked]]})
 
 
-def _whole_tiles(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    rest = []
-    for batch in filter(len, batches):
-        batch = pa.concat_batches([*rest, batch])
-        tiles = batch["tile"].to_numpy()
-        last = int(tiles.searchsorted(tiles[-1]))
-        yield batch[:last]
-        rest = [batch[last:]]
-    yield from rest
-
-
 def _unite(roots: np.ndarray, a: np.ndarray, b: np.ndarray) -> np.ndarray:
     """Each node's root, the least node of its set, after joining the sets of each a and b."""
     while (apart := roots[a] != roots[b]).any():

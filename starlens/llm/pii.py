@@ -31,8 +31,11 @@ def replace_entities(docs: DataFrame, key: str) -> DataFrame:
 
     The kinds are names of people, email and IP addresses, phone, card, account and social security
     numbers, and secrets. All else in a text stays as it is, and so does a null or empty text.
-    Equal texts are rewritten alike. The key can be recovered from query plans and the entities
-    from the shared scratch folder, so guard both like the corpus itself.
+    Texts of any length are searched whole, and repeated rows are rewritten alike, whether or not
+    they have an id. Other columns pass through, and no rows give no rows.
+
+    The key can be recovered from query plans and the entities from the shared scratch folder, so
+    guard both like the corpus itself.
     """
     return with_findings(
         docs,

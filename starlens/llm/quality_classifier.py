@@ -130,7 +130,8 @@ def score_quality(
 ) -> DataFrame:
     """Add `score`, the probability of good quality, and `predicted`, 1 from `accept_from` on.
 
-    Only the text counts, so equal texts get equal scores. One that is null or has no word gets 0.
+    Only the text counts, so equal texts get equal scores. One that is null or has no word gets 0,
+    and a long one is measured whole. Other columns pass through, and no rows give no rows.
     """
     scored = _with_score(docs, model, "score")
     return scored.withColumn("predicted", (F.col("score") >= accept_from).cast("int"))

@@ -112,7 +112,8 @@ def judge_quality(
     `reference_lang` is the language with the nearest histograms, the first one on a tie, so a
     wrong `lang` does no harm. A document is kept if it passes the base rules and `char_distance`
     and `word_distance` are within the limits. Without references those three columns are null and
-    the base rules decide.
+    the base rules decide. Repeated rows are judged alike, other columns pass through, and no rows
+    give no rows.
     """
     verdict = map_texts(
         partial(_judge, references=list(references), limits=limits),

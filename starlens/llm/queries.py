@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import logging
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -24,17 +26,22 @@ URL_RULES = (
     ("allow", "org/fr/"),
 )
 
-# Without this setting the key is public, and anyone can test a guess at an original value.
 SURROGATE_KEY_SETTING = "spark.starlens.surrogate.secret"
 PUBLIC_SURROGATE_KEY = "starlens"
 
+log = logging.getLogger(__name__)
+
 
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{folder}/{name}.parquet")
 
 
 def surrogate_key(spark: SparkSession) -> str:
-    return spark.conf.get(SURROGATE_KEY_SETTING, PUBLIC_SURROGATE_KEY)
+    """The session's secret. With the public stand-in, anyone can test a guess at an original."""
+    key = spark.conf.get(SURROGATE_KEY_SETTING, None)
+    if not key:
+        log.warning("%s is not set, so surrogates come from a public key", SURROGATE_KEY_SETTING)
+    return key or PUBLIC_SURROGATE_KEY
 
 
 def is_held_out() -> Column:

@@ -58,7 +58,8 @@ class SentencePieces:
 
         `parity` says whether the `sentencepiece` library agrees on the normalised text and on the
         ids of every word. `round_trip` says whether the ids decode to the same text, which a
-        literal "▁" or a normalising model prevents. A null text is empty and has no ids.
+        literal "▁" or a normalising model prevents. A null text is empty and has no ids. Repeated
+        rows are encoded alike, other columns pass through, and no rows give no rows.
         """
         shared = self._shared
         encoded = map_texts(

@@ -40,7 +40,8 @@ def near_duplicate_groups(
 
     A group holds all that a chain of fingerprints at most `max_distance` bits apart connects, so
     all texts without words form one. A row with a null id links like any other; a group with only
-    such rows has a null `component_id`. Repeated rows each get their row.
+    such rows has a null `component_id`. Repeated rows each get their row, long texts are hashed
+    whole, other columns are not read, and no rows give no rows.
     """
     grouped = _with_keepers(docs, shingle_words, max_distance)
     return grouped.selectExpr("document.doc_id", "fingerprint", "keeper.doc_id AS component_id")

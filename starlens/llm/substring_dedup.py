@@ -2,20 +2,18 @@
 
 The corpus is sharded by content, so that no two shards need to be compared or merged:
 
-1. Whole copies of an earlier text are set aside.
-2. Every window of bytes has an anchor (see `anchors`). A window whose anchor occurs in no other
-   document cannot be a repeat, which rules out most of the corpus without moving its text.
-3. The other windows travel, as short passages, to the shard of their anchor. There a suffix array
-   brings equal windows together and the common prefixes tell where each group of them ends.
+1. Windows of bytes whose anchor occurs in no other document are ruled out, which settles most of
+   the corpus without moving its text. The others get a route (see `shared_anchors`).
+2. Neighbouring windows with one route travel as one passage, and whole routes make up a shard.
+3. In each shard a suffix array brings equal windows together, and the common prefixes tell where
+   each group of them ends.
 
-Hashes of anchors only route windows. Whether two windows are equal is decided on their bytes.
+Hashes only route windows. Whether two windows are equal is decided on their bytes.
 """
 
 from __future__ import annotations
 
-import math
 from collections.abc import Iterator
-from dataclasses import dataclass
 from functools import partial
 
 import numpy as np
@@ -23,8 +21,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from starlens.llm.anchors import anchor_runs, anchor_spacing
 from starlens.llm.batches import (
+    CHUNK_BYTES,
     buffers,
     from_buffers,
     gathered,
@@ -34,9 +32,11 @@ from starlens.llm.batches import (
     runs,
     slices,
     text_slices,
+    whole_groups,
     window_hashes,
 )
-from starlens.llm.frames import document_key, matching, with_findings
+from starlens.llm.frames import unused_name
+from starlens.llm.shared_anchors import BLOCK_BYTES, COMBINE_BYTES, RARE_RUNS, shared_runs
 from starlens.llm.suffix_array import permuted_lcp, suffix_array
 from starlens.operators.lookups import Lookup
 from starlens.session import shuffle_partitions
@@ -44,12 +44,8 @@ from starlens.sources.storage import spill
 
 MIN_LENGTH = 50
 SHARD_BYTES = 2 << 20
-BUCKET_ANCHORS = 1 << 20
 
-# A task merges equal anchors or passages in this many bytes before it shuffles them.
-COMBINE_BYTES = 8 << 20
-
-PLACE = ("doc_id", "text_hash", "start")
+SPAN = ["doc_id", "text_hash", "start", "end"]
 SPAN_SCHEMA = "doc_id long, text_hash long, start int, end int"
 
 
@@ -62,59 +58,48 @@ def remove_repeats(
     document with a smaller `doc_id`, as that document came in. Spans are maximal, sorted and
     half-open (`start`, `end`). They may cut through a character, which is why `kept` is binary.
 
-    A null text is empty. Rows with the same id take nothing from each other, and a row with a null
-    id is neither earlier nor later than any. `shard_bytes` only sets the memory of a task.
+    A null text is empty, and a long one is searched whole. Rows with the same id take nothing from
+    each other, and a row with a null id is neither earlier nor later than any. Other columns pass
+    through, and no rows give no rows. `shard_bytes` only sets the memory of a task.
     """
     if min_length < 1:
         raise ValueError("min_length must be positive")
-    ranked = docs.select("doc_id", "text").where(
-        F.col("doc_id").isNotNull() & (F.octet_length("text") >= min_length)
-    )
-    copies, distinct_bytes = _later_copies(ranked)
-    texts = matching(ranked, copies.hinted, "anti")
-    spans = _repeated_spans(texts, distinct_bytes, min_length, shard_bytes)
-    whole = copies.rows.selectExpr("document.*", "0 AS start", "size AS end")
-    merged = _merged_spans(spans.union(whole), "doc_id", "text_hash")
-    findings = merged.selectExpr("struct(doc_id, text_hash) AS document", "spans")
-    marked = with_findings(
-        docs, findings, lambda found: {"removed": F.coalesce(found["spans"], F.array())}
+    ranked, unranked = docs.where("doc_id IS NOT NULL"), docs.where("doc_id IS NULL")
+    spans = _merged_spans(_repeated_spans(ranked, min_length, shard_bytes), "doc_id", "text_hash")
+
+    # With the hash no key of this join, it can reuse the texts as they were shuffled to be cut.
+    name = unused_name(docs)
+    found = F.col(name)
+    same_text = F.xxhash64("text").between(found["text_hash"], found["text_hash"])
+    is_own = (F.col("doc_id") == found["doc_id"]) & same_text
+    return (
+        ranked.join(spans.select(F.struct("*").alias(name)), is_own, "left")
+        .unionByName(unranked, allowMissingColumns=True)
+        .withColumn("removed", F.coalesce(found["spans"], F.array()))
+        .withColumn("kept", F.arrow_udf(_without_spans, "binary")("text", "removed"))
+        .drop(name)
     )
-    return marked.withColumn("kept", F.arrow_udf(_without_spans, "binary")("text", "removed"))
 
 
-def _later_copies(docs: DataFrame) -> tuple[Lookup, int]:
-    """The documents whose whole text has a smaller id too, and the bytes in all the others."""
-    digest, size = F.unhex(F.sha2("text", 256)), F.octet_length("text")
-    rows = spill(docs.select(document_key(), digest.alias("digest"), size.alias("size")))
-    owners = rows.groupBy("digest").agg(
-        F.expr("min(document.doc_id) AS first_id"), F.expr("max(document.doc_id) AS last_id")
-    )
-    copied = Lookup(owners.where("first_id < last_id")).join_to(rows, ["digest"], "document")
-    later = copied.where("document.doc_id > first_id")
-    copies = Lookup(later.select("document", "size").distinct())
-    sizes = rows.select("size").union(copies.rows.selectExpr("-size"))
-    return copies, sizes.agg(F.sum("size")).first()[0] or 0
-
-
-def _repeated_spans(texts: DataFrame, size: int, length: int, shard_bytes: int) -> DataFrame:
-    tasks = shuffle_partitions(texts.sparkSession)
-    buckets = max(math.ceil(size / anchor_spacing(length) / BUCKET_ANCHORS), tasks)
-    shared = spill(_shared_anchors(texts, length, buckets))
-
-    passages, windows = shared.selectExpr("count(*)", "coalesce(sum(end - start), 0)").first()
-    shards = max(math.ceil((windows + passages * (length - 1)) / shard_bytes), tasks)
-    # Each of these would fill a shard on its own, so there are fewer of them than shards.
-    crowded = shared.where(F.col("crowd") > max(passages / shards, 16)).select("anchor").collect()
-    routing = _Routing(length, buckets, shards, [row.anchor for row in crowded])
-
-    regions = Lookup(_merged_spans(shared, "doc_id")).hinted
-    suspects = texts.join(regions, "doc_id").select(document_key(), "text", "spans")
-    routed = suspects.select("document.*", "text", "spans").mapInArrow(
-        routing.passages, f"shard int, passage binary, {SPAN_SCHEMA}"
-    )
-    return routed.groupBy("shard").applyInArrow(
-        lambda shard: _search_shard(shard, length), SPAN_SCHEMA
+def _repeated_spans(docs: DataFrame, length: int, shard_bytes: int) -> DataFrame:
+    shared = spill(shared_runs(docs.selectExpr("bigint(doc_id) AS doc_id", "text"), length))
+
+    # A route is crowded if it would fill half a shard, or half a task, on its own.
+    per_task = shared.count() / shuffle_partitions(docs.sparkSession)
+    is_crowd = F.col("crowd") > max(min(shard_bytes / length, per_task) / 2, RARE_RUNS)
+    crowded = Lookup(shared.where(is_crowd).selectExpr("route", "true AS crowded").distinct())
+    by_document = (
+        crowded.join_to(shared, ["route"], "doc_id", "left")
+        .repartition("doc_id")
+        .groupBy("doc_id")
+        .agg(F.expr("collect_list(struct(start, windows, route, crowded IS TRUE)) AS runs"))
     )
+    suspects = docs.select("doc_id", "text").join(by_document, "doc_id")
+    passages = suspects.selectExpr(
+        "bigint(doc_id) AS doc_id", "xxhash64(text) AS text_hash", "text", "runs"
+    ).mapInArrow(partial(_route_passages, length=length), f"route int, text binary, {SPAN_SCHEMA}")
+    by_route = passages.repartition("route").sortWithinPartitions("route")
+    return by_route.mapInArrow(partial(_search, length=length, limit=shard_bytes), SPAN_SCHEMA)
 
 
 def _merged_spans(spans: DataFrame, *keys: str) -> DataFrame:
@@ -134,221 +119,124 @@ def _merged_spans(spans: DataFrame, *keys: str) -> DataFrame:
     return lists.select(*keys, F.arrays_zip("start", "end").alias("spans"))
 
 
-def _shared_anchors(texts: DataFrame, length: int, buckets: int) -> DataFrame:
-    """The runs of window starts (`doc_id`, `start`, `end`) whose anchor is in another document.
-
-    One run of each `anchor` names it, with the number of all its runs as `crowd`.
-    """
-    bundles = texts.selectExpr("bigint(doc_id) AS doc_id", "text").mapInArrow(
-        partial(_bundle_anchors, length=length, buckets=buckets),
-        "bucket int, code array<int>, crowd array<int>, doc_id array<long>, start array<int>,"
-        " windows array<short>",
-    )
-    return bundles.groupBy("bucket").applyInArrow(
-        _sift_bucket, "doc_id long, start int, end int, anchor long, crowd long"
-    )
-
-
-def _anchor_ids(hashes: np.ndarray, buckets: int) -> np.ndarray:
-    """A bucket in the high half, and in the low half a code that tells its anchors apart."""
-    values = hashes.view(np.int64)
-    return (values >> 32) % buckets << 32 | values & 0xFFFFFFFF
+def _route_passages(batches: Iterator[pa.RecordBatch], length: int) -> Iterator[pa.RecordBatch]:
+    """Send each passage along its route, or window by window if that is crowded."""
+    for batch in gathered(_cut_passages(batches, length), COMBINE_BYTES):
+        settled = _repeats_earlier(batch)
+        apart = batch["crowded"].to_numpy(zero_copy_only=False) & ~settled
+        yield _addressed(batch.filter(~apart), settled[~apart])
+        crowd = batch.filter(apart)
+        for part in slices(length * np.diff(buffers(crowd["text"])[1]), CHUNK_BYTES):
+            windows = _single_windows(crowd[part], length)
+            yield _addressed(windows, _repeats_earlier(windows))
 
 
-def _bundle_anchors(
-    batches: Iterator[pa.RecordBatch], length: int, buckets: int
-) -> Iterator[pa.RecordBatch]:
-    """A row of arrays per bucket, which costs far less than a row per anchor.
-
-    An anchor that is shared even among these documents sends one run to its bucket, with the
-    number of its runs here as `crowd`. Its other runs are settled, and go to any bucket with a
-    `crowd` of -1, so a passage that is everywhere does not gather in one task.
-    """
-    for batch in gathered(_anchors(batches, length, buckets), COMBINE_BYTES):
-        anchors, doc_ids = batch["anchor"].to_numpy(), batch["doc_id"].to_numpy()
-        order = np.argsort(anchors)
-        firsts, sizes = runs(anchors[order])
-        shared = _varies(doc_ids[order], firsts)
-        crowd = np.zeros(len(order), np.int32)
-        crowd[order[np.repeat(shared, sizes)]] = -1
-        crowd[order[firsts[shared]]] = sizes[shared]
-        bucket = np.where(crowd < 0, doc_ids % buckets, anchors >> 32)
-
-        by_bucket = np.sort(bucket << 32 | np.arange(len(bucket))) & 0xFFFFFFFF
-        firsts, sizes = runs(bucket[by_bucket])
-        codes = np.where(crowd < 0, 0, anchors).astype(np.int32)
-        values = {"code": pa.array(codes), "crowd": pa.array(crowd)}
-        values |= {name: batch[name] for name in ("doc_id", "start", "windows")}
-        offsets = offsets_of(sizes).astype(np.int32)
-        yield pa.record_batch(
-            {"bucket": bucket[by_bucket[firsts]].astype(np.int32)}
-            | {n: pa.ListArray.from_arrays(offsets, v.take(by_bucket)) for n, v in values.items()}
-        )
-
-
-def _anchors(
-    batches: Iterator[pa.RecordBatch], length: int, buckets: int
-) -> Iterator[pa.RecordBatch]:
+def _cut_passages(batches: Iterator[pa.RecordBatch], length: int) -> Iterator[pa.RecordBatch]:
+    """The text of each chain of runs that follow one another with one route, block by block."""
     for batch in batches:
         data, offsets = buffers(batch["text"])
-        for found in anchor_runs(data, offsets, length):
-            yield pa.record_batch(
-                {
-                    "anchor": _anchor_ids(found.anchor, buckets),
-                    "doc_id": batch["doc_id"].take(found.text_no),
-                    "start": (found.start - offsets[found.text_no]).astype(np.int32),
-                    "windows": pa.array(found.windows).cast(pa.int16()),
-                }
-            )
-
-
-def _sift_bucket(bundles: pa.Table) -> pa.Table:
-    codes, crowd, doc_ids, starts, windows = (
-        bundles[name].combine_chunks().flatten().to_numpy()
-        for name in ("code", "crowd", "doc_id", "start", "windows")
-    )
-    unsettled = np.flatnonzero(crowd >= 0)
-    order = np.sort(codes[unsettled].astype(np.int64) << 32 | unsettled) & 0xFFFFFFFF
-    firsts, sizes = runs(codes[order])
-    totals = np.add.reduceat(np.maximum(crowd[order], 1), firsts, dtype=np.int64)
-    shared = _varies(doc_ids[order], firsts) | (totals > sizes)
-
-    chosen = crowd < 0
-    chosen[order[np.repeat(shared, sizes)]] = True
-    total_at = np.zeros(len(codes), np.int64)
-    total_at[order[firsts]] = totals
-    anchors = bundles["bucket"][0].as_py() << 32 | codes[chosen].astype(np.int64) & 0xFFFFFFFF
-    return pa.table(
-        {
-            "doc_id": doc_ids[chosen],
-            "start": starts[chosen],
-            "end": starts[chosen] + windows[chosen],
-            "anchor": pa.array(anchors, mask=total_at[chosen] == 0),
-            "crowd": total_at[chosen],
-        }
+        found, owner = batch["runs"].flatten(), batch["runs"].value_parent_indices().to_numpy()
+        found = found.take(np.argsort(owner << 32 | found.field(0).to_numpy()))
+        starts, windows, routes = (field.to_numpy() for field in found.flatten()[:3])
+
+        opens = np.ones(len(found), bool)
+        opens[1:] = np.diff(starts) != windows[:-1]
+        for kept_apart in (owner, routes, starts // BLOCK_BYTES):
+            opens[runs(kept_apart)[0]] = True
+        firsts = np.flatnonzero(opens)
+        # Texts with the same id get each other's runs too, which may overshoot the shorter one.
+        room = np.diff(offsets)[owner[firsts]] - starts[firsts]
+        sizes = np.minimum(np.add.reduceat(windows, firsts) + length - 1, room)
+        firsts, sizes = firsts[sizes >= length], sizes[sizes >= length]
+
+        for part in slices(sizes, CHUNK_BYTES):
+            first = firsts[part]
+            texts = _substrings(data, offsets[owner[first]] + starts[first], sizes[part])
+            passages = _passages(batch, owner[first], starts[first], routes[first], texts)
+            yield passages.append_column("crowded", found.field(3).take(first))
+
+
+def _single_windows(passages: pa.RecordBatch, length: int) -> pa.RecordBatch:
+    data, offsets = buffers(passages["text"])
+    counts = np.diff(offsets) - length + 1
+    starts = ranges(offsets[:-1], counts)
+    return _passages(
+        passages,
+        np.repeat(np.arange(len(passages)), counts),
+        ranges(passages["start"].to_numpy(), counts),
+        mixed(window_hashes(mixed(data), length)[starts]),
+        _substrings(data, starts, np.full(len(starts), length)),
     )
 
 
-def _varies(values: np.ndarray, firsts: np.ndarray) -> np.ndarray:
-    return np.minimum.reduceat(values, firsts) != np.maximum.reduceat(values, firsts)
-
-
-@dataclass(frozen=True)
-class _Routing:
-    """Sends each passage to the shard of its anchor, or window by window if that is `crowded`."""
-
-    length: int
-    buckets: int
-    shards: int
-    crowded: list[int]
-
-    def passages(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in gathered(self._cut(batches), COMBINE_BYTES):
-            settled = self._repeats_earlier(batch)
-            apart = np.isin(batch["anchor"].to_numpy(), self.crowded) & ~settled
-            yield self._routed(batch.filter(~apart), settled[~apart])
-            crowd = batch.filter(apart)
-            for part in slices(np.full(len(crowd), self.length**2), COMBINE_BYTES // 4):
-                windows = self._single_windows(crowd[part])
-                yield self._routed(windows, self._repeats_earlier(windows))
-
-    def _cut(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            data, offsets = buffers(batch["text"])
-            owner = batch["spans"].value_parent_indices().to_numpy()
-            starts, ends = (edge.to_numpy() for edge in batch["spans"].flatten().flatten())
-            # Texts with the same id share their regions, which may overshoot the shorter one.
-            ends = np.minimum(offsets[owner] + ends + self.length - 1, offsets[owner + 1])
-            regions = [data[start:end] for start, end in zip(offsets[owner] + starts, ends)]
-            joined, borders = np.concatenate(regions), offsets_of([len(r) for r in regions])
-            for found in anchor_runs(joined, borders, self.length):
-                place = found.start - borders[found.text_no] + starts[found.text_no]
-                passages = _substrings(joined, found.start, found.windows + self.length - 1)
-                anchors = _anchor_ids(found.anchor, self.buckets)
-                yield _passage_rows(batch, owner[found.text_no], place, anchors, passages)
-
-    def _single_windows(self, batch: pa.RecordBatch) -> pa.RecordBatch:
-        data, offsets = buffers(batch["passage"])
-        counts = np.diff(offsets) - self.length + 1
-        starts = ranges(offsets[:-1], counts)
-        return _passage_rows(
-            batch,
-            np.repeat(np.arange(len(batch)), counts),
-            ranges(batch["start"].to_numpy(), counts),
-            window_hashes(mixed(data), self.length)[starts].view(np.int64),
-            _substrings(data, starts, np.full(len(starts), self.length)),
-        )
-
-    @staticmethod
-    def _repeats_earlier(batch: pa.RecordBatch) -> np.ndarray:
-        _, codes, first_ids = _distinct_passages(batch)
-        return batch["doc_id"].to_numpy() > first_ids[codes]
-
-    def _routed(self, batch: pa.RecordBatch, settled: np.ndarray) -> pa.RecordBatch:
-        """A passage known to repeat an earlier one goes to any shard, as a span without text."""
-        route = np.where(settled, batch["doc_id"].to_numpy(), batch["anchor"].to_numpy())
-        sizes = np.diff(buffers(batch["passage"])[1])
-        return pa.record_batch(
-            {
-                "shard": (mixed(route) % np.uint64(self.shards)).astype(np.int32),
-                "passage": batch["passage"].take(pa.array(np.arange(len(batch)), mask=settled)),
-                **{name: batch[name] for name in PLACE},
-                "end": (batch["start"].to_numpy() + sizes).astype(np.int32),
-            }
-        )
-
-
 def _substrings(data: np.ndarray, starts: np.ndarray, sizes: np.ndarray) -> pa.Array:
     return from_buffers(data[ranges(starts, sizes)], offsets_of(sizes)).cast(pa.binary())
 
 
-def _passage_rows(
-    source: pa.RecordBatch,
-    rows: np.ndarray,
-    starts: np.ndarray,
-    anchors: np.ndarray,
-    text: pa.Array,
+def _passages(
+    source: pa.RecordBatch, rows: np.ndarray, starts: np.ndarray, routes: np.ndarray, text: pa.Array
 ) -> pa.RecordBatch:
     return pa.record_batch(
         {
+            "route": routes.astype(np.int32),
+            "text": text,
             "doc_id": source["doc_id"].take(rows),
             "text_hash": source["text_hash"].take(rows),
             "start": starts.astype(np.int32),
-            "anchor": anchors,
-            "passage": text,
+            "end": (starts + np.diff(buffers(text)[1])).astype(np.int32),
         }
     )
 
 
-def _distinct_passages(batch: pa.RecordBatch) -> tuple[pa.Array, np.ndarray, np.ndarray]:
-    """The distinct passages, which of them each row has, and the least id that has each."""
-    coded = batch["passage"].dictionary_encode()
+def _addressed(passages: pa.RecordBatch, settled: np.ndarray) -> pa.RecordBatch:
+    """A passage known to repeat an earlier one goes to any shard, as a span without text."""
+    anywhere = mixed(passages["doc_id"].to_numpy()).astype(np.int32)
+    routes = np.where(settled, anywhere, passages["route"].to_numpy())
+    texts = passages["text"].take(pa.array(np.arange(len(passages)), mask=settled))
+    return pa.record_batch({"route": routes, "text": texts} | {c: passages[c] for c in SPAN})
+
+
+def _repeats_earlier(passages: pa.RecordBatch) -> np.ndarray:
+    _, codes, first_ids = _distinct_texts(passages)
+    return passages["doc_id"].to_numpy() > first_ids[codes]
+
+
+def _distinct_texts(passages: pa.RecordBatch) -> tuple[pa.Array, np.ndarray, np.ndarray]:
+    """The distinct texts, which of them each passage has, and the least id that has each."""
+    coded = passages["text"].dictionary_encode()
     first_ids = np.full(len(coded.dictionary), np.iinfo(np.int64).max)
-    np.minimum.at(first_ids, coded.indices.to_numpy(), batch["doc_id"].to_numpy())
+    np.minimum.at(first_ids, coded.indices.to_numpy(), passages["doc_id"].to_numpy())
     return coded.dictionary, coded.indices.to_numpy(), first_ids
 
 
-def _search_shard(shard: pa.Table, length: int) -> pa.Table:
-    """The spans of the shard's passages that are covered by windows of an earlier document."""
-    # The sorting needs the memory that Arrow would otherwise keep from earlier tasks.
-    pa.default_memory_pool().release_unused()
-    spans = shard.filter(shard["passage"].is_null()).select([*PLACE, "end"]).to_batches()
-    for rows in shard.filter(shard["passage"].is_valid()).combine_chunks().to_batches():
-        passages, codes, first_ids = _distinct_passages(rows)
-        data, offsets = buffers(passages)
-        counts = np.diff(offsets) - length + 1
-        earliest = _earliest_holders(data, ranges(offsets[:-1], counts), first_ids, counts, length)
-
-        windows = ranges(offsets[codes], counts[codes])
-        row_no = np.repeat(np.arange(len(rows)), counts[codes])
-        repeats = np.flatnonzero(earliest[windows] < rows["doc_id"].to_numpy()[row_no])
-        firsts, sizes = runs(repeats + row_no[repeats] - np.arange(len(repeats)))
-        row_no, windows = row_no[repeats[firsts]], windows[repeats[firsts]]
-        starts = rows["start"].to_numpy()[row_no] + windows - offsets[codes[row_no]]
-        edges = [edge.astype(np.int32) for edge in (starts, starts + sizes + length - 1)]
-        owners = [rows[name].take(row_no) for name in ("doc_id", "text_hash")]
-        spans.append(pa.record_batch([*owners, *edges], [*PLACE, "end"]))
-    return pa.Table.from_batches(spans)
+def _search(batches: Iterator[pa.RecordBatch], length: int, limit: int) -> Iterator[pa.RecordBatch]:
+    """Cut passages that are sorted by route into shards of `limit` bytes, and search each."""
+    for batch in gathered(whole_groups(batches, "route"), COMBINE_BYTES):
+        yield batch.filter(batch["text"].is_null()).select(SPAN)
+        passages = batch.filter(batch["text"].is_valid())
+        cuts = np.append(runs(passages["route"].to_numpy())[0], len(passages))
+        # The sorting needs the memory that Arrow would otherwise keep from earlier batches.
+        pa.default_memory_pool().release_unused()
+        for part in slices(np.diff(buffers(passages["text"])[1][cuts]), limit):
+            yield _search_shard(passages[cuts[part.start] : cuts[part.stop]], length)
+
+
+def _search_shard(passages: pa.RecordBatch, length: int) -> pa.RecordBatch:
+    """The spans of the passages that are covered by windows of an earlier document."""
+    texts, codes, first_ids = _distinct_texts(passages)
+    data, offsets = buffers(texts)
+    counts = np.diff(offsets) - length + 1
+    earliest = _earliest_holders(data, ranges(offsets[:-1], counts), first_ids, counts, length)
+
+    windows = ranges(offsets[codes], counts[codes])
+    row_no = np.repeat(np.arange(len(passages)), counts[codes])
+    repeats = np.flatnonzero(earliest[windows] < passages["doc_id"].to_numpy()[row_no])
+    firsts, sizes = runs(repeats + row_no[repeats] - np.arange(len(repeats)))
+    row_no, windows = row_no[repeats[firsts]], windows[repeats[firsts]]
+    starts = passages["start"].to_numpy()[row_no] + windows - offsets[codes[row_no]]
+    edges = [edge.astype(np.int32) for edge in (starts, starts + sizes + length - 1)]
+    owners = [passages[name].take(row_no) for name in ("doc_id", "text_hash")]
+    return pa.record_batch([*owners, *edges], SPAN)
 
 
 def _earliest_holders(

@@ -54,9 +54,8 @@ def test_disguised_items_are_found_and_lookalikes_are_not(spark, no_broadcasts):
     assert len(flagged) == docs.count()
     expected = {n: case[1:] for n, case in enumerate(CASES)}
     for row in flagged:
-        assert (
-            row.item_ids, row.reparameterised
-        ) == expected.get(row.doc_id, ([], False)), row.doc_id
+        finding = row.item_ids, row.reparameterised
+        assert finding == expected.get(row.doc_id, ([], False)), row.doc_id
         assert row.contaminated == bool(row.item_ids) == (row.coverage > 0)
 
 
@@ -74,11 +73,8 @@ def test_the_sample_matches_a_plain_search(spark, sample):
         return "".join(filter(str.isalpha, text.casefold()))
 
     items = [(n, letters(text)) for n, text in read_table(spark, sample, "benchmark").collect()]
-    texts = {
-        row.doc_id: letters(row.text) for row in read_table(spark, sample, "documents").collect()
-    }
+    texts = {r.doc_id: letters(r.text) for r in read_table(spark, sample, "documents").collect()}
     expected = {doc_id: [n for n, item in items if item in text] for doc_id, text in texts.items()}
     assert any(expected.values())
-    assert {
-        r.doc_id: r.item_ids for r in benchmark_contamination(spark, sample).collect()
-    } == expected
+    found = benchmark_contamination(spark, sample).select("doc_id", "item_ids")
+    assert dict(found.collect()) == expected

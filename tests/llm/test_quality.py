@@ -130,9 +130,8 @@ def test_rules_agree_with_sql_and_labels_on_the_sample(spark, sample):
     judged = quality_verdicts(spark, sample)
     expected = sql_rows(BASE_QUALITY_MEASURES_SQL, documents=read_table(spark, sample, "documents"))
     assert_rows(judged.select(BASE_COLUMNS), expected)
-    rows = judged.join(
-        read_table(spark, sample, "labels"), "doc_id"
-    ).select("kept", "quality").collect()
+    labelled = judged.join(read_table(spark, sample, "labels"), "doc_id")
+    rows = labelled.select("kept", "quality").collect()
     assert recall(rows, 1) > 0.95 and recall(rows, 0) > 0.9
 
 

@@ -56,9 +56,8 @@ def unigram_model(byte_fallback: bool) -> bytes:
 
 @pytest.mark.parametrize("variant", ["bpe", "unigram", "unigram without bytes"])
 def test_both_forms_of_the_rebuilt_model_match_the_library(model_file, variant):
-    serialized = model_file.read_bytes() if variant == "bpe" else unigram_model(
-        variant == "unigram"
-    )
+    with_bytes = variant == "unigram"
+    serialized = model_file.read_bytes() if variant == "bpe" else unigram_model(with_bytes)
     library = sentencepiece.SentencePieceProcessor(model_proto=serialized)
     texts = scrambled_texts()
     expected = library.encode(texts)
@@ -101,10 +100,8 @@ def test_any_ids_can_be_decoded(spark, library):
 
 def test_the_sample_matches_the_library(spark, small_sample, library):
     texts = dict(read_table(spark, small_sample, "documents").select("doc_id", "text").collect())
-    rows = document_tokens(spark, small_sample).collect()
-    assert {row.doc_id: row.token_ids for row in rows} == {
-        n: library.encode(t) for n, t in texts.items()
-    }
+    found = document_tokens(spark, small_sample).select("doc_id", "token_ids")
+    assert dict(found.collect()) == {n: library.encode(text) for n, text in texts.items()}
 
 
 @pytest.mark.parametrize("content", [b"", b"{not a model}", b"\x0a\xff"])

@@ -10,6 +10,7 @@ import pytest
 
 from starlens.llm import anchors
 from starlens.llm.batches import buffers
+from starlens.llm.queries import repeated_bytes
 from starlens.llm.substring_dedup import remove_repeats
 from starlens.llm.suffix_array import permuted_lcp, suffix_array
 from tests.llm.corpora import ODD_ROWS, collect_intact, documents, prose
@@ -18,9 +19,7 @@ from tests.llm.corpora import ODD_ROWS, collect_intact, documents, prose
 def plain_removal(rows, length: int) -> dict:
     encoded = [(doc_id, text, (text or "").encode()) for doc_id, text in rows]
     earliest = {}
-    for doc_id, _, data in sorted(
-        (row for row in encoded if row[0] is not None), key=lambda r: r[0]
-    ):
+    for doc_id, data in sorted((row[0], row[2]) for row in encoded if row[0] is not None):
         for start in range(len(data) - length + 1):
             earliest.setdefault(data[start : start + length], doc_id)
     results = {}
@@ -44,13 +43,10 @@ def assert_exact(spark, rows, length: int = 50, **options) -> None:
 
 def test_suffixes_and_common_prefixes_match_sorting():
     chance = random.Random(0)
-    texts = [
-        b"", b"a", b"\0" * 40, b"mississippi", b"ab" * 70, b"\xff\0" * 9, prose(0, 300).encode()
-    ]
-    texts += [
-        bytes(chance.choices(range(size), k=n)) for size in (2, 3, 256) for n in range(2, 150)
-    ]
-    for text in texts:
+    texts = [b"", b"a", b"\0" * 40, b"mississippi", b"ab" * 70, b"\xff\0" * 9]
+    for alphabet in (2, 3, 256):
+        texts += [bytes(chance.choices(range(alphabet), k=size)) for size in range(2, 150)]
+    for text in [*texts, prose(0, 300).encode()]:
         data = np.frombuffer(text, np.uint8)
         order = suffix_array(data)
         assert order.tolist() == sorted(range(len(text)), key=lambda start: text[start:])
@@ -76,9 +72,8 @@ def test_every_window_has_one_anchor_and_equal_windows_the_same(monkeypatch, len
         for text_no, first, count, anchor in zip(*found):
             for start in range(first, first + count):
                 windows.append((text_no, start - offsets[text_no]))
-                assert anchor_of.setdefault(
-                    data[start : start + length].tobytes(), anchor
-                ) == anchor
+                window = data[start : start + length].tobytes()
+                assert anchor_of.setdefault(window, anchor) == anchor
     sizes = np.diff(offsets)
     assert windows == [(n, at) for n, size in enumerate(sizes) for at in range(size - length + 1)]
 
@@ -107,3 +102,18 @@ def test_texts_of_two_letters(spark):
     chance = random.Random(1)
     rows = [(n // 2, "".join(chance.choices("ab", k=chance.randint(0, 300)))) for n in range(80)]
     assert_exact(spark, rows, length=14)
+
+
+def test_long_near_copies_meet_wherever_their_parts_first_occur(spark):
+    first, second = prose(20, 3000), prose(21, 3000)
+    edited = first.replace(" the ", " one ", 40)
+    rows = [(5, first), (3, second), (7, edited[5:] + second[777:9000]), (8, edited), (1, "")]
+    assert_exact(spark, [*rows, (4, first[6000:6100]), (9, "a" * 9000), (10, "a" * 5000)])
+
+
+def test_the_texts_are_shuffled_once(spark, small_sample, no_broadcasts, capsys):
+    result = repeated_bytes(spark, small_sample)
+    result.collect()
+    result.explain()
+    executed = capsys.readouterr().out.partition("== Initial Plan ==")[0]
+    assert re.search(r"ReusedExchange \[doc_id#\w+, text#", executed)
