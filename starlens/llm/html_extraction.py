@@ -75,7 +75,8 @@ def main_text(html: str, weights: TokenWeights) -> Column:
     Character references are decoded and white space within a block becomes one space. Menus,
     adverts, comments and other furniture are left out even in the middle of the article. A page
     that is null or has no content gives "". Of two equally good stretches, the first wins. Pages
-    may have any length or depth, and no other column is read.
+    may have any length or depth and any broken markup, repeated ones give the same text, no other
+    column is read, and no rows give no rows.
     """
     return map_texts(partial(_extract_all, weights=weights), valid_text(html), "string")
 

@@ -5,7 +5,8 @@ from __future__ import annotations
 import re
 from collections import Counter
 from dataclasses import dataclass
-from html.parser import HTMLParser
+
+from starlens.llm.markup import END, START, attribute_values, scan
 
 BLOCK_TAGS = frozenset(
     """address article aside blockquote body br caption center dd details dialog div dl dt fieldset
@@ -47,6 +48,9 @@ FURNITURE_WORDS = ADVERT_WORDS | frozenset(
 DESCRIPTIVE_CLASS = re.compile(r"\S*\b(?:has|with|without|no|tag|category)[-_]\S*")
 NAME_WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
 
+# Thai, Japanese and Chinese are written without spaces; two of their characters count as a word.
+UNSPACED_PAIR = re.compile(r"[\u0e00-\u0e7f\u3040-\u30ff\u3400-\u9fff]{2}")
+
 
 @dataclass(slots=True)
 class Token:
@@ -64,14 +68,14 @@ class _Element:
     block: str
     first: int
     is_furniture: bool
+    words_before: int
     end: int = 0
+    article_words: int = 0
 
 
 def tokenize(html: str) -> tuple[list[Token], range | None]:
     """The tokens of a page, and which of them its one <article>, or else <main>, encloses."""
-    reader = _Reader()
-    reader.feed(html)
-    reader.close()
+    reader = _Reader(html)
     tokens, marked = [], {tag: [] for tag in LANDMARKS}
     position, open_landmarks = 0, {}
     while position < len(reader.tokens):
@@ -87,73 +91,77 @@ def tokenize(html: str) -> tuple[list[Token], range | None]:
     return tokens, next((found[0] for found in marked.values() if len(found) == 1), None)
 
 
-class _Reader(HTMLParser):
+class _Reader:
     """Tolerates unclosed and stray tags, and gives every element an end tag."""
 
-    def __init__(self):
-        super().__init__()
+    def __init__(self, html: str):
         self.tokens: list[Token] = []
         self.notable: dict[int, _Element] = {}
-        self._stack = [_Element("", "body", 0, False)]
+        self._stack = [_Element("", "body", 0, False, 0)]
         self._open = Counter()
+        self._last_start = dict.fromkeys(("main", "h1", "p"), -1)
         self._words = 0
+        for kind, value, attributes in scan(html):
+            if kind == START:
+                self._start_tag(value, attributes)
+            elif kind == END:
+                self._end_tag(value)
+            else:
+                self._text(value)
+        while len(self._stack) > 1:
+            self._end_element()
+
+    def wraps_page(self, element: _Element) -> bool:
+        """Whether what looks like furniture is a form or layout box around the whole article."""
+        can_wrap = element.tag not in FURNITURE_TAGS or element.tag == "form"
+        return can_wrap and 2 * element.article_words > self._words
 
-    def handle_starttag(self, tag, attrs):
+    def _start_tag(self, tag: str, attributes: str) -> None:
         is_block = tag in BLOCK_TAGS
         if is_block and tag != "br":
             while (block := self._stack[-1].block) == "p" or block in IMPLIED_ENDS.get(tag, ()):
-                self.handle_endtag(block)
+                self._end_tag(block)
         if tag not in VOID_TAGS:
-            block = tag if is_block else self._stack[-1].block
-            element = _Element(tag, block, len(self.tokens), self._is_furniture(tag, attrs))
+            block, first = tag if is_block else self._stack[-1].block, len(self.tokens)
+            element = _Element(tag, block, first, self._is_furniture(tag, attributes), self._words)
             self._stack.append(element)
             self._open[tag] += 1
+            self._last_start[tag] = first
             if element.is_furniture or tag in LANDMARKS:
-                self.notable[element.first] = element
+                self.notable[first] = element
         self.tokens.append(Token(tag, is_block))
 
-    def handle_endtag(self, tag):
+    def _end_tag(self, tag: str) -> None:
         if self._open[tag]:
             while self._end_element() != tag:
                 pass
         elif tag in BLOCK_TAGS and tag not in VOID_TAGS:
             self.tokens.append(Token(tag, True))
 
-    def handle_data(self, data):
-        words = len(data.split())
+    def _text(self, text: str) -> None:
+        words = len(text.split()) + (0 if text.isascii() else len(UNSPACED_PAIR.findall(text)))
         self._words += words
         name = "a" if self._open["a"] else self._stack[-1].block
-        self.tokens.append(Token(name, text=data, words=words))
-
-    def close(self):
-        super().close()
-        while len(self._stack) > 1:
-            self._end_element()
-
-    def wraps_page(self, element: _Element) -> bool:
-        """Whether what looks like furniture is a form or layout box around the whole article."""
-        if element.tag in FURNITURE_TAGS and element.tag != "form":
-            return False
-        inner = self.tokens[element.first : element.end]
-        names = {token.name for token in inner}
-        holds_most = 2 * sum(token.words for token in inner) > self._words
-        return holds_most and ("main" in names or {"h1", "p"} <= names)
+        self.tokens.append(Token(name, text=text, words=words))
 
     def _end_element(self) -> str:
-        element = self._stack.pop()
+        """An element's words count as an article's if it holds <main>, or a headline and a <p>."""
+        element, last = self._stack.pop(), self._last_start
         self._open[element.tag] -= 1
         self.tokens.append(Token(element.tag, element.tag in BLOCK_TAGS))
         element.end = len(self.tokens)
+        if max(last["main"], min(last["h1"], last["p"])) >= element.first:
+            element.article_words = self._words - element.words_before
         return element.tag
 
-    def _is_furniture(self, tag: str, attrs: list[tuple[str, str | None]]) -> bool:
+    def _is_furniture(self, tag: str, attributes: str) -> bool:
         """The header of an article holds its headline, and so is not furniture."""
         in_article = self._open["article"] > 0
         if tag in FURNITURE_TAGS and not (tag == "header" and in_article):
             return True
-        if not attrs or tag in HEADINGS or tag in ("html", "body", "main"):
+        if not attributes or tag in HEADINGS or tag in ("html", "body", "main"):
             return False
-        values = {name: value or "" for name, value in attrs}
+        values = attribute_values(attributes)
         if "hidden" in values or "display:none" in values.get("style", "").replace(" ", ""):
             return True
         names = " ".join(values.get(name, "") for name in ("class", "id", "role")).split()

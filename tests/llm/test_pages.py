@@ -22,6 +22,7 @@ ARTICLE = f"Title\n{FIRST}\n{SECOND}\nEnd."
 COMMENTS = f"<div id='userComments'>{f'<p>{CHATTER}' * 9}</div>"
 WITH_ADVERTS = BODY.replace("</p>", "</p><div class=ad>Buy now</div>")
 MENU = "<ul>" + "<li><a href='/'>Some page</a></li>" * 6 + "</ul>"
+UNSPACED = "这是一段没有空格的文字。" * 20
 
 PAGES = {
     None: "",
@@ -38,6 +39,13 @@ PAGES = {
     f"<article>{BODY}<article class=comment>Nice!</article></article><aside><article>x": ARTICLE,
     "<article><header><h2>A</h2></header><ul><li>b<li>c</ul><table><tr><td>d<td>e": "A\nb\nc\nd\ne",
     "<div>" * 3000 + "<p>word</p>" * 20_000: "\n".join(["word"] * 20_000),
+    "<div class=nav>" * 20_000 + BODY: ARTICLE,
+    f"<div><p>{UNSPACED}</p></div><div>{MENU}</div><div><p>All rights are reserved": UNSPACED,
+    "<p>one <![stray]>two<![ ]> <?php ?></ >three<!--> 4 < 5": "one two three 4 < 5",
+    f"<p>far &#{'9' * 5000}; out &#{'0' * 5000}65;": "far \ufffd out A",
+    "<P title='a > b'>one<SCRIPT>if (a<b) '</p>'</SCRIPT > two<script src='x'/>": "one two",
+    "<p>cut off" + "<a " * 100_000: "cut off",
+    "<p>cut off" + "<!--" * 100_000: "cut off",
 }
 
 
