@@ -21,9 +21,9 @@ from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from starlens.llm.batches import text_chunks
+from starlens.llm.batches import offsets_of, text_chunks
 from starlens.llm.frames import document_key, matching, merged_array, valid_text, with_findings
-from starlens.llm.templates import NAME, NUMBER, TYPE_MASK, UNIT, WORD, Tokens, token_cache
+from starlens.llm.templates import NAME, NUMBER, TYPE_MASK, UNIT, Reading, read_texts, token_cache
 from starlens.operators.lookups import Lookup
 from starlens.sources.storage import spill
 
@@ -33,9 +33,10 @@ MAX_FILTER_BITS = 1 << 28
 # Odd multipliers, each of which picks one bit of the filter for a hash.
 FILTER_FACTORS = (1, 0xBF58476D1CE4E5B9, 0x94D049BB133111EB, 0xD6E8FEB86659FD93)
 
+# `position` and `width` count the symbols of a reading; the three columns before them count tokens.
 WINDOW_SCHEMA = (
-    "document struct<doc_id: long, text_hash: long>, length int, position int, width int,"
-    " window long, slots array<long>"
+    "document struct<doc_id: long, text_hash: long>, length int, first int, last int,"
+    " position int, width int, window long, slots array<long>"
 )
 
 
@@ -62,18 +63,19 @@ def find_leaks(
     """One row for each `document` key and each item (`item_id`, `text`) that it contains.
 
     `matched_tokens` and `coverage` say how much of the item was found, and `reparameterised`
-    whether a value in it was changed. Null and empty texts match nothing. Repeated rows on either
-    side count once, and a null id is an id like any other.
+    whether a value in that part was changed. Null and empty texts match nothing. Repeated rows on
+    either side count once, and a null id is an id like any other.
     """
     items = benchmark.select(F.col("item_id").alias("doc_id"), "text")
     index = Lookup(_keyed(items).mapInArrow(partial(_item_windows, rules=rules), WINDOW_SCHEMA))
     widths = [row.width for row in index.rows.select("width").distinct().collect()]
     bloom = docs.sparkSession.sparkContext.broadcast(_bloom_filter(index))
     scan = partial(_suspect_windows, widths=widths, bloom=bloom)
-    suspects = spill(_keyed(docs).mapInArrow(scan, WINDOW_SCHEMA)).selectExpr(
+    windows = _keyed(docs).mapInArrow(scan, WINDOW_SCHEMA)
+    suspects = windows.selectExpr(
         "window", "document AS found_in", "position AS found_at", "slots AS fillers"
     )
-    matches = index.join_to(suspects, ["window"], "found_in")
+    matches = index.join_to(spill(suspects), ["window"], "found_in")
     return _consistent_occurrences(matches, rules).transform(_leaks, rules)
 
 
@@ -122,7 +124,7 @@ def _consistent_occurrences(matches: DataFrame, rules: MatchRules) -> DataFrame:
         F.expr("found_at - position AS shift"),
         F.expr("size(slots) > 0 AS has_slots"),
     ).agg(
-        F.expr(f"{_union('sequence(position, position + width - 1)')} AS covered"),
+        F.expr(f"{_union('sequence(first, last)')} AS covered"),
         F.expr(f"{_union('arrays_zip(slots, fillers)')} AS refills"),
     )
 
@@ -163,16 +165,14 @@ def _keyed(docs: DataFrame) -> DataFrame:
 def _item_windows(batches: Iterator[pa.RecordBatch], rules: MatchRules) -> Iterator[pa.RecordBatch]:
     cache = token_cache()
     for batch in text_chunks(batches):
-        tokens = Tokens(batch["text"], cache)
-        lengths = np.diff(tokens.offsets)
-        widths = np.repeat(np.minimum(lengths, rules.window), lengths)
-        for width in range(rules.min_words, rules.window + 1):
-            starts, _ = tokens.locate(np.flatnonzero(widths == width), width)
-            n_words = (tokens.types[starts[:, None] + np.arange(width)] == WORD).sum(axis=1)
-            with_slots = starts[(n_words >= rules.min_words) & (n_words < width)]
-            for as_template, chosen in ((False, starts), (True, with_slots)):
-                hashes = tokens.windows(width, as_template)
-                yield _window_rows(batch, tokens, hashes, chosen, width, as_template)
+        # A template's window without a slot is a literal one, and would be listed twice.
+        for least_slots, reading in enumerate(read_texts(batch["text"], cache)):
+            lengths = np.diff(reading.offsets)
+            widths = np.repeat(np.minimum(lengths, rules.window), lengths)
+            for width in range(rules.min_words, rules.window + 1):
+                starts = np.flatnonzero(widths == width)
+                n_slots = range(least_slots, width - rules.min_words + 1)
+                yield _window_rows(batch, reading, reading.windows(width), starts, width, n_slots)
 
 
 def _suspect_windows(
@@ -180,36 +180,42 @@ def _suspect_windows(
 ) -> Iterator[pa.RecordBatch]:
     cache = token_cache()
     for batch in text_chunks(batches):
-        tokens = Tokens(batch["text"], cache)
-        for width in widths:
-            literal, template = tokens.windows(width, False), tokens.windows(width, True)
-            yield _window_rows(batch, tokens, literal, _passing(literal, bloom.value), width, False)
-            starts = _passing(template, bloom.value)
-            with_slots = starts[template[starts] != literal[starts]]
-            yield _window_rows(batch, tokens, template, with_slots, width, True)
+        for least_slots, reading in enumerate(read_texts(batch["text"], cache)):
+            for width in widths:
+                hashes = reading.windows(width)
+                starts, n_slots = _passing(hashes, bloom.value), range(least_slots, width + 1)
+                yield _window_rows(batch, reading, hashes, starts, width, n_slots)
 
 
 def _window_rows(
     batch: pa.RecordBatch,
-    tokens: Tokens,
+    reading: Reading,
     hashes: np.ndarray,
     starts: np.ndarray,
     width: int,
-    as_template: bool,
+    n_slots: range,
 ) -> pa.RecordBatch:
-    starts, text_no = tokens.locate(starts, width)
-    places = starts[:, None] + np.arange(width)
-    is_slot = (tokens.types[places] != WORD) & as_template
-    slot_offsets = np.append(0, is_slot.sum(axis=1).cumsum()).astype(np.int32)
-    slots = tokens.tokens[places[is_slot]].view(np.int64)
+    """Those of the windows that lie within one text and have an allowed number of slots."""
+    starts, text_no = reading.locate(starts, width)
+    slots = reading.slots_at(starts, width)
+    counts = np.count_nonzero(slots, axis=1)
+    allowed = np.isin(counts, n_slots)
+    starts, text_no, slots = starts[allowed], text_no[allowed], slots[allowed]
+    text_starts = reading.places[reading.offsets]
+    places = {
+        "length": np.diff(text_starts)[text_no],
+        "first": reading.places[starts] - text_starts[text_no],
+        "last": reading.places[starts + width] - text_starts[text_no] - 1,
+        "position": starts - reading.offsets[text_no],
+        "width": np.full(len(starts), width),
+    }
+    slot_offsets = offsets_of(counts[allowed]).astype(np.int32)
     return pa.record_batch(
         {
             "document": batch["document"].take(text_no),
-            "length": np.diff(tokens.offsets)[text_no].astype(np.int32),
-            "position": (starts - tokens.offsets[text_no]).astype(np.int32),
-            "width": np.full(len(starts), width, np.int32),
+            **{name: numbers.astype(np.int32) for name, numbers in places.items()},
             "window": hashes[starts].view(np.int64),
-            "slots": pa.ListArray.from_arrays(slot_offsets, slots),
+            "slots": pa.ListArray.from_arrays(slot_offsets, slots[slots != 0].view(np.int64)),
         }
     )
 

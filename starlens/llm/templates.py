@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import unicodedata
 from collections.abc import Iterator
+from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
@@ -12,9 +13,9 @@ import xxhash
 
 from starlens.llm.batches import WordCache, Words, buffers, mixed, offsets_of, window_hashes
 
-# A token is a 62-bit hash of its value, followed by two bits for its type.
+# A token is a 61-bit hash of its value, a bit that is set unless punctuation follows, and its type.
 WORD, NUMBER, NAME, UNIT = range(4)
-TYPE_MASK = 3
+TYPE_MASK, RUNS_ON, FLAG_BITS = 0b011, 0b100, 3
 
 TOKEN = regex.compile(
     r"\d+(?:[.,:/]\d+)*|[\p{Sc}%°]|[\p{Han}\p{Hiragana}\p{Katakana}]"
@@ -46,25 +47,22 @@ SENTENCE_OPENERS = frozenset(
 )
 
 
-class Tokens:
-    """The tokens of some texts in one array. Case and punctuation leave no trace in a value."""
+@dataclass(frozen=True)
+class Reading:
+    """Some texts as one array of `symbols`, delimited by `offsets`.
 
-    def __init__(self, texts: pa.Array, cache: WordCache):
-        words = Words(texts)
-        packed, word_offsets = buffers(cache(words.spellings).take(words.codes))
-        self.tokens = packed.view(np.uint64)
-        self.offsets = word_offsets[offsets_of(words.counts)] // 8
-        self.types = (self.tokens & np.uint64(TYPE_MASK)).astype(np.uint8)
+    `slots` holds the typed value behind each placeholder, and 0 for a fixed word. `places` says at
+    which token each symbol begins, and ends with the number of tokens.
+    """
 
-    def windows(self, width: int, as_template: bool) -> np.ndarray:
-        """The hash of the window at each token, also where it runs on into the next text.
+    symbols: np.ndarray
+    offsets: np.ndarray
+    slots: np.ndarray
+    places: np.ndarray
 
-        In a template, each number, name and unit is replaced by a placeholder for its type.
-        """
-        symbols = self.tokens >> np.uint64(2)
-        if as_template:
-            symbols = np.where(self.types == WORD, symbols, mixed(np.arange(4))[self.types])
-        return window_hashes(symbols, width)
+    def windows(self, width: int) -> np.ndarray:
+        """The hash of the window at each symbol, also where it runs on into the next text."""
+        return window_hashes(self.symbols, width)
 
     def locate(self, starts: np.ndarray, width: int) -> tuple[np.ndarray, np.ndarray]:
         """Those of the windows that lie within one text, and the number of that text."""
@@ -72,13 +70,47 @@ class Tokens:
         inside = starts + width <= self.offsets[text_no + 1]
         return starts[inside], text_no[inside]
 
+    def slots_at(self, starts: np.ndarray, width: int) -> np.ndarray:
+        """The `slots` of some windows, one row each."""
+        return self.slots[starts[:, None] + np.arange(width)]
+
+
+def read_texts(texts: pa.Array, cache: WordCache) -> tuple[Reading, Reading]:
+    """The texts literally and as templates. Case and punctuation leave no trace in a value.
+
+    In a template, each number, name and unit is a placeholder for its type, however many words it
+    has: "Mary Ann", "two hundred" and "km/hour" fill one slot each.
+    """
+    words = Words(texts)
+    packed, word_offsets = buffers(cache(words.spellings).take(words.codes))
+    tokens, offsets = packed.view(np.uint64), word_offsets[offsets_of(words.counts)] // 8
+    values, types = tokens >> FLAG_BITS, (tokens & TYPE_MASK).astype(np.uint8)
+    literal = Reading(values, offsets, np.zeros(len(tokens), np.uint64), np.arange(len(tokens) + 1))
+
+    begins = np.ones(len(tokens) + 1, bool)
+    begins[1:-1] = (types[1:] == WORD) | (types[1:] != types[:-1]) | (tokens[:-1] & RUNS_ON == 0)
+    begins[offsets] = True
+    places = np.flatnonzero(begins)
+    symbols, types = values[begins[:-1]], types[begins[:-1]]
+    filled = np.flatnonzero(types)
+
+    # A name goes by its last word, for the one before may only be opening a sentence.
+    sums, ends = np.append(np.uint64(0), values.cumsum()), places[filled + 1]
+    starts = np.where(types[filled] == NAME, ends - 1, places[filled])
+    slots = np.zeros(len(symbols), np.uint64)
+    slots[filled] = (sums[ends] - sums[starts]) << FLAG_BITS | types[filled]
+    symbols[filled] = mixed(types[filled])
+    return literal, Reading(symbols, np.searchsorted(places, offsets), slots, places)
+
 
 def token_cache() -> WordCache:
     return WordCache(lambda words: [b"".join(_tokens_of(word)) for word in words])
 
 
 def _tokens_of(word: str) -> Iterator[bytes]:
-    for spelling in TOKEN.findall(unicodedata.normalize("NFKC", word)):
+    word = unicodedata.normalize("NFKC", word)
+    for found in TOKEN.finditer(word):
+        spelling, following = found[0], word[found.end() : found.end() + 1]
         value = spelling.casefold()
         if value[0].isdigit() or value in NUMBER_WORDS:
             kind = NUMBER
@@ -88,5 +120,6 @@ def _tokens_of(word: str) -> Iterator[bytes]:
             kind = NAME
         else:
             kind = WORD
-        token = xxhash.xxh3_64_intdigest(value.encode()) & ~TYPE_MASK | kind
+        flags = kind | RUNS_ON * (following in ("", "-", "/"))
+        token = xxhash.xxh3_64_intdigest(value.encode()) >> FLAG_BITS << FLAG_BITS | flags
         yield token.to_bytes(8, "little")

@@ -28,6 +28,11 @@ CASES = [
     (QUESTION.upper().replace(" ", "!!\n"), [1], False),
     (QUESTION.lower(), [1], False),
     (WALK.format("Priya", "Zoë", "3.5", "seven", "km"), [1], True),
+    (WALK.format("Mary Ann", "Jean-Luc", "two hundred", "forty-one", "km"), [1], True),
+    (WALK.format("Mary Ann", "Mary Ann", "two hundred", "forty-one", "km"), [], False),
+    (WALK.format("Tom", "Mary", 12, "20-5", "miles"), [1], True),
+    ("Exercise " + WALK.format("Priya", "Zoë", 3, 7, "km"), [1], True),
+    ("Exercise " + QUESTION, [1], False),
     (WALK.format("Al", "Bo", 1, 2, "feet") + " " + WALK.format("Bo", "Cy", 3, 4, "km"), [1], True),
     ("Ann walks 3 km while Bob walks 7 km. How much further than Carl does Dora walk?", [], False),
     (WALK.format("Ann", "Ann", 3, 7, "km"), [], False),
