@@ -134,6 +134,20 @@ def test_a_rejected_delivery_stays_rejected_until_corrected(spark, warehouse, tm
     assert_rows(revenue_by_id(warehouse), [*STORED, (6, 60), (7, 71), (9, 90)])
 
 
+def test_a_delivery_sees_earlier_members_but_not_the_next_ones(spark, warehouse, tmp_path):
+    for number in (2, 3):
+        write_delivery(
+            tmp_path / f"inbox/delivery_no={number}",
+            dim_date="date_key,date\n" + "3,2024-07-05\n" * (number == 3),
+            dim_sales_rep="rep_key\n2\n",
+            fact_sales=sales_file((number + 4, 60, 3)),
+        )
+    runs = load_inbox(spark, f"{tmp_path}/inbox", warehouse)
+    assert [result.rows_inserted for result in runs[2]] == [0, 1, 0, 0, 0, 0]
+    assert [result.rows_inserted for result in runs[3]] == [1, 0, 0, 0, 0, 1]
+    assert runs[2][-1].reason.startswith("unknown date_key")
+
+
 def test_sales_that_never_ran_are_recovered_by_their_original_mark(spark, warehouse, tmp_path):
     blocked = write_delivery(tmp_path / "delivery_no=2", dim_territory="territory_key\nnone\n")
     load_delivery(spark, blocked, warehouse)
