@@ -32,11 +32,20 @@ class Storage:
     def make_folder(self, path: str) -> None:
         self._fs.mkdirs(self._path(path))
 
+    def names(self, folder: str) -> list[str]:
+        """The entries of a folder, if it exists. However many, they leave the JVM in one call."""
+        path = self._path(folder)
+        if not self._fs.exists(path):
+            return []
+        files = getattr(self._jvm, "org.apache.hadoop.fs.FileUtil")
+        entries = files.stat2Paths(self._fs.listStatus(path))
+        listed = getattr(self._jvm, "scala.Predef").genericWrapArray(entries).mkString("\0")
+        return [entry.rpartition("/")[2] for entry in listed.split("\0") if entry]
+
     def numbered(self, folder: str, prefix: str) -> list[int]:
         """The numbers of the entries named `<prefix><number>` in a folder, ascending."""
-        entries = self._fs.listStatus(self._path(folder)) if self.exists(folder) else []
         pattern = re.compile(re.escape(prefix) + r"(-?\d+)")
-        matches = (pattern.fullmatch(entry.getPath().getName()) for entry in entries)
+        matches = map(pattern.fullmatch, self.names(folder))
         return sorted(int(match[1]) for match in matches if match)
 
     def move(self, source: str, target: str) -> None:

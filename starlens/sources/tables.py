@@ -108,19 +108,19 @@ class Table:
 
     def live_folders(self) -> list[str]:
         """The folders under `location` that make up the table. All others may be expired."""
-        return [*self.kept_batches().values(), self.versions.current().rpartition("/")[2]]
+        current = self.versions.current()
+        return [*self._kept_by(current).values(), current.rpartition("/")[2]]
 
     def kept_batches(self) -> dict[int, str]:
         """The batches that the last `rewrite` left alone, with their folders under `location`."""
-        listed = self.versions.storage.read_text(f"{self.versions.current()}/_kept") or ""
-        return {int(folder.rpartition("=")[2]): folder for folder in listed.split()}
+        return self._kept_by(self.versions.current())
 
     def batch_folders(self) -> dict[int, str]:
         """Every batch in ascending order, with its folder under `location`."""
         current = self.versions.current()
         numbers = self.versions.storage.numbered(current, f"{BATCH}=")
         own = {number: f"{current.rpartition('/')[2]}/{BATCH}={number}" for number in numbers}
-        return self.kept_batches() | own
+        return self._kept_by(current) | own
 
     def batches(self) -> list[int]:
         return list(self.batch_folders())
@@ -173,6 +173,10 @@ class Table:
             self.versions.storage.write_text(f"{folder}/_kept", "\n".join(kept))
         self._changed()
 
+    def _kept_by(self, version: str) -> dict[int, str]:
+        listed = self.versions.storage.read_text(f"{version}/_kept") or ""
+        return {int(folder.rpartition("=")[2]): folder for folder in listed.split()}
+
     def _write(self, rows: DataFrame, path: str, alone: bool = False) -> int:
         """Write a batch that will follow the present ones, or stand `alone`."""
         fields = [*self.schema, *(field for field in self._audit if field.name in rows.columns)]
