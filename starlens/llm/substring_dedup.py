@@ -122,13 +122,18 @@ def _merged_spans(spans: DataFrame, *keys: str) -> DataFrame:
 def _route_passages(batches: Iterator[pa.RecordBatch], length: int) -> Iterator[pa.RecordBatch]:
     """Send each passage along its route, or window by window if that is crowded."""
     for batch in gathered(_cut_passages(batches, length), COMBINE_BYTES):
-        settled = _repeats_earlier(batch)
-        apart = batch["crowded"].to_numpy(zero_copy_only=False) & ~settled
-        yield _addressed(batch.filter(~apart), settled[~apart])
-        crowd = batch.filter(apart)
-        for part in slices(length * np.diff(buffers(crowd["text"])[1]), CHUNK_BYTES):
-            windows = _single_windows(crowd[part], length)
-            yield _addressed(windows, _repeats_earlier(windows))
+        passages, spans = _combined(batch)
+        yield spans
+        is_crowded = passages["crowded"].to_numpy(zero_copy_only=False)
+        yield passages.filter(~is_crowded).drop_columns("crowded")
+        crowd = passages.filter(is_crowded)
+        for part in slices(length * np.diff(buffers(crowd["text"])[1]), COMBINE_BYTES):
+            windows, spans = _combined(_single_windows(crowd[part], length))
+            yield spans
+            # In a periodic stretch of text, one window stands for all its overlapping copies.
+            codes = _distinct_texts(windows)[1]
+            order = np.argsort(codes, kind="stable")
+            yield _joined(windows.take(order), codes[order])
 
 
 def _cut_passages(batches: Iterator[pa.RecordBatch], length: int) -> Iterator[pa.RecordBatch]:
@@ -188,17 +193,30 @@ def _passages(
     )
 
 
-def _addressed(passages: pa.RecordBatch, settled: np.ndarray) -> pa.RecordBatch:
-    """A passage known to repeat an earlier one goes to any shard, as a span without text."""
-    anywhere = mixed(passages["doc_id"].to_numpy()).astype(np.int32)
-    routes = np.where(settled, anywhere, passages["route"].to_numpy())
-    texts = passages["text"].take(pa.array(np.arange(len(passages)), mask=settled))
-    return pa.record_batch({"route": routes, "text": texts} | {c: passages[c] for c in SPAN})
+def _combined(passages: pa.RecordBatch) -> tuple[pa.RecordBatch, pa.RecordBatch]:
+    """Of equal passages only the earliest travel. The others become spans without text.
 
-
-def _repeats_earlier(passages: pa.RecordBatch) -> np.ndarray:
+    Such spans are joined where they overlap, so a further copy of a text costs one row however
+    many routes it has. They need no search, and go to any shard.
+    """
     _, codes, first_ids = _distinct_texts(passages)
-    return passages["doc_id"].to_numpy() > first_ids[codes]
+    is_later = passages["doc_id"].to_numpy() > first_ids[codes]
+    spans = _joined(passages.select(SPAN).filter(is_later))
+    anywhere = mixed(spans["doc_id"].to_numpy()).astype(np.int32)
+    columns = [anywhere, pa.nulls(len(spans), pa.binary()), *spans.columns]
+    return passages.filter(~is_later), pa.record_batch(columns, ["route", "text", *SPAN])
+
+
+def _joined(spans: pa.RecordBatch, *keys: np.ndarray) -> pa.RecordBatch:
+    """Of neighbours with one document and key that overlap, the first, stretched to their end."""
+    ids, hashes, starts, ends = (spans[name].to_numpy() for name in SPAN)
+    opens = np.ones(len(spans), bool)
+    opens[1:] = (starts[1:] < starts[:-1]) | (starts[1:] > ends[:-1])
+    for kept_apart in (ids, hashes, *keys):
+        opens[runs(kept_apart)[0]] = True
+    firsts = np.flatnonzero(opens)
+    reach = pa.array(np.maximum.reduceat(ends, firsts))
+    return spans.take(firsts).drop_columns("end").append_column("end", reach)
 
 
 def _distinct_texts(passages: pa.RecordBatch) -> tuple[pa.Array, np.ndarray, np.ndarray]:
@@ -233,8 +251,10 @@ def _search_shard(passages: pa.RecordBatch, length: int) -> pa.RecordBatch:
     repeats = np.flatnonzero(earliest[windows] < passages["doc_id"].to_numpy()[row_no])
     firsts, sizes = runs(repeats + row_no[repeats] - np.arange(len(repeats)))
     row_no, windows = row_no[repeats[firsts]], windows[repeats[firsts]]
-    starts = passages["start"].to_numpy()[row_no] + windows - offsets[codes[row_no]]
-    edges = [edge.astype(np.int32) for edge in (starts, starts + sizes + length - 1)]
+    before = windows - offsets[codes[row_no]]
+    after = counts[codes[row_no]] - before - sizes
+    starts, ends = (passages[edge].to_numpy()[row_no] for edge in ("start", "end"))
+    edges = [edge.astype(np.int32) for edge in (starts + before, ends - after)]
     owners = [passages[name].take(row_no) for name in ("doc_id", "text_hash")]
     return pa.record_batch([*owners, *edges], SPAN)
 

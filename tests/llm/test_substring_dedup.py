@@ -8,7 +8,7 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
-from starlens.llm import anchors
+from starlens.llm import anchors, substring_dedup
 from starlens.llm.batches import buffers
 from starlens.llm.queries import repeated_bytes
 from starlens.llm.substring_dedup import remove_repeats
@@ -111,6 +111,24 @@ def test_long_near_copies_meet_wherever_their_parts_first_occur(spark):
     assert_exact(spark, [*rows, (4, first[6000:6100]), (9, "a" * 9000), (10, "a" * 5000)])
 
 
+def test_periodic_stretches_of_any_length_and_phase(spark):
+    def stretch(n: int) -> str:
+        return ("to and fro " * 400)[n % 11 : 40 + 37 * n]
+
+    rows = [(n, f"{prose(n, 10)}{stretch(n)}{n}{stretch(90 - n)}") for n in range(90)]
+    assert_exact(spark, rows, shard_bytes=4_000)
+
+
+def test_each_further_copy_costs_one_span(spark, settings):
+    settings({"spark.sql.shuffle.partitions": "1"})
+
+    def spans(copies: int) -> int:
+        docs = documents(spark, [(n, prose(1, 60)) for n in range(copies)], 1)
+        return substring_dedup._repeated_spans(docs, 50, 4_000).count()
+
+    assert spans(600) - spans(300) == 300
+
+
 def test_the_texts_are_shuffled_once(spark, small_sample, no_broadcasts, capsys):
     result = repeated_bytes(spark, small_sample)
     result.collect()
