@@ -47,12 +47,14 @@ def shared_runs(texts: DataFrame, length: int) -> DataFrame:
     Only hashes and places are shuffled, no text.
     """
     size = texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0
-    needed = math.ceil(size / anchor_spacing(length) / BUCKET_ANCHORS)
-    buckets = max(needed, shuffle_partitions(texts.sparkSession))
+    tasks = shuffle_partitions(texts.sparkSession)
+    buckets = tasks * max(math.ceil(size / anchor_spacing(length) / BUCKET_ANCHORS / tasks), 1)
     bundles = texts.mapInArrow(
         partial(_bundle_runs, length=length, buckets=buckets), "bucket int, runs binary"
     )
-    return bundles.groupBy("bucket").applyInArrow(
+    # Hashing so few buckets would give some tasks four times their share, and others none.
+    dealt = bundles.repartitionById(tasks, "bucket").groupBy("bucket")
+    return dealt.applyInArrow(
         _sift_bucket, "doc_id long, start int, windows int, route int, crowd long"
     )
 
