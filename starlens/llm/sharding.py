@@ -3,7 +3,7 @@
 Keys are sampled with a chance in proportion to their size, and the sample's quantiles cut the key
 space into many more ranges than shards. The ranges are then weighed exactly, the overfull ones are
 sampled and cut again, and consecutive ranges are packed into shards. Only ranges and splitters
-reach the driver, and their number depends on the shard count alone.
+are collected, and their number depends on the shard count alone.
 """
 
 from __future__ import annotations
@@ -14,7 +14,7 @@ from itertools import groupby
 from pyspark.sql import Column, DataFrame, Row, Window
 from pyspark.sql import functions as F
 
-from starlens.llm.frames import uniform, unused_name
+from starlens.llm.frames import uniform, unused_name, with_fields
 from starlens.llm.key_ranges import constant_array, range_number
 from starlens.session import shuffle_partitions
 from starlens.sources.storage import spill
@@ -23,6 +23,9 @@ RANGES_PER_SHARD = 128
 SAMPLES_PER_RANGE = 16
 RECORD_OVERHEAD = 16
 
+# One task sorts a range's sample, so a range that needs more cuts than this takes several passes.
+CUTS_PER_PASS = 8192
+
 # A position is the key, then the id, then a row number. The last two have this many characters.
 PART_WIDTH = 16
 
@@ -109,12 +112,13 @@ def _split(records: DataFrame, count: int) -> tuple[list[str], list[Row]]:
         if not overfull:
             return boundaries, ranges
 
-        ignored: list[int | None] = [None] * (len(boundaries) + 1)
+        cuts: list[dict | None] = [None] * (len(boundaries) + 1)
         for found in overfull:
-            ignored[found.range] = _ignored_characters(found)
+            spacing = max(share, found.bytes / CUTS_PER_PASS)
+            cuts[found.range] = {"ignored": _ignored_characters(found), "spacing": spacing}
         # Cutting off the last key as well ensures progress, whatever the sample holds.
-        last_keys = [_shortened(found.high, ignored[found.range]) for found in overfull]
-        boundaries = sorted({*boundaries, *last_keys, *_splitters(ranged, ignored, share)})
+        last_keys = [_shortened(found.high, _ignored_characters(found)) for found in overfull]
+        boundaries = sorted({*boundaries, *last_keys, *_splitters(ranged, cuts)})
 
 
 def _ignored_characters(found: Row) -> int:
@@ -123,23 +127,25 @@ def _ignored_characters(found: Row) -> int:
     return next(n for n in widths if _shortened(found.low, n) != _shortened(found.high, n))
 
 
-def _splitters(ranged: DataFrame, ignored: list[int | None], share: float) -> list[str]:
-    """Quantiles of a size-weighted sample of each overfull range, `share` bytes apart.
+def _splitters(ranged: DataFrame, cuts: list[dict | None]) -> list[str]:
+    """Quantiles of a size-weighted sample of each range to be cut, its `spacing` in bytes apart.
 
     A key that fills a range on its own gets a splitter on either side.
     """
-    step = share / SAMPLES_PER_RANGE
-    rows = ranged.withColumn("ignored", constant_array(ignored, "int")[F.col("range")]).dropna()
+    cut = constant_array(cuts, "struct<ignored: int, spacing: double>")[F.col("range")]
+    rows = with_fields(ranged, cut).dropna()
+    step = F.col("spacing") / SAMPLES_PER_RANGE
     # Row numbers depend on the partitioning, so they decide only among otherwise equal rows.
     identity = F.expr(f"left(position, length(position) - least(ignored, {PART_WIDTH}))")
-    drawn = rows.where(uniform(identity, F.lit(len(ignored))) * step < F.col("size"))
-    weights = drawn.groupBy("range", F.expr("left(position, length(position) - ignored) AS key"))
-    running = weights.agg(F.sum(F.greatest("size", F.lit(step))).alias("weight")).selectExpr(
-        "*", "sum(weight) OVER (PARTITION BY range ORDER BY key) AS reached"
+    drawn = rows.where(uniform(identity, F.lit(len(cuts))) * step < F.col("size"))
+    key = F.expr("left(position, length(position) - ignored) AS key")
+    weights = drawn.groupBy("range", "spacing", key).agg(
+        F.sum(F.greatest("size", step)).alias("weight")
     )
-    cuts = running.where(f"floor(reached / {share}) > floor((reached - weight) / {share})")
-    both_sides = f"explode(if(weight >= {share}, array(key, key || '~'), array(key)))"
-    return [row[0] for row in cuts.selectExpr(both_sides).collect()]
+    running = weights.selectExpr("*", "sum(weight) OVER (PARTITION BY range ORDER BY key) reached")
+    crossing = running.where("floor(reached / spacing) > floor((reached - weight) / spacing)")
+    both_sides = "explode(if(weight >= spacing, array(key, key || '~'), array(key)))"
+    return [row[0] for row in crossing.selectExpr(both_sides).collect()]
 
 
 def _pack(ranges: list[Row], shards: int, ranges_per_shard: int) -> list[list[Row]]:

@@ -3,8 +3,10 @@
 from collections import Counter, defaultdict
 
 import pyarrow.parquet as pq
+import pytest
 from pyspark.sql import functions as F
 
+from starlens.llm import sharding
 from starlens.llm.sharding import assign_shards, content_key, record_size, write_shards
 from tests.llm.corpora import ODD_ROWS, collect_intact, documents, prose
 
@@ -28,7 +30,9 @@ def sharded(frame, shards: int = 10) -> list:
     return sorted(rows, key=lambda row: (row.shard, row.slot))
 
 
-def test_shards_are_ranges_of_keys_cut_by_bytes_not_rows(spark):
+@pytest.mark.parametrize("cuts_per_pass", [sharding.CUTS_PER_PASS, 16])
+def test_shards_are_ranges_of_keys_cut_by_bytes_not_rows(spark, monkeypatch, cuts_per_pass):
+    monkeypatch.setattr(sharding, "CUTS_PER_PASS", cuts_per_pass)
     frame = spark.range(20_000).selectExpr(
         "id doc_id", "lpad(id, 5, '0') key", "1 + id div 100 size"
     )
