@@ -1,20 +1,18 @@
 """Holding a Spark result to a DuckDB statement, or to rows worked out by hand."""
 
 import math
+from pathlib import Path
 
 import duckdb
 
-from starlens.schema import TABLES
-
 SPARK_TYPES = {"integer": "int", "varchar": "string"}
 
 
 def query(folder: str, statement: str):
     """Run SQL over a snapshot and return its (name, Spark type) columns and its rows."""
     with duckdb.connect() as database:
-        for spec in TABLES:
-            for name in (spec.name, spec.feed):
-                database.read_parquet(f"{folder}/{name}.parquet").create_view(name)
+        for table in Path(folder).glob("*.parquet"):
+            database.read_parquet(str(table)).create_view(table.stem)
         result = database.sql(statement)
         types = [_spark_type(str(kind).lower()) for kind in result.types]
         return list(zip(result.columns, types)), result.fetchall()
