@@ -72,7 +72,7 @@ def _settings(pairs: Sequence[str]) -> dict[str, str]:
 
 
 def _csv_rules(options: Namespace) -> CsvRules:
-    return CsvRules(pad_short_lines=not options.refuse_short_lines, splittable=options.splittable)
+    return CsvRules(not options.refuse_short_lines, options.splittable, options.splittable_table)
 
 
 def _warehouse(spark: SparkSession, options: Namespace) -> Warehouse:
@@ -221,6 +221,12 @@ _ARGUMENTS = {
     "--jdbc": {"action": "append", "default": [], "metavar": "KEY=VALUE", "help": "a JDBC option"},
     "--schema": {"help": "the database schema that holds the tables"},
     "--splittable": {"action": "store_true", "help": "promise that no field has a line break"},
+    "--splittable-table": {
+        "action": "append",
+        "default": [],
+        "choices": _SPECS,
+        "help": "promise that for one table",
+    },
     "--refuse-short-lines": {"action": "store_true", "help": "do not pad short lines with nulls"},
     "--database": {"help": "also register the tables in the catalog under this database"},
     "--delivery-no": {"type": int, "help": "if the folder is not named delivery_no=<n>"},
@@ -232,7 +238,7 @@ _ARGUMENTS = {
     "--max-depth": {"type": int, "default": DEFAULT_FOREST.max_depth},
 }
 
-_CSV = "--splittable --refuse-short-lines"
+_CSV = "--splittable --splittable-table --refuse-short-lines"
 
 _COMMANDS = {
     "create": (_create, "warehouse --database"),

@@ -29,7 +29,7 @@ from starlens.reports.reps import rep_standings
 from starlens.reports.views import open_views, publish_views, view_totals
 from starlens.schema import DOCTORS, SALES, TERRITORIES, Field, TableSpec
 from starlens.session import concurrently, separate_session, small_frame, together
-from starlens.sources.csv_files import write_csv
+from starlens.sources.csv_files import CsvRules, write_csv
 from starlens.sources.feeds import delivered_columns, each_delivery, read_feed, restore_deliveries
 from starlens.sources.sandbox import Sandbox
 from starlens.sources.storage import materialize, scratch_folder
@@ -63,11 +63,13 @@ def warehouse_initial_load(spark: SparkSession, snapshot: str) -> DataFrame:
     """
     files = export_star(spark, snapshot, scratch_folder(spark, "export"), delivered_columns)
     warehouse = scratch_warehouse(spark)
+    # Exported sales hold nothing but numbers, so no field of theirs has a line break.
+    results = load_delivery(spark, files, warehouse, rules=CsvRules(splittable_tables=[SALES.name]))
     outcomes = small_frame(
         spark,
         (
             (result.table_name, order, result.status, result.rows_read, result.rows_inserted)
-            for order, result in enumerate(load_delivery(spark, files, warehouse), start=1)
+            for order, result in enumerate(results, start=1)
         ),
         f"table_name string, load_order int, {_LOAD_COUNTS}",
     )

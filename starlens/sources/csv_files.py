@@ -9,8 +9,8 @@ from __future__ import annotations
 
 import csv
 from collections import defaultdict
-from collections.abc import Sequence
-from dataclasses import dataclass
+from collections.abc import Collection, Sequence
+from dataclasses import dataclass, replace
 from itertools import islice
 from urllib.parse import unquote
 
@@ -62,11 +62,13 @@ class CsvRules:
     a fault, like one with too many fields, which catches files that were cut off.
 
     `splittable` promises that no field holds a line break. Many tasks can then share one large
-    file; without the promise each part is read by one task.
+    file; without the promise each part is read by one task. `splittable_tables` makes the promise
+    for only some files of a delivery, such as the large and purely numeric sales.
     """
 
     pad_short_lines: bool = True
     splittable: bool = False
+    splittable_tables: Collection[str] = ()
 
 
 def write_csv(rows: DataFrame, path: str, partition_by: Sequence[str] = ()) -> None:
@@ -96,6 +98,7 @@ def read_delivered_file(
     spark: SparkSession, path: Paths, spec: TableSpec, rules: CsvRules = CsvRules(), **options
 ) -> DataFrame:
     """Read one table's file for loading: its fields as text, `line_id` and `ragged_line`."""
+    rules = replace(rules, splittable=rules.splittable or spec.name in rules.splittable_tables)
     parts = []
     for header, paths in _paths_by_header(spark, path).items():
         spec.refuse_unknown(header)

@@ -18,7 +18,7 @@ from starlens.plans.scheduled import load_and_report
 from starlens.quality.constraints import screen_sales
 from starlens.schema import DOCTORS, PRODUCTS, REPS, SALES
 from starlens.session import small_frame
-from starlens.sources.csv_files import CsvRules
+from starlens.sources.csv_files import CsvRules, read_delivered_file
 from starlens.sources.tables import KeyedTable, Table
 from starlens.sources.warehouse import Warehouse
 from tests.comparing import assert_rows
@@ -117,6 +117,20 @@ def test_short_lines_are_padded_unless_the_rules_forbid_it(spark, warehouse, tmp
     assert_rows(revenue_by_id(warehouse), [*STORED, (6, 60), (7, None)])
 
 
+def test_only_the_promised_table_is_shared_among_tasks(spark, settings, tmp_path):
+    settings({"spark.sql.files.maxPartitionBytes": "1k"})
+    folder = write_delivery(
+        tmp_path / "files",
+        fact_sales=sales_file(*((n, 1) for n in range(300))),
+        dim_doctor="doctor_key,doctor_name\n" + "".join(f'{n},"two\nlines"\n' for n in range(300)),
+    )
+    rules = CsvRules(splittable_tables=[SALES.name])
+    for spec in (SALES, DOCTORS):
+        lines = read_delivered_file(spark, f"{folder}/{spec.name}.csv", spec, rules)
+        tasks = lines.selectExpr("spark_partition_id()", *spec.columns[:2]).collect()
+        assert (len(tasks), len({row[0] for row in tasks}) > 1) == (300, spec is SALES)
+
+
 def test_a_rejected_delivery_stays_rejected_until_corrected(spark, warehouse, tmp_path):
     inbox = tmp_path / "inbox"
     write_delivery(inbox / "delivery_no=2", fact_sales=sales_file((6, "tbd"), (7, 70)))
