@@ -45,9 +45,11 @@ class MatchRules:
     """What makes an item count as present in a document.
 
     Windows are `window` tokens wide, or as wide as a shorter item. They need `min_words` fixed
-    tokens, so a shorter item, or a run of mere placeholders, identifies nothing. Matching windows
-    must cover `min_tokens` of the item's tokens or the share `min_coverage` of them. Two numbers of
-    an item may be equal by chance, so `number_conflicts` of them may be refilled unequally.
+    tokens, so a shorter item, or a run of mere placeholders, identifies nothing. A window with
+    fewer of its own matches where the text around it agrees far enough to supply the rest. Matching
+    windows must cover `min_tokens` of the item's tokens or the share `min_coverage` of them. Two
+    numbers of an item may be equal by chance, so `number_conflicts` of them may be refilled
+    unequally.
     """
 
     window: int = 8
@@ -70,7 +72,7 @@ def find_leaks(
     index = Lookup(_keyed(items).mapInArrow(partial(_item_windows, rules=rules), WINDOW_SCHEMA))
     widths = [row.width for row in index.rows.select("width").distinct().collect()]
     bloom = docs.sparkSession.sparkContext.broadcast(_bloom_filter(index))
-    scan = partial(_suspect_windows, widths=widths, bloom=bloom)
+    scan = partial(_suspect_windows, widths=widths, bloom=bloom, rules=rules)
     windows = _keyed(docs).mapInArrow(scan, WINDOW_SCHEMA)
     suspects = windows.selectExpr(
         "window", "document AS found_in", "position AS found_at", "slots AS fillers"
@@ -170,13 +172,18 @@ def _item_windows(batches: Iterator[pa.RecordBatch], rules: MatchRules) -> Itera
             lengths = np.diff(reading.offsets)
             widths = np.repeat(np.minimum(lengths, rules.window), lengths)
             for width in range(rules.min_words, rules.window + 1):
-                starts = np.flatnonzero(widths == width)
+                hashes = reading.windows(width)
+                starts = np.flatnonzero(widths[: len(hashes)] == width)
                 n_slots = range(least_slots, width - rules.min_words + 1)
-                yield _window_rows(batch, reading, reading.windows(width), starts, width, n_slots)
+                yield _window_rows(batch, reading, hashes[starts], starts, width, n_slots)
+            if least_slots:
+                width, n_slots = rules.window, range(least_slots, rules.window + 1)
+                for hashes, starts in reading.windows_in_context(width, rules.min_words):
+                    yield _window_rows(batch, reading, hashes, starts, width, n_slots)
 
 
 def _suspect_windows(
-    batches: Iterator[pa.RecordBatch], widths: list[int], bloom: Broadcast
+    batches: Iterator[pa.RecordBatch], widths: list[int], bloom: Broadcast, rules: MatchRules
 ) -> Iterator[pa.RecordBatch]:
     cache = token_cache()
     for batch in text_chunks(batches):
@@ -184,7 +191,12 @@ def _suspect_windows(
             for width in widths:
                 hashes = reading.windows(width)
                 starts, n_slots = _passing(hashes, bloom.value), range(least_slots, width + 1)
-                yield _window_rows(batch, reading, hashes, starts, width, n_slots)
+                yield _window_rows(batch, reading, hashes[starts], starts, width, n_slots)
+            if least_slots:
+                width, n_slots = rules.window, range(least_slots, rules.window + 1)
+                for hashes, starts in reading.windows_in_context(width, rules.min_words):
+                    found = _passing(hashes, bloom.value)
+                    yield _window_rows(batch, reading, hashes[found], starts[found], width, n_slots)
 
 
 def _window_rows(
@@ -196,7 +208,8 @@ def _window_rows(
     n_slots: range,
 ) -> pa.RecordBatch:
     """Those of the windows that lie within one text and have an allowed number of slots."""
-    starts, text_no = reading.locate(starts, width)
+    inside, text_no = reading.locate(starts, width)
+    hashes, starts, text_no = hashes[inside], starts[inside], text_no[inside]
     slots = reading.slots_at(starts, width)
     counts = np.count_nonzero(slots, axis=1)
     allowed = np.isin(counts, n_slots)
@@ -214,7 +227,7 @@ def _window_rows(
         {
             "document": batch["document"].take(text_no),
             **{name: numbers.astype(np.int32) for name, numbers in places.items()},
-            "window": hashes[starts].view(np.int64),
+            "window": hashes[allowed].view(np.int64),
             "slots": pa.ListArray.from_arrays(slot_offsets, slots[slots != 0].view(np.int64)),
         }
     )

@@ -17,6 +17,9 @@ from starlens.llm.batches import WordCache, Words, buffers, mixed, offsets_of, w
 WORD, NUMBER, NAME, UNIT = range(4)
 TYPE_MASK, RUNS_ON, FLAG_BITS = 0b011, 0b100, 3
 
+# Odd, so that its powers can be divided out of a 64-bit sum again.
+PLACE_FACTOR = 0xD6E8FEB86659FD93
+
 TOKEN = regex.compile(
     r"\d+(?:[.,:/]\d+)*|[\p{Sc}%°]|[\p{Han}\p{Hiragana}\p{Katakana}]"
     r"|[[\p{L}\p{M}]--[\p{Han}\p{Hiragana}\p{Katakana}]]+",
@@ -64,11 +67,39 @@ class Reading:
         """The hash of the window at each symbol, also where it runs on into the next text."""
         return window_hashes(self.symbols, width)
 
+    def windows_in_context(
+        self, width: int, min_words: int
+    ) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        """The hashes and starts of the windows that have fewer than `min_words` fixed words.
+
+        Each is hashed with as much of its text as it takes to reach that many, once for every way
+        to draw the missing words from its left and its right. So two such windows share a hash if
+        they lie at the same place in equal stretches with enough fixed words, however long.
+        """
+        words = np.flatnonzero(self.slots == 0)
+        words_before = offsets_of(self.slots == 0)
+        starts = np.flatnonzero(words_before[width:] - words_before[:-width] < min_words)
+        inside, text_no = self.locate(starts, width)
+        if not inside.any():
+            return
+        missing = min_words - (words_before[starts + width] - words_before[starts])
+        lowest, end = (words_before[self.offsets[text_no + step]] for step in (0, 1))
+
+        # Each symbol is weighed by its distance from the start of the window.
+        powers = np.full(len(self.symbols), PLACE_FACTOR, np.uint64).cumprod()
+        sums = np.append(np.uint64(0), (self.symbols * powers).cumsum())
+        scales = np.uint64(pow(PLACE_FACTOR, -1, 1 << 64)) ** starts.astype(np.uint64)
+        for from_left in range(min_words + 1):
+            first = words_before[starts] - from_left
+            fits = inside & (from_left <= missing) & (first >= lowest) & (first + min_words <= end)
+            left = np.minimum(words[first[fits]], starts[fits])
+            right = np.maximum(words[first[fits] + min_words - 1] + 1, starts[fits] + width)
+            yield mixed((sums[right] - sums[left]) * scales[fits]), starts[fits]
+
     def locate(self, starts: np.ndarray, width: int) -> tuple[np.ndarray, np.ndarray]:
-        """Those of the windows that lie within one text, and the number of that text."""
+        """Whether each of the windows lies within one text, and the text in which it starts."""
         text_no = np.searchsorted(self.offsets, starts, "right") - 1
-        inside = starts + width <= self.offsets[text_no + 1]
-        return starts[inside], text_no[inside]
+        return starts + width <= self.offsets[text_no + 1], text_no
 
     def slots_at(self, starts: np.ndarray, width: int) -> np.ndarray:
         """The `slots` of some windows, one row each."""

@@ -64,6 +64,39 @@ def test_disguised_items_are_found_and_lookalikes_are_not(spark, no_broadcasts):
         assert row.contaminated == bool(row.item_ids) == (row.coverage > 0)
 
 
+def test_questions_dense_in_values_are_found_whole(spark):
+    race = "{} runs {} km in {} minutes. {} runs {} km in {} minutes. Who is faster?"
+    purses = "{} has ${}. {} has ${}. {} has ${}. {} has ${}."
+
+    def numbers(first: int) -> str:
+        return ", ".join(map(str, range(first, first + 300)))
+
+    items = [
+        (1, race.format("Tom", 5, 30, "Mary", 8, 50)),
+        (2, purses.format("Tom", 20, "Mary", 35, "Sam", 4, "Eve", 9)),
+        (3, f"sort these {numbers(0)} by size"),
+    ]
+    leaks = {
+        race.format("Ann", 7, 40, "Bob", 9, 60): 1,
+        purses.format("Ann", 1, "Bob", 2, "Cy", 3, "Di", 5): 2,
+        f"sort these {numbers(500)} by size": 3,
+    }
+    lookalikes = [
+        race.format("Ann", 7, 40, "Ann", 9, 60),
+        race.format("Ann", 7, 40, "Bob", 9, 60).replace("km", "miles", 1),
+        race.format("Ann", 7, 40, "Bob", 9, 60).replace("runs", "swims"),
+        "Ann has $1. Bob has $2. Cy has $3. Di owes $5.",
+        f"sort these {numbers(500)} by colour",
+    ]
+    texts = [f"{prose(n)} {text} {prose(n + 99)}" for n, text in enumerate([*leaks, *lookalikes])]
+    docs = documents(spark, enumerate(texts))
+    flagged = flag_contamination(docs, benchmark(spark, items)).orderBy("doc_id").collect()
+    expected = [([n], 1.0, True) for n in leaks.values()] + [([], 0.0, False)] * len(lookalikes)
+    assert [(row.item_ids, row.coverage, row.reparameterised) for row in flagged] == expected
+    kept = drop_contaminated(docs, benchmark(spark, items))
+    assert {row.text for row in kept.collect()} == set(texts[len(leaks) :])
+
+
 def test_only_the_leaking_rows_go_when_ids_are_null_or_shared(spark):
     rows = [(1, QUESTION), (1, "clean"), (None, prose(8, 20)), (None, "also clean"), (2, None)]
     docs = documents(spark, rows)
