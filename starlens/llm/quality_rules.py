@@ -23,6 +23,7 @@ from starlens.llm.batches import (
     buffers,
     map_texts,
     mixed,
+    ranges,
     struct_array,
     text_chunks,
     window_hashes,
@@ -64,13 +65,11 @@ class DivergenceLimits:
     noise: float = 0.4
 
 
-def learn_references(
-    docs: DataFrame, common_words: int = 20, languages: int = 256
-) -> list[LanguageReference]:
-    """References for the most frequent values of `lang`, counted over all sound documents.
+def learn_references(docs: DataFrame, common_words: int = 20) -> list[LanguageReference]:
+    """A reference for every value of `lang`, counted over all sound documents, the largest first.
 
     Sound ones pass the base rules and have fewer symbols than a tenth of their words. A null or
-    missing `lang` is the language "". The two arguments bound the size of the result.
+    missing `lang` is the language "". `common_words` bounds the size of each reference.
     """
     lang = F.coalesce("lang", F.lit("")) if "lang" in docs.columns else F.lit("")
     counted = docs.select(lang.alias("lang"), valid_text()).mapInArrow(
@@ -80,15 +79,14 @@ def learn_references(
     totals = counts.groupBy("lang").agg(
         F.expr("sum(if(is_word, 0, count)) AS chars"), F.expr("sum(if(is_word, count, 0)) AS words")
     )
-    largest = totals.orderBy(F.desc("words"), "lang").take(languages)
+    languages = sorted(totals.collect(), key=lambda row: (-row.words, row.lang))
     place = F.expr("row_number() OVER (PARTITION BY lang, is_word ORDER BY count DESC, item)")
     top = (
-        counts.where(F.col("lang").isin([row.lang for row in largest]))
-        .withColumn("place", place)
+        counts.withColumn("place", place)
         .where(f"place <= {max(common_words, len(CHARACTER_CLASSES))}")
         .where(f"place <= {common_words} OR NOT is_word")
     )
-    references = {row.lang: (LanguageReference(row.lang, {}, {}), row) for row in largest}
+    references = {row.lang: (LanguageReference(row.lang, {}, {}), row) for row in languages}
     for language, is_word, item, count, _ in sorted(top.collect()):
         reference, total = references[language]
         if is_word:
@@ -148,18 +146,42 @@ class _Measures:
         too_short = self.words.counts < MIN_WORDS
         self.failed = too_short | (100 * self.repeated > MAX_REPEAT_PERCENT * self.words.counts)
 
-    def distances(self, reference: LanguageReference) -> tuple[np.ndarray, np.ndarray]:
-        """From the reference's character classes, and from its words with one bin for the rest."""
-        common, bins = pa.array(list(reference.words), self.terms.type), len(reference.words) + 1
-        bin_of_term = pc.index_in(self.terms, common).fill_null(bins - 1).to_numpy()
-        cells = self.words.text_no * bins + bin_of_term[self.words.codes]
-        word_counts = np.bincount(cells, minlength=len(self.failed) * bins).reshape(-1, bins)
-        word_shares = [*reference.words.values(), max(1 - sum(reference.words.values()), 0)]
-        class_shares = [reference.classes.get(name, 0.0) for name in CHARACTER_CLASSES]
-        return (
-            jensen_shannon(self.classes, np.array(class_shares)),
-            jensen_shannon(word_counts, np.array(word_shares)),
-        )
+    def nearest(self, references: list[LanguageReference]) -> tuple[np.ndarray, ...]:
+        """For each text, the first of the nearest references and the two distances from it."""
+        nearest = np.zeros(len(self.failed), np.int64)
+        least = np.full((2, len(self.failed)), np.inf)
+        for number, (reference, word_counts) in enumerate(self._word_counts(references)):
+            word_shares = [*reference.words.values(), max(1 - sum(reference.words.values()), 0)]
+            class_shares = [reference.classes.get(name, 0.0) for name in CHARACTER_CLASSES]
+            char_distance = jensen_shannon(self.classes, np.array(class_shares))
+            word_distance = jensen_shannon(word_counts, np.array(word_shares))
+            nearer = char_distance + word_distance < least.sum(axis=0)
+            nearest[nearer] = number
+            least[:, nearer] = char_distance[nearer], word_distance[nearer]
+        return nearest, *least
+
+    def _word_counts(
+        self, references: list[LanguageReference]
+    ) -> Iterator[tuple[LanguageReference, np.ndarray]]:
+        """How often each text has each word of a reference, with one bin for the rest.
+
+        The texts are counted once for all references, of which there may be thousands.
+        """
+        common = dict.fromkeys(word for reference in references for word in reference.words)
+        word_no = {word: number for number, word in enumerate(common)}
+        of_term = pc.index_in(self.terms, pa.array(list(common), self.terms.type)).fill_null(-1)
+        found = of_term.to_numpy().astype(np.int64)[self.words.codes]
+        pairs = (found << 32 | self.words.text_no)[found >= 0]
+        pairs, counts = np.unique(pairs, return_counts=True)
+        offsets = np.searchsorted(pairs >> 32, np.arange(len(common) + 1))
+        for reference in references:
+            own = np.array([word_no[word] for word in reference.words], np.int64)
+            sizes = offsets[own + 1] - offsets[own]
+            cells, bins = ranges(offsets[own], sizes), np.repeat(np.arange(len(own)), sizes)
+            word_counts = np.zeros((len(self.failed), len(own) + 1), np.int64)
+            word_counts[pairs[cells] & 0xFFFFFFFF, bins] = counts[cells]
+            word_counts[:, -1] = self.words.counts - word_counts.sum(axis=1)
+            yield reference, word_counts
 
 
 def _judge(
@@ -171,9 +193,7 @@ def _judge(
     language = pa.nulls(len(texts), pa.string())
     char_distance = word_distance = pa.nulls(len(texts), pa.float64())
     if references:
-        distances = np.array([measures.distances(reference) for reference in references])
-        nearest = distances.sum(axis=1).argmin(axis=0)
-        char_distance, word_distance = distances[nearest, :, np.arange(len(texts))].T.copy()
+        nearest, char_distance, word_distance = measures.nearest(references)
         language = pa.array([reference.language for reference in references]).take(nearest)
         word_bins = np.array([len(reference.words) + 1 for reference in references])[nearest]
         char_bins = len(CHARACTER_CLASSES)

@@ -126,6 +126,20 @@ def test_divergence_rejects_long_junk_and_spares_short_texts(spark):
     assert found == cases
 
 
+def test_the_smallest_of_many_languages_have_references_too(spark):
+    # The languages are made up for the test: each has twelve words of its own.
+    def text(language: int) -> str:
+        words = np.random.default_rng(language).integers(12, size=400 - language)
+        return " ".join(f"w{language:03}x{word:02}" for word in words)
+
+    rows = [(n, text(n), f"l{n}") for n in range(300)]
+    docs = small_frame(spark, rows, "doc_id long, text string, lang string").coalesce(2)
+    references = learn_references(docs)
+    judged = judge_quality(docs.drop("lang"), references).select("doc_id", "reference_lang", "kept")
+    assert sorted(judged.collect()) == [(n, lang, True) for n, _, lang in rows]
+    assert [reference.language for reference in references] == [lang for *_, lang in rows]
+
+
 def test_rules_agree_with_sql_and_labels_on_the_sample(spark, sample):
     judged = quality_verdicts(spark, sample)
     expected = sql_rows(BASE_QUALITY_MEASURES_SQL, documents=read_table(spark, sample, "documents"))
