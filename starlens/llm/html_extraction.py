@@ -22,9 +22,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from starlens.llm.batches import map_texts
-from starlens.llm.frames import bounded_sample, valid_text
+from starlens.llm.frames import uniform, valid_text
 from starlens.llm.html_tokens import BLOCK_TAGS, LANDMARKS, Token, tokenize
 from starlens.session import shuffle_partitions
+from starlens.sources.storage import spill
 
 MAX_TRAINING_PAGES = 2_000
 
@@ -54,13 +55,13 @@ class TokenWeights:
 def fit_token_weights(
     pages: DataFrame, label: str | None = None, max_pages: int = MAX_TRAINING_PAGES
 ) -> TokenWeights:
-    """Learn from at most `max_pages` pages.
+    """Learn from `max_pages` labelled pages, however rare they are, or from all if there are fewer.
 
     `label` names a column with the true main text, one block per line. Where it is absent or null,
     a page that marks one <article> or <main> labels itself, and any other page teaches nothing.
     """
     truth = (F.col(label) if label else F.lit(None)).cast("string").alias("truth")
-    sample = bounded_sample(pages.select(valid_text("html"), truth), max_pages)
+    sample = _labelled_sample(pages.select(valid_text("html"), truth), max_pages)
     tasks = min(shuffle_partitions(pages.sparkSession), math.ceil(max_pages / 250))
     counted = sample.repartition(max(tasks, 1)).mapInArrow(
         _count_kinds, "is_word boolean, zone string, name string, content long, total long"
@@ -103,6 +104,28 @@ def _extract_all(pages: pa.Array, weights: TokenWeights) -> pa.Array:
     return pa.array(texts, pa.string())
 
 
+def _labelled_sample(pages: DataFrame, limit: int) -> DataFrame:
+    """At most `limit` distinct pages that have a `truth` or label themselves, chosen by content.
+
+    Only parsing tells whether a page labels itself. So a share of the pages with a promising tag is
+    parsed, and the share grows until it holds enough labelled pages or takes in all.
+    """
+    has_truth, draw = F.col("truth").isNotNull(), uniform(*pages.columns)
+    candidates = pages.where(has_truth | F.col("html").rlike(f"(?i)<({'|'.join(LANDMARKS)})"))
+    is_labelled = has_truth | map_texts(_are_marked, F.col("html"), "boolean")
+    share = (1.2 * limit + 100) / max(candidates.count(), 1)
+    while True:
+        labelled = candidates.where(draw < share).where(is_labelled)
+        sample = spill(labelled.distinct().orderBy(draw).limit(limit))
+        if share >= 1 or sample.count() == limit:
+            return sample
+        share *= 4
+
+
+def _are_marked(pages: pa.Array) -> pa.Array:
+    return pa.array([tokenize(html)[1] is not None for html in pages.to_pylist()], pa.bool_())
+
+
 def _count_kinds(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     content, total = Counter(), Counter()
     for page in (page for batch in batches for page in batch.to_pylist()):

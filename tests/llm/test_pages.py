@@ -98,6 +98,22 @@ def test_learnt_weights_find_the_article_where_no_tag_gives_it_away(spark, sampl
     assert exact_share(fit_token_weights(seen, label="text")) > 0.98 > exact_share(TokenWeights())
 
 
+def test_rare_labelled_pages_fill_the_training_sample(spark):
+    def weights(rows, max_pages: int) -> TokenWeights:
+        pages = small_frame(spark, rows, "html string, text string").coalesce(2)
+        return fit_token_weights(pages, "text", max_pages)
+
+    labelled = [(f"<div>{n}</div>{BODY}", ARTICLE) for n in range(4)]
+    labelled += [(f"{n}<{tag}>{BODY}", None) for n in range(4) for tag in ("article", "MAIN id=x")]
+    layouts = ("<p>{}", "<article>{}</article><article>x", "<!-- <main> -->{}", "<nav><article>{}")
+    crowd = [(layout.format(n), None) for n in range(500) for layout in layouts]
+    for max_pages in (5, 20):
+        learnt = weights(crowd + labelled, max_pages)
+        n_pages = min(max_pages, len(labelled))
+        assert learnt.counts.get((True, "unmarked", "h1")) == (n_pages, n_pages)
+        assert learnt == weights(labelled, max_pages)
+
+
 def test_the_sample_and_odd_urls_match_sql(spark, sample):
     expected = sql_rows(URL_VERDICTS_SQL, pages=read_table(spark, sample, "pages"))
     assert_rows(url_verdicts(spark, sample), expected)
