@@ -11,7 +11,6 @@ import csv
 from collections import defaultdict
 from collections.abc import Collection, Sequence
 from dataclasses import dataclass, replace
-from itertools import islice
 from urllib.parse import unquote
 
 from pyspark.errors import AnalysisException
@@ -35,6 +34,9 @@ WRITE_OPTIONS = {
     "ignoreTrailingWhiteSpace": False,
 }
 
+# The most records in a written part: about 35 MB of sales.
+PART_ROWS = 500_000
+
 # Holds the text of a line with a number of fields that the rules forbid, and is otherwise null.
 RAGGED_LINE = "ragged_line"
 
@@ -72,8 +74,15 @@ class CsvRules:
 
 
 def write_csv(rows: DataFrame, path: str, partition_by: Sequence[str] = ()) -> None:
-    """Write a new folder of headed part files. Empty text reads back as null."""
-    rows.write.options(**WRITE_OPTIONS).partitionBy(*partition_by).csv(path)
+    """Write a new folder of headed part files. Empty text reads back as null.
+
+    A part that may hold quoted line breaks must be read whole by one task. So a new part begins
+    after every `PART_ROWS` records, or `spark.sql.files.maxRecordsPerFile` where that is set.
+    """
+    configured = int(rows.sparkSession.conf.get("spark.sql.files.maxRecordsPerFile"))
+    part_rows = configured if configured > 0 else PART_ROWS
+    writer = rows.write.options(**WRITE_OPTIONS, maxRecordsPerFile=part_rows)
+    writer.partitionBy(*partition_by).csv(path)
 
 
 def read_csv(
@@ -172,16 +181,13 @@ def _paths_by_header(spark: SparkSession, path: Paths) -> dict[Header, Paths]:
 
 
 def _first_lines(spark: SparkSession, path: Paths) -> DataFrame:
-    """Each file's `file_path` and first line, from a task that reads no further than one batch."""
+    """Each file's `file_path` and first line, from a plain scan with one split per task."""
     session = separate_session(spark)
-    for one_file_per_task in ("maxPartitionBytes", "openCostInBytes"):
-        session.conf.set(f"spark.sql.files.{one_file_per_task}", "1t")
+    session.conf.set("spark.sql.files.openCostInBytes", "1t")
     session.conf.unset("spark.sql.files.maxPartitionNum")
     lines = session.read.text(path).where("_metadata.file_block_start = 0")
-    return lines.select("_metadata.file_path", "value").mapInArrow(
-        lambda batches: (batch[:1] for batch in islice(batches, 1)),
-        "file_path string, value string",
-    )
+    opens_task = F.monotonically_increasing_id() % (1 << 33) == 0
+    return lines.where(opens_task).select("_metadata.file_path", "value")
 
 
 def _field_names(header: str) -> Header:

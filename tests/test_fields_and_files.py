@@ -157,6 +157,19 @@ def test_each_file_binds_by_its_own_header(spark, tmp_path, monkeypatch, direct_
     assert_rows(sales, [(1, 10, 2), (2, 30, 4), (3, 50, None)])
 
 
+def test_tasks_share_large_parts_while_looking_for_headers(spark, tmp_path, settings, monkeypatch):
+    monkeypatch.setattr(csv_files, "DIRECT_HEADERS", 0)
+    settings({"spark.sql.files.maxPartitionBytes": "1k"})
+    (tmp_path / "a.csv").write_text("a,b\n" + "1,2\n" * 600)
+    (tmp_path / "b.csv").write_text("b,a\n" + "2,1\n" * 600)
+    (tmp_path / "c.csv").write_text("a\n3\n")
+
+    found = csv_files._first_lines(spark, str(tmp_path))
+    assert found.rdd.getNumPartitions() == 7
+    assert_rows(found.select("value"), [("a,b",), ("b,a",), ("a",)])
+    assert_rows(read_csv(spark, str(tmp_path)), [("1", "2")] * 1200 + [("3", None)])
+
+
 def test_a_missing_file_fails(spark, tmp_path):
     with pytest.raises(FileNotFoundError):
         read_csv(spark, f"{tmp_path}/absent.csv")
@@ -214,3 +227,14 @@ def test_restored_files_keep_the_order_of_their_lines_across_parts(spark, make_s
     assert len(doctors.inputFiles()) > 1
     assert [int(row.doctor_key) for row in doctors.orderBy("line_id").collect()] == list(range(500))
     assert read_delivered_file(spark, delivered_file(folder, REPS), REPS).count() == 0
+
+
+def test_parts_of_the_sessions_own_size_keep_the_order_of_lines(spark, make_snapshot, settings):
+    lines = [((n * 37) % 500, 4, (n * 37) % 500) for n in range(500)]
+    snapshot = make_snapshot(feed_doctor=records("line_id delivery_no doctor_key", *lines))
+    settings({"spark.sql.shuffle.partitions": "1", "spark.sql.files.maxRecordsPerFile": "25"})
+    folder = list_deliveries(spark, restore_deliveries(spark, snapshot, [DOCTORS]))[4]
+
+    doctors = read_delivered_file(spark, delivered_file(folder, DOCTORS), DOCTORS)
+    assert len(doctors.inputFiles()) == 20
+    assert [int(row.doctor_key) for row in doctors.orderBy("line_id").collect()] == list(range(500))

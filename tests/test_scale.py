@@ -12,11 +12,13 @@ from starlens.loading.strict import prepare_sales
 from starlens.operators import keys, lookups
 from starlens.operators.rows import join_matching
 from starlens.operators.sequences import with_previous
+from starlens.plans.publishing import export_star, read_export
 from starlens.quality import audits, checks
 from starlens.questions import accounts
 from starlens.reports import coverage, doctors, products, reps, returns, territories, trends, views
 from starlens.schema import SALES
-from starlens.sources.warehouse import Star
+from starlens.sources.csv_files import read_csv, write_csv
+from starlens.sources.warehouse import Star, open_star
 from tests.comparing import assert_rows
 from tests.snapshots import records
 
@@ -153,6 +155,29 @@ def test_a_lookup_is_broadcast_only_up_to_its_limit(
     assert joined.count() == 10
 
 
+def test_sales_exported_by_one_task_are_read_back_by_several(spark, empty, tmp_path, settings):
+    settings({"spark.sql.files.maxPartitionBytes": "1m"})
+    blanks = (f"CAST(NULL AS {field.type}) AS {field.name}" for field in SALES.fields[1:])
+    sales = spark.range(0, 1_200_000, 1, 1).selectExpr("id AS sale_id", *blanks)
+    others = open_star(spark, empty)
+    star = Star(lambda spec: sales if spec is SALES else others[spec])
+
+    exported = read_export(spark, export_star(spark, star, str(tmp_path)), SALES)
+    per_task = exported.groupBy(F.spark_partition_id()).count().select("count")
+    assert_rows(per_task, [(500_000,), (500_000,), (200_000,)])
+    assert sales.exceptAll(exported).isEmpty()
+
+
+def test_text_with_line_breaks_is_cut_into_parts_between_records(spark, tmp_path, settings):
+    settings({"spark.sql.files.maxPartitionBytes": "1m"})
+    rows = spark.range(0, 500_001, 1, 1).select(F.concat("id", F.lit('\n"a",\r\nb')).alias("text"))
+    write_csv(rows, f"{tmp_path}/out")
+
+    read = read_csv(spark, f"{tmp_path}/out")
+    assert_rows(read.groupBy(F.spark_partition_id()).count().select("count"), [(500_000,), (1,)])
+    assert rows.exceptAll(read).isEmpty()
+
+
 def test_a_retried_task_is_neither_loaded_nor_counted_twice(spark, warehouse):
     def lose_first_attempt(batches):
         yield from batches
