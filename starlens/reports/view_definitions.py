shared_warehouse_views: rank reps only when a rank is read

Symptom: Adding up vw_rep_performance also worked out both rankings and every rep's distinct doctors, and aggregated the rep totals again for each ranking step.
Evidence: One read of the five views' totals over 40,000 sales ran 30 stages and shuffled 9,792 rows, with 50.7 MB in the largest task.
Fix: Left-join each ranking on a key that Spark can see is unique, so that unread ranks and measures drop out of the plan. Reading the whole view still scans the sales once.
Effect, together with 3 more commits on this code: at 1 GB of input CPU 1190 -> 894 s, shuffle 2.54 -> 1.25 GB, spill 0.00 -> 0.00 GB, read 6.04 -> 5.21 GB, longest task 12 -> 10 s, peak JVM execution memory of a task 237 -> 237 MB; at 6 GB of input CPU 4695 -> 3288 s, shuffle 18.65 -> 8.89 GB, spill 0.00 -> 0.00 GB, read 36.53 -> 31.24 GB, longest task 13 -> 17 s, peak JVM execution memory of a task 470 -> 269 MB; with hot keys, at 1 GB of input CPU 1002 -> 789 s, shuffle 2.35 -> 1.07 GB, spill 0.00 -> 0.00 GB, read 5.27 -> 4.50 GB, longest task 11 -> 14 s, peak JVM execution memory of a task 235 -> 166 MB.

@@ -14,6 +14,9 @@ from starlens.reports.reps import BANDS
 # Blocks per unit of ln(1 + |x|), so that one task ranks only values within 0.025% of each other.
 RANK_BLOCKS = 2**12
 
+# Null sorts as the largest value, so its block comes after every other.
+_NULL_BLOCK = 2**63 - 1
+
 
 def view_definitions(as_of: datetime.date | None = None) -> dict[str, str]:
     """Each view's text by name. Recency runs up to `as_of`, by default the day of the read."""
@@ -30,36 +33,45 @@ def _ratio(numerator: str, denominator: str) -> str:
     return f"try_divide(double({numerator} * 100), double({denominator} * 100))"
 
 
+def _step(value: str) -> str:
+    """A join key under which null equals null, as it does inside any struct."""
+    return f"struct({value} AS value)"
+
+
 def _ladder(name: str, value: str) -> str:
-    """The `value_ladder` of a column of `totals`, as the table `name`."""
+    """The `value_ladder` of a column of `totals`, as the table `name` with the key `step`.
+
+    Spark skips a left join to it when none of its columns is read, provided it can tell that the
+    key is unique. It can through `=` but not through `<=>`, so no step or block may be null.
+    """
     return f"""{name}_steps AS (
-    SELECT {value} AS value, count(*) AS ties, count({value}) AS filled,
-           {block_sql(value, RANK_BLOCKS)} AS block
-    FROM totals GROUP BY {value}
+    SELECT *, coalesce({block_sql("step.value", RANK_BLOCKS)}, {_NULL_BLOCK}) AS block
+    FROM (SELECT {_step(value)} AS step, count(*) AS ties, count({value}) AS filled
+          FROM totals GROUP BY ALL)
 ), {name}_blocks AS (
-    SELECT block, sum(ties) OVER (ORDER BY block NULLS LAST) - ties AS below,
+    SELECT block, sum(ties) OVER (ORDER BY block) - ties AS below,
            sum(ties) OVER () AS total, sum(filled) OVER () AS filled
     FROM (SELECT block, sum(ties) AS ties, sum(filled) AS filled FROM {name}_steps GROUP BY block)
 ), {name} AS (
-    SELECT value, total, b.filled,
-           below + sum(ties) OVER (PARTITION BY s.block ORDER BY value) AS reached
-    FROM {name}_steps s JOIN {name}_blocks b ON s.block <=> b.block
+    SELECT step, total, b.filled,
+           below + sum(ties) OVER (PARTITION BY block ORDER BY step.value) AS reached
+    FROM {name}_steps JOIN {name}_blocks b USING (block)
 )"""
 
 
-# The optimiser cannot see through `element_at`, so it cannot prune the measures differently for
-# each reader of `totals`. All of them then share one shuffle, and the sales are scanned once.
+# The ranks take their values from `measures`, and the optimiser cannot see through `element_at`. So
+# when a rank is read, all readers of `totals` need the same measures and share one scan of the
+# sales. When none is, the ladders drop out, and with them every measure that was not asked for.
 _REP_PERFORMANCE = f"""
 WITH measured AS (
-    SELECT rep_key, element_at(array(struct(
-               count(*) AS sales, count(DISTINCT doctor_key) AS doctors, sum(revenue) AS revenue,
-               count(revenue) AS priced, sum(quantity_sold) AS units, sum(marketing_spend) AS spend
-           )), 1) AS measures
+    SELECT rep_key, count(*) AS sales, count(DISTINCT doctor_key) AS doctors,
+           sum(revenue) AS revenue, count(revenue) AS priced, sum(quantity_sold) AS units,
+           sum(marketing_spend) AS spend, {_ratio("sum(revenue)", "sum(marketing_spend)")} AS roi
     FROM fact_sales GROUP BY rep_key
 ), totals AS (
-    SELECT *, {_ratio("revenue", "spend")} AS roi
-    FROM (SELECT r.*, measures.* FROM dim_sales_rep r JOIN measured m ON r.rep_key = m.rep_key)
-), {_ladder("by_revenue", "revenue")}, {_ladder("by_roi", "roi")}
+    SELECT *, element_at(array(struct(m.*)), 1) AS measures
+    FROM dim_sales_rep JOIN measured m USING (rep_key)
+), {_ladder("by_revenue", "measures.revenue")}, {_ladder("by_roi", "measures.roi")}
 SELECT rep_key, rep_name, region, team, performance_tier, experience_years,
        sales AS total_transactions, doctors AS unique_doctors_covered,
        double(revenue) AS total_revenue, {_ratio("revenue", "priced")} AS avg_transaction_value,
@@ -68,7 +80,8 @@ SELECT rep_key, rep_name, region, team, performance_tier, experience_years,
        CASE WHEN revenue IS NULL OR r.reached - 1 < 0.25 * (r.filled - 1) THEN '{BANDS[2]}'
             WHEN r.reached - 1 < 0.75 * (r.filled - 1) THEN '{BANDS[1]}'
             ELSE '{BANDS[0]}' END AS performance_category
-FROM totals JOIN by_revenue r ON revenue <=> r.value JOIN by_roi m ON roi <=> m.value
+FROM totals LEFT JOIN by_revenue r ON {_step("measures.revenue")} = r.step
+            LEFT JOIN by_roi m ON {_step("measures.roi")} = m.step
 """
 
 _TERRITORY_ANALYSIS = f"""

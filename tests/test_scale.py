@@ -74,6 +74,18 @@ def test_the_rep_view_scans_the_sales_once(spark, sample, capsys, columns):
     assert len(re.findall(r"FileScan parquet \[[^]]*revenue", executed)) == 1
 
 
+@pytest.mark.parametrize(
+    ("columns", "ranks"), [("total_revenue", 0), ("roi_rank", 1), ("revenue_rank, roi_rank", 2)]
+)
+def test_the_rep_view_works_out_only_the_ranks_that_are_read(spark, sample, capsys, columns, ranks):
+    view = views.run_sql(spark, sample, f"SELECT {columns} FROM vw_rep_performance")
+    assert len(re.findall(r"AS total#", plan_of(view, capsys))) == ranks
+
+
+def test_the_views_totals_neither_rank_nor_count_distinct_members(spark, sample, capsys):
+    assert not re.search("Window|distinct", plan_of(views.register_views(spark, sample), capsys))
+
+
 @pytest.fixture
 def unaided(settings, monkeypatch):
     """No broadcasts and no adaptive execution: whatever balance there is, is the library's own."""

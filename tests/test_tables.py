@@ -16,6 +16,7 @@ from starlens.sources.storage import scratch_folder, shared_folder
 from starlens.sources.tables import KeyedTable, Table
 from starlens.sources.warehouse import Warehouse, WarehouseTable, open_star
 from tests.comparing import assert_rows, sql_rows
+from tests.snapshots import records
 
 
 def failing_rows(spark):
@@ -143,6 +144,20 @@ def test_each_view_equals_its_report(spark, request, folder):
         assert_rows(view, expected.collect())
 
 
+def test_the_rep_view_ranks_nulls_first_and_keeps_ties_and_repeated_reps(spark, make_snapshot):
+    sales = [(1, 10, 5), (2, 10, 0), (3, None, 1), (4, -4, 2), (None, 99, 1), (9, 99, 1)]
+    snapshot = make_snapshot(
+        dim_sales_rep=records("rep_key", (1,), (2,), (3,), (4,), (4,), (5,), (None,)),
+        fact_sales=records("rep_key revenue marketing_spend", *sales),
+    )
+    ranks = "SELECT rep_key, revenue_rank, roi_rank FROM vw_rep_performance"
+    totals = "SELECT count(*), sum(total_revenue) FROM vw_rep_performance"
+    assert_rows(
+        run_sql(spark, snapshot, ranks), [(1, 2, 3), (2, 2, 1), (3, 1, 1), (4, 4, 4), (4, 4, 4)]
+    )
+    assert_rows(run_sql(spark, snapshot, totals), [(5, 12.0)])
+
+
 def test_stored_views_follow_a_writer_that_tells_nobody(spark, warehouse, monkeypatch):
     publish_views(spark.newSession(), warehouse.location, datetime.date(2024, 1, 15))
     analyst = spark.newSession()
