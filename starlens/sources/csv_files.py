warehouse_initial_load: cut a record's line end once, not per column

Symptom: Parsing and converting the sales file took about 70% of the load's CPU.
Evidence: That stage used 80 CPU seconds for 4 million sales. The code that cuts a trailing CR was repeated for every column, which made the generated method too long for the JVM to compile.
Fix: Pick the record's last field, cut its CR once, and put it back in its column.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1472 -> 1143 s, shuffle 0.55 -> 0.55 GB, spill 0.00 -> 0.00 GB, read 7.41 -> 4.77 GB, longest task 37 -> 21 s, peak JVM execution memory of a task 504 -> 504 MB; at 6 GB of input CPU 7328 -> 5136 s, shuffle 3.41 -> 3.41 GB, spill 2.04 -> 2.04 GB, read 45.31 -> 28.49 GB, longest task 44 -> 22 s, peak JVM execution memory of a task 705 -> 705 MB; with hot keys, at 1 GB of input CPU 1652 -> 1120 s, shuffle 0.55 -> 0.55 GB, spill 0.00 -> 0.00 GB, read 7.38 -> 4.74 GB, longest task 41 -> 20 s, peak JVM execution memory of a task 504 -> 504 MB.

@@ -48,7 +48,8 @@ _LINE_ID = """struct(struct(_metadata.file_name, _metadata.file_block_start) AS
                      monotonically_increasing_id() AS position)"""
 
 # No field can have these names, since a header's names lose their outer spaces.
-_COUNT, _PLACE, _RAGGED, _RAW, _SPARE = " count", " place", " ragged", " raw", " spare"
+_COUNT, _LAST, _PLACE = " count", " last", " place"
+_RAGGED, _RAW, _SPARE = " ragged", " raw", " spare"
 
 _QUOTED = r'(?<![^,\n])"(?:[^"]++|"")*+"'
 
@@ -139,13 +140,20 @@ def _records(
         f"octet_length({unquoted}) - octet_length(replace({unquoted}, ',')) + 1 AS `{_COUNT}`",
     )
 
+    # Only a record's last field can have kept the CR of a CRLF. Code to cut it from every column
+    # would make a load's generated method too long for the JVM to compile.
+    last = quoted_name(_LAST)
+    has_line_end = rf"""endswith({last}, '\r') AND {raw} NOT RLIKE r'\r"\s*\z'"""
+    cut = f"nullif(left({last}, length({last}) - 1), '')"
+    ended = counted.withColumn(
+        _LAST, F.expr(f"try_element_at(array({', '.join(fields)}), `{_COUNT}`)")
+    ).withColumn(_LAST, F.expr(f"if({has_line_end}, {cut}, {last})"))
+
     def without_line_end(field: str, position: int) -> str:
-        is_last_and_bare = rf"""`{_COUNT}` = {position} AND {raw} NOT RLIKE r'\r"\s*\z'"""
-        cut = f"nullif(left({field}, length({field}) - 1), '')"
-        return rf"if(endswith({field}, '\r') AND {is_last_and_bare}, {cut}, {field}) AS {field}"
+        return f"if(`{_COUNT}` = {position}, {last}, {field}) AS {field}"
 
     wrong_count = f"`{_COUNT}` {'>' if rules.pad_short_lines else '<>'} {len(header)}"
-    return counted.selectExpr(
+    return ended.selectExpr(
         f"`{_PLACE}`",
         *(without_line_end(field, position) for position, field in enumerate(fields, start=1)),
         *map(quoted_name, records.columns[len(schema) :]),

@@ -139,6 +139,31 @@ def test_a_file_of_one_column_tells_blank_lines_from_values(spark, tmp_path, spl
     assert_rows(rows, [("  ",), ("last",)])
 
 
+@pytest.mark.parametrize("splittable", [False, True])
+def test_only_the_last_field_of_a_record_loses_its_line_end(spark, tmp_path, splittable):
+    lines = [
+        ("1,x,y", ("1", "x", "y")),
+        ("1,x,y", ("1", "x", "y")),
+        ("2,x\r,y", ("2", "x\r", "y")),
+        ("3,é", ("3", "é", None)),
+        ("4", ("4", None, None)),
+        (",x,", (None, "x", None)),
+        (",", (None, None, None)),
+    ]
+    content = "a,b,c\r\n" + "".join(f"{line}\r\n" for line, _ in lines)
+    (tmp_path / "f.csv").write_bytes(content.encode())
+    rows = read_csv(spark, f"{tmp_path}/f.csv", CsvRules(splittable=splittable))
+    assert_rows(rows, [row for _, row in lines])
+
+
+def test_the_code_that_reads_sales_is_short_enough_to_be_compiled(spark, tmp_path, capsys):
+    (tmp_path / "f.csv").write_text(",".join(SALES.columns) + "\n")
+    conform(read_delivered_file(spark, f"{tmp_path}/f.csv", SALES), SALES).explain("codegen")
+    sizes = re.findall(r"maxMethodCodeSize:(\d+)", capsys.readouterr().out)
+    # The JVM only ever interprets a longer method.
+    assert max(map(int, sizes)) <= 8000
+
+
 def test_the_headers_of_many_parts_are_read_by_tasks(spark, tmp_path, monkeypatch):
     monkeypatch.delattr(Storage, "first_line")
     parts = csv_files.DIRECT_HEADERS + 1
