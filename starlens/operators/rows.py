warehouse_initial_load: stop the search for headers after one line

Symptom: A CSV file of more than 16 parts was read in full to find its headers, and then again to load it.
Evidence: With 400,000 sales written as 21 parts, the search read 400,021 lines to return 21, and the load read 2,496,453 rows in all.
Fix: Give each task of the search a limit of one row, so that its scan ends there.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1472 -> 1143 s, shuffle 0.55 -> 0.55 GB, spill 0.00 -> 0.00 GB, read 7.41 -> 4.77 GB, longest task 37 -> 21 s, peak JVM execution memory of a task 504 -> 504 MB; at 6 GB of input CPU 7328 -> 5136 s, shuffle 3.41 -> 3.41 GB, spill 2.04 -> 2.04 GB, read 45.31 -> 28.49 GB, longest task 44 -> 22 s, peak JVM execution memory of a task 705 -> 705 MB; with hot keys, at 1 GB of input CPU 1652 -> 1120 s, shuffle 0.55 -> 0.55 GB, spill 0.00 -> 0.00 GB, read 7.38 -> 4.74 GB, longest task 41 -> 20 s, peak JVM execution memory of a task 504 -> 504 MB.

@@ -9,6 +9,18 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 
+def first_per_task(rows: DataFrame) -> DataFrame:
+    """The first row of each task, which then stops reading.
+
+    Spark plans `limit` as a limit per task under a global one. DataFrames offer no way to ask for
+    the first alone, so it is taken from the plan.
+    """
+    spark = rows.sparkSession
+    per_task = rows.limit(1)._jdf.queryExecution().analyzed().child()
+    datasets = getattr(spark._jvm, "org.apache.spark.sql.classic.Dataset")
+    return DataFrame(datasets.ofRows(spark._jsparkSession, per_task), spark)
+
+
 def union_all(frames: Iterable[DataFrame], allow_missing: bool = False) -> DataFrame:
     """Stack frames by column name; with `allow_missing`, a column that a frame lacks is null."""
     return reduce(lambda top, bottom: top.unionByName(bottom, allow_missing), frames)

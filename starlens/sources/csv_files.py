@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
 from starlens.functions.text import quoted_name
-from starlens.operators.rows import union_all
+from starlens.operators.rows import first_per_task, union_all
 from starlens.schema import RefusedFile, TableSpec
 from starlens.session import separate_session
 from starlens.sources.storage import Storage, without_wildcards
@@ -189,13 +189,14 @@ def _paths_by_header(spark: SparkSession, path: Paths) -> dict[Header, Paths]:
 
 
 def _first_lines(spark: SparkSession, path: Paths) -> DataFrame:
-    """Each file's `file_path` and first line, from a plain scan with one split per task."""
+    """Each file's `file_path` and first line, from tasks that read one line of one split each."""
     session = separate_session(spark)
     session.conf.set("spark.sql.files.openCostInBytes", "1t")
     session.conf.unset("spark.sql.files.maxPartitionNum")
-    lines = session.read.text(path).where("_metadata.file_block_start = 0")
-    opens_task = F.monotonically_increasing_id() % (1 << 33) == 0
-    return lines.where(opens_task).select("_metadata.file_path", "value")
+    lines = session.read.text(path).select(
+        "_metadata.file_path", "_metadata.file_block_start", "value"
+    )
+    return first_per_task(lines).where("file_block_start = 0").drop("file_block_start")
 
 
 def _field_names(header: str) -> Header:

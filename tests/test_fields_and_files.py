@@ -195,6 +195,19 @@ def test_tasks_share_large_parts_while_looking_for_headers(spark, tmp_path, sett
     assert_rows(read_csv(spark, str(tmp_path)), [("1", "2")] * 1200 + [("3", None)])
 
 
+def test_the_search_for_headers_reads_one_line_of_each_part(spark, tmp_path):
+    (tmp_path / "a.csv").write_text("a,b\n" + "1,2\n" * 600)
+    (tmp_path / "b.csv.gz").write_bytes(gzip.compress(b"b,a\r\n" + b"2,1\r\n" * 600))
+    (tmp_path / "bare.csv").write_text("a,b")
+    (tmp_path / "blank.csv").write_text("\n1,2\n")
+    (tmp_path / "empty.csv").write_text("")
+
+    found = csv_files._first_lines(spark, str(tmp_path)).select("value")
+    assert_rows(found, [("a,b",), ("b,a",), ("a,b",), ("",)])
+    scan = found._jdf.queryExecution().executedPlan().collectLeaves().head()
+    assert scan.metrics().apply("numOutputRows").value() == 4
+
+
 def test_a_missing_file_fails(spark, tmp_path):
     with pytest.raises(FileNotFoundError):
         read_csv(spark, f"{tmp_path}/absent.csv")
