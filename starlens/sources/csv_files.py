csv_typed_extract: avoid repeating the search for quoted fields

Symptom: The check for ragged lines repeated the search for quoted fields that the reader already makes for each record.
Evidence: The two CSV passes over 4 million records took 80 and 94 CPU seconds in two runs, over 85% of the job, and the plan had the search in both its filter and its projection.
Fix: Let the check search only records with too many commas in all, and start the search at a quote instead of looking behind at every character.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1411 -> 1170 s, shuffle 1.27 -> 1.27 GB, spill 0.00 -> 0.00 GB, read 8.88 -> 6.16 GB, longest task 32 -> 25 s, peak JVM execution memory of a task 273 -> 273 MB; at 6 GB of input CPU 8187 -> 6296 s, shuffle 7.65 -> 7.65 GB, spill 0.00 -> 0.00 GB, read 53.12 -> 36.82 GB, longest task 43 -> 27 s, peak JVM execution memory of a task 273 -> 273 MB; with hot keys, at 1 GB of input CPU 1598 -> 1137 s, shuffle 1.25 -> 1.25 GB, spill 0.00 -> 0.00 GB, read 8.98 -> 6.21 GB, longest task 35 -> 24 s, peak JVM execution memory of a task 273 -> 273 MB.

@@ -51,7 +51,8 @@ _LINE_ID = """struct(struct(_metadata.file_name, _metadata.file_block_start) AS
 _COUNT, _LAST, _PLACE = " count", " last", " place"
 _RAGGED, _RAW, _SPARE = " ragged", " raw", " spare"
 
-_QUOTED = r'(?<![^,\n])"(?:[^"]++|"")*+"'
+# A quoted field. The quote comes first, so that the search looks behind only where there is one.
+_QUOTED = r'"(?<![^,\n]")(?:[^"]++|"")*+"'
 
 type Paths = str | list[str]
 type Header = tuple[str, ...]
@@ -137,7 +138,7 @@ def _records(
     counted = records.where(f"({is_blank}) IS NOT TRUE").selectExpr(
         "*",
         f"{_LINE_ID} AS `{_PLACE}`",
-        f"octet_length({unquoted}) - octet_length(replace({unquoted}, ',')) + 1 AS `{_COUNT}`",
+        f"{_commas(unquoted)} + 1 AS `{_COUNT}`",
     )
 
     # Only a record's last field can have kept the CR of a CRLF. Code to cut it from every column
@@ -152,7 +153,12 @@ def _records(
     def without_line_end(field: str, position: int) -> str:
         return f"if(`{_COUNT}` = {position}, {last}, {field}) AS {field}"
 
-    wrong_count = f"`{_COUNT}` {'>' if rules.pad_short_lines else '<>'} {len(header)}"
+    if rules.pad_short_lines:
+        # A filter on ragged lines works the count out anew. Quotes can only hide commas, so it is
+        # spared that for every record with too few commas in all.
+        wrong_count = f"{_commas(raw)} >= {len(header)} AND `{_COUNT}` > {len(header)}"
+    else:
+        wrong_count = f"`{_COUNT}` <> {len(header)}"
     return ended.selectExpr(
         f"`{_PLACE}`",
         *(without_line_end(field, position) for position, field in enumerate(fields, start=1)),
@@ -162,6 +168,10 @@ def _records(
     )
 
 
+def _commas(text: str) -> str:
+    return f"octet_length({text}) - octet_length(replace({text}, ','))"
+
+
 def _paths_by_header(spark: SparkSession, path: Paths) -> dict[Header, Paths]:
     """What to read under each header, for Spark would apply one file's header to all of them."""
     try:

@@ -226,6 +226,22 @@ def test_a_line_with_too_many_fields_fails_even_if_they_are_not_needed(spark, tm
         read_typed(spark, f"{tmp_path}/f.csv", SALES).select("sale_id").collect()
 
 
+def test_the_ragged_check_counts_commas_before_it_searches_for_quotes(spark, tmp_path, capsys):
+    (tmp_path / "f.csv").write_text("a,b\n")
+    read_csv(spark, f"{tmp_path}/f.csv").explain("formatted")
+    [condition] = re.findall("Condition : (.*)", capsys.readouterr().out)
+    assert re.search(r"replace\( raw#\d+, ,, \)\)\) >= 2\) AND .*regexp_replace", condition)
+
+
+def test_only_commas_outside_quoted_fields_make_a_line_ragged(spark, tmp_path):
+    sound = ['"1,1","a,"",b"', '2,",,"', '2,",,"', ',""', '3,5"']
+    ragged = ['4,"a,b",', '5,"a",,', '6,a"b,,c"', ",,,"]
+    (tmp_path / "f.csv").write_text("\n".join(["doctor_key,doctor_name", *sound, *ragged]))
+    read = read_delivered_file(spark, f"{tmp_path}/f.csv", DOCTORS).orderBy("line_id")
+    found = [row.ragged_line is not None for row in read.collect()]
+    assert found == [False] * len(sound) + [True] * len(ragged)
+
+
 def test_one_odd_value_changes_the_inferred_type(spark):
     rows = [(" 1", "1", "TRUE", "1", "", "2024-01-01"), ("-2", "2.5", "false", "true", None, None)]
     columns = "a string, b string, c string, d string, e string, `f.g` string"
